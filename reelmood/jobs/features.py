@@ -60,7 +60,7 @@ class FeatureTable:
             rows = _feature_rows(state, split, lexicon, self._encoder(vocabulary_id))
             if edits is not None:
                 rows = _with_removals(rows, state, split)
-            self._rows.replace(rows, split=split, vocabulary_id=vocabulary_id)
+            self._rows.replace(rows, keys=state, split=split, vocabulary_id=vocabulary_id)
         self.publish()
 
     def apply_edits(self, edits: DataFrame, lexicon: Lexicon) -> None:
@@ -74,7 +74,7 @@ class FeatureTable:
         self.quarantined_edits.merge(unreadable(edits, "edit_id"))
         with cached(winning_edits(edits)) as state:
             rows = _feature_rows(state, split, lexicon, encoder)
-            self._rows.merge(_with_removals(rows, state, split))
+            self._rows.merge(_with_removals(rows, state, split), keys=state)
         self.publish()
 
     def compact(self) -> None:

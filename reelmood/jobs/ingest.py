@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmood.operators.keys import latest_per_key
 from reelmood.sources.inputs import SCHEMAS
 from reelmood.sources.tables import REVISION, KeyedTable
 from reelmood.sources.uploads import parse_uploads
@@ -31,7 +30,7 @@ class Corpus:
             accepted = parsed.where("reason IS NULL").selectExpr(
                 "review_id", "split", "text", "label", "line_id", f"line_id AS {REVISION}"
             )
-            self.reviews.merge(latest_per_key(accepted, ["review_id"], [REVISION]))
+            self.reviews.merge(accepted)
 
 
 def ingest_uploads(spark: SparkSession, landing: str, location: str) -> DataFrame:

@@ -1,50 +1,27 @@
 """Rule-based lexicon sentiment, after Hutto and Gilbert (ICWSM 2014).
 
 Texts are exploded into tokens and joined with the lexicon. Each token carries its neighbours, so
-the context rules are plain column expressions that run on lexicon words only. All windows and
-aggregates are keyed by the text's key: input that is partitioned by it, as deduplicated reviews
-are, is scored without any shuffle.
+the rules in :mod:`reelmood.functions.valence` need no window and run on lexicon words only. All
+grouping is by the text's key: input that is partitioned by it, as deduplicated reviews are, is
+scored without any shuffle.
 
 Every function here expects one row per ``key``, with the text in a string column ``text``.
 """
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.functions.literals import sql_is_in, sql_map
+from reelmood.functions import valence as rules
+from reelmood.functions.literals import sql_is_in
 from reelmood.functions.text import UPPER_CASE_PATTERN, sentiment_tokens
+from reelmood.functions.valence import CONTRAST, IS_KIND_OF, TOKEN_AT, UNIT
 from reelmood.sources.lexicon import Lexicon
 
-# The empirical constants of the published scoring rules.
-CAPITALS_STRESS = 0.733
-NEGATION_FACTOR = -0.74
-DAMPENER_STEP = 0.293
-BOOSTER_DECAY = {1: 1.0, 2: 0.95, 3: 0.9}
-NEVER_SO_NEAR, NEVER_SO_FAR = 1.5, 1.25
-BEFORE_BUT, AFTER_BUT = 0.5, 1.5
-EXCLAMATION_STEP, MAX_EXCLAMATIONS = 0.292, 4
-QUESTION_STEP, MANY_QUESTIONS = 0.18, 0.96
+# The compound score is net / sqrt(net ** 2 + COMPOUND_SMOOTHING).
 COMPOUND_SMOOTHING = 15
 
-# Token spans around a word, as first and last offset. Idioms are tried in this order.
-IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
-DAMPENER_SPANS = ((-3, -2), (-2, -1))
-
-# With up to three decimals in the word lists, no chain of rules yields more than twelve. Valences
-# are snapped to that grid and summed as integers, which makes zeros, ties and halves exact.
-_UNIT = 10**12
-
-_TOKEN_AT = {-3: "back3", -2: "back2", -1: "back1", 0: "token", 1: "next1", 2: "next2"}
-_IS_KIND_OF = "(word = 'kind' AND lower(next1) <=> 'of')"
-_BUT_SPELLINGS = tuple(map("".join, product("bB", "uU", "tT")))
-_CONTRAST = (
-    f"CASE WHEN token_no < but_no THEN {BEFORE_BUT}D "
-    f"WHEN token_no > but_no THEN {AFTER_BUT}D ELSE 1D END"
-)
-
 
 def context_valences(texts: DataFrame, lexicon: Lexicon, key: str = "review_id") -> DataFrame:
     """One row per lexicon word in the texts, weighed by capitals, boosters and negation.
@@ -52,8 +29,8 @@ def context_valences(texts: DataFrame, lexicon: Lexicon, key: str = "review_id")
     Returns the key, ``token_no`` (from 1), ``token`` and ``valence``.
     """
     tokens = _tokens(texts.select(key, "text"), lexicon)
-    hits = tokens.where(f"valence IS NOT NULL AND NOT {_IS_KIND_OF}")
-    return _weigh_by_context(hits, lexicon).select(key, "token_no", "token", "valence")
+    hits = _with_modifiers(tokens.where(f"listed IS NOT NULL AND NOT {IS_KIND_OF}"), lexicon)
+    return hits.selectExpr(key, "token_no", "token", f"{rules.in_context(lexicon.terms)} AS valence")
 
 
 def token_valences(texts: DataFrame, lexicon: Lexicon, key: str = "review_id") -> DataFrame:
@@ -64,11 +41,13 @@ def token_valences(texts: DataFrame, lexicon: Lexicon, key: str = "review_id") -
 
     Returns the key, ``token_no`` (from 1), ``token`` and ``valence``.
     """
-    tokens = _tokens(texts.select(key, "text"), lexicon).where("token IS NOT NULL")
+    tokens = _tokens(texts.select(key, "text"), lexicon)
+    place = (key, "token_no", "token")
     first = f"first(valence) OVER (PARTITION BY {key}, token ORDER BY token_no)"
-    return _weigh(tokens, lexicon).selectExpr(
-        key, "token_no", "token", f"{_snap(f'{first} * {_CONTRAST}')} AS valence"
-    )
+    hits = _weigh(tokens.where("listed IS NOT NULL"), lexicon)
+    # The other tokens, which are most of them, go round the rules and the window's sort.
+    others = tokens.where("listed IS NULL AND token IS NOT NULL").selectExpr(*place, "0D")
+    return hits.selectExpr(*place, f"{rules.snap(f'{first} * {CONTRAST}')} AS valence").union(others)
 
 
 def score_sentiment(texts: DataFrame, lexicon: Lexicon, key: str = "review_id") -> DataFrame:
@@ -81,15 +60,14 @@ def score_sentiment(texts: DataFrame, lexicon: Lexicon, key: str = "review_id")
     """
     kept = [key, *(name for name in texts.columns if name not in (key, "text"))]
     per_text = [*kept, "emphasis", "token_count"]
-    tokens = _tokens(texts.selectExpr("*", f"{_emphasis()} AS emphasis"), lexicon)
     # The first token stays in any case, so that a text without lexicon words keeps its row.
-    telling = _weigh(tokens.where("valence IS NOT NULL OR token_no = 1"), lexicon)
+    telling = _weigh(_tokens(texts, lexicon).where("listed IS NOT NULL OR token_no = 1"), lexicon)
     spellings = telling.groupBy(*per_text, "token").agg(
         F.expr("min_by(valence, token_no) AS valence"),
         F.expr("count(*) AS occurrences"),
-        F.expr(f"sum({_CONTRAST}) AS weight"),
+        F.expr(f"sum(BIGINT(2 * {CONTRAST})) AS halves"),
     )
-    units = f"CAST(rint(abs(valence) * {_UNIT // 2}) AS BIGINT) * CAST(2 * weight AS BIGINT)"
+    units = f"BIGINT(rint(abs(valence) * {UNIT // 2})) * halves"
     totals = spellings.groupBy(*per_text).agg(
         F.expr("sum(IF(valence > 0, occurrences, 0)) AS positive_count"),
         F.expr("sum(IF(valence < 0, occurrences, 0)) AS negative_count"),
@@ -100,83 +78,67 @@ def score_sentiment(texts: DataFrame, lexicon: Lexicon, key: str = "review_id")
 
 
 def _tokens(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """One row per token, with its neighbours and its lexicon valence (null if it has none).
+    """One row per token, with its neighbours, facts about its text, and its ``listed`` valence.
 
-    A text without tokens has one row, with a null token.
+    That is null for boosters and for words outside the lexicon. A text without tokens has one row,
+    with a null token.
     """
-    buts = ", ".join(f"nullif(array_position(tokens, '{but}'), 0)" for but in _BUT_SPELLINGS)
+    is_but = "transform(tokens, token -> octet_length(token) = 3 AND lower(token) = 'but')"
     tokenized = texts.withColumn("tokens", sentiment_tokens(F.expr("coalesce(text, '')")))
     described = tokenized.selectExpr(
         "* EXCEPT (text)",
         "size(tokens) AS token_count",
         f"forall(tokens, token -> token RLIKE r'{UPPER_CASE_PATTERN}') AS all_caps",
-        f"least({buts}) AS but_no",
+        f"array_position({is_but}, true) AS but_no",
+        f"{rules.emphasis('text')} AS emphasis",
     )
-    tokens = described.selectExpr("*", "posexplode_outer(tokens) AS (position, token)").selectExpr(
-        "* EXCEPT (tokens, position)",
-        "coalesce(position, 0) + 1 AS token_no",
-        "lower(token) AS word",
-        *(f"get(tokens, position + {at}) AS {name}" for at, name in _TOKEN_AT.items() if at),
+    return (
+        described.selectExpr("*", "posexplode_outer(tokens) AS (position, token)")
+        .selectExpr(
+            "* EXCEPT (tokens, position)",
+            "coalesce(position, 0) + 1 AS token_no",
+            "lower(token) AS word",
+            *(f"get(tokens, position + {at}) AS {name}" for at, name in TOKEN_AT.items() if at),
+        )
+        .join(lexicon.valences, "word", "left")
+        .selectExpr(
+            "* EXCEPT (valence)",
+            f"IF(valence IS NULL OR {sql_is_in('word', lexicon.terms.boosters)}, NULL, valence) "
+            "AS listed",
+        )
     )
-    is_booster = sql_is_in("word", lexicon.boosters)
-    valence = F.expr(f"IF(valence IS NULL OR {is_booster}, NULL, valence)")
-    return tokens.join(lexicon.valences, "word", "left").withColumn("valence", valence)
 
 
-def _weigh(tokens: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Apply all rules that look at a token's neighbours. Tokens without sentiment get 0."""
-    # Every span covers the token itself or the one two back, which screens out nearly all rows.
-    parts = {part for term in lexicon.idioms for part in term.split(" ")}
-    may_match = f"{sql_is_in('token', parts)} OR {sql_is_in('back2', parts)}"
-    matches = f"filter({_phrases(IDIOM_SPANS)}, phrase -> {sql_is_in('phrase', lexicon.idioms)})"
-    idiom = f"IF({may_match}, {sql_map(lexicon.idioms)}[get({matches}, 0)], NULL)"
-    dampeners = [term for term in lexicon.boosters if " " in term]
-    dampened = f"exists({_phrases(DAMPENER_SPANS)}, phrase -> {sql_is_in('phrase', dampeners)})"
-    phrased = f"coalesce({idiom}, valence) - IF({dampened}, {DAMPENER_STEP}D, 0D)"
-    least = "modifier1 = 'least' AND coalesce(lower(back2), '') NOT IN ('at', 'very')"
-    return _revalue(
-        _weigh_by_context(tokens, lexicon),
-        f"IF(valence IS NULL OR {_IS_KIND_OF}, 0D, "
-        f"IF(modifier3 IS NULL, valence, {phrased}) * IF({least}, {NEGATION_FACTOR}D, 1D))",
-    )
+def _with_modifiers(tokens: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add ``modifiers``: the three tokens before, nearest first, in lower case.
 
+    A lexicon word modifies nothing, so its place is null, like that of a missing token.
+    """
+    columns, modifiers = tokens.columns, []
+    for back in (TOKEN_AT[-1], TOKEN_AT[-2], TOKEN_AT[-3]):
+        entries = lexicon.valences.toDF(f"{back}_word", f"{back}_valence")
+        tokens = tokens.join(entries, F.expr(f"lower({back}) = {back}_word"), "left")
+        modifiers.append(f"IF({back}_valence IS NULL, lower({back}), NULL)")
+    return tokens.selectExpr(*columns, f"array({', '.join(modifiers)}) AS modifiers")
 
-def _weigh_by_context(tokens: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Stress capitals, then let each of the three preceding tokens boost and negate in turn.
 
-    Adds ``modifier1`` to ``modifier3``: the lower-cased token that far back, or null if there is
-    none or it is a lexicon word itself.
-    """
-    tokens = _revalue(tokens, f"valence + {_stress('token')}")
-    for distance, decay in BOOSTER_DECAY.items():
-        back, modifier = _TOKEN_AT[-distance], f"modifier{distance}"
-        known = lexicon.valences.selectExpr(f"word AS {modifier}", "valence AS known")
-        tokens = (
-            tokens.selectExpr("*", f"IF(valence IS NULL, NULL, lower({back})) AS {modifier}")
-            .join(known, modifier, "left")
-            .selectExpr(
-                f"* EXCEPT ({modifier}, known)",
-                f"IF(known IS NULL, {modifier}, NULL) AS {modifier}",
-            )
-        )
-        step = f"{sql_map(lexicon.boosters)}[{modifier}] * IF(valence < 0, -1, 1) + {_stress(back)}"
-        boosted = f"valence + IF({sql_is_in(modifier, lexicon.boosters)}, ({step}) * {decay}D, 0D)"
-        factor = _negation_factor(distance, lexicon)
-        tokens = _revalue(tokens, f"IF({modifier} IS NULL, valence, ({boosted}) * {factor})")
-    return tokens
+def _weigh(tokens: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add each token's ``valence`` after all rules that look at its neighbours."""
+    weighed = rules.in_phrases(rules.in_context(lexicon.terms), lexicon.terms)
+    valence = f"IF(listed IS NULL OR {IS_KIND_OF}, 0D, {weighed}) AS valence"
+    return _with_modifiers(tokens, lexicon).selectExpr("*", valence)
 
 
 def _scores(totals: DataFrame, kept: Sequence[str]) -> DataFrame:
     """Turn each text's integer totals into the three shares and the compound score."""
-    unit = f"CAST({_UNIT} AS DECIMAL(13, 0))"
     net = "(positive_sum - negative_sum)"
     masses = totals.selectExpr(
         *kept,
         "emphasis",
-        f"({net} + signum({net}) * emphasis) / {_UNIT} AS net",
-        f"positive_sum + positive_count * {unit} AS positive",
-        f"negative_sum + negative_count * {unit} AS negative",
-        f"(token_count - positive_count - negative_count) * {unit} AS neutral",
+        f"({net} + signum({net}) * emphasis) / {UNIT} AS net",
+        f"positive_sum + positive_count * {UNIT}BD AS positive",
+        f"negative_sum + negative_count * {UNIT}BD AS negative",
+        f"(token_count - positive_count - negative_count) * {UNIT}BD AS neutral",
     )
     whole = "greatest(positive + negative + neutral + IF(positive = negative, 0, emphasis), 1)"
 
@@ -190,52 +152,3 @@ def _scores(totals: DataFrame, kept: Sequence[str]) -> DataFrame:
         f"{share('positive + IF(positive > negative, emphasis, 0)')} AS sentiment_pos",
         f"round(net / sqrt(net * net + {COMPOUND_SMOOTHING}), 4) AS sentiment_compound",
     )
-
-
-def _revalue(tokens: DataFrame, valence: str) -> DataFrame:
-    return tokens.withColumn("valence", F.expr(_snap(valence)))
-
-
-def _snap(valence: str) -> str:
-    """The nearest point of the exact grid. Adding zero turns -0.0 into 0.0."""
-    return f"rint(({valence}) * {_UNIT}) / {_UNIT} + 0D"
-
-
-def _stress(token: str) -> str:
-    """What a token in capitals adds to the valence, unless the whole text is in capitals."""
-    shouted = f"valence IS NOT NULL AND NOT all_caps AND {token} RLIKE r'{UPPER_CASE_PATTERN}'"
-    return f"IF({shouted}, IF(valence > 0, {CAPITALS_STRESS}D, -{CAPITALS_STRESS}D), 0D)"
-
-
-def _negation_factor(distance: int, lexicon: Lexicon) -> str:
-    """The factor due to the token ``distance`` back: 'never so' amplifies, other negators flip."""
-    modifier = f"modifier{distance}"
-    amplifiers = {
-        1: "",
-        2: f"WHEN back2 = 'never' AND back1 IN ('so', 'this') THEN {NEVER_SO_NEAR}D",
-        3: (
-            "WHEN (back3 = 'never' AND back2 IN ('so', 'this')) OR back1 IN ('so', 'this') "
-            f"THEN {NEVER_SO_FAR}D"
-        ),
-    }
-    negates = rf"{sql_is_in(modifier, lexicon.negators)} OR contains({modifier}, 'n\'t')"
-    return f"CASE {amplifiers[distance]} WHEN {negates} THEN {NEGATION_FACTOR}D ELSE 1D END"
-
-
-def _phrases(spans: Sequence[tuple[int, int]]) -> str:
-    """An array of each span's tokens joined by spaces; null where a span leaves the text."""
-    joined = (" || ' ' || ".join(_TOKEN_AT[at] for at in range(a, b + 1)) for a, b in spans)
-    return f"array({', '.join(joined)})"
-
-
-def _emphasis() -> str:
-    """What a text's exclamation and question marks add to its sentiment, in grid units."""
-    exclamations, questions = (
-        f"(octet_length(text) - octet_length(replace(text, '{mark}')))" for mark in "!?"
-    )
-    by_questions = (0, 0, 2 * QUESTION_STEP, 3 * QUESTION_STEP, MANY_QUESTIONS)
-    listed = ", ".join(f"{round(amount * _UNIT)}L" for amount in by_questions)
-    return (
-        f"least(coalesce({exclamations}, 0), {MAX_EXCLAMATIONS}) * {round(EXCLAMATION_STEP * _UNIT)}L"
-        f" + array({listed})[least(coalesce({questions}, 0), {len(by_questions) - 1})]"
-    )

@@ -1,12 +1,12 @@
 """The word lists behind lexicon scoring."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.errors import ReelmoodError
+from reelmood.functions.valence import RuleTerms
 from reelmood.operators.joins import broadcast_if_small
 from reelmood.sources.inputs import read_input
 from reelmood.workspace import collect_at_most
@@ -21,19 +21,10 @@ _ENTRY_PATTERN = r"(?U)^\s*+([^\t]+)\t([-+]?[0-9]+(?:\.[0-9]+)?)(?:\t|\s*\z)"
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Word valences, and the terms that modify the valence of words near them.
-
-    Attributes:
-        valences: One row per ``word``, with its ``valence``.
-        boosters: The step by which a term strengthens a following word, or weakens it if negative.
-        negators: Terms that flip and weaken a following word.
-        idioms: Phrases whose own valence replaces that of a word in or just after them.
-    """
+    """A table of each ``word`` and its ``valence``, with the terms that modify those valences."""
 
     valences: DataFrame
-    boosters: Mapping[str, float] = field(default_factory=dict)
-    negators: frozenset[str] = frozenset()
-    idioms: Mapping[str, float] = field(default_factory=dict)
+    terms: RuleTerms
 
 
 def parse_valences(lines: DataFrame) -> DataFrame:
@@ -58,16 +49,12 @@ def read_valences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The lexicon together with its boosters, negators and idioms."""
-    terms = collect_at_most(read_input(spark, data_dir, "rule_terms"), MAX_RULE_TERMS)
-    if terms is None:
+    rows = collect_at_most(read_input(spark, data_dir, "rule_terms"), MAX_RULE_TERMS)
+    if rows is None:
         raise ReelmoodError(f"rule_terms has more than {MAX_RULE_TERMS} rows")
 
     def weights(kind: str) -> dict[str, float]:
-        return {row.term: row.weight for row in terms if row.term_kind == kind}
+        return {row.term: row.weight for row in rows if row.term_kind == kind}
 
-    return Lexicon(
-        valences=read_valences(spark, data_dir),
-        boosters=weights("booster"),
-        negators=frozenset(weights("negator")),
-        idioms=weights("idiom"),
-    )
+    terms = RuleTerms(weights("booster"), frozenset(weights("negator")), weights("idiom"))
+    return Lexicon(read_valences(spark, data_dir), terms)

@@ -15,10 +15,9 @@ from pyspark.sql.types import StructType
 
 from reelmood.errors import TableMissing
 from reelmood.functions.literals import sql_string
-from reelmood.operators.joins import BROADCAST_ROWS
+from reelmood.operators.joins import broadcast_if_small
 from reelmood.operators.keys import latest_per_key, require_unique_keys
 from reelmood.sources.files import Journal, locate
-from reelmood.workspace import cached
 
 # Bookkeeping columns of a keyed table. They are stored, but readers never see them.
 REVISION = "_revision"
@@ -142,26 +141,28 @@ class KeyedTable(StoredTable):
             f"TBLPROPERTIES ('primary_key' = {sql_string(', '.join(self.key))}) AS {query}"
         )
 
-    def replace(self, rows: DataFrame, **notes) -> None:
-        """Make ``rows`` the whole table. Null or repeated keys are refused before any write."""
-        with cached(rows):
-            require_unique_keys(rows, self.key)
-            super().replace(_with_bookkeeping(rows), **notes)
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None, **notes) -> None:
+        """Make ``rows`` the whole table. Null or repeated keys are refused before any write.
+
+        If ``rows`` are costly to compute, ``keys`` may be the rows that they are made from.
+        """
+        require_unique_keys(rows if keys is None else keys, self.key)
+        super().replace(_with_bookkeeping(rows), **notes)
 
-    def merge(self, changes: DataFrame) -> None:
-        """Insert, replace or remove one row per key.
+    def merge(self, changes: DataFrame, keys: DataFrame | None = None) -> None:
+        """Insert, replace or remove rows. ``keys`` is as in :meth:`replace`.
 
-        A change applies only if its ``_revision`` is higher than the stored one, so late and
-        repeated changes are harmless. Without that column, only new keys are inserted. A change
-        with ``_removed`` set hides its key, and keeps older changes from bringing it back.
+        Of a key's stored row and its changes, the highest ``_revision`` wins, so late and repeated
+        changes are harmless. Without that column, only new keys are inserted. A change with
+        ``_removed`` set hides its key, and keeps older changes from bringing it back.
         """
-        if not self.exists():
-            self.replace(changes)
-            return
-        with cached(changes):
-            count = require_unique_keys(changes, self.key)
-            if count:
-                self.append(self._newer_than_stored(_with_bookkeeping(changes), count))
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in self.key)
+        newest = latest_per_key(_with_bookkeeping(changes), self.key, [REVISION]).withColumn(
+            REMOVED, F.expr(f"IF({complete}, {REMOVED}, raise_error('a change has a null key'))")
+        )
+        if self.exists():
+            newest = self._newer_than_stored(newest, changes if keys is None else keys)
+        self.append(newest)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Let the rows that a streaming aggregate has just updated replace the stored ones."""
@@ -172,12 +173,9 @@ class KeyedTable(StoredTable):
         """Rewrite the table into a single folder, which makes reading it a plain scan."""
         self._rewrite(self._state(), keep=0)
 
-    def _newer_than_stored(self, changes: DataFrame, count: int) -> DataFrame:
+    def _newer_than_stored(self, changes: DataFrame, keys: DataFrame) -> DataFrame:
         """Drop changes that are out of date. A small batch does not shuffle the stored keys."""
-        keys = changes.select(self.key)
-        if count <= BROADCAST_ROWS:
-            keys = F.broadcast(keys)
-        touched = super().read().join(keys, self.key, "left_semi")
+        touched = super().read().join(broadcast_if_small(keys.select(self.key)), self.key, "semi")
         stored = touched.groupBy(self.key).agg(F.max(REVISION).alias("stored_revision"))
         newer = f"stored_revision IS NULL OR {REVISION} > stored_revision"
         return changes.join(stored, self.key, "left").where(newer).select(changes.columns)
