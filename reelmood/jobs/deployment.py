@@ -16,7 +16,14 @@ from reelmood.jobs.training import SGD_RECIPE, Run, train_classifier
 from reelmood.operators.descent import Settings
 from reelmood.operators.drift import feature_drift, fit_baseline
 from reelmood.operators.inference import evaluate_runs, probability
-from reelmood.sources.registry import PRODUCTION, STAGING, VERSION_KEY, Registry, RegistryStore
+from reelmood.sources.registry import (
+    PRODUCTION,
+    STAGING,
+    VERSION_KEY,
+    LoadedModel,
+    Registry,
+    RegistryStore,
+)
 from reelmood.sources.reviews import TEST
 from reelmood.sources.tables import write_table
 from reelmood.workspace import materialize, small_frame
@@ -103,11 +110,11 @@ def train_and_release(
     if not run.is_saved():
         features = build_feature_table(spark, data_dir, f"{location}/features", table_name)
         train_classifier(features.examples(), run, settings)
-    store.set_stage(PRODUCTION, {run.model_name: store.register(run.run_id)})
+    version = store.register(run.run_id)
+    _load_checked(store, run.model_name, version)
+    store.set_stage(PRODUCTION, {run.model_name: version})
 
-    model = store.read().load(run.model_name, PRODUCTION)
-    if not np.isfinite(model.network.probabilities(np.array([SMOKE_INPUT]))).all():
-        raise ModelUnavailable(f"version {model.version} of {model.name!r} gives no answer")
+    model = _load_checked(store, run.model_name, PRODUCTION)
     predictions = classify(split_vectors(spark, data_dir, TEST), model)
     return write_table(predictions, f"{location}/predictions")
 
@@ -150,9 +157,8 @@ def retrain_on_drift(
     if not run.is_saved():
         train_on_reviews_and_traffic(vectors, labelled.where(~is_held_back), run, settings)
     version = store.register(run.run_id)
+    new = _load_checked(store, run.model_name, version)
     store.set_stage(STAGING, {run.model_name: version})
-
-    new = store.read().load(run.model_name, version)
     return labelled.where(is_held_back).select(
         "request_id",
         "label",
@@ -170,3 +176,11 @@ def train_on_reviews_and_traffic(
     traffic = requests.selectExpr("1 AS source", "request_id AS id", "features", "label")
     examples = reviews.union(traffic).where(is_binary_label())
     train_classifier(examples, run, settings, key=("id", "source"))
+
+
+def _load_checked(store: RegistryStore, name: str, selector: str | int) -> LoadedModel:
+    """Load a model from the stored registry, and require it to answer the smoke-check input."""
+    model = store.read().load(name, selector)
+    if not np.isfinite(model.network.probabilities(np.array([SMOKE_INPUT]))).all():
+        raise ModelUnavailable(f"version {model.version} of {name!r} gives no answer")
+    return model

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmood.errors import TableMissing
 from reelmood.functions.outcomes import is_binary_label
 from reelmood.functions.text import decoded, is_readable
 from reelmood.functions.vectors import SCORE_COLUMNS, score_vector
@@ -46,6 +47,14 @@ class FeatureTable:
         self._rows = KeyedTable(spark, f"{location}/rows", ["review_id"])
         self._encoders: dict[str, Encoder] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "FeatureTable":
+        """The table that was built at ``location``, under the name it was given then."""
+        name = cls(spark, location)._rows.note("name")
+        if name is None:
+            raise TableMissing(f"no feature table has been built at {location}")
+        return cls(spark, location, name)
+
     def refresh(
         self, raw: DataFrame, lexicon: Lexicon, split: str = TRAIN, edits: DataFrame | None = None
     ) -> None:
@@ -60,7 +69,8 @@ class FeatureTable:
             rows = _feature_rows(state, split, lexicon, self._encoder(vocabulary_id))
             if edits is not None:
                 rows = _with_removals(rows, state, split)
-            self._rows.replace(rows, keys=state, split=split, vocabulary_id=vocabulary_id)
+            notes = {"name": self.name, "split": split, "vocabulary_id": vocabulary_id}
+            self._rows.replace(rows, keys=state, **notes)
         self.publish()
 
     def apply_edits(self, edits: DataFrame, lexicon: Lexicon) -> None:
@@ -144,11 +154,9 @@ def refresh_feature_table(
     return table
 
 
-def upsert_feature_table(
-    spark: SparkSession, data_dir: str, location: str, name: str = TABLE_NAME
-) -> FeatureTable:
+def upsert_feature_table(spark: SparkSession, data_dir: str, location: str) -> FeatureTable:
     """Merge the winning edit of each review into an existing table."""
-    table = FeatureTable(spark, location, name)
+    table = FeatureTable.open(spark, location)
     edits = winning_edits(read_input(spark, data_dir, "review_edits"))
     table.apply_edits(edits, read_lexicon(spark, data_dir))
     return table

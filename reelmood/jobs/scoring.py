@@ -44,13 +44,15 @@ def score_requests(
 ) -> DataFrame:
     """Score every valid request with the model that a stage or version number selects.
 
-    Requests with invalid features go to the table ``quarantine`` under ``location``.
+    The answers replace the table ``predictions``, and requests with invalid features go to the
+    table ``quarantine``. Both lie under ``location``.
     """
     model = registry.load(name, selector)
     invalid = read_input(spark, data_dir, "score_requests").where(~is_valid_vector())
     quarantined = invalid.dropDuplicates(["request_id"]).withColumn("reason", F.lit("bad_features"))
     write_table(quarantined, f"{location}/quarantine")
-    return classify(read_valid_requests(spark, data_dir).select("request_id", "features"), model)
+    valid = read_valid_requests(spark, data_dir).select("request_id", "features")
+    return write_table(classify(valid, model), f"{location}/predictions")
 
 
 def score_reviews(

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.outcomes import falls_short, predicted_class
+from reelmood.operators.joins import broadcast_if_small
 from reelmood.operators.keys import latest_per_key
 from reelmood.operators.ranking import running_totals, top_per_group
+from reelmood.workspace import materialize
 
 SERVED_VERSION = ("model_name", "model_version")
 
@@ -195,14 +197,13 @@ def slice_accuracy(
 
     A slice ``is_weak`` if it has at least ``min_rows`` rows and lags by more than ``margin``.
     """
-    slices = tallies.groupBy(*by, slice_by).agg(
-        F.expr("sum(judged) AS judged"), F.expr("sum(errors) AS errors")
-    )
+    sums = [F.expr("sum(judged) AS judged"), F.expr("sum(errors) AS errors")]
+    slices = materialize(tallies.groupBy(*by, slice_by).agg(*sums), "slices")
     overall = slices.groupBy(*by).agg(
         F.expr("sum(judged) AS all_judged"), F.expr("sum(judged - errors) AS all_right")
     )
     lags = falls_short(("judged - errors", "judged"), ("all_right", "all_judged"), margin)
-    return slices.join(overall, list(by), "left").select(
+    return slices.join(broadcast_if_small(overall), list(by)).select(
         *slices.columns,
         F.expr("(judged - errors) / judged AS accuracy"),
         F.expr("all_right / all_judged AS model_accuracy"),

@@ -13,8 +13,9 @@ from reelmood.operators.vocabulary import PADDING_ID, UNKNOWN_ID
 
 SEQUENCE_LENGTH = 120
 
-# A vocabulary up to this size is embedded in the plan, where it takes about a megabyte.
+# A vocabulary within these bounds is embedded in the plan, where it takes about a megabyte.
 MAX_EMBEDDED_WORDS = 65_536
+MAX_EMBEDDED_WORD_BYTES = 1_024
 
 End = Literal["pre", "post"]
 
@@ -28,9 +29,10 @@ class Encoder:
 
     def __init__(self, vocabulary: DataFrame, max_embedded: int = MAX_EMBEDDED_WORDS):
         self._vocabulary = vocabulary.select("word", "token_id")
-        entries = self._vocabulary.limit(max_embedded + 1).toArrow().to_pydict()
-        ids = dict(zip(entries["word"], entries["token_id"], strict=True))
-        self._ids = ids if len(ids) <= max_embedded else None
+        short_word = f"IF(octet_length(word) <= {MAX_EMBEDDED_WORD_BYTES}, word, NULL) AS word"
+        entries = vocabulary.selectExpr(short_word, "token_id").limit(max_embedded + 1).toArrow()
+        ids = dict(zip(entries["word"].to_pylist(), entries["token_id"].to_pylist(), strict=True))
+        self._ids = ids if len(entries) <= max_embedded and None not in ids else None
 
     def encode(self, texts: DataFrame, key: str = "review_id") -> DataFrame:
         """Replace ``text`` with ``token_ids``: one id for each of its words, in order."""
@@ -105,7 +107,7 @@ def _embedded_ids(word_list: str, ids: Mapping[str, int]) -> Column:
     buckets: list[dict[str, int]] = [{} for _ in range(len(ids) // 8 + 1)]
     for word in sorted(ids, key=ids.get):
         buckets[zlib.crc32(word.encode()) % len(buckets)][word] = ids[word]
-    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>", {"mode": "FAILFAST"})
     return F.transform(
         word_list, lambda word: F.nvl(table[F.crc32(word) % len(buckets)][word], F.lit(UNKNOWN_ID))
     )

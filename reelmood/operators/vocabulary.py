@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmood.functions.literals import sql_string
 from reelmood.functions.text import words
 
 PADDING_ID = 0
@@ -120,16 +121,18 @@ def estimate_distinct_words(texts: DataFrame, by: str, total_name: str = "all")
             F.expr(f"hll_sketch_agg(CAST(word AS BINARY), {_SKETCH_BITS}) AS sketch"),
         )
     )
-    groups = sketches.selectExpr(
-        by, "false AS is_total", "word_count", "hll_sketch_estimate(sketch) AS distinct_words"
-    )
-    total = sketches.select(
-        F.lit(total_name),
-        F.lit(True),
-        F.expr("coalesce(sum(word_count), 0)"),
-        F.expr("hll_sketch_estimate(hll_union_agg(sketch))"),
+    total = sql_string(total_name)
+    twice = f"stack(2, {by}, false, {total}, true) AS ({by}, is_total)"
+    no_words = texts.sparkSession.sql(f"SELECT {total}, true, 0, NULL")
+    return (
+        sketches.selectExpr(twice, "word_count", "sketch")
+        .union(no_words)
+        .groupBy(by, "is_total")
+        .agg(
+            F.expr("sum(word_count) AS word_count"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_words"),
+        )
     )
-    return groups.union(total)
 
 
 def _worded(texts: DataFrame, key: str) -> DataFrame:

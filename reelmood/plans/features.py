@@ -36,7 +36,7 @@ def feature_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after merging all edits into it, with its word ids unchanged."""
     old = scratch.feature_table(spark, data_dir)
-    return upsert_feature_table(spark, data_dir, old.location, old.name).read()
+    return upsert_feature_table(spark, data_dir, old.location).read()
 
 
 def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

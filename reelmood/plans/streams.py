@@ -10,7 +10,7 @@ from reelmood.sources.inputs import read_input
 from reelmood.sources.lexicon import read_lexicon
 from reelmood.sources.registry import Registry
 from reelmood.streaming.lifecycle import ModelLifecycle
-from reelmood.streaming.replay import replay
+from reelmood.streaming.replay import replay, replay_in_order
 from reelmood.streaming.reviews import (
     EditStream,
     FilmSentimentStream,
@@ -88,6 +88,6 @@ def continuous_retrain_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch.registry_copy(spark, data_dir),
         new_folder(spark, "lifecycle"),
     )
-    requests = replay(spark, data_dir, "score_requests", LIFECYCLE_CYCLES, in_order=True)
+    requests = replay_in_order(spark, data_dir, "score_requests", LIFECYCLE_CYCLES)
     job.start(*requests).awaitTermination()
     return job.read()

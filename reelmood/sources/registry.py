@@ -73,21 +73,22 @@ class Registry:
 
     def load(self, name: str = MODEL_NAME, selector: str | int = PRODUCTION) -> LoadedModel:
         """The model that a stage or a version number selects, or :class:`ModelUnavailable`."""
-        chosen = self.versions.where(F.col("model_name") == name)
+        named = F.col("model_name") == name
+        version = selector
         if isinstance(selector, str):
-            changes = self.stage_changes.where(
-                (F.col("model_name") == name) & (F.col("stage") == selector)
-            )
-            chosen = changes.orderBy(F.desc("change_id")).limit(1).join(chosen, VERSION_KEY, "left")
-        else:
-            chosen = chosen.where(F.col("model_version") == selector)
-        joined = chosen.join(self.sound_runs().select("run_id", "layers"), "run_id", "left")
-        found = joined.select("model_version", "layers").first()
-        if found is None:
-            raise ModelUnavailable(f"model {name!r} has no stage or version {selector!r}")
-        if found.layers is None:
-            raise ModelUnavailable(f"version {found.model_version} of {name!r} has no sound network")
-        return LoadedModel(name, found.model_version, Network.from_layers(found.layers))
+            changes = self.stage_changes.where(named & (F.col("stage") == selector))
+            newest = changes.orderBy(F.desc("change_id")).select("model_version").first()
+            if newest is None:
+                raise ModelUnavailable(f"no version of {name!r} is in stage {selector!r}")
+            version = newest.model_version
+        listed = self.versions.where(named & (F.col("model_version") == version))
+        entry = listed.select("run_id").first()
+        if entry is None:
+            raise ModelUnavailable(f"{name!r} has no version {version}")
+        run = self.sound_runs().where(F.col("run_id") == entry.run_id).select("layers").first()
+        if run is None:
+            raise ModelUnavailable(f"version {version} of {name!r} has no sound network")
+        return LoadedModel(name, version, Network.from_layers(run.layers))
 
 
 class RegistryStore:

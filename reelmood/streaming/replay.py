@@ -5,7 +5,6 @@ import time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmood.sources.files import locate
 from reelmood.sources.inputs import input_path, read_input
@@ -13,6 +12,7 @@ from reelmood.streaming.runner import Pace, read_arrivals
 from reelmood.workspace import new_folder
 
 _MEGABYTE = 2**20
+_FILE_BYTES = 256 * _MEGABYTE
 
 
 class Replay(NamedTuple):
@@ -22,43 +22,52 @@ class Replay(NamedTuple):
     pace: Pace
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: str, batches: int = 3, in_order: bool = False
-) -> Replay:
-    """All rows of an input table, unchanged, as a stream of about ``batches`` micro-batches.
+def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> Replay:
+    """All rows of an input table, unchanged and in any order, in about ``batches`` micro-batches.
 
-    A table of many files is streamed where it lies, unless the batches must be ``in_order`` of
-    arrival. Otherwise its rows are first filed into consecutive periods of arrival time.
+    A table of enough files is streamed where it lies. Any other is first copied into more files.
     """
-    path = input_path(data_dir, table)
-    fs, stored = locate(spark, path)
-    size = fs.getContentSummary(stored).getLength()
-    files = len(fs.globStatus(stored.suffix("/*.parquet")))
-    if in_order or files < batches:
-        per_batch = math.ceil(size / batches / (128 * _MEGABYTE)) or 1
-        path = _file_by_arrival(read_input(spark, data_dir, table), batches, per_batch)
-    else:
-        per_batch = files // batches
-    spread = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MEGABYTE))
-    partitions = max(1, spread, math.ceil(size / (512 * _MEGABYTE)))
-    return Replay(read_arrivals(spark, path, table, per_batch), Pace(partitions=partitions))
+    folder = input_path(data_dir, table)
+    if len(_data_files(spark, folder)) < batches:
+        rows, folder = read_input(spark, data_dir, table), new_folder(spark, "arrivals")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    per_batch = math.ceil(len(_data_files(spark, folder)) / batches)
+    return Replay(read_arrivals(spark, folder, table, per_batch), _pace(spark, folder))
 
 
-def _file_by_arrival(rows: DataFrame, periods: int, files_each: int) -> str:
-    """Write each of several equal periods as ``files_each`` files, and return their folder."""
-    spark = rows.sparkSession
-    arrival = f"unix_seconds({'landed_at' if 'landed_at' in rows.columns else 'received_at'})"
+def replay_in_order(spark: SparkSession, data_dir: str, table: str, periods: int) -> Replay:
+    """Like :func:`replay`, with one micro-batch for each equal period of ``received_at``."""
+    rows, size = read_input(spark, data_dir, table), _bytes(spark, input_path(data_dir, table))
+    files_each = max(1, math.ceil(size / periods / _FILE_BYTES))
+    arrival = "unix_seconds(received_at)"
     first, last = rows.selectExpr(f"nvl(min({arrival}), 0)", f"nvl(max({arrival}), 0)").first()
     period = f"({arrival} - ({first})) * {periods} DIV {last - first + 1}"
     # A row's place in its file, unlike its values, differs between copies and spreads them out.
     slot = f"pmod(hash(_metadata.file_path, _metadata.row_index), {files_each})"
-    numbered = rows.select("*", F.expr(f"INT({period} * {files_each} + {slot}) AS file_no"))
+    numbered = rows.selectExpr("*", f"INT({period} * {files_each} + {slot}) AS file_no")
     folder = new_folder(spark, "arrivals")
     numbered.repartitionById(periods * files_each, "file_no").drop("file_no").write.parquet(folder)
 
     # The file source takes the oldest files first, so their times must follow their numbers.
+    fs, _ = locate(spark, folder)
+    now = int(time.time())
+    for age, status in enumerate(reversed(_data_files(spark, folder))):
+        fs.setTimes(status.getPath(), 1000 * (now - age), -1)
+    return Replay(read_arrivals(spark, folder, table, files_each), _pace(spark, folder))
+
+
+def _pace(spark: SparkSession, folder: str) -> Pace:
+    """One partition per core, but at least a megabyte and at most a file's worth of data each."""
+    size = _bytes(spark, folder)
+    spread = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MEGABYTE))
+    return Pace(partitions=max(1, spread, math.ceil(size / _FILE_BYTES)))
+
+
+def _data_files(spark: SparkSession, folder: str):
     fs, root = locate(spark, folder)
-    written = fs.globStatus(root.suffix("/part-*"))
-    for age, status in enumerate(reversed(written)):
-        fs.setTimes(status.getPath(), int((time.time() - age) * 1000), -1)
-    return folder
+    return fs.globStatus(root.suffix("/*.parquet"))
+
+
+def _bytes(spark: SparkSession, path: str) -> int:
+    fs, root = locate(spark, path)
+    return fs.getContentSummary(root).getLength()

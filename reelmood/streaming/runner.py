@@ -1,7 +1,6 @@
 """Reading arriving files, dropping repeats and running a handler on each micro-batch."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmood.sources.inputs import SCHEMAS
+from reelmood.workspace import session_settings
 
 # State without a watermark grows with the ids seen, so it is kept on disk rather than on the heap,
 # and each batch uploads only its changes.
@@ -76,21 +76,6 @@ def start_stream(
     )
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     partitions = {"spark.sql.shuffle.partitions": str(pace.partitions)} if pace.partitions else {}
-    with _settings(stream.sparkSession, _STATE_SETTINGS | partitions):
+    # The query copies the session's settings as it starts.
+    with session_settings(stream.sparkSession, _STATE_SETTINGS | partitions):
         return writer.trigger(**trigger).start()
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Set session options just long enough for a starting query to copy them."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -1,13 +1,17 @@
 """The Spark session and input folders that all tests share."""
 
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from reelmood.functions.valence import RuleTerms
+from reelmood.sources.lexicon import Lexicon
+from reelmood.workspace import small_frame
 from tests.awkward import awkward_tables
-from tests.support import write_inputs
+from tests.support import Stop, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +52,29 @@ def tiny_dir() -> str:
 def awkward_dir(spark, tmp_path_factory) -> str:
     """Tables full of repeats, nulls, ties and boundary values."""
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def lexicon(spark) -> Lexicon:
+    """A two-word lexicon with one term of each kind, and an emoticon."""
+    entries = [("good", 1.9), ("bad", -2.5), (":)", 2.0)]
+    terms = RuleTerms({"very": 0.293, "kind of": -0.293}, frozenset({"not"}), {"bad news": 3.0})
+    return Lexicon(small_frame(spark, entries, "word string, valence double"), terms)
+
+
+@pytest.fixture
+def stop_after(monkeypatch):
+    """Make a method raise :class:`Stop` once, just after its n-th call has had its effect."""
+
+    def arrange(owner: type, method: str, calls: int = 1) -> None:
+        original, counter = getattr(owner, method), count(1)
+
+        def stopping(*arguments, **options):
+            result = original(*arguments, **options)
+            if next(counter) == calls:
+                raise Stop
+            return result
+
+        monkeypatch.setattr(owner, method, stopping)
+
+    return arrange

@@ -1,17 +1,22 @@
 """Helpers for building input tables and for comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelmood.operators.network import PARAMETER_COUNT, Network, layer_views
 from reelmood.sources.inputs import SCHEMAS
+from reelmood.workspace import small_frame
 
 START = datetime(2025, 1, 6, tzinfo=UTC)
 
@@ -35,6 +40,26 @@ def frame(spark, table: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows))
 
 
+def texts(spark, *contents: str | None) -> DataFrame:
+    """Decoded reviews with the ids 1, 2, 3 and so on."""
+    return small_frame(spark, enumerate(contents, start=1), "review_id bigint, text string")
+
+
+def follows_compound(slope: float) -> Network:
+    """A network whose log-odds are ``slope`` times the compound score."""
+    parameters = np.zeros(PARAMETER_COUNT)
+    (first, _), (second, _), (third, _) = layer_views(parameters)
+    first[3, :2], second[:2, :2], third[:2, 0] = (1, -1), np.eye(2), (slope, -slope)
+    return Network(parameters)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain()
+    return output.getvalue()
+
+
 def write_inputs(folder: Path, **tables: list[dict]) -> str:
     """Write a folder of input tables. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
