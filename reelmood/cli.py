@@ -30,6 +30,7 @@ OPTION_HELP = {
     "name": "the name of a ready-made query",
     "output": "a new folder for the result, as Parquet",
     "source": "the files to read",
+    "since": "recompute only the days from this one on, as YYYY-MM-DD",
     "fresh_models": "train a new model for each fold",
 }
 

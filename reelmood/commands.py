@@ -1,6 +1,7 @@
 """The jobs as commands: each takes a session and plain locations, as a scheduler would pass them."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -226,9 +227,10 @@ def score_reviews(
 
 
 @command
-def monitor_performance(spark: SparkSession, data: str, location: str):
+def monitor_performance(spark: SparkSession, data: str, location: str, since: str | None = None):
     """Update the daily table of each served version's accuracy and loss."""
-    return monitoring.update_performance_table(spark, data, location)
+    first_day = date.fromisoformat(since) if since else None
+    return monitoring.update_performance_table(spark, data, location, first_day)
 
 
 @command

@@ -1,12 +1,12 @@
 """Fitting, saving and applying the two baseline classifiers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmood.functions.outcomes import is_binary_label
 from reelmood.functions.vectors import FEATURE_NAMES
 from reelmood.operators.baselines import LogisticModel, WordBayesModel, fit_logistic, fit_word_bayes
 from reelmood.operators.sequences import Encoder
-from reelmood.operators.vocabulary import fit_vocabulary
 from reelmood.sources.tables import StoredTable
 from reelmood.workspace import cached, materialize, small_frame
 
@@ -34,9 +34,9 @@ def train_sequence_model(reviews: DataFrame, location: str) -> None:
     """
     spark = reviews.sparkSession
     with cached(reviews.select("review_id", "label", "text")) as texts:
-        vocabulary = materialize(fit_vocabulary(texts), "vocabulary")
-        model = fit_word_bayes(Encoder(vocabulary).encode_padded(texts.where(is_binary_label())))
-    words = vocabulary.withColumn("evidence", model.evidence_table()[vocabulary.token_id])
+        encoder = Encoder.fit(texts)
+        model = fit_word_bayes(encoder.encode_padded(texts.where(is_binary_label())))
+    words = encoder.vocabulary.withColumn("evidence", model.evidence_table()[F.col("token_id")])
     StoredTable(spark, location).replace(words, prior=model.prior)
 
 
@@ -46,5 +46,5 @@ def apply_sequence_model(reviews: DataFrame, location: str) -> DataFrame:
     words = table.read()
     by_id = words.select("token_id", "evidence").toArrow().sort_by("token_id")
     model = WordBayesModel(table.note("prior"), (0.0, *by_id["evidence"].to_pylist()))
-    encoded = Encoder(words).encode_padded(reviews).drop("was_truncated")
+    encoded = Encoder(words).encode_padded(reviews).drop("text", "was_truncated")
     return encoded.withColumn("probability", model.probability()).drop("padded_sequences")

@@ -15,7 +15,9 @@ from reelmood.jobs.scoring import SMOKE_INPUT, classify
 from reelmood.jobs.training import SGD_RECIPE, Run, train_classifier
 from reelmood.operators.descent import Settings
 from reelmood.operators.drift import feature_drift, fit_baseline
-from reelmood.operators.inference import evaluate_runs, probability
+from reelmood.operators.evaluation import paired_comparison
+from reelmood.operators.inference import evaluate_runs, probability, score_by_run
+from reelmood.operators.joins import broadcast_if_small
 from reelmood.sources.registry import (
     PRODUCTION,
     STAGING,
@@ -55,6 +57,27 @@ def evaluate_versions(examples: DataFrame, registry: Registry) -> DataFrame:
     return measured.selectExpr(*VERSION_KEY, "coalesce(examples, 0) AS examples", "loss", "accuracy")
 
 
+def shadow_comparison(requests: DataFrame, registry: Registry) -> DataFrame:
+    """What would change, week by week, if Staging rather than Production answered valid requests.
+
+    Each request goes to both models of the name that it asks for. Names without a sound model in
+    both stages are left out.
+    """
+    sound = registry.stages().join(registry.checked_versions(), VERSION_KEY).dropna()
+    answered = requests.select(
+        "model_name", utc_week("requested_at").alias("week_start"), "features", "label"
+    )
+    for stage, role in ((PRODUCTION, "old"), (STAGING, "new")):
+        models = sound.where(F.col("stage") == stage).selectExpr(
+            "model_name", f"model_version AS {stage.lower()}_version", "run_id"
+        )
+        asked = answered.join(broadcast_if_small(models, registry.stage_changes), "model_name")
+        scored = score_by_run(asked, registry.usable_runs()).drop("run_id")
+        answered = scored.withColumnRenamed("probability", f"{role}_probability")
+    by = ["model_name", "production_version", "staging_version", "week_start"]
+    return paired_comparison(answered, by)
+
+
 def promote_challengers(examples: DataFrame, store: RegistryStore, location: str) -> DataFrame:
     """Move each Staging model to Production if its loss on ``examples`` beats the one there.
 

@@ -20,6 +20,7 @@ from reelmood.sources.reviews import (
     TRAIN,
     current_state,
     raw_reviews,
+    readable,
     unreadable,
     winning_edits,
 )
@@ -63,12 +64,11 @@ class FeatureTable:
         Both take effect in one step at the end; until then readers see the old table.
         """
         with cached(current_state(raw.where(F.col("split") == split), edits)) as state:
-            self.quarantined_reviews.replace(unreadable(state.where(_belongs_to(split))))
+            wanted = state.where(_belongs_to(split))
+            self.quarantined_reviews.replace(unreadable(wanted.select("review_id", "text", "label")))
             vocabulary_id = uuid.uuid4().hex
-            self._vocabulary_table(vocabulary_id).replace(fit_vocabulary(_usable(state, split)))
+            self._vocabulary_table(vocabulary_id).replace(fit_vocabulary(readable(wanted)))
             rows = _feature_rows(state, split, lexicon, self._encoder(vocabulary_id))
-            if edits is not None:
-                rows = _with_removals(rows, state, split)
             notes = {"name": self.name, "split": split, "vocabulary_id": vocabulary_id}
             self._rows.replace(rows, keys=state, **notes)
         self.publish()
@@ -82,9 +82,7 @@ class FeatureTable:
         encoder = self._encoder(self._rows.note("vocabulary_id"))
         split = self._rows.note("split")
         self.quarantined_edits.merge(unreadable(edits, "edit_id"))
-        with cached(winning_edits(edits)) as state:
-            rows = _feature_rows(state, split, lexicon, encoder)
-            self._rows.merge(_with_removals(rows, state, split), keys=state)
+        self._rows.merge(_feature_rows(winning_edits(edits), split, lexicon, encoder), keys=edits)
         self.publish()
 
     def compact(self) -> None:
@@ -166,32 +164,19 @@ def _belongs_to(split: str) -> Column:
     return ~F.col("is_deleted") & F.col("split").eqNullSafe(split)
 
 
-def _usable(state: DataFrame, split: str) -> DataFrame:
-    return state.where(_belongs_to(split) & is_readable("text")).withColumn("text", decoded("text"))
-
-
-def _revision() -> Column:
-    return F.struct(*EDIT_ORDER).alias(REVISION)
-
-
 def _feature_rows(state: DataFrame, split: str, lexicon: Lexicon, encoder: Encoder) -> DataFrame:
-    """Scores joined to sequences. Both keep the partitioning of ``state``, so nothing moves."""
-    reviews = _usable(state, split)
-    sequences = encoder.encode_padded(reviews.select("review_id", "label", _revision(), "text"))
-    scores = score_sentiment(reviews.select("review_id", "text"), lexicon)
-    return sequences.join(scores.hint("merge"), "review_id", "left").selectExpr(
-        *SCORE_COLUMNS,
-        "label AS labels",
-        "padded_sequences",
+    """One row to store for each review in ``state``, made in a single pass without a shuffle.
+
+    A review that does not belong in the table gets a hidden row that records its latest edit, so
+    that no older edit can bring it back.
+    """
+    is_usable = _belongs_to(split) & is_readable("text")
+    reviews = state.withColumn(REMOVED, ~is_usable).select(
         "review_id",
-        REVISION,
-        f"false AS {REMOVED}",
+        F.when(~F.col(REMOVED), decoded("text")).alias("text"),
+        F.col("label").alias("labels"),
+        F.struct(*EDIT_ORDER).alias(REVISION),
+        REMOVED,
     )
-
-
-def _with_removals(rows: DataFrame, state: DataFrame, split: str) -> DataFrame:
-    """Add a marker for each review that an edit took out, so that no older edit restores it."""
-    edited = state.where("edit_id IS NOT NULL")
-    removed = edited.where(~(_belongs_to(split) & is_readable("text")))
-    markers = removed.select("review_id", _revision(), F.lit(True).alias(REMOVED))
-    return rows.unionByName(markers, allowMissingColumns=True)
+    rows = score_sentiment(encoder.encode_padded(reviews).drop("was_truncated"), lexicon)
+    return rows.select(*SCORE_COLUMNS, "labels", "padded_sequences", "review_id", REVISION, REMOVED)

@@ -1,5 +1,7 @@
 """The monitoring tables: daily model performance, weekly feature drift and deployment audits."""
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,18 +9,28 @@ from reelmood.functions.dates import utc_week
 from reelmood.jobs.features import FeatureTable
 from reelmood.operators.drift import feature_drift, fit_baseline
 from reelmood.operators.monitoring import daily_performance
+from reelmood.sources.inputs import read_input
 from reelmood.sources.registry import PRODUCTION, STAGING, VERSION_KEY, Registry
-from reelmood.sources.tables import write_table
-from reelmood.sources.traffic import read_feedback, read_predictions, read_valid_requests
+from reelmood.sources.tables import StoredTable, write_table
+from reelmood.sources.traffic import answered_calls, read_feedback, read_valid_requests
 
 
-def update_performance_table(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
+def update_performance_table(
+    spark: SparkSession, data_dir: str, location: str, since: date | None = None
+) -> DataFrame:
     """Write each served version's daily accuracy and loss, and read the table back.
 
-    Feedback may come for any past day, so every run replaces the rows of all days.
+    Feedback may come for any past day, so by default a run replaces the rows of all days. Given
+    ``since``, it reads only the log from that UTC date on and keeps the rows of earlier days.
     """
-    daily = daily_performance(read_predictions(spark, data_dir), read_feedback(spark, data_dir))
-    return write_table(daily, location)
+    table, log = StoredTable(spark, location), read_input(spark, data_dir, "prediction_log")
+    if since is not None:
+        log = log.where(F.col("predicted_at") >= datetime.combine(since, time(), UTC))
+    daily = daily_performance(answered_calls(log), read_feedback(spark, data_dir))
+    if since is not None and table.exists():
+        daily = daily.union(table.read().where(F.col("predicted_date") < since))
+    table.replace(daily)
+    return table.read()
 
 
 def update_drift_table(features: FeatureTable, data_dir: str, location: str) -> DataFrame:

@@ -180,6 +180,27 @@ def bootstrap_f1(
     )
 
 
+def paired_comparison(answered: DataFrame, by: Sequence[str]) -> DataFrame:
+    """How a ``new_probability`` differs from an ``old_probability`` on the same rows.
+
+    ``fixed`` and ``broken`` count the rows labelled 0 or 1 that only the new, or only the old,
+    model gets right. ``z_score`` is McNemar's statistic: beyond 2 either way, it is hardly chance.
+    """
+    classed = answered.select(
+        "*",
+        predicted_class("old_probability").alias("old_class"),
+        predicted_class("new_probability").alias("new_class"),
+    )
+    counts = classed.groupBy(*by).agg(
+        F.expr("count(*) AS requests"),
+        F.expr("avg(abs(new_probability - old_probability)) AS mean_shift"),
+        F.expr("count_if(old_class <> new_class) AS flipped"),
+        F.expr("count_if(old_class <> new_class AND label = new_class) AS fixed"),
+        F.expr("count_if(old_class <> new_class AND label = old_class) AS broken"),
+    )
+    return counts.selectExpr("*", "try_divide(fixed - broken, sqrt(fixed + broken)) AS z_score")
+
+
 def worst_errors(judged: DataFrame, by: Sequence[str], count: int = 20) -> DataFrame:
     """The most confident mistakes among the rows of :func:`judge`, numbered by ``error_rank``."""
     order = "round(abs(label - probability), 9) DESC, prediction_id"

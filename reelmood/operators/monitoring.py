@@ -5,8 +5,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.functions.dates import utc_date
-from reelmood.functions.outcomes import falls_short, is_probability, log_loss
+from reelmood.functions.dates import utc_date, utc_week
+from reelmood.functions.outcomes import falls_short, is_probability, log_loss, predicted_class
 from reelmood.operators.evaluation import SERVED_VERSION, judge
 from reelmood.operators.ranking import running_totals
 
@@ -29,6 +29,24 @@ def daily_performance(predictions: DataFrame, feedback: DataFrame) -> DataFrame:
     )
 
 
+def feedback_coverage(predictions: DataFrame, feedback: DataFrame) -> DataFrame:
+    """How far the feedback behind each model name's weekly accuracy can be trusted.
+
+    ``disputed`` counts predictions that were given both labels. Unequal ``positive_coverage`` and
+    ``negative_coverage``, the judged shares of the two predicted classes, bias measured accuracy.
+    """
+    votes = feedback.groupBy("prediction_id").agg(F.expr("min(label) < max(label) AS is_disputed"))
+    joined = predictions.select("*", predicted_class()).join(votes, "prediction_id", "left")
+    coverage = "avg(INT(is_disputed IS NOT NULL))"
+    return joined.groupBy("model_name", utc_week("predicted_at").alias("week_start")).agg(
+        F.expr("count(*) AS predictions"),
+        F.expr("count(is_disputed) AS judged"),
+        F.expr("count_if(is_disputed) AS disputed"),
+        F.expr(f"{coverage} FILTER (WHERE predicted_class = 1) AS positive_coverage"),
+        F.expr(f"{coverage} FILTER (WHERE predicted_class = 0) AS negative_coverage"),
+    )
+
+
 def daily_health(calls: DataFrame) -> DataFrame:
     """Calls, failures and exact latency percentiles by model name and day.
 

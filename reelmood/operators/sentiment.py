@@ -28,7 +28,7 @@ def context_valences(texts: DataFrame, lexicon: Lexicon, key: str = "review_id")
 
     Returns the key, ``token_no`` (from 1), ``token`` and ``valence``.
     """
-    tokens = _tokens(texts.select(key, "text"), lexicon)
+    tokens = _tokens(texts, lexicon, key)
     hits = _with_modifiers(tokens.where(f"listed IS NOT NULL AND NOT {IS_KIND_OF}"), lexicon)
     return hits.selectExpr(key, "token_no", "token", f"{rules.in_context(lexicon.terms)} AS valence")
 
@@ -41,12 +41,12 @@ def token_valences(texts: DataFrame, lexicon: Lexicon, key: str = "review_id") -
 
     Returns the key, ``token_no`` (from 1), ``token`` and ``valence``.
     """
-    tokens = _tokens(texts.select(key, "text"), lexicon)
+    tokens = _tokens(texts, lexicon, key)
     place = (key, "token_no", "token")
     first = f"first(valence) OVER (PARTITION BY {key}, token ORDER BY token_no)"
     hits = _weigh(tokens.where("listed IS NOT NULL"), lexicon)
     # The other tokens, which are most of them, go round the rules and the window's sort.
-    others = tokens.where("listed IS NULL AND token IS NOT NULL").selectExpr(*place, "0D")
+    others = tokens.where("listed IS NULL AND token_no > 0").selectExpr(*place, "0D")
     return hits.selectExpr(*place, f"{rules.snap(f'{first} * {CONTRAST}')} AS valence").union(others)
 
 
@@ -55,57 +55,58 @@ def score_sentiment(texts: DataFrame, lexicon: Lexicon, key: str = "review_id")
 
     ``sentiment_neg``, ``sentiment_neu`` and ``sentiment_pos`` are shares to three places, and
     ``sentiment_compound`` is the summed valence squashed into -1 to 1, to four places. A text
-    without tokens scores 0 on all four. All other columns are carried along as grouping keys, so
-    pass only those that are needed.
+    without tokens scores 0 on all four. All other columns are kept.
     """
-    kept = [key, *(name for name in texts.columns if name not in (key, "text"))]
-    per_text = [*kept, "emphasis", "token_count"]
-    # The first token stays in any case, so that a text without lexicon words keeps its row.
-    telling = _weigh(_tokens(texts, lexicon).where("listed IS NOT NULL OR token_no = 1"), lexicon)
-    spellings = telling.groupBy(*per_text, "token").agg(
-        F.expr("min_by(valence, token_no) AS valence"),
-        F.expr("count(*) AS occurrences"),
-        F.expr(f"sum(BIGINT(2 * {CONTRAST})) AS halves"),
+    kept = [name for name in texts.columns if name not in (key, "text")]
+    header = [*kept, "emphasis", "token_count"]
+    telling = _tokens(texts, lexicon, key, header).where("listed IS NOT NULL OR token_no = 0")
+    spellings = (
+        _weigh(telling, lexicon)
+        .groupBy(key, "token", *header)
+        .agg(
+            F.expr("min_by(valence, token_no) AS valence"),
+            F.expr("count(*) AS occurrences"),
+            F.expr(f"sum(BIGINT(2 * {CONTRAST})) AS halves"),
+        )
     )
     units = f"BIGINT(rint(abs(valence) * {UNIT // 2})) * halves"
-    totals = spellings.groupBy(*per_text).agg(
+    totals = spellings.groupBy(key).agg(
+        *(F.expr(f"first({name}) IGNORE NULLS AS {name}") for name in header),
         F.expr("sum(IF(valence > 0, occurrences, 0)) AS positive_count"),
         F.expr("sum(IF(valence < 0, occurrences, 0)) AS negative_count"),
         F.expr(f"sum(IF(valence > 0, {units}, 0)) AS positive_sum"),
         F.expr(f"sum(IF(valence < 0, {units}, 0)) AS negative_sum"),
     )
-    return _scores(totals, kept)
+    return _scores(totals, [key, *kept])
 
 
-def _tokens(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """One row per token, with its neighbours, facts about its text, and its ``listed`` valence.
+def _tokens(texts: DataFrame, lexicon: Lexicon, key: str, header: Sequence[str] = ()) -> DataFrame:
+    """One row per token, with its neighbours and its ``listed`` valence.
 
-    That is null for boosters and for words outside the lexicon. A text without tokens has one row,
-    with a null token.
+    That is null for boosters and for words outside the lexicon. Each text also gets a row with
+    ``token_no`` 0 and no token. Only that row holds the ``header`` columns, so they may be wide
+    and need not be joined back afterwards.
     """
     is_but = "transform(tokens, token -> octet_length(token) = 3 AND lower(token) = 'but')"
     tokenized = texts.withColumn("tokens", sentiment_tokens(F.expr("coalesce(text, '')")))
     described = tokenized.selectExpr(
-        "* EXCEPT (text)",
+        "*",
         "size(tokens) AS token_count",
         f"forall(tokens, token -> token RLIKE r'{UPPER_CASE_PATTERN}') AS all_caps",
         f"array_position({is_but}, true) AS but_no",
         f"{rules.emphasis('text')} AS emphasis",
     )
+    is_booster = sql_is_in("word", lexicon.terms.boosters)
     return (
-        described.selectExpr("*", "posexplode_outer(tokens) AS (position, token)")
+        described.selectExpr("*", "posexplode(array(NULL) || tokens) AS (token_no, token)")
         .selectExpr(
-            "* EXCEPT (tokens, position)",
-            "coalesce(position, 0) + 1 AS token_no",
-            "lower(token) AS word",
-            *(f"get(tokens, position + {at}) AS {name}" for at, name in TOKEN_AT.items() if at),
+            key,
+            *(f"IF(token_no = 0, {name}, NULL) AS {name}" for name in header),
+            *(f"get(tokens, token_no + {at - 1}) AS {name}" for at, name in TOKEN_AT.items() if at),
+            *("all_caps", "but_no", "token_no", "token", "lower(token) AS word"),
         )
         .join(lexicon.valences, "word", "left")
-        .selectExpr(
-            "* EXCEPT (valence)",
-            f"IF(valence IS NULL OR {sql_is_in('word', lexicon.terms.boosters)}, NULL, valence) "
-            "AS listed",
-        )
+        .selectExpr("* EXCEPT (valence)", f"IF(valence IS NULL OR {is_booster}, NULL, valence) listed")
     )
 
 

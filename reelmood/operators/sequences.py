@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.text import words
-from reelmood.operators.vocabulary import PADDING_ID, UNKNOWN_ID
+from reelmood.operators.vocabulary import PADDING_ID, UNKNOWN_ID, VOCABULARY_SIZE, fit_vocabulary
+from reelmood.workspace import materialize
 
 SEQUENCE_LENGTH = 120
 
-# A vocabulary within these bounds is embedded in the plan, where it takes about a megabyte.
-MAX_EMBEDDED_WORDS = 65_536
-MAX_EMBEDDED_WORD_BYTES = 1_024
+# A vocabulary is embedded in the plan if its entries take no more than this. It travels as JSON,
+# whose parser also limits the length of a key.
+MAX_EMBEDDED_BYTES = 2**21
+_MAX_KEY_BYTES = 50_000
 
 End = Literal["pre", "post"]
 
@@ -23,19 +25,27 @@ End = Literal["pre", "post"]
 class Encoder:
     """Turns texts into word ids by a fitted vocabulary, in which unknown words have id 1.
 
-    A vocabulary of ordinary size is read once and embedded in the expression, so encoding is a
-    projection that needs no join and no regrouping. A larger one is joined to the words.
+    A vocabulary of ordinary size is embedded in the expression, so encoding is a
+    projection that needs no join and no regrouping. A larger one is joined to the words. Its size
+    is measured first, so the vocabulary should be a stored table.
     """
 
-    def __init__(self, vocabulary: DataFrame, max_embedded: int = MAX_EMBEDDED_WORDS):
-        self._vocabulary = vocabulary.select("word", "token_id")
-        short_word = f"IF(octet_length(word) <= {MAX_EMBEDDED_WORD_BYTES}, word, NULL) AS word"
-        entries = vocabulary.selectExpr(short_word, "token_id").limit(max_embedded + 1).toArrow()
-        ids = dict(zip(entries["word"].to_pylist(), entries["token_id"].to_pylist(), strict=True))
-        self._ids = ids if len(entries) <= max_embedded and None not in ids else None
+    def __init__(self, vocabulary: DataFrame, max_embedded_bytes: int = MAX_EMBEDDED_BYTES):
+        self.vocabulary = vocabulary.select("word", "token_id")
+        size, longest = self.vocabulary.selectExpr(
+            "coalesce(sum(octet_length(word) + 16), 0)", "coalesce(max(octet_length(word)), 0)"
+        ).first()
+        self._ids = None
+        if size <= max_embedded_bytes and longest < _MAX_KEY_BYTES:
+            self._ids = dict(zip(*self.vocabulary.toArrow().to_pydict().values(), strict=True))
+
+    @classmethod
+    def fit(cls, texts: DataFrame, key: str = "review_id", size: int = VOCABULARY_SIZE) -> "Encoder":
+        """An encoder whose vocabulary is fitted on ``texts`` and kept in scratch space."""
+        return cls(materialize(fit_vocabulary(texts, key, size), "vocabulary"))
 
     def encode(self, texts: DataFrame, key: str = "review_id") -> DataFrame:
-        """Replace ``text`` with ``token_ids``: one id for each of its words, in order."""
+        """Add ``token_ids``: one id for each word of ``text``, in order."""
         return self._look_up(_with_words(texts), key)
 
     def encode_padded(
@@ -46,7 +56,7 @@ class Encoder:
         truncating: End = "post",
         padding: End = "post",
     ) -> DataFrame:
-        """Replace ``text`` with ``padded_sequences`` of exactly ``length`` ids.
+        """Add ``padded_sequences``: the ids of ``text``, brought to exactly ``length``.
 
         ``truncating`` and ``padding`` name the end that loses words or gains zeros. The column
         ``was_truncated`` marks texts that lost words.
@@ -73,7 +83,7 @@ class Encoder:
         in_order = f"sort_array(collect_list(struct(position, nvl(token_id, {UNKNOWN_ID}) AS id)))"
         encoded = (
             rows.selectExpr(key, "posexplode(words) AS (position, word)")
-            .join(self._vocabulary, "word", "left")
+            .join(self.vocabulary, "word", "left")
             .groupBy(key)
             .agg(F.expr(f"{in_order}.id AS token_ids"))
         )
@@ -99,7 +109,7 @@ def sequence_coverage(encoded: DataFrame, by: str, length: int = SEQUENCE_LENGTH
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("words", words(F.expr("coalesce(text, '')"))).drop("text")
+    return texts.withColumn("words", words(F.expr("coalesce(text, '')")))
 
 
 def _embedded_ids(word_list: str, ids: Mapping[str, int]) -> Column:

@@ -49,6 +49,12 @@ def evaluate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return deployment.evaluate_versions(examples, Registry.read(spark, data_dir))
 
 
+def shadow_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many answers each Staging model would change, fix and break on live requests, by week."""
+    requests = read_valid_requests(spark, data_dir)
+    return deployment.shadow_comparison(requests, Registry.read(spark, data_dir))
+
+
 def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Staging model's contest with Production on the test split, and who serves afterwards."""
     examples = labelled_vectors(spark, data_dir, TEST)

@@ -152,6 +152,29 @@ def _version_metrics(examples: str) -> str:
 
 EVALUATE_VERSIONS = _version_metrics(f"{VALID_REQUESTS} AND label IN (0, 1)")
 
+_STAGED_REQUESTS = f"""
+SELECT *
+FROM (SELECT * EXCLUDE (stage, model_version) FROM ({VALID_REQUESTS}))
+JOIN ({CURRENT_STAGES}) USING (model_name)
+JOIN ({SOUND_VERSIONS}) USING (model_name, model_version)
+"""
+
+SHADOW_COMPARISON = f"""
+WITH answers AS (
+    SELECT *, (probability > 0.5)::INTEGER AS guess FROM ({with_probability(_STAGED_REQUESTS)})
+)
+SELECT p.model_name, p.model_version AS production_version, s.model_version AS staging_version,
+       date_trunc('week', make_timestamp(epoch_us(p.requested_at)))::DATE AS week_start,
+       count(*) AS requests, avg(abs(s.probability - p.probability)) AS mean_shift,
+       count(*) FILTER (s.guess <> p.guess) AS flipped,
+       count(*) FILTER (s.guess = p.label AND p.guess <> p.label) AS fixed,
+       count(*) FILTER (p.guess = p.label AND s.guess <> p.label) AS broken,
+       (fixed - broken) / sqrt(nullif(fixed + broken, 0)) AS z_score
+FROM answers p JOIN answers s USING (request_id)
+WHERE p.stage = 'Production' AND s.stage = 'Staging'
+GROUP BY 1, 2, 3, 4
+"""
+
 PROMOTE_MODEL = f"""
 WITH tests AS (SELECT * FROM ({SCORED_REVIEWS}) WHERE split = 'test' AND label IN (0, 1)),
 staged AS (

@@ -8,7 +8,12 @@ from reelmood.operators import drift, monitoring
 from reelmood.plans import scratch
 from reelmood.plans.evaluation import judged_predictions
 from reelmood.sources.registry import Registry
-from reelmood.sources.traffic import read_calls, read_predictions, read_valid_requests
+from reelmood.sources.traffic import (
+    read_calls,
+    read_feedback,
+    read_predictions,
+    read_valid_requests,
+)
 from reelmood.workspace import new_folder
 
 
@@ -17,6 +22,12 @@ def performance_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_performance_table(spark, data_dir, new_folder(spark, "performance"))
 
 
+def feedback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete, even-handed and undisputed each model name's weekly feedback is."""
+    predictions = read_predictions(spark, data_dir)
+    return monitoring.feedback_coverage(predictions, read_feedback(spark, data_dir))
+
+
 def serving_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model name's daily calls, failures and exact latency percentiles."""
     return monitoring.daily_health(read_calls(spark, data_dir))

@@ -17,6 +17,18 @@ LEFT JOIN (SELECT prediction_id, label, is_correct FROM ({JUDGED_PREDICTIONS}))
 GROUP BY 1, 2, 3
 """
 
+FEEDBACK_COVERAGE = f"""
+SELECT model_name, date_trunc('week', {PREDICTED_DATE})::DATE AS week_start,
+       count(*) AS predictions, count(*) FILTER (opinions > 0) AS judged,
+       count(*) FILTER (opinions = 2) AS disputed,
+       avg(sign(opinions)) FILTER (probability > 0.5) AS positive_coverage,
+       avg(sign(opinions)) FILTER (probability <= 0.5) AS negative_coverage
+FROM (SELECT *, (SELECT count(DISTINCT label) FROM label_feedback f
+                 WHERE f.prediction_id = p.prediction_id AND label IN (0, 1)) AS opinions
+      FROM ({VALID_PREDICTIONS}) p)
+GROUP BY 1, 2
+"""
+
 SERVING_HEALTH = f"""
 SELECT * EXCLUDE (sorted), failures / calls AS failure_rate,
        sorted[(50 * len(sorted) + 99) // 100] AS p50_ms,

@@ -44,20 +44,19 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's full sequence of word ids, by the training vocabulary."""
-    reviews = read_reviews(spark, data_dir).select("review_id", "text")
-    return Encoder(vocabulary(spark, data_dir)).encode(reviews)
+    encoded = _training_encoder(spark, data_dir).encode(read_reviews(spark, data_dir))
+    return encoded.select("review_id", "token_ids")
 
 
 def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's word ids, cut or padded at the end to a length of 120."""
-    reviews = read_reviews(spark, data_dir).select("review_id", "text")
-    return Encoder(vocabulary(spark, data_dir)).encode_padded(reviews)
+    padded = _training_encoder(spark, data_dir).encode_padded(read_reviews(spark, data_dir))
+    return padded.select("review_id", "padded_sequences", "was_truncated")
 
 
 def sequence_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the vocabulary and the fixed length lose or pad in each split."""
-    reviews = read_reviews(spark, data_dir).select("review_id", "split", "text")
-    encoded = Encoder(vocabulary(spark, data_dir)).encode(reviews)
+    encoded = _training_encoder(spark, data_dir).encode(read_reviews(spark, data_dir))
     return sequences.sequence_coverage(encoded, "split")
 
 
@@ -72,5 +71,9 @@ def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     # The labels grow with the documents, so both sides are shuffled by their unique key.
     documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
     labelled = documents.join(labels.hint("merge"), "doc_id")
-    encoder = Encoder(fit_vocabulary(labelled, "doc_id"))
-    return encoder.encode_padded(labelled, "doc_id").drop("was_truncated")
+    padded = Encoder.fit(labelled, "doc_id").encode_padded(labelled, "doc_id")
+    return padded.select("doc_id", "label", "padded_sequences")
+
+
+def _training_encoder(spark: SparkSession, data_dir: str) -> Encoder:
+    return Encoder.fit(read_reviews(spark, data_dir, TRAIN))

@@ -26,6 +26,12 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.cross_validate(examples, scratch.run(spark))
 
 
+def fresh_fold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`cross_validate`, with a new model per fold, so no validation row was ever seen."""
+    examples = scratch.examples(spark, data_dir)
+    return training.cross_validate(examples, scratch.run(spark), carry_over=False)
+
+
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training review's prediction by a fresh model that never saw it."""
     return training.out_of_fold_predictions(scratch.examples(spark, data_dir))

@@ -24,12 +24,16 @@ def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "prediction_log").dropDuplicates(["prediction_id"])
 
 
-def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct logged calls that were answered with a probability."""
-    log = read_input(spark, data_dir, "prediction_log")
+def answered_calls(log: DataFrame) -> DataFrame:
+    """The distinct calls of a log that were answered with a probability."""
     return log.where(is_probability()).dropDuplicates(["prediction_id"])
 
 
+def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`answered_calls` of the whole stored log."""
+    return answered_calls(read_input(spark, data_dir, "prediction_log"))
+
+
 def read_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feedback rows that say 0 or 1, repeats included."""
     return read_input(spark, data_dir, "label_feedback").where(is_binary_label())

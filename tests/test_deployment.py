@@ -172,10 +172,15 @@ def test_a_registry_too_large_to_ship_gives_the_same_answers(spark, awkward_dir)
 
 
 def test_late_feedback_replaces_its_day_in_the_performance_table(spark, tmp_path):
-    call = {"prediction_id": 1, "model_name": "m", "probability": 0.9, "predicted_at": at()}
-    label = {"feedback_id": 1, "prediction_id": 1, "label": 1, "labelled_at": at(days=40)}
-    for feedback, expected in (([], (1, 0, None)), ([label], (1, 1, 1.0))):
-        folder = tmp_path / f"inputs{len(feedback)}"
-        data_dir = write_inputs(folder, prediction_log=[call], label_feedback=feedback)
-        daily = update_performance_table(spark, data_dir, f"{tmp_path}/daily")
-        assert tuples(daily, "predictions", "judged", "accuracy") == [expected]
+    calls = [{"prediction_id": n, "probability": 0.9, "predicted_at": at(days=n)} for n in (0, 1)]
+    labels = [{"prediction_id": n, "label": n, "labelled_at": at(days=40)} for n in (0, 1)]
+    early = write_inputs(tmp_path / "early", prediction_log=calls)
+    late = write_inputs(tmp_path / "late", prediction_log=calls, label_feedback=labels)
+
+    def accuracy_by_day(data_dir, since=None):
+        daily = update_performance_table(spark, data_dir, f"{tmp_path}/daily", since)
+        return [accuracy for _, accuracy in tuples(daily, "predicted_date", "accuracy")]
+
+    assert accuracy_by_day(early) == [None, None]
+    assert accuracy_by_day(late, since=at(days=1).date()) == [None, 1]
+    assert accuracy_by_day(late) == [0, 1]

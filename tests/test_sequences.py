@@ -23,7 +23,7 @@ def reviews(spark):
 
 @pytest.fixture(scope="module", params=["embedded", "joined"])
 def encoder(request, reviews):
-    return Encoder(fit_vocabulary(reviews, size=6), 100 if request.param == "embedded" else 2)
+    return Encoder(fit_vocabulary(reviews, size=6), 1000 if request.param == "embedded" else 0)
 
 
 def test_ties_go_in_first_seen_order_even_at_the_cut(reviews):
@@ -63,7 +63,7 @@ def test_an_ordinary_vocabulary_needs_no_join(reviews):
     assert "Exchange" not in plan
 
 
-@pytest.mark.parametrize("odd_word", ["映" * 100_000, "\0\x1f\r ", "🍿'"], ids=len)
+@pytest.mark.parametrize("odd_word", ["映" * 100_000, "x" * 49_999, "\0\x1f\r ", "🍿'"], ids=len)
 def test_any_word_can_be_looked_up(spark, odd_word):
     reviews = texts(spark, f"{odd_word} plot {odd_word}")
     assert tuples(Encoder(fit_vocabulary(reviews)).encode(reviews)) == [(1, [2, 3, 2])]
