@@ -1,4 +1,4 @@
-"""The jobs as commands: each takes a session and plain locations, as a scheduler would pass them."""
+"""The jobs as commands: each takes a session and plain locations, as a scheduler passes them."""
 
 from collections.abc import Callable
 from datetime import date
@@ -99,6 +99,12 @@ def upsert_features(spark: SparkSession, data: str, features: str):
     return upsert_feature_table(spark, data, features).read()
 
 
+@command
+def compact_features(spark: SparkSession, features: str):
+    """Fold merged edits into the feature table's main files, to make reading it cheaper."""
+    FeatureTable.open(spark, features).compact()
+
+
 @command
 def train(spark: SparkSession, features: str, registry: str, run_id: str, model: str = MODEL_NAME):
     """Fit the network on the feature table and save it as a run."""
@@ -144,7 +150,12 @@ def search(spark: SparkSession, features: str, registry: str, run_id: str, model
 
 @command
 def fine_tune(
-    spark: SparkSession, data: str, registry: str, run_id: str, location: str, model: str = MODEL_NAME
+    spark: SparkSession,
+    data: str,
+    registry: str,
+    run_id: str,
+    location: str,
+    model: str = MODEL_NAME,
 ):
     """Continue training the Production network on labelled requests, and save it as a run."""
     run = Run(RegistryStore(spark, registry), run_id, model)
@@ -159,7 +170,9 @@ def register(spark: SparkSession, registry: str):
 
 
 @command
-def set_stage(spark: SparkSession, registry: str, stage: str, version: int, model: str = MODEL_NAME):
+def set_stage(
+    spark: SparkSession, registry: str, stage: str, version: int, model: str = MODEL_NAME
+):
     """Point a stage to a version by hand, for instance to roll back."""
     store = RegistryStore(spark, registry)
     store.set_stage(stage, {model: store.read().load(model, version).version})

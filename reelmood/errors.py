@@ -19,3 +19,7 @@ class ModelUnavailable(ReelmoodError):
 
 class TableMissing(ReelmoodError):
     """A table is read before anything has been written to it."""
+
+
+class ConcurrentWrite(ReelmoodError):
+    """Another job changed a table while this one was writing to it."""

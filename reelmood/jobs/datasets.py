@@ -15,7 +15,7 @@ def scored(reviews: DataFrame, data_dir: str, *kept: str) -> DataFrame:
 
 
 def split_vectors(spark: SparkSession, data_dir: str, split: str = TRAIN) -> DataFrame:
-    """The ``review_id``, ``features`` and unchecked ``label`` of each readable review of a split."""
+    """The ``review_id``, ``features`` and unchecked ``label`` of a split's readable reviews."""
     return _vectors(read_reviews(spark, data_dir, split), data_dir)
 
 

@@ -54,7 +54,7 @@ def evaluate_versions(examples: DataFrame, registry: Registry) -> DataFrame:
     """The loss and accuracy of every version with a sound network, on the same examples."""
     versions = registry.checked_versions().where("run_id IS NOT NULL")
     measured = versions.join(evaluate_runs(examples, registry.usable_runs()), "run_id", "left")
-    return measured.selectExpr(*VERSION_KEY, "coalesce(examples, 0) AS examples", "loss", "accuracy")
+    return measured.selectExpr(*VERSION_KEY, "nvl(examples, 0) AS examples", "loss", "accuracy")
 
 
 def shadow_comparison(requests: DataFrame, registry: Registry) -> DataFrame:
@@ -113,7 +113,7 @@ def promote_challengers(examples: DataFrame, store: RegistryStore, location: str
 
     serving = store.read().stages().where(F.col("stage") == PRODUCTION)
     return decisions.join(
-        serving.selectExpr("model_name", "model_version AS production_version"), "model_name", "left"
+        serving.selectExpr("model_name", "model_version production_version"), "model_name", "left"
     )
 
 

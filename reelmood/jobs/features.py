@@ -65,7 +65,7 @@ class FeatureTable:
         """
         with cached(current_state(raw.where(F.col("split") == split), edits)) as state:
             wanted = state.where(_belongs_to(split))
-            self.quarantined_reviews.replace(unreadable(wanted.select("review_id", "text", "label")))
+            self.quarantined_reviews.replace(unreadable(wanted.drop("is_deleted")))
             vocabulary_id = uuid.uuid4().hex
             self._vocabulary_table(vocabulary_id).replace(fit_vocabulary(readable(wanted)))
             rows = _feature_rows(state, split, lexicon, self._encoder(vocabulary_id))

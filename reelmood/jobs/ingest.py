@@ -34,7 +34,7 @@ class Corpus:
 
 
 def ingest_uploads(spark: SparkSession, landing: str, location: str) -> DataFrame:
-    """Load the lines under ``landing`` into the corpus at ``location``, and read the corpus back."""
+    """Load the lines under ``landing`` into the corpus at ``location``, and read it back."""
     corpus = Corpus(spark, location)
     corpus.load(spark.read.schema(SCHEMAS["review_uploads"]).parquet(landing))
     return corpus.reviews.read()

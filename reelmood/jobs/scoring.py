@@ -116,7 +116,7 @@ def score_as_of(
 
 
 def smoke_check(registry: Registry) -> DataFrame:
-    """Have the model of every name and stage answer one fixed input, and report which ``passed``."""
+    """Have the model of every name and stage answer one fixed input; report which ``passed``."""
     staged = registry.stages().join(registry.checked_versions(), VERSION_KEY, "left")
     asked = staged.selectExpr("*", f"{sql_doubles(SMOKE_INPUT)} AS features")
     return score_by_run(asked, registry.usable_runs()).select(

@@ -72,7 +72,7 @@ class Run:
         return (
             self.registry.run(self.run_id)
             .selectExpr("posexplode(layers) AS (position, layer)")
-            .selectExpr("position", "posexplode(array(layer.bias) || layer.weights) AS (line, units)")
+            .selectExpr("*", "posexplode(array(layer.bias) || layer.weights) AS (line, units)")
             .selectExpr(
                 "position + 1 AS layer_no",
                 "line - 1 AS input_no",

@@ -25,7 +25,9 @@ SERVED_VERSION = ("model_name", "model_version")
 _CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 
-def judge(predictions: DataFrame, feedback: DataFrame, keep_unjudged: bool = False) -> DataFrame:
+def attach_feedback(
+    predictions: DataFrame, feedback: DataFrame, keep_unjudged: bool = False
+) -> DataFrame:
     """Add ``predicted_class``, the latest ``label`` and ``labelled_at``, and ``is_correct``.
 
     Feedback is reduced to one row per prediction before the join, which is therefore one-to-one.
@@ -202,7 +204,7 @@ def paired_comparison(answered: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def worst_errors(judged: DataFrame, by: Sequence[str], count: int = 20) -> DataFrame:
-    """The most confident mistakes among the rows of :func:`judge`, numbered by ``error_rank``."""
+    """The most confident mistakes after :func:`attach_feedback`, numbered by ``error_rank``."""
     order = "round(abs(label - probability), 9) DESC, prediction_id"
     return top_per_group(judged.where("NOT is_correct"), by, order, count, "error_rank")
 

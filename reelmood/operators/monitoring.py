@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.dates import utc_date, utc_week
 from reelmood.functions.outcomes import falls_short, is_probability, log_loss, predicted_class
-from reelmood.operators.evaluation import SERVED_VERSION, judge
+from reelmood.operators.evaluation import SERVED_VERSION, attach_feedback
 from reelmood.operators.ranking import running_totals
 
 LATENCY_PERCENTILES = (50, 95, 99)
@@ -19,7 +19,7 @@ OUTAGE_SHARE = Fraction(1, 5)
 
 def daily_performance(predictions: DataFrame, feedback: DataFrame) -> DataFrame:
     """Volume, positive rate, accuracy and loss by served version and day of the prediction."""
-    outcomes = judge(predictions, feedback, keep_unjudged=True)
+    outcomes = attach_feedback(predictions, feedback, keep_unjudged=True)
     return outcomes.groupBy(*SERVED_VERSION, utc_date("predicted_at").alias("predicted_date")).agg(
         F.expr("count(*) AS predictions"),
         F.expr("avg(predicted_class) AS positive_rate"),

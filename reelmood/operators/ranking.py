@@ -24,7 +24,7 @@ def running_totals(
     offsets = subtotals.selectExpr(
         *groups,
         "band",
-        *(f"sum({name}) OVER ({group} ORDER BY band) - {name} AS {name}_before" for name in amounts),
+        *(f"sum({name}) OVER ({group} ORDER BY band) - {name} {name}_before" for name in amounts),
         *(f"sum({name}) OVER ({group}) AS {name}_total" for name in amounts),
     )
     within = f"OVER ({group}, band ORDER BY {order} ROWS UNBOUNDED PRECEDING)"

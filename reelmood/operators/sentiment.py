@@ -9,6 +9,7 @@ Every function here expects one row per ``key``, with the text in a string colum
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ from reelmood.sources.lexicon import Lexicon
 # The compound score is net / sqrt(net ** 2 + COMPOUND_SMOOTHING).
 COMPOUND_SMOOTHING = 15
 
+Context = Literal["first", "position"]
+
+# Tokens of one text that agree in this column share one valence.
+_SHARED_BY = {"first": "token", "position": "token_no"}
+
 
 def context_valences(texts: DataFrame, lexicon: Lexicon, key: str = "review_id") -> DataFrame:
     """One row per lexicon word in the texts, weighed by capitals, boosters and negation.
@@ -30,27 +36,33 @@ def context_valences(texts: DataFrame, lexicon: Lexicon, key: str = "review_id")
     """
     tokens = _tokens(texts, lexicon, key)
     hits = _with_modifiers(tokens.where(f"listed IS NOT NULL AND NOT {IS_KIND_OF}"), lexicon)
-    return hits.selectExpr(key, "token_no", "token", f"{rules.in_context(lexicon.terms)} AS valence")
+    valence = rules.in_context(lexicon.terms)
+    return hits.selectExpr(key, "token_no", "token", f"{valence} AS valence")
 
 
-def token_valences(texts: DataFrame, lexicon: Lexicon, key: str = "review_id") -> DataFrame:
+def token_valences(
+    texts: DataFrame, lexicon: Lexicon, key: str = "review_id", context: Context = "first"
+) -> DataFrame:
     """One row per token with its final valence, which explains a text's scores word by word.
 
-    A repeated token takes the valence of its first occurrence. If the text has a 'but', what
-    follows the first one counts for more than what precedes it.
+    A repeated token takes the valence of its first occurrence, unless ``context`` is 'position'.
+    If the text has a 'but', what follows the first one counts for more than what precedes it.
 
     Returns the key, ``token_no`` (from 1), ``token`` and ``valence``.
     """
     tokens = _tokens(texts, lexicon, key)
     place = (key, "token_no", "token")
-    first = f"first(valence) OVER (PARTITION BY {key}, token ORDER BY token_no)"
+    first = f"first(valence) OVER (PARTITION BY {key}, {_SHARED_BY[context]} ORDER BY token_no)"
     hits = _weigh(tokens.where("listed IS NOT NULL"), lexicon)
-    # The other tokens, which are most of them, go round the rules and the window's sort.
+    # The other tokens, which are most of them, bypass the rules and the window's sort.
     others = tokens.where("listed IS NULL AND token_no > 0").selectExpr(*place, "0D")
-    return hits.selectExpr(*place, f"{rules.snap(f'{first} * {CONTRAST}')} AS valence").union(others)
+    valence = rules.snap(f"{first} * {CONTRAST}")
+    return hits.selectExpr(*place, f"{valence} AS valence").union(others)
 
 
-def score_sentiment(texts: DataFrame, lexicon: Lexicon, key: str = "review_id") -> DataFrame:
+def score_sentiment(
+    texts: DataFrame, lexicon: Lexicon, key: str = "review_id", context: Context = "first"
+) -> DataFrame:
     """Replace ``text`` with its four sentiment scores, which sum up :func:`token_valences`.
 
     ``sentiment_neg``, ``sentiment_neu`` and ``sentiment_pos`` are shares to three places, and
@@ -62,7 +74,7 @@ def score_sentiment(texts: DataFrame, lexicon: Lexicon, key: str = "review_id")
     telling = _tokens(texts, lexicon, key, header).where("listed IS NOT NULL OR token_no = 0")
     spellings = (
         _weigh(telling, lexicon)
-        .groupBy(key, "token", *header)
+        .groupBy(key, _SHARED_BY[context], *header)
         .agg(
             F.expr("min_by(valence, token_no) AS valence"),
             F.expr("count(*) AS occurrences"),
@@ -96,7 +108,7 @@ def _tokens(texts: DataFrame, lexicon: Lexicon, key: str, header: Sequence[str]
         f"array_position({is_but}, true) AS but_no",
         f"{rules.emphasis('text')} AS emphasis",
     )
-    is_booster = sql_is_in("word", lexicon.terms.boosters)
+    carries_none = f"valence IS NULL OR {sql_is_in('word', lexicon.terms.boosters)}"
     return (
         described.selectExpr("*", "posexplode(array(NULL) || tokens) AS (token_no, token)")
         .selectExpr(
@@ -106,7 +118,7 @@ def _tokens(texts: DataFrame, lexicon: Lexicon, key: str, header: Sequence[str]
             *("all_caps", "but_no", "token_no", "token", "lower(token) AS word"),
         )
         .join(lexicon.valences, "word", "left")
-        .selectExpr("* EXCEPT (valence)", f"IF(valence IS NULL OR {is_booster}, NULL, valence) listed")
+        .selectExpr("* EXCEPT (valence)", f"IF({carries_none}, NULL, valence) AS listed")
     )
 
 

@@ -3,7 +3,7 @@
 import json
 import zlib
 from collections.abc import Mapping
-from typing import Literal
+from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ class Encoder:
             self._ids = dict(zip(*self.vocabulary.toArrow().to_pydict().values(), strict=True))
 
     @classmethod
-    def fit(cls, texts: DataFrame, key: str = "review_id", size: int = VOCABULARY_SIZE) -> "Encoder":
+    def fit(cls, texts: DataFrame, key: str = "review_id", size: int = VOCABULARY_SIZE) -> Self:
         """An encoder whose vocabulary is fitted on ``texts`` and kept in scratch space."""
         return cls(materialize(fit_vocabulary(texts, key, size), "vocabulary"))
 

@@ -91,7 +91,7 @@ def sharded(examples: DataFrame, *key: str, shards: int | None = None) -> Iterat
     shards = shards or shard_count(count)
     label = "IF(label IN (0, 1), label, raise_error('every label must be 0 or 1'))"
     rows = (
-        examples.selectExpr("*", f"CAST(pmod(xxhash64({', '.join(key)}), {shards}) AS INT) AS shard")
+        examples.selectExpr("*", f"INT(pmod(xxhash64({', '.join(key)}), {shards})) AS shard")
         .repartitionById(shards, "shard")
         .sortWithinPartitions(*key)
         .selectExpr(

@@ -55,7 +55,8 @@ def corpus_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus table after loading all uploaded lines, with bad lines set aside."""
-    return ingest_uploads(spark, input_path(data_dir, "review_uploads"), new_folder(spark, "corpus"))
+    landing = input_path(data_dir, "review_uploads")
+    return ingest_uploads(spark, landing, new_folder(spark, "corpus"))
 
 
 def upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:

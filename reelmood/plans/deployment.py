@@ -29,7 +29,8 @@ def score_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_by_selector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request, scored by the model it names or with the reason why it cannot be."""
-    return scoring.score_as_requested(read_requests(spark, data_dir), Registry.read(spark, data_dir))
+    requests = read_requests(spark, data_dir)
+    return scoring.score_as_requested(requests, Registry.read(spark, data_dir))
 
 
 def score_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

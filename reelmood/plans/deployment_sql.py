@@ -74,7 +74,7 @@ REGISTER_MODELS = f"""
 SELECT model_name, model_version, run_id, false AS is_new FROM model_versions
 UNION ALL
 SELECT model_name,
-       (SELECT coalesce(max(model_version), 0) FROM model_versions v WHERE v.model_name = r.model_name)
+       (SELECT coalesce(max(model_version), 0) FROM model_versions WHERE model_name = r.model_name)
            + row_number() OVER (PARTITION BY model_name ORDER BY started_at, run_id),
        run_id, true
 FROM ({SOUND_RUNS}) r

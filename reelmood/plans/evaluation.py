@@ -16,7 +16,7 @@ def judged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = read_predictions(spark, data_dir).select(
         "prediction_id", "review_id", *SERVED_VERSION, "predicted_at", "probability"
     )
-    return evaluation.judge(predictions, read_feedback(spark, data_dir))
+    return evaluation.attach_feedback(predictions, read_feedback(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

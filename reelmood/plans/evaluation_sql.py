@@ -11,7 +11,8 @@ SELECT prediction_id, review_id, model_name, model_version, predicted_at, probab
        predicted_class = label AS is_correct
 FROM ({VALID_PREDICTIONS}) JOIN label_feedback USING (prediction_id)
 WHERE label IN (0, 1)
-QUALIFY 1 = row_number() OVER (PARTITION BY prediction_id ORDER BY labelled_at DESC, feedback_id DESC)
+QUALIFY 1 = row_number() OVER (PARTITION BY prediction_id
+                               ORDER BY labelled_at DESC, feedback_id DESC)
 """
 
 CONFUSION_MATRIX = f"""
@@ -63,7 +64,8 @@ WITH counts AS (
 SELECT *, (tp + tn) / (tp + fp + fn + tn) AS accuracy,
        coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1,
        1 = row_number() OVER (PARTITION BY model_name, model_version
-                              ORDER BY tp + tn DESC, abs(threshold_pct - 50), threshold_pct) AS is_best
+                              ORDER BY tp + tn DESC, abs(threshold_pct - 50), threshold_pct)
+           AS is_best
 FROM counts
 """
 

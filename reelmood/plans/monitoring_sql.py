@@ -13,7 +13,8 @@ SELECT model_name, model_version, {PREDICTED_DATE} AS predicted_date, count(*) A
        avg((probability > 0.5)::INTEGER) AS positive_rate, count(label) AS judged,
        avg(is_correct::INTEGER) AS accuracy, {MEAN_LOSS} AS loss
 FROM ({VALID_PREDICTIONS})
-LEFT JOIN (SELECT prediction_id, label, is_correct FROM ({JUDGED_PREDICTIONS})) USING (prediction_id)
+LEFT JOIN (SELECT prediction_id, label, is_correct FROM ({JUDGED_PREDICTIONS}))
+    USING (prediction_id)
 GROUP BY 1, 2, 3
 """
 
@@ -43,7 +44,7 @@ FROM (SELECT model_name, {PREDICTED_DATE} AS predicted_date, count(*) AS calls,
 """
 
 ACCURACY_ALERTS = f"""
-WITH judged AS (SELECT model_name, {PREDICTED_DATE} AS served, is_correct FROM ({JUDGED_PREDICTIONS})),
+WITH judged AS (SELECT *, {PREDICTED_DATE} AS served FROM ({JUDGED_PREDICTIONS})),
 calendar AS (
     SELECT model_name,
            unnest(generate_series(min(served), max(served), INTERVAL 1 DAY))::DATE AS today
@@ -60,7 +61,7 @@ calendar AS (
     HAVING recent >= 30 AND past >= 30
        AND 20 * (past_hits * recent - recent_hits * past) > recent * past
 )
-SELECT model_name, min(today) AS first_date, max(today) AS last_date, count(*)::INTEGER AS day_count,
+SELECT model_name, min(today) AS first_date, max(today) AS last_date, count(*)::INT AS day_count,
        min(recent_hits / recent) AS lowest_accuracy
 FROM (SELECT *, today - row_number() OVER (PARTITION BY model_name ORDER BY today)::INTEGER AS run
       FROM degraded)
@@ -109,7 +110,8 @@ def stability_index(unit: str) -> str:
     return f"""
     WITH baseline AS (SELECT {spread} FROM ({TRAINING_SPLIT})),
     incoming AS (
-        SELECT date_trunc('{unit}', make_timestamp(epoch_us(requested_at)))::DATE AS period, {spread}
+        SELECT date_trunc('{unit}', make_timestamp(epoch_us(requested_at)))::DATE AS period,
+               {spread}
         FROM ({VALID_REQUESTS})
     ), deciles AS (
         SELECT feature,
@@ -120,7 +122,8 @@ def stability_index(unit: str) -> str:
         FROM (SELECT feature, {bins} FROM baseline JOIN deciles USING (feature) GROUP BY 1)
     ), observed AS (
         SELECT period, feature, len(bins) AS requests, {shares} AS c
-        FROM (SELECT period, feature, {bins} FROM incoming JOIN deciles USING (feature) GROUP BY 1, 2)
+        FROM (SELECT period, feature, {bins}
+              FROM incoming JOIN deciles USING (feature) GROUP BY 1, 2)
     )
     SELECT period, feature, requests,
            list_sum(list_transform(c, lambda now, k: (now - b[k]) * ln(now / b[k]))) AS psi

@@ -6,6 +6,9 @@ _SPACE = r"[\t-\r\x85\p{Z}]"
 _MARK = r"""(?:[-.!?,;:''"]|!!|!!!|\?\?|\?\?\?|\?!\?|!\?!|\?!\?!|!\?!\?)"""
 _CORE = "([^[:punct:]]{2,})"
 
+_NEAR_AMPLIFIER = "WHEN b2 = 'never' AND b1 IN ('so', 'this') THEN 1.5"
+_FAR_AMPLIFIER = "WHEN (b3 = 'never' AND b2 IN ('so', 'this')) OR b1 IN ('so', 'this') THEN 1.25"
+
 
 def _is_upper(token: str) -> str:
     return f"({token} = upper({token}) AND {token} <> lower({token}))"
@@ -53,11 +56,12 @@ FROM (SELECT review_id,
 
 _WEIGHED_BY_CONTEXT = f"""
 WITH lexicon AS ({SCAN_LEXICON}),
-boosters AS (SELECT term, weight::DECIMAL(9, 6) AS step FROM rule_terms WHERE term_kind = 'booster'),
+boosters AS (SELECT term, weight::DECIMAL(9, 6) step FROM rule_terms WHERE term_kind = 'booster'),
 negators AS (SELECT term FROM rule_terms WHERE term_kind = 'negator'),
 placed AS (
     SELECT *, lag(token, 1) OVER run AS b1, lag(token, 2) OVER run AS b2,
-           lag(token, 3) OVER run AS b3, lead(token, 1) OVER run AS f1, lead(token, 2) OVER run AS f2
+           lag(token, 3) OVER run AS b3, lead(token, 1) OVER run AS f1,
+           lead(token, 2) OVER run AS f2
     FROM (SELECT review_id, mixed_caps, unnest(tokens) AS token,
                  generate_subscripts(tokens, 1)::INTEGER AS token_no
           FROM ({SENTIMENT_TOKENS}))
@@ -69,17 +73,8 @@ placed AS (
       AND NOT (word = 'kind' AND coalesce(lower(f1), '') = 'of')
 ), stressed AS (SELECT * REPLACE (v + {_stress("token")} AS v) FROM hits),
 one_back AS ({_context_step("stressed", "b1", "1", "")}),
-two_back AS ({
-    _context_step("one_back", "b2", "0.95", "WHEN b2 = 'never' AND b1 IN ('so', 'this') THEN 1.5")
-}),
-three_back AS ({
-    _context_step(
-        "two_back",
-        "b3",
-        "0.9",
-        "WHEN (b3 = 'never' AND b2 IN ('so', 'this')) OR b1 IN ('so', 'this') THEN 1.25",
-    )
-})
+two_back AS ({_context_step("one_back", "b2", "0.95", _NEAR_AMPLIFIER)}),
+three_back AS ({_context_step("two_back", "b3", "0.9", _FAR_AMPLIFIER)})
 """
 
 CONTEXT_VALENCE = f"""
@@ -128,7 +123,7 @@ WITH marks AS (
 ), sums AS (
     SELECT review_id,
            0.292 * least(bangs, 4)
-               + CASE WHEN queries > 3 THEN 0.96 WHEN queries > 1 THEN 0.18 * queries ELSE 0 END AS e,
+               + if(queries > 3, 0.96, if(queries > 1, 0.18 * queries, 0)) AS e,
            coalesce(sum(v), 0) AS s,
            coalesce(sum(v + 1) FILTER (v > 0), 0) AS p,
            coalesce(sum(1 - v) FILTER (v < 0), 0) AS n,

@@ -7,12 +7,13 @@ _WORDS = r"regexp_extract_all(lower(text), '[^\t\n -&(-/:-@\[-`{-~]+')"
 REVIEW_WORDS = f"SELECT *, review_id AS id, {_WORDS} AS words FROM ({READABLE_REVIEWS})"
 _TRAINING_WORDS = f"{REVIEW_WORDS} WHERE split = 'train'"
 _DOCUMENT_WORDS = f"""
-SELECT doc_id AS id, toxic, coalesce({_WORDS}, []) AS words FROM documents JOIN labels USING (doc_id)
+SELECT doc_id AS id, toxic, coalesce({_WORDS}, []) AS words
+FROM documents JOIN labels USING (doc_id)
 """
 
 
 def _placed(texts: str) -> str:
-    return f"SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM ({texts})"
+    return f"SELECT id, unnest(words) word, generate_subscripts(words, 1) place FROM ({texts})"
 
 
 def _counts(texts: str) -> str:
@@ -27,7 +28,7 @@ def _counts(texts: str) -> str:
 def _vocabulary(texts: str) -> str:
     return f"""
     SELECT word,
-           1 + row_number() OVER (ORDER BY occurrences DESC, first_review_id, first_word_no)::INTEGER
+           1 + row_number() OVER (ORDER BY occurrences DESC, first_review_id, first_word_no)::INT
                AS token_id,
            occurrences
     FROM ({_counts(texts)})

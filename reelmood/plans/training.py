@@ -27,7 +27,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fresh_fold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like :func:`cross_validate`, with a new model per fold, so no validation row was ever seen."""
+    """Five-fold learning curves with a new model per fold, so no validation row was ever seen."""
     examples = scratch.examples(spark, data_dir)
     return training.cross_validate(examples, scratch.run(spark), carry_over=False)
 

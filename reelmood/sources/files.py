@@ -2,10 +2,11 @@
 
 import json
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-from reelmood.errors import ReelmoodError
+from reelmood.errors import ConcurrentWrite
 
 
 def locate(spark: SparkSession, path: str):
@@ -14,42 +15,44 @@ def locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, which means the same from any working directory."""
+    fs, hadoop_path = locate(spark, path)
+    return fs.makeQualified(hadoop_path).toString()
+
+
 class Journal:
     """A folder of numbered JSON entries, of which the newest is the current state.
 
     An entry gets its number only once it is complete, so a writer that stops halfway leaves the
-    previous entry current. A journal has one writer at a time.
+    previous entry current. A journal is meant to have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._fs, self._root = locate(spark, folder)
+        entries = self._fs.globStatus(self._root.suffix("/*.json"))
+        newest = entries[len(entries) - 1].getPath().getName() if entries else "0"
+        self._number = int(newest.removesuffix(".json"))
 
     def latest(self) -> dict | None:
         """The newest entry, or None if there is none yet."""
-        newest = self._newest()
-        if newest is None:
+        while self._fs.exists(self._entry(self._number + 1)):
+            self._number += 1
+        if not self._number:
             return None
-        stream = self._fs.open(newest)
-        try:
+        with closing(self._fs.open(self._entry(self._number))) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def append(self, entry: dict) -> None:
-        """Make ``entry`` the newest."""
-        newest = self._newest()
-        number = 1 if newest is None else int(newest.getName().removesuffix(".json")) + 1
+        """Make ``entry`` the newest, unless another writer has added one since the last look."""
         draft = self._root.suffix(f"/{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(json.dumps(entry).encode())
-        finally:
-            stream.close()
-        target = self._root.suffix(f"/{number:012d}.json")
+        target = self._entry(self._number + 1)
         if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise ReelmoodError(f"another writer is using {self._folder}")
+            raise ConcurrentWrite(f"another writer has changed {self._folder}")
+        self._number += 1
 
-    def _newest(self):
-        entries = self._fs.globStatus(self._root.suffix("/*.json"))
-        return entries[len(entries) - 1].getPath() if entries else None
+    def _entry(self, number: int):
+        return self._root.suffix(f"/{number:012d}.json")

@@ -17,23 +17,25 @@ from reelmood.errors import TableMissing
 from reelmood.functions.literals import sql_string
 from reelmood.operators.joins import broadcast_if_small
 from reelmood.operators.keys import latest_per_key, require_unique_keys
-from reelmood.sources.files import Journal, locate
+from reelmood.sources.files import Journal, locate, qualified
 
 # Bookkeeping columns of a keyed table. They are stored, but readers never see them.
 REVISION = "_revision"
 REMOVED = "_removed"
 
-# Keyed tables and totals fold their folders together when more than this many have piled up.
+# Appended folders are folded together when more than this many have piled up.
 MAX_FOLDERS = 32
 
+_UNWRITTEN = {"folders": [], "folded": 0, "notes": {}}
+
 
 class StoredTable:
     """Rows under one location that are replaced or appended to all at once, or not at all."""
 
     def __init__(self, spark: SparkSession, location: str, partition_by: Sequence[str] = ()):
         self.spark = spark
-        self.location = location.rstrip("/")
-        self.partition_by = tuple(partition_by)
+        self.location = qualified(spark, location)
+        self.partition_by = list(partition_by)
         self._journal = Journal(spark, f"{self.location}/journal")
 
     def exists(self) -> bool:
@@ -47,18 +49,18 @@ class StoredTable:
 
     def note(self, name: str, default=None):
         """A value that was recorded together with an earlier write."""
-        state = self._journal.latest()
-        return state["notes"].get(name, default) if state else default
+        return (self._journal.latest() or _UNWRITTEN)["notes"].get(name, default)
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table, and record ``notes`` in the same step."""
-        self._write(rows, [], notes)
+        state = self._journal.latest() or _UNWRITTEN
+        self._write(rows, [], state["notes"] | notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add ``rows``, and record ``notes`` in the same step."""
-        state = self._journal.latest() or {"folders": [], "notes": {}}
-        self._write(rows, state["folders"], state["notes"] | notes)
-        if len(state["folders"]) >= MAX_FOLDERS:
+        state = self._journal.latest() or _UNWRITTEN
+        self._write(rows, state["folders"], state["notes"] | notes, state["folded"])
+        if len(state["folders"]) - state["folded"] >= MAX_FOLDERS:
             self._fold()
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -74,14 +76,17 @@ class StoredTable:
         self._write(self.read(), [], self._state()["notes"])
 
     def retired_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, which the current table does not need."""
+        """Folders of replaced or unfinished writes. Ask only while no job is writing."""
         current = set(self._state()["folders"])
         fs, data = locate(self.spark, f"{self.location}/data")
         names = sorted(status.getPath().getName() for status in fs.listStatus(data))
         return [self._path([name]) for name in names if name not in current]
 
     def _fold(self) -> None:
-        """Tidy up a long list of folders. Plain appended rows gain nothing from a rewrite."""
+        """Rewrite the folders that were appended since the last fold as one."""
+        state = self._state()
+        done, recent = state["folders"][: state["folded"]], state["folders"][state["folded"] :]
+        self._write(self._scan(state, recent), done, state["notes"], len(done) + 1)
 
     def _state(self) -> dict:
         state = self._journal.latest()
@@ -100,22 +105,27 @@ class StoredTable:
         schema = StructType.fromJson(state["schema"])
         return self.spark.read.schema(schema).parquet(self._path(folders)).selectExpr(*schema.names)
 
-    def _write(self, rows: DataFrame, keep: Sequence[str], notes: dict) -> None:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(self._path([folder]), partitionBy=[] if keep else list(self.partition_by))
-        entry = {"folders": [*keep, folder], "schema": rows.schema.jsonValue(), "notes": notes}
-        self._journal.append(entry)
+    def _write(self, rows: DataFrame, keep: Sequence[str], notes: dict, folded: int = 0) -> None:
+        """Make the table consist of the ``keep`` folders and a new one that holds ``rows``."""
+        folders = [*keep, uuid.uuid4().hex]
+        rows.write.parquet(self._path(folders[-1:]), partitionBy=[] if keep else self.partition_by)
+        entry = {"folders": folders, "folded": folded, "notes": notes}
+        self._journal.append(entry | {"schema": rows.schema.jsonValue()})
 
 
 class KeyedTable(StoredTable):
     """A table with one row per key, into which changes can be merged in any order.
 
     A merge writes only the changed rows; reading overlays them on the first folder. When many
-    folders pile up they are folded together, and into the first once they hold a fifth as many rows.
+    folders pile up they are folded together, and into the first once they reach a fifth of it.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, key: Sequence[str], partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        location: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
     ):
         super().__init__(spark, location, partition_by)
         self.key = list(key)
@@ -236,9 +246,9 @@ class TotalsTable(StoredTable):
         self.compact()
 
 
-def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, location: str) -> DataFrame:
     """Replace the table at ``location`` with ``rows`` and return them as read back."""
-    table = StoredTable(rows.sparkSession, location, partition_by)
+    table = StoredTable(rows.sparkSession, location)
     table.replace(rows)
     return table.read()
 

@@ -162,6 +162,7 @@ class ModelLifecycle:
         drift = feature_drift(requests, self.baseline, min_rows=MIN_ALERT_ROWS).collect()
         measured = _measure(requests.where(is_binary_label()), serving).get(serving.version)
         comparable = earlier is not None and labelled >= self.policy.min_labelled
+        fall = earlier.accuracy - measured.accuracy if comparable else 0
         return Cycle(
             cycle_no=number,
             requests=count,
@@ -171,7 +172,7 @@ class ModelLifecycle:
             accuracy=measured.accuracy if measured else None,
             max_psi=max((row.psi for row in drift), default=None),
             drifted=any(row.drifted for row in drift),
-            degraded=comparable and earlier.accuracy - measured.accuracy > self.policy.accuracy_drop,
+            degraded=fall > self.policy.accuracy_drop,
             action="kept",
             production_version=serving.version,
         )

@@ -40,7 +40,7 @@ class EditStream:
         self.lexicon = lexicon
 
     def start(self, edits: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
-        """Merge each batch. The table remembers each review's latest edit, so no state is needed."""
+        """Merge each batch. The table records each review's latest edit, so no state is needed."""
 
         def merge(batch: DataFrame, _: int) -> None:
             self.features.apply_edits(batch, self.lexicon)

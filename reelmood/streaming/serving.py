@@ -68,7 +68,8 @@ class FeedbackAccuracyStream:
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
         combine = dict.fromkeys(["pairs", "agreeing", "delay_micros"], "sum")
-        self.days = TotalsTable(spark, f"{location}/days", ["model_name", "predicted_date"], combine)
+        key = ["model_name", "predicted_date"]
+        self.days = TotalsTable(spark, f"{location}/days", key, combine)
         self._salting = Journal(spark, f"{location}/salting")
 
     def start(

@@ -23,10 +23,10 @@ IDIOMS = {"mad fine": 3.0, "fine plot": -3.0, "mad fine plot": -2.5, "of the plo
 WORDS = [
     *VALENCES, *BOOSTERS, *NEGATORS, *IDIOMS,
     "the", "plot", "of", "this", "never so", "never this", "least", "at least", "very least",
-    "isn't", "a", "I", "42", "<br />", "映画", "🙂", "🙂🙂", "café",
+    "isn't", "a", "I", "42", "<br />", "映画", "🙂", "🙂🙂", "cafe\u0301",
 ]
 MARKS = [""] * 25 + [".", ",", "!", "?", "!!", "???", "?!", "?!?!", "...", '"', "'", "-", ")"]
-GAPS = [" "] * 20 + ["  ", "\t", "\r\n", " ", " ", "\u0085"]
+GAPS = [" "] * 20 + ["  ", "\t", "\r\n", "\u00a0", "\u2009", "\u0085"]
 BROKEN_BYTES = [b"\xff good", b"good \xc3", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80"]
 NAMES = ["review_polarity"] * 4 + ["Review_Polarity", "lite"]
 
@@ -120,7 +120,8 @@ def _upload(draw, line_id):
 
 def _lexicon_lines():
     lines = ["word\tmean", "good\t-3.0\t0.5", *(f"{w}\t{v}\t0.5\t[1]" for w, v in VALENCES.items())]
-    lines += ["", "good\tNaN", "plot\t1,5", "\t2.0", " bad\t-1.9\r", "FINE\t-4", "of the\t1", "so\t.5"]
+    lines += ["", "good\tNaN", "plot\t1,5", "\t2.0", "so\t.5"]
+    lines += [" bad\t-1.9\r", "FINE\t-4", "of the\t1"]
     return [{"line_no": number, "line_text": line} for number, line in enumerate(lines)]
 
 
@@ -178,7 +179,8 @@ def _registry(draw):
         sound = Network.initial(number).to_layers()
         narrow = sound[0] | {"weights": sound[0]["weights"][:3]}
         ragged = sound[1] | {"weights": [[0.0] * 15, [0.0] * 17, *sound[1]["weights"][2:]]}
-        broken = [[], sound[:2], sound + sound[2:], [narrow, *sound[1:]], [sound[0], ragged, sound[2]]]
+        broken = [[], sound[:2], sound + sound[2:]]
+        broken += [[narrow, *sound[1:]], [sound[0], ragged, sound[2]]]
         broken += [[*sound[:2], sound[2] | {"bias": bias}] for bias in ([math.nan], [None], None)]
         broken += [[*sound[:2], None]]
         return broken[number // 4 % len(broken)] if number % 4 == 0 else sound

@@ -6,16 +6,44 @@ from importlib.util import find_spec
 import pytest
 
 from reelmood.plans.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, write_inputs
 
 
 def statement_of(query) -> str | None:
     module = f"{query.__module__}_sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+    return vars(import_module(module)).get(query.__name__.upper()) if find_spec(module) else None
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if statement_of(query)])
-def test_query_matches_its_sql(spark, request, name, tables):
-    query, data_dir = QUERIES[name], request.getfixturevalue(tables)
+EXACT_QUERIES = [name for name, query in QUERIES.items() if statement_of(query)]
+
+# These have a result even without any input rows, or fit something on them first.
+NOTABLE_WHEN_EMPTY = [
+    "feature_drift_psi",
+    "padded_sequences",
+    "promote_model",
+    "stream_feature_drift",
+    "stream_review_ingest",
+    "training_shape",
+    "vocabulary",
+    "vocabulary_drift",
+]
+
+
+def check(spark, name: str, data_dir: str) -> None:
+    query = QUERIES[name]
     assert_same_rows(query(spark, data_dir), run_sql(data_dir, statement_of(query)))
+
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_on_awkward_tables(spark, awkward_dir, name):
+    check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_on_sample_tables(spark, sample_dir, name):
+    check(spark, name, sample_dir)
+
+
+@pytest.mark.parametrize("name", NOTABLE_WHEN_EMPTY)
+def test_on_empty_tables(spark, tmp_path, name):
+    check(spark, name, write_inputs(tmp_path))

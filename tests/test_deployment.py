@@ -153,7 +153,9 @@ def test_drift_stages_one_new_model_and_leaves_production_alone(
 def test_every_request_is_scored_or_quarantined_once_even_on_a_rerun(spark, awkward_dir, tmp_path):
     registry = Registry.read(spark, awkward_dir)
     for selector in (PRODUCTION, 3):
-        scored = scoring.score_requests(spark, awkward_dir, str(tmp_path), registry, selector=selector)
+        scored = scoring.score_requests(
+            spark, awkward_dir, str(tmp_path), registry, selector=selector
+        )
     quarantined = StoredTable(spark, f"{tmp_path}/quarantine").read()
     assert set(tuples(scored, "model_version")) == {(3,)}
     assert_same_rows(

@@ -65,7 +65,8 @@ def test_the_f1_interval_equals_resampling_rows(spark):
     assert result[1:3] == (300, 180 / 230)
     assert result[3:] == pytest.approx(np.percentile(scores, [2.5, 97.5]), abs=0.005)
     assert tuples(evaluation.bootstrap_f1(rows.repartition(3), ["model"])) == [result]
-    assert tuples(evaluation.bootstrap_f1(judged(spark, [], [0.1]), ["model"])) == [("m", 1, 0, 0, 0)]
+    one_negative = judged(spark, [], [0.1])
+    assert tuples(evaluation.bootstrap_f1(one_negative, ["model"])) == [("m", 1, 0, 0, 0)]
 
 
 def test_a_slice_that_lags_by_exactly_the_margin_is_not_weak(spark):
@@ -78,7 +79,7 @@ def test_a_slice_that_lags_by_exactly_the_margin_is_not_weak(spark):
 
 def test_an_alert_spans_days_without_traffic(spark):
     right_of_forty = {0: 40, 10: 20, 30: 28, 40: 0}
-    rows = [("m", at(days=day), n < right) for day, right in right_of_forty.items() for n in range(40)]
+    rows = [("m", at(days=d), n < right) for d, right in right_of_forty.items() for n in range(40)]
     schema = "model_name string, predicted_at timestamp, is_correct boolean"
     assert tuples(accuracy_alerts(small_frame(spark, rows, schema))) == [
         ("m", at(days=10).date(), at(days=16).date(), 7, 0.5),

@@ -42,7 +42,7 @@ def table(spark, tmp_path, lexicon):
 
 def test_the_table_is_published_with_its_key_and_without_unreadable_reviews(spark, table):
     assert openings(table) == [(1, [2, 2, 3]), (2, [0, 0, 0])]
-    assert tuples(table.vocabulary(), "token_id", "word") == [(1, "<OOV>"), (2, "good"), (3, "plot")]
+    assert tuples(table.vocabulary()) == [("<OOV>", 1, None), ("good", 2, 2), ("plot", 3, 1)]
     quarantined = table.quarantined_reviews.read()
     assert tuples(quarantined, "review_id", "text") == [(3, REVIEWS[3]["text"])]
 
@@ -97,4 +97,5 @@ def test_an_old_edit_cannot_undo_a_refresh(spark, table, lexicon):
 def test_a_trial_build_uses_the_first_reviews(spark, tmp_path, awkward_dir):
     name = scratch.table_name(spark)
     trial = build_feature_table(spark, awkward_dir, str(tmp_path), name, trial_size=100)
-    assert tuples(trial.read(), "review_id") == tuples(take_reviews(spark, awkward_dir), "review_id")
+    first_reviews = take_reviews(spark, awkward_dir)
+    assert tuples(trial.read(), "review_id") == tuples(first_reviews, "review_id")

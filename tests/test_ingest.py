@@ -11,7 +11,7 @@ from reelmood.sources.lexicon import parse_valences
 from reelmood.sources.uploads import parse_uploads
 from tests.support import frame, plan_of, tuples
 
-GOOD = r'{"review_id": 71, "split": "test", "text": "aé\n\"", "label": -1, "x": [1.5, {"y": "z"}]}'
+GOOD = r'{"review_id": 71, "split": "test", "text": "\u00e9\n\"", "label": -1, "x": [1.5, {}]}'
 
 
 def uploads(spark, lines: dict[int, str]):
@@ -41,12 +41,13 @@ def plain_reason(line: str) -> str | None:
 
 
 def test_reasons_agree_with_a_strict_parser(spark):
-    lines = [GOOD + tail for tail in ("", " \r", " x", ",", "]}", "}", f",{GOOD}", GOOD, "\xa0", "//")]
-    lines += [GOOD + ', {"line_seal": "1"}]}', "﻿" + GOOD, f"[{GOOD}]", json.dumps(GOOD)]
+    tails = ("", " \r", " x", ",", "]}", "}", f",{GOOD}", GOOD, "\xa0", "//")
+    lines = [GOOD + tail for tail in tails]
+    lines += [GOOD + ', {"line_seal": "1"}]}', "\ufeff" + GOOD, f"[{GOOD}]", json.dumps(GOOD)]
     lines += ["", " ", "{}", "[]", "null", "7", '""', "true", GOOD.replace('"x"', '"label"')]
     lines += [GOOD.replace('"x"', name) for name in ('"line_seal"', '"corrupt"', '"x": 1, "x"')]
-    numbers = ("071", "+1", "1.", "1.0", "1e0", "-0", "NaN", "1e999", '"1"', "true", "[1]", "9" * 50)
-    numbers += (str(2**63 - 1), str(2**63), str(-(2**63)), str(-(2**63) - 1))
+    numbers = ("071", "+1", "1.", "1.0", "1e0", "-0", "NaN", "1e999", '"1"', "true", "[1]")
+    numbers += (str(2**63 - 1), str(2**63), str(-(2**63)), str(-(2**63) - 1), "9" * 50)
     lines += [GOOD.replace(old, new) for old in ("71", "-1", "1.5") for new in numbers]
     draw = random.Random(5)
     for _ in range(4000):

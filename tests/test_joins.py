@@ -35,7 +35,8 @@ def test_hot_and_null_keys_are_spread_without_changing_the_result(spark):
 def test_a_change_applies_from_its_instant_unless_a_higher_one_came_before(spark):
     history = [("m", 1, at(), "a"), ("m", 3, at(days=20), "c"), ("m", 2, at(days=30), "b")]
     history += [("m", 5, at(days=40), "e"), ("m", 4, at(days=40), "d")]
-    changes = small_frame(spark, history, "key string, change_id int, changed_at timestamp, setting string")
+    schema = "key string, change_id int, changed_at timestamp, setting string"
+    changes = small_frame(spark, history, schema)
     expected = [
         ("m", at(microseconds=-1), None),
         ("m", at(), "a"),

@@ -18,7 +18,7 @@ from reelmood.workspace import small_frame
 PATTERNED = Network.from_layers(
     [
         {
-            "weights": np.fromfunction(lambda i, j, n=n: ((7 * i + 3 * j + 5 * n) % 11 - 5) / 8, shape),
+            "weights": ((np.tensordot((7, 3), np.indices(shape), 1) + 5 * n) % 11 - 5) / 8,
             "bias": ((np.arange(shape[1]) + n) % 3 - 1) / 8,
         }
         for n, shape in enumerate(LAYER_SHAPES, start=1)

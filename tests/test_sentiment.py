@@ -56,6 +56,14 @@ def test_scores_whether_or_not_the_lexicon_is_broadcast(spark, lexicon, strategy
     assert scores_of(spark, hinted, *SENTENCES) == [scores for _, scores in SENTENCES.values()]
 
 
+def test_a_repeated_token_can_keep_its_own_context(spark, lexicon):
+    review = texts(spark, "good and not good")
+    tokens = token_valences(review, lexicon, context="position")
+    assert [row[-1] for row in tuples(tokens)] == [1.9, 0, 0, -1.406]
+    scores = score_sentiment(review, lexicon, context="position")
+    assert tuples(scores) == [(1, 0.329, 0.274, 0.397, 0.1265)]
+
+
 def test_zeros_ties_and_halves_are_those_of_decimal_arithmetic(spark):
     entries = [("aa", 0.1), ("bb", 0.2), ("cc", -0.15), ("dd", 0.009), ("ee", -0.007)]
     lexicon = Lexicon(small_frame(spark, entries, "word string, valence double"), RuleTerms())

@@ -38,7 +38,7 @@ def test_ties_go_in_first_seen_order_even_at_the_cut(reviews):
 
 def test_unknown_words_become_one_and_wordless_texts_stay_empty(reviews, encoder):
     expected = [(1, [2, 5, 2, 3, 4]), (2, [4, 3, 1, 1, 1]), (3, []), (4, [])]
-    assert tuples(encoder.encode(reviews)) == expected
+    assert tuples(encoder.encode(reviews).drop("text")) == expected
 
 
 @pytest.mark.parametrize(
@@ -52,7 +52,9 @@ def test_unknown_words_become_one_and_wordless_texts_stay_empty(reviews, encoder
     ],
 )
 def test_cutting_and_padding(reviews, encoder, length, end, expected):
-    rows = tuples(encoder.encode_padded(reviews, length=length, truncating=end, padding=end))
+    padded = encoder.encode_padded(reviews, length=length, truncating=end, padding=end)
+    assert tuples(padded, "review_id", "text") == tuples(reviews)
+    rows = tuples(padded.drop("text"))
     assert rows[0] == (1, expected, length < 5)
     assert rows[2:] == [(3, [0] * length, False), (4, [0] * length, False)]
 
@@ -63,10 +65,10 @@ def test_an_ordinary_vocabulary_needs_no_join(reviews):
     assert "Exchange" not in plan
 
 
-@pytest.mark.parametrize("odd_word", ["映" * 100_000, "x" * 49_999, "\0\x1f\r ", "🍿'"], ids=len)
+@pytest.mark.parametrize("odd_word", ["映" * 100_000, "x" * 49_999, "\0\x1f\r\u2028", "🍿'"], ids=len)
 def test_any_word_can_be_looked_up(spark, odd_word):
     reviews = texts(spark, f"{odd_word} plot {odd_word}")
-    assert tuples(Encoder(fit_vocabulary(reviews)).encode(reviews)) == [(1, [2, 3, 2])]
+    assert tuples(Encoder.fit(reviews).encode(reviews).drop("text")) == [(1, [2, 3, 2])]
 
 
 def test_estimated_counts_keep_their_bound_when_counters_run_out(spark):

@@ -69,7 +69,8 @@ def test_review_scores(spark, awkward_dir, tmp_path, stream_of, stop_after):
     lexicon, model = read_lexicon(spark, awkward_dir), Registry.read(spark, awkward_dir).load()
     stop_after(StoredTable, "append_batch", calls=3)
     job = stop_and_resume(
-        lambda: reviews.ReviewScoreStream(spark, str(tmp_path), lexicon, model), stream_of("reviews")
+        lambda: reviews.ReviewScoreStream(spark, str(tmp_path), lexicon, model),
+        stream_of("reviews"),
     )
     assert_same_rows(job.read(), run_sql(awkward_dir, streams_sql.STREAM_REVIEW_SCORES))
     broken = unreadable(raw_reviews(spark, awkward_dir).select("review_id", "text"))
@@ -138,7 +139,8 @@ def test_the_lifecycle_promotes_and_rolls_back_through_stops(spark, tmp_path, st
 
     # Normal traffic, then drifted traffic with reversed labels, then normal traffic twice more.
     for cycle, is_odd in enumerate([False, True, False, False]):
-        made = [example(10_000 * cycle + n, float(is_odd), is_odd) for n in range(2000 if is_odd else 300)]
+        count = 2000 if is_odd else 300
+        made = [example(10_000 * cycle + n, float(is_odd), is_odd) for n in range(count)]
         rows = [dict(zip(("request_id", "features", "label"), row, strict=True)) for row in made]
         pq.write_table(arrow_table("score_requests", rows + rows[:9]), landing / f"{cycle}.parquet")
         os.utime(landing / f"{cycle}.parquet", (cycle, cycle))

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from reelmood.errors import KeyViolation, ReelmoodError, TableMissing
+from reelmood.errors import ConcurrentWrite, KeyViolation, ReelmoodError, TableMissing
 from reelmood.sources import tables
+from reelmood.sources.files import Journal
 from reelmood.sources.tables import KeyedTable, StoredTable, TotalsTable
 from reelmood.workspace import materialize, session_settings, shared_root, small_frame
 from tests.support import tuples
@@ -44,10 +45,22 @@ def test_a_failed_write_changes_nothing_and_nothing_is_deleted(spark, tmp_path):
     assert Path(table.read().inputFiles()[0]).parent.name not in retired
 
 
-def test_a_repeated_batch_is_appended_once(spark, tmp_path):
-    for batch_id in (0, 1, 1, 0):
-        StoredTable(spark, str(tmp_path)).append_batch(spark.range(batch_id, batch_id + 1), batch_id)
-    assert tuples(StoredTable(spark, str(tmp_path)).read()) == [(0,), (1,)]
+def test_a_repeated_batch_is_appended_once_even_after_folding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    for batch_id in (0, 1, 1, 2, 2, 3, 4, 5, 0, 6):
+        rows = spark.range(batch_id, batch_id + 1)
+        StoredTable(spark, str(tmp_path)).append_batch(rows, batch_id)
+    stored = StoredTable(spark, str(tmp_path)).read()
+    assert tuples(stored) == tuples(spark.range(7))
+    assert len({Path(file).parent for file in stored.inputFiles()}) == 3
+
+
+def test_a_writer_that_was_overtaken_is_refused(spark, tmp_path):
+    slow, fast = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
+    fast.append({"writer": "fast"})
+    with pytest.raises(ConcurrentWrite):
+        slow.append({"writer": "slow"})
+    assert slow.latest() == {"writer": "fast"}
 
 
 @pytest.mark.parametrize("keys", [(1, 1), (1, None)])

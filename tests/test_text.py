@@ -11,21 +11,22 @@ from reelmood.sources.reviews import distinct_reviews, unreadable
 from tests.awkward import BROKEN_BYTES
 from tests.support import frame, texts, tuples
 
-FRAGMENTS = [*"aZé_9Σİ🙂.!?'\"-,)<", "ab", "CD", "!!", " ", " ", "\t", "\r", "\n", "\xa0", " "]
+FRAGMENTS = [*"aZé_9Σİ🙂.!?'\"-,)<", "ab", "CD", "!!", " ", " ", "\t", "\r", "\n", "\xa0", "\u2028"]
 
 
 def plain_tokens(text: str) -> list[str]:
     def peeled(piece: str) -> str:
         cores = [piece.removeprefix(mark) for mark in EDGE_MARKS]
         cores += [piece.removesuffix(mark) for mark in EDGE_MARKS]
-        clean = [core for core in cores if len(core) > 1 and not set(core) & set(string.punctuation)]
+        clean = [c for c in cores if len(c) > 1 and set(c).isdisjoint(string.punctuation)]
         return clean[0] if clean else piece
 
     return [peeled(piece) for piece in regex.split(r"\p{White_Space}", text) if len(piece) > 1]
 
 
 def plain_words(text: str) -> list[str]:
-    blanked = "".join(" " if c in f"\t\n{string.punctuation}" and c != "'" else c for c in text.lower())
+    blanks = set(f"\t\n{string.punctuation}") - {"'"}
+    blanked = "".join(" " if c in blanks else c for c in text.lower())
     return [word for word in blanked.split(" ") if word]
 
 
@@ -53,7 +54,7 @@ def test_markup_and_apostrophes_stay_in_words(spark):
 
 
 def test_invalid_bytes_are_quarantined_untouched_and_valid_ones_survive(spark):
-    valid = [b"", "café � \U0001f37f\0".encode()]
+    valid = [b"", "cafe\u0301 \ufffd \U0001f37f\0".encode()]
     rows = [{"review_id": n, "text": raw} for n, raw in enumerate([None, *valid, *BROKEN_BYTES])]
     raw = frame(spark, "reviews", rows * 2)
     kept = [text.encode() for _, text in tuples(distinct_reviews(raw), "review_id", "text")]

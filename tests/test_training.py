@@ -130,7 +130,8 @@ def test_cross_validation_curves(examples, new_run):
 def test_out_of_fold_predictions_are_accurate(spark, sample_dir, examples):
     predictions = training.out_of_fold_predictions(examples)
     assert accuracy(predictions) > sign_accuracy(examples) - 0.05
-    assert tuples(predictions, "review_id", "label", "fold") == tuples(kfold_split(spark, sample_dir))
+    folds = tuples(kfold_split(spark, sample_dir))
+    assert tuples(predictions, "review_id", "label", "fold") == folds
 
 
 def test_a_label_never_reaches_the_model_of_its_own_fold(examples):
