@@ -1,6 +1,7 @@
 """The named feature table: building it, refreshing it in full and merging edits into it."""
 
 import uuid
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ class FeatureTable:
         self._encoders: dict[str, Encoder] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str) -> "FeatureTable":
+    def open(cls, spark: SparkSession, location: str) -> Self:
         """The table that was built at ``location``, under the name it was given then."""
         name = cls(spark, location)._rows.note("name")
         if name is None:
@@ -109,8 +110,8 @@ class FeatureTable:
         return self._vocabulary_table(self._rows.note("vocabulary_id")).read()
 
     def vectors(self) -> DataFrame:
-        """The ``review_id``, ``features`` and unchecked ``label`` of every row."""
-        return self.read().select("review_id", score_vector(), F.col("labels").alias("label"))
+        """The ``review_id``, ``features`` and unchecked ``label`` of every stored row."""
+        return self._rows.read().select("review_id", score_vector(), F.col("labels").alias("label"))
 
     def examples(self) -> DataFrame:
         """The :meth:`vectors` that are labelled 0 or 1."""

@@ -25,9 +25,9 @@ End = Literal["pre", "post"]
 class Encoder:
     """Turns texts into word ids by a fitted vocabulary, in which unknown words have id 1.
 
-    A vocabulary of ordinary size is embedded in the expression, so encoding is a
-    projection that needs no join and no regrouping. A larger one is joined to the words. Its size
-    is measured first, so the vocabulary should be a stored table.
+    A vocabulary of ordinary size is embedded in the expression, so encoding is a projection that
+    needs no join and no regrouping. A larger one is joined to the words. Its size is measured
+    first, so the vocabulary should be a stored table.
     """
 
     def __init__(self, vocabulary: DataFrame, max_embedded_bytes: int = MAX_EMBEDDED_BYTES):

@@ -31,7 +31,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
     if len(_data_files(spark, folder)) < batches:
         rows, folder = read_input(spark, data_dir, table), new_folder(spark, "arrivals")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    per_batch = math.ceil(len(_data_files(spark, folder)) / batches)
+    per_batch = max(1, len(_data_files(spark, folder)) // batches)
     return Replay(read_arrivals(spark, folder, table, per_batch), _pace(spark, folder))
 
 

@@ -24,6 +24,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        # Tests run many short queries, which spend more time being planned than being run.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # Far from UTC, so that any date taken in the session's time zone shows up as wrong.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")

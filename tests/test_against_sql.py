@@ -1,12 +1,13 @@
 """Every query with an exact result must return what its DuckDB statement does."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from reelmood.plans.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql, write_inputs
+from tests.support import assert_same_rows, plan_of, run_sql, write_inputs
 
 
 def statement_of(query) -> str | None:
@@ -31,7 +32,9 @@ NOTABLE_WHEN_EMPTY = [
 
 def check(spark, name: str, data_dir: str) -> None:
     query = QUERIES[name]
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, statement_of(query)))
+    result = query(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_same_rows(result, run_sql(data_dir, statement_of(query)))
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)

@@ -52,7 +52,9 @@ def test_the_table_is_published_with_its_key_and_without_unreadable_reviews(spar
 
     table.drop()
     assert not spark.catalog.tableExists(table.name)
-    assert tuples(FeatureTable.open(spark, table.location).examples(), "review_id") == [(1,)]
+    reopened = FeatureTable.open(spark, table.location)
+    assert tuples(reopened.examples(), "review_id") == [(1,)]
+    assert openings(reopened) == [(1, [2, 2, 3]), (2, [0, 0, 0])]
 
 
 def test_opening_an_unbuilt_table_is_refused(spark, tmp_path):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmood.errors import NotEnoughData
+from reelmood.functions.outcomes import log_loss
 from reelmood.jobs import training
 from reelmood.jobs.datasets import labelled_vectors
 from reelmood.jobs.finetuning import FINETUNE_RECIPE, finetune
@@ -23,7 +24,7 @@ from reelmood.sources.files import Journal
 from reelmood.sources.registry import Registry, RegistryStore
 from reelmood.sources.tables import StoredTable
 from reelmood.sources.traffic import read_valid_requests
-from tests.support import Stop, tuples
+from tests.support import Stop, assert_same_rows, tuples
 
 BRIEF = Settings(epochs=2)
 
@@ -127,6 +128,15 @@ def test_cross_validation_curves(examples, new_run):
     assert run.registry.register(run.run_id) == 1
 
 
+def test_fresh_models_validate_on_what_they_predict_out_of_fold(examples, new_run):
+    curves = training.cross_validate(examples, new_run(), BRIEF, [10] * 5, carry_over=False)
+    predictions = training.out_of_fold_predictions(examples, BRIEF)
+    assert_same_rows(
+        curves.where(f"epoch = {BRIEF.epochs}").select("fold", "val_loss"),
+        predictions.groupBy("fold").agg(F.avg(log_loss()).alias("val_loss")),
+    )
+
+
 def test_out_of_fold_predictions_are_accurate(spark, sample_dir, examples):
     predictions = training.out_of_fold_predictions(examples)
     assert accuracy(predictions) > sign_accuracy(examples) - 0.05
