@@ -97,6 +97,7 @@ def feature_drift(
         now = f"greatest(bin{k} / requests, {SHARE_FLOOR}D)"
         then = f"greatest({per_feature(baseline.shares, k)}, {SHARE_FLOOR}D)"
         terms.append(f"({now} - {then}) * ln({now} / {then})")
+    # Every group has requests, so an empty baseline leaves no rows.
     comparable = counts if baseline.rows else counts.where("requests = 0")
     return comparable.select(
         *by,

@@ -1,5 +1,7 @@
 """Throwaway feature tables, registries and runs for the ready-made queries."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.functions.literals import sql_string
@@ -35,5 +37,4 @@ def registry_copy(spark: SparkSession, data_dir: str) -> RegistryStore:
 
 def run(spark: SparkSession, registry: RegistryStore | None = None) -> Run:
     """A run that is not saved yet, in the given registry or in an empty one."""
-    registry = registry or RegistryStore(spark, new_folder(spark, "registry"))
-    return Run(registry, run_id=registry.location.rsplit("_", 1)[1])
+    return Run(registry or RegistryStore(spark, new_folder(spark, "registry")), uuid.uuid4().hex)

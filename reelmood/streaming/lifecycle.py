@@ -178,7 +178,7 @@ class ModelLifecycle:
         )
 
     def _retrain(self, number: int) -> LoadedModel:
-        loop_id = hashlib.sha256(self.location.encode()).hexdigest()[:12]
+        loop_id = hashlib.sha256(self.cycles.location.encode()).hexdigest()[:12]
         run = Run(self.registry, f"loop-{loop_id}-cycle-{number}", self.model_name)
         if not run.is_saved():
             traffic = self.traffic.read().where(f"NOT ({_IS_HELD_BACK})")
