@@ -1,4 +1,4 @@
-"""Language identification by averaged subword embeddings and a linear softmax (Joulin et al., 2017).
+"""Language identification by averaged subword embeddings and a softmax (Joulin et al., 2017).
 
 Subwords are the hashed n-grams of a word's UTF-8 bytes, with a space on either side. Training cuts
 each text into spans of 1, 2, 4 and more words, so that the model knows short texts as well as long
@@ -38,14 +38,15 @@ _ONLY_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in ra
 class LanguageSettings:
     """The model's size and training. ``texts_per_language`` bounds the sample to learn from.
 
-    Of the calibration spans whose answer is accepted, a share of ``precision`` is right.
+    An answer is accepted from the score at which a share of ``precision`` is right even among the
+    shortest calibration spans, and at the latest once its probability is that high.
     """
 
     buckets: int = 1 << 16
     dimensions: int = 16
     learning_rate: float = 1.0
     epochs: int = 4
-    precision: float = 0.995
+    precision: float = 0.99
     texts_per_language: int = 1_000
     rows_per_worker: int = 600
     seed: int = 0
@@ -162,11 +163,16 @@ def _subwords(words: Words, buckets: int) -> tuple[Ragged, np.ndarray]:
 
 
 def _spans(words: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Cut each text into spans of doubling length: their offsets, and the text of each."""
-    counts = np.frexp(words.sizes)[1]
-    text = np.repeat(np.arange(len(words)), counts)
-    starts = words.offsets[text] + (1 << ranges(0, counts)) - 1
-    return np.append(starts, words.offsets[-1]), text
+    """The offsets of spans that cover all texts, and the text of each.
+
+    A text's first half is one span. Those of doubling length start in the middle, because the edges
+    of a text are where boilerplate in another language is found.
+    """
+    half = words.sizes // 2
+    counts = np.frexp(words.sizes - half)[1]
+    doubling = np.repeat(words.offsets[:-1] + half, counts) + (1 << ranges(0, counts)) - 1
+    offsets = np.union1d(doubling, words.offsets)
+    return offsets, np.searchsorted(words.offsets, offsets[:-1], "right") - 1
 
 
 def _mean_logits(words: Words, offsets: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -217,7 +223,7 @@ def _calibrate(examples: DataFrame, table: np.ndarray, precision: float) -> tupl
             columns = [chunk["label"].take(text), np.diff(offsets), logits]
             yield pa.record_batch(columns, ["label", "n_words", "logits"])
 
-    spans = examples.mapInArrow(emit, "label bigint, n_words bigint, logits array<double>").toArrow()
+    spans = examples.mapInArrow(emit, "label long, n_words long, logits array<double>").toArrow()
     if not len(spans):
         return 1.0, 0.0, 0.0
     labels, sizes = spans["label"].to_numpy(), spans["n_words"].to_numpy()
@@ -230,7 +236,11 @@ def _calibrate(examples: DataFrame, table: np.ndarray, precision: float) -> tupl
     grid = product((2 ** (step / 4) for step in range(-12, 9)), (0.0, 0.125, 0.25, 0.375, 0.5))
     scaling = min(grid, key=log_loss)
     chances = _softmax(_sharpened(logits, sizes, *scaling))
-    return *scaling, least_score(chances.max(axis=1), chances.argmax(axis=1) == labels, precision)
+    # Long spans are nearly always right, and would hide the errors on short ones.
+    short = sizes == sizes.min()
+    is_right = chances.argmax(axis=1) == labels
+    found = least_score(chances.max(axis=1)[short], is_right[short], precision)
+    return *scaling, min(found, precision)
 
 
 def least_score(scores: np.ndarray, is_right: np.ndarray, precision: float) -> float:
@@ -240,7 +250,9 @@ def least_score(scores: np.ndarray, is_right: np.ndarray, precision: float) -> f
     return float(min(-levels[right_so_far >= precision], default=np.inf))
 
 
-def _sharpened(logits: np.ndarray, sizes: np.ndarray, sharpness: float, growth: float) -> np.ndarray:
+def _sharpened(
+    logits: np.ndarray, sizes: np.ndarray, sharpness: float, growth: float
+) -> np.ndarray:
     return logits * sharpness * sizes[:, None] ** growth
 
 
