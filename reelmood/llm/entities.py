@@ -48,6 +48,7 @@ _STEM = r"(?:\p{Lu}\p{Ll}{0,30}['’-]?)?\p{Lu}\p{Ll}{1,30}?"
 _FAMILY = [("family", _STEM), (None, f"{_any_of(_ENDINGS)}?{_END}")]
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _GROUP = "[0-9A-Fa-f]{1,4}"
+_SHORTENED = f"(?:{_GROUP}:){{0,4}}:(?:{_GROUP}:){{0,4}}"
 _VALUE = r"""[^\s"',;]"""
 
 # The parts of a mention: the kind of entity, or None for what stays, and a pattern.
@@ -65,7 +66,7 @@ _IDENTIFIERS: list[Form] = [
     [(None, "(?:AKIA|ASIA)"), ("secret", f"[A-Z0-9]{{16}}{_END}")],
     [(None, "(?:gh[opsu]_|sk-|xox[abp]-)"), ("secret", "[A-Za-z0-9][A-Za-z0-9_-]{19,}")],
     [("iban", rf"[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?\d{{1,3}})?{_END}")],
-    [("ipv6", f"{_GROUP}+:(?:(?:{_GROUP}:){{6}}|(?:{_GROUP}:){{1,5}}:(?:{_GROUP}:){{0,4}}){_GROUP}")],
+    [("ipv6", f"(?:{_GROUP}+:){{2}}(?:(?:{_GROUP}:){{5}}|{_SHORTENED}){_GROUP}")],
 ]
 
 _NUMBERS: list[Form] = [

@@ -48,8 +48,8 @@ _NOTICE = re.compile(
 def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = BLOCK_WEIGHTS) -> DataFrame:
     """Add the article in ``html`` as ``text``, with ``n_chars``, ``n_blocks`` and ``kept_blocks``.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and markup are left
-    out. Character references are decoded, white space is squeezed, and blocks are joined by a space.
+    Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and markup go.
+    Character references are decoded, white space is squeezed, and blocks are joined by a space.
 
     Null, empty or all-boilerplate HTML gives the empty text. Pages of any length or depth are read
     whole, broken markup included. Where two labellings cost the same, the one with less content is
@@ -142,7 +142,7 @@ def _furniture(page: Page) -> list[bool]:
 
 
 def _main_region(page: Page, in_furniture: list[bool]) -> list[bool]:
-    """Which elements lie in the article, as marked up, or else in the densest container of prose."""
+    """Which elements lie in the marked-up article, or else in the densest container of prose."""
     elements = page.elements
     own = _prose(page, in_furniture)
     prose = _subtree_sums(elements, own)

@@ -87,7 +87,7 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float, block_load: i
 
         facts = [
             nodes.where("copies > 1").selectExpr("node", "node AS root", "copies - 1 AS linked"),
-            smallest_reachable(found.select("node", "root"), scratch).selectExpr("*", "0 AS linked"),
+            smallest_reachable(found.select("node", "root"), scratch).selectExpr("*", "0 linked"),
         ]
         by_text = found.union(facts[0]).union(facts[1]).groupBy(F.col("node.digest").alias("key"))
         value = F.struct(F.min("root").alias("root"), F.sum("linked").alias("n_links"))

@@ -45,7 +45,7 @@ def train_by_mixing(
     if not rows:
         return parameters
     workers = -(-rows // rows_per_worker)
-    dealt = examples.withColumn("worker", F.pmod(F.xxhash64("text_key"), F.lit(workers)).cast("int"))
+    dealt = examples.withColumn("worker", F.expr(f"int(pmod(xxhash64(text_key), {workers}))"))
     dealt = dealt.repartitionById(workers, "worker").sortWithinPartitions("text_key", "label")
     with cached(dealt.select("text", "label")) as shares:
         for epoch in range(epochs):

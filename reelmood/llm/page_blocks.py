@@ -32,9 +32,9 @@ _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert adverts advertisement advertising alert alertdialog aside banner "
     "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
     "cookies copyright dialog disclaimer discussion foot footer gdpr header login masthead menu "
-    "menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply respond search share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar trending widget".split()
+    "menubar modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "recommended related replies reply respond search share sharing side sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 

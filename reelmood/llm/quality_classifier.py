@@ -92,7 +92,8 @@ def train_quality_model(
 
     def learn(state: np.ndarray, examples: Iterable[pa.RecordBatch], _: int) -> None:
         for chunk in examples:
-            families = features(split_words(chunk["text"]), settings.buckets, settings.longest_ngram)
+            words = split_words(chunk["text"])
+            families = features(words, settings.buckets, settings.longest_ngram)
             for row, label in enumerate(chunk["label"].to_pylist()):
                 buckets = np.concatenate([*(b[row] for b, _ in families), [settings.buckets]])
                 values = np.concatenate([*(v[row] for _, v in families), [1.0]])

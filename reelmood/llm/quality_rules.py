@@ -126,7 +126,7 @@ def binomial_tail(failures: Column, trials: Column, rate: float) -> Column:
 
 
 def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that have a label, so that only they need measuring for a calibration."""
+    """The rows of ``docs`` that have a label; only they need measuring for a calibration."""
     return docs.join(broadcast_if_small(labels.select("doc_id")), "doc_id", "left_semi")
 
 

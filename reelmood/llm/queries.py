@@ -133,6 +133,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that saw nothing of the held-out quarter."""
-    docs = read_input(spark, data_dir, "documents").withColumn("held_out", _in_fold(folds=4, fold=2))
+    held_out = _in_fold(folds=4, fold=2)
+    docs = read_input(spark, data_dir, "documents").withColumn("held_out", held_out)
     answers = train_language_model(docs.where("NOT held_out")).predict(docs)
     return answers.select("doc_id", "held_out", "lang_pred", "score", "accepted")

@@ -64,7 +64,7 @@ def assign_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> Data
         pending = claims.where("NOT wins").select("kind", "value")
         if pending.count() == 0:
             return settled
-    raise ReelmoodError(f"no unused surrogates are left for entities of kind {pending.first().kind}")
+    raise ReelmoodError(f"no unused surrogates of kind {pending.first().kind} are left")
 
 
 def _with_edits(docs: DataFrame, key: bytes) -> tuple[DataFrame, str]:
