@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works
+Each stage takes ``(spark, docs, sf_dir)``, the last being the folder of input tables, and works
 on all that the stage before it kept. All but the last return the columns that they were given,
 whatever these are called. No stage fails on an empty table.
 """
