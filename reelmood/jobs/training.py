@@ -88,7 +88,7 @@ def train_classifier(
     key: Sequence[str] = ("review_id",),
 ) -> Network:
     """Fit one network on all examples and save it."""
-    with sharded(examples, *key) as shards:
+    with sharded(examples, *key, settings=settings) as shards:
         (fit,) = train(shards, [Trial(settings)])
     run.save(fit.network, settings)
     return fit.network
@@ -107,7 +107,7 @@ def cross_validate(
     saved model, but flatters the validation figures of every fold after the first.
     """
     folded = examples.withColumn("fold", fold_of(examples, "review_id", len(batch_sizes)))
-    with sharded(folded, "review_id") as shards:
+    with sharded(folded, "review_id", settings=settings) as shards:
         fits = train_folds_in_turn(shards, settings, batch_sizes, carry_over)
         curves = _learning_curves(shards, fits)
     run.save(fits[-1].network, fits[-1].trial.settings)
@@ -119,7 +119,7 @@ def out_of_fold_predictions(
 ) -> DataFrame:
     """Predict every example with a fresh model that was trained on the other folds only."""
     folded = examples.withColumn("fold", fold_of(examples, "review_id", folds))
-    with sharded(folded, "review_id") as shards:
+    with sharded(folded, "review_id", settings=settings) as shards:
         fits = train(shards, [Trial(settings, held_out=fold) for fold in range(1, folds + 1)])
     networks = {fit.trial.held_out: fit.network for fit in fits}
     predicted = folded.withColumn("probability", chosen_probability(networks, "fold"))
@@ -135,7 +135,7 @@ def train_on_holdout(
     ``confusion_matrix`` under ``location``.
     """
     divided = _with_holdout(examples)
-    with sharded(divided, "review_id") as shards:
+    with sharded(divided, "review_id", settings=settings) as shards:
         (fit,) = train(shards, [Trial(settings, held_out=_HOLDOUT_FOLD)])
         curve = _learning_curves(shards, [fit]).drop("fold", "step")
     run.save(fit.network, settings)
@@ -157,7 +157,7 @@ def search_settings(
     examples: DataFrame, run: Run, grid: Sequence[Settings] = SEARCH_GRID
 ) -> DataFrame:
     """Train every candidate on one common hold-out, and save the one with the lowest loss."""
-    with sharded(_with_holdout(examples), "review_id") as shards:
+    with sharded(_with_holdout(examples), "review_id", settings=grid[0]) as shards:
         fits = train(shards, [Trial(settings, held_out=_HOLDOUT_FOLD) for settings in grid])
         checks = validate(shards, [(fit.network, _HOLDOUT_FOLD) for fit in fits])
     best = fits[int(np.nanargmin([check.loss for check in checks]))]

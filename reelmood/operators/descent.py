@@ -1,12 +1,15 @@
-"""What one task does during training: mini-batch descent over the rows of its shard."""
+"""What one task does during training: mini-batch descent for each of its workers."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from reelmood.operators.network import (
     HIDDEN_UNITS,
+    LAYER_SHAPES,
     PARAMETER_COUNT,
     Network,
     backpropagate,
@@ -17,18 +20,14 @@ from reelmood.operators.network import (
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-7
 
-# A batch of ten rows is too little work for one NumPy call, so a large shard trains several
-# replicas in lockstep, each on its own rows, and averages them after every epoch.
-MAX_REPLICAS = 64
-MIN_REPLICA_ROWS = 1_024
-
 
 @dataclass(frozen=True)
 class Settings:
     """How a network is trained.
 
-    ``optimizer`` is 'sgd' (with Nesterov momentum) or 'adam'. Without a ``batch_size``, all rows
-    form one batch.
+    ``optimizer`` is 'sgd' (with Nesterov momentum) or 'adam'. Without a ``batch_size``, all of a
+    worker's rows form one batch. There is one worker per ``rows_per_worker`` examples, and all
+    workers restart from their average after every ``epochs_per_sync`` epochs.
     """
 
     optimizer: str = "sgd"
@@ -38,6 +37,8 @@ class Settings:
     learning_rate: float = 0.001
     momentum: float = 0.9
     seed: int = 42
+    rows_per_worker: int = 1_024
+    epochs_per_sync: int = 1
 
     def __post_init__(self):
         if self.optimizer not in ("sgd", "adam"):
@@ -46,6 +47,8 @@ class Settings:
             raise ValueError("dropout must be at least 0 and below 1")
         if self.epochs < 1 or (self.batch_size is not None and self.batch_size < 1):
             raise ValueError("epochs and batch size must be positive")
+        if self.rows_per_worker < 1 or self.epochs_per_sync < 1:
+            raise ValueError("rows per worker and epochs per sync must be positive")
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,7 +57,7 @@ class Learner:
 
     Attributes:
         state: The parameters, their velocities, their mean squared gradients and the number of
-            steps taken. Leading axes stack replicas.
+            steps taken. A leading axis stacks workers.
     """
 
     state: np.ndarray
@@ -86,47 +89,64 @@ class Learner:
         steps += 1
         velocity += (1 - first) * (gradient - velocity)
         squares += (1 - second) * (gradient * gradient - squares)
-        taken = steps.item(0)
-        rate = settings.learning_rate * math.sqrt(1 - second**taken) / (1 - first**taken)
+        rate = settings.learning_rate * np.sqrt(1 - second**steps) / (1 - first**steps)
         parameters -= rate * velocity / (np.sqrt(squares) + ADAM_EPSILON)
 
 
+class Worker(NamedTuple):
+    """The numbers of one worker's rows, and its source of randomness for one epoch."""
+
+    rows: np.ndarray
+    random: np.random.Generator
+
+
 def run_epoch(
-    learner: Learner,
+    learners: Learner,
+    workers: Sequence[Worker],
     features: np.ndarray,
     labels: np.ndarray,
     settings: Settings,
-    random: np.random.Generator,
 ) -> tuple[Learner, float, int]:
-    """Use every row once, in shuffled batches.
+    """Have each worker use each of its rows once, in shuffled batches, on its own stacked learner.
 
-    Returns the learner afterwards, and the summed loss and right answers seen on the way, which
-    are measured with dropout on.
+    A batch is too little work for one NumPy call, so the workers step in lockstep. They do not
+    affect each other. Returns their learners afterwards, and the summed loss and right answers seen
+    on the way, which are measured with dropout on.
     """
-    count = len(labels)
-    replica_count = max(1, min(MAX_REPLICAS, count // MIN_REPLICA_ROWS))
-    batch_size = settings.batch_size or math.ceil(count / replica_count)
-    slots = _deal(random.permutation(count), replica_count, batch_size)
+    most = max(len(worker.rows) for worker in workers)
+    batch_size = settings.batch_size or most
+    slots, kept = _deal(workers, math.ceil(most / batch_size), batch_size, settings.dropout)
     used = slots >= 0
     row_weights = (used / np.maximum(used.sum(axis=-1, keepdims=True), 1))[..., None]
     batch_features, batch_labels = features[slots], labels[slots][..., None]
+    last_step = used[..., 0].sum(axis=0) - 1
 
-    replicas = Learner(np.tile(learner.state, (replica_count, 1)))
-    gradient = np.empty((replica_count, PARAMETER_COUNT))
-    layers, slopes = layer_views(replicas.network.parameters), layer_views(gradient)
-    mask_shape = (len(layers) - 1, replica_count, batch_size, HIDDEN_UNITS)
-    scale = 1 / (1 - settings.dropout)
+    running, finished = Learner(learners.state.copy()), np.empty_like(learners.state)
+    gradient = np.empty((len(workers), PARAMETER_COUNT))
+    layers, slopes = layer_views(running.network.parameters), layer_views(gradient)
     seen = np.empty_like(batch_labels)
     for step in range(len(slots)):
-        masks = (random.random(mask_shape, dtype=np.float32) >= settings.dropout) * scale
+        masks = kept[step] / (1 - settings.dropout)
         seen[step] = backpropagate(
             layers, slopes, batch_features[step], batch_labels[step], row_weights[step], masks
         )
-        replicas.step(gradient, settings)
-    return Learner(replicas.state.mean(axis=0)), *loss_and_hits(seen[used], batch_labels[used])
+        running.step(gradient, settings)
+        np.copyto(finished, running.state, where=(last_step == step)[:, None])
+    return Learner(finished), *loss_and_hits(seen[used], batch_labels[used])
+
 
+def _deal(
+    workers: Sequence[Worker], steps: int, batch_size: int, dropout: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers by step, worker and place in the batch, with -1 for an empty place.
 
-def _deal(order: np.ndarray, replica_count: int, batch_size: int) -> np.ndarray:
-    """Row numbers by step, replica and place in the batch. Empty places of the last step are -1."""
-    padded = np.pad(order, (0, -len(order) % (replica_count * batch_size)), constant_values=-1)
-    return padded.reshape(-1, batch_size, replica_count).swapaxes(1, 2).copy()
+    Also which hidden units stay on, by step, layer, worker, place and unit.
+    """
+    slots = np.full((len(workers), steps * batch_size), -1)
+    kept = np.zeros((*slots.shape, len(LAYER_SHAPES) - 1, HIDDEN_UNITS), bool)
+    for number, (rows, random) in enumerate(workers):
+        slots[number, : len(rows)] = random.permutation(rows)
+        draws = random.random((len(rows), *kept.shape[2:]), dtype=np.float32)
+        kept[number, : len(rows)] = draws >= dropout
+    kept = kept.reshape(len(workers), steps, batch_size, -1, HIDDEN_UNITS)
+    return slots.reshape(kept.shape[:3]).swapaxes(0, 1).copy(), kept.transpose(1, 3, 0, 2, 4).copy()

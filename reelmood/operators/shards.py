@@ -1,4 +1,8 @@
-"""Labelled examples held in bounded, repeatable shards, for jobs that pass over them often."""
+"""Labelled examples held in bounded, repeatable shards, for jobs that pass over them often.
+
+A hash of its key gives each example to a worker, which depends on the data and the settings alone.
+A shard is the workers that one task looks after. How they are packed changes no result.
+"""
 
 import math
 from collections.abc import Callable, Iterator
@@ -11,15 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmood.operators.descent import Settings
 from reelmood.operators.network import feature_matrix
 from reelmood.workspace import cached
 
-# The number of shards depends on the row count alone, never on the cluster, so that a model can be
-# reproduced anywhere. Small inputs are still spread over up to SPREAD_SHARDS tasks, as long as each
-# keeps enough rows to learn from.
 MAX_SHARD_ROWS = 262_144
-MIN_SHARD_ROWS = 512
-SPREAD_SHARDS = 8
 
 # At most this many partial results are added up in one place.
 FAN_IN = 64
@@ -28,12 +28,13 @@ _PARTIAL_SCHEMA = "part int, amounts array<double>"
 
 
 class Shard(NamedTuple):
-    """The examples of one task, in key order."""
+    """The examples of one task, ordered by worker and key."""
 
     number: int
     features: np.ndarray
     labels: np.ndarray
     folds: np.ndarray
+    workers: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,7 @@ class ShardedExamples:
     rows: DataFrame
     count: int
     shards: int
+    rows_per_worker: int
 
     def total(self, measure: Callable[[Shard], np.ndarray], fan_in: int = FAN_IN) -> np.ndarray:
         """Run ``measure`` on every shard and return the sum of its results, flattened.
@@ -60,6 +62,7 @@ class ShardedExamples:
                     features=feature_matrix(rows["features"]),
                     labels=rows["label"].to_numpy(),
                     folds=rows["fold"].to_numpy(),
+                    workers=rows["worker"].to_numpy(),
                 )
                 yield _partial(shard.number, measure(shard))
 
@@ -74,35 +77,40 @@ class ShardedExamples:
         return _ordered_sum(partials.toArrow())
 
 
-def shard_count(rows: int) -> int:
-    """How many shards ``rows`` examples are dealt into."""
-    spread = min(SPREAD_SHARDS, rows // MIN_SHARD_ROWS)
-    return max(1, spread, math.ceil(rows / MAX_SHARD_ROWS))
+def shard_count(rows: int, workers: int, cores: int) -> int:
+    """One shard per core, or more where they would grow too large, but none without a worker."""
+    return min(workers, max(cores, math.ceil(rows / MAX_SHARD_ROWS)))
 
 
 @contextmanager
-def sharded(examples: DataFrame, *key: str, shards: int | None = None) -> Iterator[ShardedExamples]:
+def sharded(
+    examples: DataFrame, *key: str, settings: Settings = Settings(), shards: int | None = None
+) -> Iterator[ShardedExamples]:
     """Deal examples into even shards by a hash of their unique ``key``, and cache them.
 
     ``examples`` has ``features``, a ``label`` of 0 or 1 and optionally a ``fold``. It is read twice
     here, and again if an executor is lost, so it should be a stored table.
     """
     count = examples.count()
-    shards = shards or shard_count(count)
+    workers = max(1, math.ceil(count / settings.rows_per_worker))
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    shards = shards or shard_count(count, workers, cores)
     label = "IF(label IN (0, 1), label, raise_error('every label must be 0 or 1'))"
     rows = (
-        examples.selectExpr("*", f"INT(pmod(xxhash64({', '.join(key)}), {shards})) AS shard")
+        examples.selectExpr("*", f"pmod(xxhash64({', '.join(key)}), {workers}) AS worker")
+        .selectExpr("*", f"INT(worker % {shards}) AS shard")
         .repartitionById(shards, "shard")
-        .sortWithinPartitions(*key)
+        .sortWithinPartitions("worker", *key)
         .selectExpr(
             "shard",
+            "worker",
             "features",
             f"CAST({label} AS DOUBLE) AS label",
             "fold" if "fold" in examples.columns else "0 AS fold",
         )
     )
     with cached(rows):
-        yield ShardedExamples(rows, count, shards)
+        yield ShardedExamples(rows, count, shards, settings.rows_per_worker)
 
 
 def _partial(part: int, amounts: np.ndarray) -> pa.RecordBatch:

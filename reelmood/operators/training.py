@@ -1,9 +1,10 @@
 """Distributed training by local SGD with model averaging (Stich, ICLR 2019).
 
-Every shard runs mini-batch descent from the shared state. The model after an epoch is the mean of
-the shards' models, weighted by their rows, and every few epochs all shards restart from that mean.
-A single shard gives plain sequential training. Only parameters and metric sums ever leave a task,
-and any number of models can share the same passes over the data.
+There is one level of averaging, the same at every size. Each worker runs mini-batch descent over
+its own rows, from the shared state. The model after an epoch is the mean of the workers' models,
+weighted by their rows, and by default all workers start the next epoch from that mean. A single
+worker gives plain sequential training. Only parameters and metric sums ever leave a task, and any
+number of models can share the same passes over the data.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from reelmood.errors import NotEnoughData
-from reelmood.operators.descent import Learner, Settings, run_epoch
+from reelmood.operators.descent import Learner, Settings, Worker, run_epoch
 from reelmood.operators.network import (
     PARAMETER_COUNT,
     Network,
@@ -23,8 +24,6 @@ from reelmood.operators.network import (
 )
 from reelmood.operators.shards import Shard, ShardedExamples
 
-EPOCHS_PER_SYNC = 10
-
 
 class Trial(NamedTuple):
     """One model to train: on all rows outside the ``held_out`` fold, fresh or from ``start``."""
@@ -57,10 +56,12 @@ class Fit:
         return self.learner.network
 
 
-def train(
-    examples: ShardedExamples, trials: Sequence[Trial], epochs_per_sync: int = EPOCHS_PER_SYNC
-) -> list[Fit]:
-    """Train all ``trials`` side by side, with one Spark job per ``epochs_per_sync`` epochs."""
+def train(examples: ShardedExamples, trials: Sequence[Trial]) -> list[Fit]:
+    """Train all ``trials`` side by side, with one Spark job each time that the workers sync."""
+    epochs_per_sync = trials[0].settings.epochs_per_sync
+    schemes = {(t.settings.rows_per_worker, t.settings.epochs_per_sync) for t in trials}
+    if schemes != {(examples.rows_per_worker, epochs_per_sync)}:
+        raise ValueError("trials that share their examples must share workers and sync interval")
     if not examples.count:
         raise NotEnoughData("there are no labelled examples to train on")
     fits = [
@@ -125,8 +126,8 @@ def full_gradient(examples: ShardedExamples, network: Network) -> tuple[Metrics,
 def _advance(examples: ShardedExamples, fits: Sequence[Fit], epochs: range) -> None:
     """Run ``epochs`` of every fit on every shard, and record the averages in the fits."""
     starts = [(fit.trial.settings, fit.trial.held_out, fit.learner) for fit in fits]
-    # What a shard reports for one trial. Models are multiplied by its rows, so that sums of
-    # reports give weighted means.
+    # What a shard reports for one trial. Models are multiplied by their workers' rows, so that
+    # sums of reports give weighted means.
     report_type = np.dtype(
         [
             ("rows", float),
@@ -139,16 +140,21 @@ def _advance(examples: ShardedExamples, fits: Sequence[Fit], epochs: range) -> N
     def descend(shard: Shard) -> np.ndarray:
         reports = np.zeros(len(starts), report_type)
         for report, (settings, held_out, learner) in zip(reports, starts, strict=True):
-            usable = slice(None) if held_out is None else shard.folds != held_out
-            features, labels = shard.features[usable], shard.labels[usable]
-            if not (rows := len(labels)):
+            usable = np.flatnonzero(shard.folds != held_out)
+            if not len(usable):
                 continue
+            numbers, counts = np.unique(shard.workers[usable], return_counts=True)
+            shares = np.split(usable, np.cumsum(counts)[:-1])
+            learners = Learner(np.tile(learner.state, (len(numbers), 1)))
             for slot, epoch in enumerate(epochs):
-                random = np.random.default_rng([settings.seed, held_out or 0, epoch, shard.number])
-                learner, *outcomes = run_epoch(learner, features, labels, settings, random)
-                report["parameters"][slot] = rows * learner.network.parameters
-                report["outcomes"][slot] = outcomes
-            report["rows"], report["state"] = rows, rows * learner.state
+                seeds = ([settings.seed, held_out or 0, epoch, number] for number in numbers)
+                workers = list(map(Worker, shares, map(np.random.default_rng, seeds)))
+                learners, *seen = run_epoch(
+                    learners, workers, shard.features, shard.labels, settings
+                )
+                report["parameters"][slot] = counts @ learners.network.parameters
+                report["outcomes"][slot] = seen
+            report["rows"], report["state"] = len(usable), counts @ learners.state
         return reports.view(float)
 
     for fit, report in zip(fits, examples.total(descend).view(report_type), strict=True):

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reelmood.operators.descent import Learner, Settings, run_epoch
+from reelmood.operators.descent import Learner, Settings, Worker, run_epoch
 from reelmood.operators.inference import probability
 from reelmood.operators.network import (
     LAYER_SHAPES,
@@ -31,6 +31,13 @@ def sample(count: int):
     return random.normal(size=(count, 4)), random.integers(0, 2, count).astype(float)
 
 
+def one_epoch(shares, features, labels, settings):
+    """Run a worker on each share of the rows, all from the same network and the same seed."""
+    learners = Learner(np.tile(Learner.starting_from(PATTERNED).state, (len(shares), 1)))
+    workers = [Worker(rows, np.random.default_rng(9)) for rows in shares]
+    return run_epoch(learners, workers, features, labels, settings)
+
+
 def test_probabilities_of_a_known_network(spark):
     expected = {(0.1, 0.1, 0.1, 0.7): 0.348601, (0, 1, 0, 0): 0.622459, (0, 0, 0, 0): 0.408749}
     vectors = small_frame(spark, [(vector,) for vector in expected], "features array<double>")
@@ -93,24 +100,21 @@ def test_steps_under_a_constant_gradient(optimizer, expected):
 def test_an_epoch_sees_every_row_exactly_once(count):
     features, labels = sample(count)
     frozen = Settings(dropout=0, learning_rate=0)
-    _, *outcomes = run_epoch(
-        Learner.starting_from(PATTERNED), features, labels, frozen, np.random.default_rng(0)
-    )
+    shares = np.array_split(np.arange(count), min(count, 3))
+    _, *outcomes = one_epoch(shares, features, labels, frozen)
     assert outcomes == pytest.approx(loss_and_hits(PATTERNED.probabilities(features), labels))
 
 
-def test_a_small_shard_runs_plain_sequential_descent():
-    features, labels = sample(25)
+def test_a_worker_runs_plain_sequential_descent_whatever_runs_beside_it():
+    features, labels = sample(99)
     settings, gradient = Settings(dropout=0), np.empty(PARAMETER_COUNT)
     expected = Learner.starting_from(PATTERNED)
     for batch in np.split(np.random.default_rng(9).permutation(25), [10, 20]):
         views = layer_views(expected.network.parameters), layer_views(gradient)
         backpropagate(*views, features[batch], labels[batch, None], 1 / len(batch))
         expected.step(gradient, settings)
-    learner, *_ = run_epoch(
-        Learner.starting_from(PATTERNED), features, labels, settings, np.random.default_rng(9)
-    )
-    assert learner.state == pytest.approx(expected.state, abs=1e-15)
+    learners, *_ = one_epoch(np.split(np.arange(99), [25]), features, labels, settings)
+    assert learners.state[0] == pytest.approx(expected.state, abs=1e-15)
 
 
 @pytest.mark.parametrize("bad", [{"optimizer": "lbfgs"}, {"dropout": 1}, {"batch_size": 0}])

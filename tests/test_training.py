@@ -18,8 +18,9 @@ from reelmood.operators.network import Network
 from reelmood.operators.shards import MAX_SHARD_ROWS, shard_count, sharded
 from reelmood.operators.training import Trial, train
 from reelmood.plans import scratch
+from reelmood.plans import training as queries
+from reelmood.plans.deployment import drift_retrain, score_by_stage, train_register_score
 from reelmood.plans.features import holdout_split, kfold_split
-from reelmood.plans.training import finetune_production
 from reelmood.sources.files import Journal
 from reelmood.sources.registry import Registry, RegistryStore
 from reelmood.sources.tables import StoredTable
@@ -40,6 +41,14 @@ def new_run(spark, tmp_path):
     return lambda: training.Run(RegistryStore(spark, f"{tmp_path}/registry"), f"run{next(numbers)}")
 
 
+@pytest.fixture
+def runs(monkeypatch):
+    """The scratch runs that queries make during a test."""
+    made, make = [], scratch.run
+    monkeypatch.setattr(scratch, "run", lambda *given: made.append(make(*given)) or made[-1])
+    return made
+
+
 def matrix_and_labels(vectors):
     table = vectors.toArrow()
     return np.array(table["features"].to_pylist()), table["label"].to_numpy()
@@ -55,11 +64,9 @@ def accuracy(predictions) -> float:
     return predictions.selectExpr("avg(INT(label = predicted_class))").first()[0]
 
 
-def test_the_classifier_generalises_and_its_saved_weights_are_listed(
-    spark, sample_dir, examples, new_run
-):
-    run = new_run()
-    network = training.train_classifier(examples, run)
+def test_the_classifier_generalises_and_a_release_serves_the_same_one(spark, sample_dir, runs):
+    weights = queries.train_classifier(spark, sample_dir)
+    network = Network.from_layers(runs[0].registry.run(runs[0].run_id).first().layers)
     unseen = labelled_vectors(spark, sample_dir, "test")
     features, labels = matrix_and_labels(unseen)
     assert np.mean((network.probabilities(features) > 0.5) == labels) > sign_accuracy(unseen) - 0.05
@@ -70,7 +77,25 @@ def test_the_classifier_generalises_and_its_saved_weights_are_listed(
         for input_no, line in enumerate([layer["bias"], *layer["weights"]], start=-1)
         for unit_no, weight in enumerate(line)
     ]
-    assert tuples(run.weights()) == expected
+    assert tuples(weights) == expected
+
+    predictions = train_register_score(spark, sample_dir)
+    released = unseen.join(predictions, ["review_id", "label"]).toArrow()
+    vectors = np.array(released["features"].to_pylist())
+    assert len(released) == len(labels)
+    assert released["probability"].to_numpy() == pytest.approx(network.probabilities(vectors))
+
+
+def test_a_model_retrained_on_drift_is_accurate_on_the_held_back_requests(spark, sample_dir):
+    result = drift_retrain(spark, sample_dir)
+    requests = read_valid_requests(spark, sample_dir, labelled=True)
+    age = "max(unix_micros(requested_at)) OVER () - unix_micros(requested_at) AS age"
+    held = requests.selectExpr("*", age).where(f"age < {14 * 24 * 3600 * 10**6}")
+    served = held.join(score_by_stage(spark, sample_dir), "request_id")
+    columns = ("request_id", "label")
+    assert tuples(result, *columns, "old_probability") == tuples(served, *columns, "probability")
+    answers = result.selectExpr("label", "INT(new_probability > 0.5) AS predicted_class")
+    assert accuracy(answers) >= sign_accuracy(held) - 0.07
 
 
 def test_training_repeats_to_the_last_bit_whatever_the_layout(examples, new_run):
@@ -81,7 +106,21 @@ def test_training_repeats_to_the_last_bit_whatever_the_layout(examples, new_run)
     assert not np.allclose(first.parameters, reseeded.parameters)
 
 
-def test_many_shards_of_many_replicas_learn_a_curved_boundary(spark):
+@pytest.mark.parametrize("optimizer", ["sgd", "adam"])
+def test_packing_workers_into_tasks_differently_leaves_the_weights_unchanged(examples, optimizer):
+    def weights(shards: int, **changes):
+        settings = replace(BRIEF, **{"optimizer": optimizer, "rows_per_worker": 100} | changes)
+        with sharded(examples, "review_id", settings=settings, shards=shards) as packed:
+            return train(packed, [Trial(settings)])[0].network.parameters
+
+    in_one_task = weights(1)
+    assert weights(4) == pytest.approx(in_one_task, abs=1e-12)
+    assert weights(11) == pytest.approx(in_one_task, abs=1e-12)
+    assert weights(1, epochs_per_sync=2) != pytest.approx(in_one_task, abs=1e-9)
+    assert weights(1, rows_per_worker=200) != pytest.approx(in_one_task, abs=1e-9)
+
+
+def test_many_workers_learn_a_curved_boundary(spark):
     points = spark.range(40_000).selectExpr(
         "id", "transform(array(1, 2, 3, 4), k -> hash(id, k) / pow(2, 30)) AS features"
     )
@@ -89,7 +128,6 @@ def test_many_shards_of_many_replicas_learn_a_curved_boundary(spark):
     with sharded(crossed, "id") as shards:
         (fit,) = train(shards, [Trial(Settings())])
     features, labels = matrix_and_labels(crossed)
-    assert shards.shards == 8
     assert {metrics.rows for metrics in fit.history} == {40_000}
     assert np.mean((fit.network.probabilities(features) > 0.5) == labels) > 0.93
 
@@ -102,7 +140,7 @@ def test_partial_results_are_summed_as_a_tree(examples):
 
 @pytest.mark.parametrize("rows", [1, 10**4, 10**7, 10**11])
 def test_shards_stay_bounded(rows):
-    assert 1 <= rows / shard_count(rows) <= MAX_SHARD_ROWS
+    assert 1 <= rows / shard_count(rows, workers=rows // 1_024 + 1, cores=8) <= MAX_SHARD_ROWS
 
 
 def test_unusable_examples_are_refused(examples, new_run):
@@ -114,17 +152,17 @@ def test_unusable_examples_are_refused(examples, new_run):
         training.train_classifier(examples.withColumn("label", F.col("label") + 1), new_run())
 
 
-def test_cross_validation_curves(examples, new_run):
-    run = new_run()
-    curves = training.cross_validate(examples, run).orderBy("step").toPandas()
+@pytest.mark.parametrize("query", [queries.cross_validate, queries.fresh_fold_curves])
+def test_cross_validation_curves(spark, sample_dir, examples, runs, query):
+    curves, (run,) = query(spark, sample_dir).orderBy("step").toPandas(), runs
     assert curves.step.tolist() == (30 * (curves.fold - 1) + curves.epoch).tolist()
     assert curves.batch_size.tolist() == np.repeat([10, 15, 20, 25, 30], 30).tolist()
     assert set(curves.train_rows + curves.val_rows) == {examples.count()}
     hits = curves.val_accuracy * curves.val_rows
     assert np.allclose(hits, hits.round())
     assert curves.val_accuracy[curves.epoch == 30].mean() > sign_accuracy(examples) - 0.05
-    # The second fold starts where the first ended, well below the loss of a new model.
-    assert curves.loss[30] < curves.loss[0] - 0.05
+    # A model that is carried over starts the second fold well below the loss of a new one.
+    assert (curves.loss[30] < curves.loss[0] - 0.05) == (query is queries.cross_validate)
     assert run.registry.register(run.run_id) == 1
 
 
@@ -138,7 +176,7 @@ def test_fresh_models_validate_on_what_they_predict_out_of_fold(examples, new_ru
 
 
 def test_out_of_fold_predictions_are_accurate(spark, sample_dir, examples):
-    predictions = training.out_of_fold_predictions(examples)
+    predictions = queries.out_of_fold_predictions(spark, sample_dir)
     assert accuracy(predictions) > sign_accuracy(examples) - 0.05
     folds = tuples(kfold_split(spark, sample_dir))
     assert tuples(predictions, "review_id", "label", "fold") == folds
@@ -156,6 +194,7 @@ def test_a_label_never_reaches_the_model_of_its_own_fold(examples):
 
 def test_holdout_reports_match_its_predictions(spark, sample_dir, examples, new_run, tmp_path):
     predictions = training.train_on_holdout(examples, new_run(), str(tmp_path))
+    assert_same_rows(queries.holdout_train_evaluate(spark, sample_dir), predictions)
     sides = tuples(holdout_split(spark, sample_dir))
     assert tuples(predictions, "review_id", "label", "side") == sides
     test_side = predictions.where("side = 'test'")
@@ -177,13 +216,19 @@ def test_holdout_reports_match_its_predictions(spark, sample_dir, examples, new_
     assert tuples(again.drop("label")) == tuples(predictions.drop("label"))
 
 
-def test_the_search_saves_its_best_model_with_its_settings(examples, new_run):
-    run = new_run()
-    results = training.search_settings(examples, run).orderBy("val_loss").collect()
+def test_the_search_saves_its_best_model_with_its_settings(spark, sample_dir, examples, runs):
+    results = queries.hyperparameter_search(spark, sample_dir).orderBy("val_loss").collect()
     assert len({(row.optimizer, row.dropout_pct, row.batch_size) for row in results}) == 20
     assert [row.is_best for row in results] == [True] + [False] * 19
-    best, saved = results[0], Settings(**json.loads(run.registry.run(run.run_id).first().settings))
-    assert saved == Settings(best.optimizer, best.dropout_pct / 100, best.batch_size)
+    test_side = holdout_split(spark, sample_dir).where("side = 'test'")
+    held = examples.join(test_side, "review_id", "semi")
+    sizes = {(row.train_rows + row.val_rows, row.val_rows) for row in results}
+    assert sizes == {(examples.count(), held.count())}
+    best, (run,) = results[0], runs
+    assert best.val_accuracy >= sign_accuracy(held) - 0.05
+    saved = json.loads(run.registry.run(run.run_id).first().settings)
+    assert Settings(**saved) == Settings(best.optimizer, best.dropout_pct / 100, best.batch_size)
+    assert (saved["rows_per_worker"], saved["epochs_per_sync"]) == (1_024, 1)
 
 
 def plain_finetuning_losses(layers, features, labels, epochs):
@@ -209,7 +254,7 @@ def test_finetuning_matches_a_single_machine_version(spark, sample_dir):
     features, labels = matrix_and_labels(read_valid_requests(spark, sample_dir, labelled=True))
     layers = Registry.read(spark, sample_dir).load().network.to_layers()
     losses = plain_finetuning_losses(layers, features, labels, epochs=30)
-    assert tuples(finetune_production(spark, sample_dir), "epoch", "examples", "loss") == [
+    assert tuples(queries.finetune_production(spark, sample_dir), "epoch", "examples", "loss") == [
         (epoch, len(labels), pytest.approx(loss, abs=1e-12)) for epoch, loss in enumerate(losses)
     ]
 
