@@ -17,7 +17,7 @@ from reelmood.operators.descent import Settings
 from reelmood.operators.drift import feature_drift, fit_baseline
 from reelmood.operators.evaluation import paired_comparison
 from reelmood.operators.inference import evaluate_runs, probability, score_by_run
-from reelmood.operators.joins import broadcast_if_small
+from reelmood.operators.joins import Dimension
 from reelmood.sources.registry import (
     PRODUCTION,
     STAGING,
@@ -71,7 +71,8 @@ def shadow_comparison(requests: DataFrame, registry: Registry) -> DataFrame:
         models = sound.where(F.col("stage") == stage).selectExpr(
             "model_name", f"model_version AS {stage.lower()}_version", "run_id"
         )
-        asked = answered.join(broadcast_if_small(models, registry.stage_changes), "model_name")
+        staged = Dimension.of(models, bounded_by=registry.stage_changes)
+        asked = staged.join_to(answered, ["model_name"], spread_by=["features"], how="inner")
         scored = score_by_run(asked, registry.usable_runs()).drop("run_id")
         answered = scored.withColumnRenamed("probability", f"{role}_probability")
     by = ["model_name", "production_version", "staging_version", "week_start"]

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmood.operators.joins import Dimension
 from reelmood.operators.network import Network, feature_matrix, loss_and_hits
 from reelmood.workspace import collect_at_most, materialize
 
@@ -63,7 +64,8 @@ def score_by_run(
 
         return _score_by_choice(choices, vectors, network_at)
 
-    joined = rows.join(runs.select("run_id", "layers"), "run_id", "left")
+    layers = Dimension(runs.select("run_id", "layers"), is_small=False)
+    joined = layers.join_to(rows, ["run_id"], spread_by=rows.columns)
     scored = joined_probability("run_id", "features", "layers").alias("probability")
     return joined.select(*rows.columns, scored)
 

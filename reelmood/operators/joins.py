@@ -1,8 +1,9 @@
 """Joins that stay balanced when one side is huge or one key is hot."""
 
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Narrow rows up to this count make a hash table of a few tens of megabytes.
@@ -32,6 +33,40 @@ def broadcast_if_small(side: DataFrame, bounded_by: DataFrame | None = None) ->
     return F.broadcast(side) if has_at_most(counted, BROADCAST_ROWS) else side
 
 
+class Dimension(NamedTuple):
+    """A table that does not grow with the facts joined to it, such as a word list or a registry.
+
+    Most facts have the same few keys. A small dimension is broadcast. A larger one is copied once
+    per salt, so that the facts of any key are dealt over many tasks, without looking for hot keys.
+    """
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, bounded_by: DataFrame | None = None) -> Self:
+        """Check the size of narrow ``rows``, as :func:`broadcast_if_small` does."""
+        return cls(rows, has_at_most(rows if bounded_by is None else bounded_by, BROADCAST_ROWS))
+
+    def renamed(self, *names: str) -> Self:
+        """The same rows under other column names, to be joined once more."""
+        return self._replace(rows=self.rows.toDF(*names))
+
+    def join_to(
+        self, facts: DataFrame, on: list[str] | Column, spread_by: Sequence[str], how: str = "left"
+    ) -> DataFrame:
+        """Left- or inner-join ``facts``, which should mostly differ in ``spread_by``."""
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), on, how)
+        salts = min(HOT_KEY_SALTS, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        salted = facts.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+        copies = self.rows.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+        if isinstance(on, list):
+            return salted.join(copies, [*on, "salt"], how).drop("salt")
+        copies = copies.withColumnRenamed("salt", "copy_no")
+        return salted.join(copies, on & F.expr("salt = copy_no"), how).drop("salt", "copy_no")
+
+
 def find_hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[int]:
     """The values of ``key`` that hold enough rows to be worth salting in a join."""
     sizes = rows.where(f"{key} IS NOT NULL").groupBy(key).count().where(f"count >= {min_rows}")
@@ -91,6 +126,6 @@ def as_of_lookup(
         f"AND valid_from <= {event_time} AND (valid_to IS NULL OR {event_time} < valid_to)"
     )
     listed = intervals.selectExpr("*", f"explode({periods}) AS valid_period")
-    if count * (last_period - first_period + 1) <= BROADCAST_ROWS:
-        listed = F.broadcast(listed)
-    return events.join(listed, applies, "left").select(*events.columns, name)
+    is_small = count * (last_period - first_period + 1) <= BROADCAST_ROWS
+    joined = Dimension(listed, is_small).join_to(events, applies, spread_by=events.columns)
+    return joined.select(*events.columns, name)

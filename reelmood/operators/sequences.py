@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.text import words
+from reelmood.operators.joins import Dimension
 from reelmood.operators.vocabulary import PADDING_ID, UNKNOWN_ID, VOCABULARY_SIZE, fit_vocabulary
 from reelmood.workspace import materialize
 
@@ -81,12 +82,10 @@ class Encoder:
         if self._ids is not None:
             return rows.withColumn("token_ids", _embedded_ids("words", self._ids)).drop("words")
         in_order = f"sort_array(collect_list(struct(position, nvl(token_id, {UNKNOWN_ID}) AS id)))"
-        encoded = (
-            rows.selectExpr(key, "posexplode(words) AS (position, word)")
-            .join(self.vocabulary, "word", "left")
-            .groupBy(key)
-            .agg(F.expr(f"{in_order}.id AS token_ids"))
-        )
+        placed = rows.selectExpr(key, "posexplode(words) AS (position, word)")
+        known = Dimension(self.vocabulary, is_small=False)
+        numbered = known.join_to(placed, ["word"], spread_by=[key, "position"])
+        encoded = numbered.groupBy(key).agg(F.expr(f"{in_order}.id AS token_ids"))
         return rows.join(encoded, key, "left").selectExpr(
             "* EXCEPT (words, token_ids)", "coalesce(token_ids, array()) AS token_ids"
         )

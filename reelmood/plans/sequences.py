@@ -13,6 +13,7 @@ from reelmood.operators.vocabulary import (
 )
 from reelmood.sources.inputs import read_input
 from reelmood.sources.reviews import TRAIN, read_reviews
+from reelmood.workspace import materialize
 
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_input(spark, data_dir, "labels").selectExpr("doc_id", "BIGINT(toxic) AS label")
     # The labels grow with the documents, so both sides are shuffled by their unique key.
     documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
-    labelled = documents.join(labels.hint("merge"), "doc_id")
+    labelled = materialize(documents.join(labels.hint("merge"), "doc_id"), "labelled_documents")
     padded = Encoder.fit(labelled, "doc_id").encode_padded(labelled, "doc_id")
     return padded.select("doc_id", "label", "padded_sequences")
 

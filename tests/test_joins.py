@@ -32,6 +32,16 @@ def test_hot_and_null_keys_are_spread_without_changing_the_result(spark):
     assert largest < 36_000 / 8 * 1.5
 
 
+def test_a_large_dimension_spreads_every_key(spark):
+    facts = spark.range(36_000).selectExpr("id", "array(7, NULL, id)[id % 3] AS word")
+    rows = spark.range(20_000).selectExpr("id AS word", "-id AS value")
+    with session_settings(spark, PLAIN_SHUFFLES):
+        joined = joins.Dimension(rows, is_small=False).join_to(facts, ["word"], spread_by=["id"])
+        assert_same_rows(joined, facts.join(rows, "word", "left"))
+        tasks = set(tuples(joined.select("word", F.spark_partition_id())))
+    assert sum(word == 7 for word, _ in tasks) > 3
+
+
 def test_a_change_applies_from_its_instant_unless_a_higher_one_came_before(spark):
     history = [("m", 1, at(), "a"), ("m", 3, at(days=20), "c"), ("m", 2, at(days=30), "b")]
     history += [("m", 5, at(days=40), "e"), ("m", 4, at(days=40), "d")]
