@@ -5,14 +5,13 @@ They read a row for one token, with these columns:
 - ``token`` and its neighbours, named in :data:`TOKEN_AT`, and ``word``, the token in lower case;
 - ``listed``, its valence in the lexicon;
 - ``modifiers``, the three tokens before it in lower case, with null for lexicon words;
+- ``entries``, what the word lists say of those three: a booster's ``step``, or that it ``negates``;
+- one column for each span of tokens, named by :func:`span_entry`, if that span is a listed phrase;
 - ``token_no``, and ``but_no``, the number of the text's first 'but' or 0;
 - ``all_caps``, whether every token of the text is in capitals.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-
-from reelmood.functions.literals import sql_doubles, sql_is_in, sql_map
+from reelmood.functions.literals import sql_doubles
 from reelmood.functions.text import UPPER_CASE_PATTERN
 
 # The empirical constants of the published scoring rules.
@@ -45,49 +44,42 @@ CONTRAST = (
 )
 
 
-@dataclass(frozen=True)
-class RuleTerms:
-    """Words and phrases that change the valence of words near them.
-
-    Attributes:
-        boosters: The step by which a term strengthens a following word, or weakens it if negative.
-        negators: Terms that flip and weaken a following word.
-        idioms: Phrases whose own valence replaces that of a word in or just after them.
-    """
-
-    boosters: Mapping[str, float] = field(default_factory=dict)
-    negators: frozenset[str] = frozenset()
-    idioms: Mapping[str, float] = field(default_factory=dict)
-
-
-def in_context(terms: RuleTerms) -> str:
+def in_context() -> str:
     """The listed valence, stressed if in capitals, then boosted and negated by each modifier."""
     modifier = "modifiers[gap]"
-    step = f"{sql_map(terms.boosters)}[{modifier}] * IF(so_far < 0, -1, 1)"
+    step = "entries[gap].step * IF(so_far < 0, -1, 1)"
     stress = _stress("array(back1, back2, back3)[gap]", "so_far")
     boost = f"({step} + {stress}) * {sql_doubles(BOOSTER_DECAY)}[gap]"
     factor = rf"""
         CASE WHEN gap = 1 AND back2 = 'never' AND back1 IN ('so', 'this') THEN {NEVER_SO_NEAR}D
              WHEN gap = 2 AND back3 = 'never' AND back2 IN ('so', 'this') THEN {NEVER_SO_FAR}D
              WHEN gap = 2 AND back1 IN ('so', 'this') THEN {NEVER_SO_FAR}D
-             WHEN {sql_is_in(modifier, terms.negators)} OR contains({modifier}, 'n\'t')
-                 THEN {NEGATION_FACTOR}D
+             WHEN entries[gap].negates OR contains({modifier}, 'n\'t') THEN {NEGATION_FACTOR}D
              ELSE 1D END"""
-    modified = snap(f"(so_far + IF({sql_is_in(modifier, terms.boosters)}, {boost}, 0D)) * {factor}")
+    modified = snap(f"(so_far + coalesce({boost}, 0D)) * {factor}")
     start = snap(f"listed + {_stress('token', 'listed')}")
     each_in_turn = f"(so_far, gap) -> IF({modifier} IS NULL, so_far, {modified})"
     return f"aggregate(array(0, 1, 2), {start}, {each_in_turn})"
 
 
-def in_phrases(valence: str, terms: RuleTerms) -> str:
+def span_entry(span: tuple[int, int]) -> str:
+    """The column that holds what the word lists say of a span of tokens."""
+    return f"{TOKEN_AT[span[0]]}_to_{TOKEN_AT[span[1]]}"
+
+
+def span_spelling(span: tuple[int, int]) -> str:
+    """A span's tokens as one phrase. It is null where the rules do not look for phrases."""
+    spelled = " || ' ' || ".join(TOKEN_AT[at] for at in range(span[0], span[1] + 1))
+    return f"IF(modifiers[2] IS NOT NULL, {spelled}, NULL)"
+
+
+def in_phrases(valence: str) -> str:
     """A valence after idioms, two-word dampeners such as 'sort of', and a preceding 'least'."""
-    dampeners = {term: -DAMPENER_STEP for term in terms.boosters if " " in term}
-    phrased = "modifiers[2] IS NOT NULL"
-    idiom = f"IF({phrased}, {_first_match(IDIOM_SPANS, terms.idioms)}, NULL)"
-    damping = f"IF({phrased}, {_first_match(DAMPENER_SPANS, dampeners)}, NULL)"
+    idiom = ", ".join(f"{span_entry(span)}.idiom" for span in IDIOM_SPANS)
+    dampened = " OR ".join(f"{span_entry(span)}.dampens" for span in DAMPENER_SPANS)
     least = "modifiers[0] = 'least' AND coalesce(lower(back2), '') NOT IN ('at', 'very')"
     factor = f"IF({least}, {NEGATION_FACTOR}D, 1D)"
-    return snap(f"(coalesce({idiom}, {valence}) + coalesce({damping}, 0D)) * {factor}")
+    return snap(f"(coalesce({idiom}, {valence}) - IF({dampened}, {DAMPENER_STEP}D, 0D)) * {factor}")
 
 
 def emphasis(text: str) -> str:
@@ -109,13 +101,3 @@ def _stress(token: str, valence: str) -> str:
     """What a token in capitals adds to a valence, unless the whole text is in capitals."""
     shouted = f"NOT all_caps AND {token} RLIKE r'{UPPER_CASE_PATTERN}'"
     return f"IF({shouted}, IF({valence} > 0, {CAPITALS_STRESS}D, -{CAPITALS_STRESS}D), 0D)"
-
-
-def _first_match(spans: Sequence[tuple[int, int]], weights: Mapping[str, float]) -> str:
-    """The weight of the first span that spells a listed phrase, or null."""
-    spelled = (" || ' ' || ".join(TOKEN_AT[at] for at in range(a, b + 1)) for a, b in spans)
-    matches = f"filter(array({', '.join(spelled)}), phrase -> {sql_is_in('phrase', weights)})"
-    # Every span covers the token itself or the one two back, which screens out nearly all rows.
-    parts = {part for phrase in weights for part in phrase.split(" ")}
-    may_match = f"exists(array(token, back2), part -> {sql_is_in('part', parts)})"
-    return f"IF({may_match}, {sql_map(weights)}[get({matches}, 0)], NULL)"

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions import valence as rules
-from reelmood.functions.literals import sql_is_in
 from reelmood.functions.text import UPPER_CASE_PATTERN, sentiment_tokens
 from reelmood.functions.valence import CONTRAST, IS_KIND_OF, TOKEN_AT, UNIT
 from reelmood.sources.lexicon import Lexicon
@@ -35,9 +34,8 @@ def context_valences(texts: DataFrame, lexicon: Lexicon, key: str = "review_id")
     Returns the key, ``token_no`` (from 1), ``token`` and ``valence``.
     """
     tokens = _tokens(texts, lexicon, key)
-    hits = _with_modifiers(tokens.where(f"listed IS NOT NULL AND NOT {IS_KIND_OF}"), lexicon)
-    valence = rules.in_context(lexicon.terms)
-    return hits.selectExpr(key, "token_no", "token", f"{valence} AS valence")
+    hits = _with_modifiers(tokens.where(f"listed IS NOT NULL AND NOT {IS_KIND_OF}"), lexicon, key)
+    return hits.selectExpr(key, "token_no", "token", f"{rules.in_context()} AS valence")
 
 
 def token_valences(
@@ -50,14 +48,20 @@ def token_valences(
 
     Returns the key, ``token_no`` (from 1), ``token`` and ``valence``.
     """
-    tokens = _tokens(texts, lexicon, key)
-    place = (key, "token_no", "token")
+    telling = _tokens(texts, lexicon, key, ["tokens"]).where("listed IS NOT NULL OR token_no = 0")
     first = f"first(valence) OVER (PARTITION BY {key}, {_SHARED_BY[context]} ORDER BY token_no)"
-    hits = _weigh(tokens.where("listed IS NOT NULL"), lexicon)
+    hit = f"named_struct('token_no', token_no, 'valence', {rules.snap(f'{first} * {CONTRAST}')})"
+    per_text = (
+        _weigh(telling, lexicon, key)
+        .selectExpr(key, "tokens", f"IF(token_no > 0, {hit}, NULL) AS hit")
+        .groupBy(key)
+        .agg(F.expr("first(tokens) IGNORE NULLS AS tokens"), F.collect_list("hit").alias("hits"))
+    )
     # The other tokens, which are most of them, bypass the rules and the window's sort.
-    others = tokens.where("listed IS NULL AND token_no > 0").selectExpr(*place, "0D")
-    valence = rules.snap(f"{first} * {CONTRAST}")
-    return hits.selectExpr(*place, f"{valence} AS valence").union(others)
+    others = "array_except(transform(tokens, (token, place) -> place + 1), hits.token_no)"
+    zeros = f"transform({others}, number -> named_struct('token_no', number, 'valence', 0D))"
+    listed = per_text.selectExpr(key, "tokens", f"inline(hits || {zeros})")
+    return listed.selectExpr(key, "token_no", "tokens[token_no - 1] AS token", "valence")
 
 
 def score_sentiment(
@@ -73,7 +77,7 @@ def score_sentiment(
     header = [*kept, "emphasis", "token_count"]
     telling = _tokens(texts, lexicon, key, header).where("listed IS NOT NULL OR token_no = 0")
     spellings = (
-        _weigh(telling, lexicon)
+        _weigh(telling, lexicon, key)
         .groupBy(key, _SHARED_BY[context], *header)
         .agg(
             F.expr("min_by(valence, token_no) AS valence"),
@@ -81,7 +85,8 @@ def score_sentiment(
             F.expr(f"sum(BIGINT(2 * {CONTRAST})) AS halves"),
         )
     )
-    units = f"BIGINT(rint(abs(valence) * {UNIT // 2})) * halves"
+    # Decimals, because the units of a very long text do not fit 64 bits.
+    units = f"CAST(rint(abs(valence) * {UNIT // 2}) AS DECIMAL(26)) * CAST(halves AS DECIMAL(11))"
     totals = spellings.groupBy(key).agg(
         *(F.expr(f"first({name}) IGNORE NULLS AS {name}") for name in header),
         F.expr("sum(IF(valence > 0, occurrences, 0)) AS positive_count"),
@@ -108,38 +113,42 @@ def _tokens(texts: DataFrame, lexicon: Lexicon, key: str, header: Sequence[str]
         f"array_position({is_but}, true) AS but_no",
         f"{rules.emphasis('text')} AS emphasis",
     )
-    carries_none = f"valence IS NULL OR {sql_is_in('word', lexicon.terms.boosters)}"
-    return (
-        described.selectExpr("*", "posexplode(array(NULL) || tokens) AS (token_no, token)")
-        .selectExpr(
-            key,
-            *(f"IF(token_no = 0, {name}, NULL) AS {name}" for name in header),
-            *(f"get(tokens, token_no + {at - 1}) AS {name}" for at, name in TOKEN_AT.items() if at),
-            *("all_caps", "but_no", "token_no", "token", "lower(token) AS word"),
-        )
-        .join(lexicon.valences, "word", "left")
-        .selectExpr("* EXCEPT (valence)", f"IF({carries_none}, NULL, valence) AS listed")
+    tokens = described.selectExpr("*", "posexplode(array(NULL) || tokens) AS (token_no, token)")
+    tokens = tokens.selectExpr(
+        key,
+        *(f"get(tokens, token_no + {at - 1}) AS {name}" for at, name in TOKEN_AT.items() if at),
+        *(f"IF(token_no = 0, {name}, NULL) AS {name}" for name in header),
+        *("all_caps", "but_no", "token_no", "token", "lower(token) AS word"),
+    )
+    return lexicon.words.join_to(tokens, ["word"], spread_by=[key, "token_no"]).selectExpr(
+        "* EXCEPT (entry)", "IF(entry.step IS NULL, entry.valence, NULL) AS listed"
     )
 
 
-def _with_modifiers(tokens: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add ``modifiers``: the three tokens before, nearest first, in lower case.
+def _with_modifiers(tokens: DataFrame, lexicon: Lexicon, key: str) -> DataFrame:
+    """Add ``modifiers``, the three tokens before, nearest first, and their ``entries``.
 
     A lexicon word modifies nothing, so its place is null, like that of a missing token.
     """
-    columns, modifiers = tokens.columns, []
-    for back in (TOKEN_AT[-1], TOKEN_AT[-2], TOKEN_AT[-3]):
-        entries = lexicon.valences.toDF(f"{back}_word", f"{back}_valence")
-        tokens = tokens.join(entries, F.expr(f"lower({back}) = {back}_word"), "left")
-        modifiers.append(f"IF({back}_valence IS NULL, lower({back}), NULL)")
-    return tokens.selectExpr(*columns, f"array({', '.join(modifiers)}) AS modifiers")
+    columns, before = tokens.columns, (TOKEN_AT[-1], TOKEN_AT[-2], TOKEN_AT[-3])
+    for back in before:
+        words = lexicon.words.renamed(f"{back}_word", f"{back}_entry")
+        tokens = words.join_to(tokens, F.expr(f"lower({back}) = {back}_word"), [key, "token_no"])
+    modifiers = ", ".join(f"IF({b}_entry.valence IS NULL, lower({b}), NULL)" for b in before)
+    entries = ", ".join(f"{back}_entry" for back in before)
+    return tokens.selectExpr(*columns, f"array({modifiers}) modifiers", f"array({entries}) entries")
 
 
-def _weigh(tokens: DataFrame, lexicon: Lexicon) -> DataFrame:
+def _weigh(tokens: DataFrame, lexicon: Lexicon, key: str) -> DataFrame:
     """Add each token's ``valence`` after all rules that look at its neighbours."""
-    weighed = rules.in_phrases(rules.in_context(lexicon.terms), lexicon.terms)
-    valence = f"IF(listed IS NULL OR {IS_KIND_OF}, 0D, {weighed}) AS valence"
-    return _with_modifiers(tokens, lexicon).selectExpr("*", valence)
+    tokens = _with_modifiers(tokens, lexicon, key)
+    for span in rules.IDIOM_SPANS:
+        name = rules.span_entry(span)
+        spells_it = F.expr(f"{rules.span_spelling(span)} = {name}_phrase")
+        phrases = lexicon.phrases.renamed(f"{name}_phrase", name)
+        tokens = phrases.join_to(tokens, spells_it, spread_by=[key, "token_no"])
+    weighed = rules.in_phrases(rules.in_context())
+    return tokens.selectExpr("*", f"IF(listed IS NULL OR {IS_KIND_OF}, 0D, {weighed}) AS valence")
 
 
 def _scores(totals: DataFrame, kept: Sequence[str]) -> DataFrame:

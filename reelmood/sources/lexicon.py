@@ -1,19 +1,13 @@
 """The word lists behind lexicon scoring."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmood.errors import ReelmoodError
-from reelmood.functions.valence import RuleTerms
-from reelmood.operators.joins import broadcast_if_small
+from reelmood.operators.joins import Dimension, broadcast_if_small
 from reelmood.sources.inputs import read_input
-from reelmood.workspace import collect_at_most
-
-# Rule terms are a language's function words and become part of an expression. Open-ended word
-# lists belong in the lexicon, which may have any size.
-MAX_RULE_TERMS = 10_000
 
 # A word, a tab and a plain decimal, followed by further fields or by trailing white space.
 _ENTRY_PATTERN = r"(?U)^\s*+([^\t]+)\t([-+]?[0-9]+(?:\.[0-9]+)?)(?:\t|\s*\z)"
@@ -21,10 +15,40 @@ _ENTRY_PATTERN = r"(?U)^\s*+([^\t]+)\t([-+]?[0-9]+(?:\.[0-9]+)?)(?:\t|\s*\z)"
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A table of each ``word`` and its ``valence``, with the terms that modify those valences."""
+    """The word lists as two tables, of any size, to join to tokens.
+
+    Attributes:
+        words: Each ``word`` with an ``entry``: its ``valence``, the ``step`` by which it boosts a
+            following word, and whether it ``negates`` one. What does not apply is null.
+        phrases: Each ``phrase`` with an ``entry``: its valence as an ``idiom``, and whether it
+            ``dampens`` a following word.
+    """
 
-    valences: DataFrame
-    terms: RuleTerms
+    words: Dimension
+    phrases: Dimension
+
+    @classmethod
+    def of(cls, valences: DataFrame, terms: DataFrame, lines: DataFrame | None = None) -> Self:
+        """Combine a table of ``word`` and ``valence`` with one in the shape of ``rule_terms``.
+
+        ``lines`` may be the file that the valences come from, which is cheaper to count.
+        """
+        roles = terms.selectExpr(
+            "term AS word",
+            "NULL AS valence",
+            "IF(term_kind = 'booster', weight, NULL) AS step",
+            "term_kind = 'negator' AS negates",
+        )
+        entry = F.struct(*(F.max(name).alias(name) for name in ("valence", "step", "negates")))
+        words = roles.union(valences.selectExpr("word", "valence", "NULL", "NULL")).groupBy("word")
+        phrases = terms.where("contains(term, ' ')").selectExpr(
+            "term AS phrase",
+            "struct(IF(term_kind = 'idiom', weight, NULL) AS idiom, "
+            "term_kind = 'booster' AS dampens) AS entry",
+        )
+        both = (valences if lines is None else lines).select().union(terms.select())
+        checked = Dimension.of(words.agg(entry.alias("entry")), bounded_by=both)
+        return cls(checked, Dimension(phrases, checked.is_small))
 
 
 def parse_valences(lines: DataFrame) -> DataFrame:
@@ -49,12 +73,5 @@ def read_valences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The lexicon together with its boosters, negators and idioms."""
-    rows = collect_at_most(read_input(spark, data_dir, "rule_terms"), MAX_RULE_TERMS)
-    if rows is None:
-        raise ReelmoodError(f"rule_terms has more than {MAX_RULE_TERMS} rows")
-
-    def weights(kind: str) -> dict[str, float]:
-        return {row.term: row.weight for row in rows if row.term_kind == kind}
-
-    terms = RuleTerms(weights("booster"), frozenset(weights("negator")), weights("idiom"))
-    return Lexicon(read_valences(spark, data_dir), terms)
+    lines = read_input(spark, data_dir, "lexicon_lines")
+    return Lexicon.of(parse_valences(lines), read_input(spark, data_dir, "rule_terms"), lines)

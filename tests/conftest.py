@@ -7,11 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from reelmood.functions.valence import RuleTerms
 from reelmood.sources.lexicon import Lexicon
-from reelmood.workspace import small_frame
 from tests.awkward import awkward_tables
-from tests.support import Stop, write_inputs
+from tests.support import Stop, lexicon_of, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -39,16 +37,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _samples(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables with a little over a thousand training reviews."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """Sample tables with about a hundred training reviews."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -60,9 +64,9 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def lexicon(spark) -> Lexicon:
     """A two-word lexicon with one term of each kind, and an emoticon."""
-    entries = [("good", 1.9), ("bad", -2.5), (":)", 2.0)]
-    terms = RuleTerms({"very": 0.293, "kind of": -0.293}, frozenset({"not"}), {"bad news": 3.0})
-    return Lexicon(small_frame(spark, entries, "word string, valence double"), terms)
+    terms = [("very", "booster", 0.293), ("kind of", "booster", -0.293)]
+    terms += [("not", "negator", -0.74), ("bad news", "idiom", 3.0)]
+    return lexicon_of(spark, {"good": 1.9, "bad": -2.5, ":)": 2.0}, terms)
 
 
 @pytest.fixture

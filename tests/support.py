@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from reelmood.operators.network import PARAMETER_COUNT, Network, layer_views
 from reelmood.sources.inputs import SCHEMAS
+from reelmood.sources.lexicon import Lexicon
 from reelmood.workspace import small_frame
 
 START = datetime(2025, 1, 6, tzinfo=UTC)
@@ -45,6 +46,12 @@ def texts(spark, *contents: str | None) -> DataFrame:
     return small_frame(spark, enumerate(contents, start=1), "review_id bigint, text string")
 
 
+def lexicon_of(spark, valences: dict[str, float], terms=()) -> Lexicon:
+    """A lexicon of the given words, and of terms given as (term, kind, weight)."""
+    words = small_frame(spark, valences.items(), "word string, valence double")
+    return Lexicon.of(words, small_frame(spark, terms, SCHEMAS["rule_terms"]))
+
+
 def follows_compound(slope: float) -> Network:
     """A network whose log-odds are ``slope`` times the compound score."""
     parameters = np.zeros(PARAMETER_COUNT)

@@ -1,16 +1,13 @@
 """Lexicon scoring on sentences worked out by hand."""
 
-from dataclasses import replace
-
 import pytest
 
-from reelmood.functions.valence import RuleTerms
 from reelmood.functions.vectors import SCORE_COLUMNS
 from reelmood.operators.sentiment import score_sentiment, token_valences
 from reelmood.plans.sentiment import sentiment_scores
 from reelmood.sources.lexicon import Lexicon
-from reelmood.workspace import session_settings, small_frame
-from tests.support import plan_of, texts, tuples
+from reelmood.workspace import session_settings
+from tests.support import lexicon_of, plan_of, texts, tuples
 
 # Each sentence with its token valences and its four scores.
 SENTENCES = {
@@ -50,10 +47,19 @@ def test_token_valences(spark, lexicon):
     ]
 
 
-@pytest.mark.parametrize("strategy", ["broadcast", "merge"])
-def test_scores_whether_or_not_the_lexicon_is_broadcast(spark, lexicon, strategy):
-    hinted = replace(lexicon, valences=lexicon.valences.hint(strategy))
-    assert scores_of(spark, hinted, *SENTENCES) == [scores for _, scores in SENTENCES.values()]
+@pytest.mark.parametrize("is_small", [True, False])
+def test_scores_whether_or_not_the_word_lists_are_broadcast(spark, lexicon, is_small):
+    lists = Lexicon(*(table._replace(is_small=is_small) for table in vars(lexicon).values()))
+    assert scores_of(spark, lists, *SENTENCES) == [scores for _, scores in SENTENCES.values()]
+
+
+def test_there_may_be_any_number_of_rule_terms(spark):
+    kinds = [("very{}", "booster", 0.293), ("not{}", "negator", -0.74), ("bad news{}", "idiom", 3)]
+    terms = [(term.format(n), kind, weight) for term, kind, weight in kinds for n in range(7_000)]
+    lexicon = lexicon_of(spark, {"good": 1.9, "bad": -2.5}, terms)
+    sentences = ["The book was very{} good.", "The book was not{} good.", "it was such bad news{}"]
+    scores = scores_of(spark, lexicon, *(sentence.format(6_999) for sentence in sentences))
+    assert scores == [SENTENCES[sentence.format("")][1] for sentence in sentences]
 
 
 def test_a_repeated_token_can_keep_its_own_context(spark, lexicon):
@@ -66,7 +72,7 @@ def test_a_repeated_token_can_keep_its_own_context(spark, lexicon):
 
 def test_zeros_ties_and_halves_are_those_of_decimal_arithmetic(spark):
     entries = [("aa", 0.1), ("bb", 0.2), ("cc", -0.15), ("dd", 0.009), ("ee", -0.007)]
-    lexicon = Lexicon(small_frame(spark, entries, "word string, valence double"), RuleTerms())
+    lexicon = lexicon_of(spark, dict(entries))
     cancelling, halves = scores_of(spark, lexicon, "aa bb cc cc!!!", "bb " * 25 + "xx " * 2)
     # In binary, 0.1 + 0.2 exceeds 0.15 + 0.15, which would hand the emphasis to the positive side.
     assert cancelling == (0.5, 0, 0.5, 0)
@@ -78,6 +84,11 @@ def test_the_end_of_a_very_long_text_counts(spark, lexicon):
     assert scores[3] == 0.4588
 
 
+def test_millions_of_strong_words_do_not_overflow(spark):
+    lexicon = lexicon_of(spark, {"aa": 4.0})
+    assert scores_of(spark, lexicon, "but " + "aa " * 1_600_000) == [(0, 0, 1, 1)]
+
+
 def test_tokens_are_never_shuffled(spark, tiny_dir):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(sentiment_scores(spark, tiny_dir))
