@@ -1,6 +1,6 @@
 """Uploaded JSON lines: strict parsing, and a reason for every line that is turned away."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.sources.reviews import SPLITS
@@ -20,39 +20,85 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# By default the reader gives up on long strings, long numbers and deep nesting.
+JSON_OF_ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+
+# The types that any JSON value other than a string or null can be read as.
+_NOT_STRINGS = ("array<string>", "struct<any: string>", "double", "boolean")
+
+_HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_HALF_CHARACTER = f"{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW}"
+
 
 def parse_uploads(lines: DataFrame) -> DataFrame:
     """Add the review's fields and a ``reason`` to each line. The reason is null if it is accepted.
 
-    Spark's JSON reader is lenient in two ways that would let bad lines in. It converts between
-    types, so fields are read as variants and their own types compared with the declared ones. And
-    it ignores whatever follows the first value, so each line is parsed as the first item of a list
-    whose second item holds the line's hash: that arrives only if the line was exactly one value.
+    Spark's JSON reader converts between types, so fields are read as variants and their own types
+    compared with the declared ones. Variants cannot hold every valid value, so the few lines that
+    fail this way are read again, field by field and without any limit.
+
+    An escaped surrogate without its other half has no UTF-8 form, and becomes U+FFFD.
     """
     variants = ", ".join(f"{name}: variant" for name, *_ in UPLOAD_FIELDS)
-    envelope = f"items array<struct<{variants}, line_seal: string>>, corrupt string"
-    seal = "CAST(xxhash64(line_text) AS STRING)"
-    sealed = f"""'{{"items": [' || line_text || ', {{"line_seal": "' || {seal} || '"}}]}}'"""
-    is_one_object = (
-        "parsed.corrupt IS NULL AND size(parsed.items) = 2 AND parsed.items[0] IS NOT NULL "
-        f"AND parsed.items[1].line_seal = {seal}"
-    )
-    typed = [
+    typed = ", ".join(
         f"IF(schema_of_variant(item.{name}) = '{kind}', try_cast(item.{name} AS {kind}), NULL) "
         f"AS {name}"
         for name, kind, *_ in UPLOAD_FIELDS
-    ]
+    )
+    one_by_one = F.struct(*(_field(name, kind).alias(name) for name, kind, *_ in UPLOAD_FIELDS))
+    review = F.when(F.col("item").isNotNull(), F.expr(f"struct({typed})")).when(
+        _sole_object("split: string", _STRICT_JSON | JSON_OF_ANY_SIZE).isNotNull(), one_by_one
+    )
     checks = " ".join(
         f"WHEN {name} IS NULL {f'OR {name} NOT IN {allowed}' if allowed else ''} THEN '{reason}'"
         for name, _, allowed, reason in UPLOAD_FIELDS
     )
-    # Exploding the one parsed item keeps later filters from repeating the parse for each field.
+    # Exploding the one parsed review keeps later filters from repeating the parse for each field.
     return (
-        lines.withColumn("parsed", F.from_json(F.expr(sealed), envelope, _STRICT_JSON))
-        .selectExpr("*", f"explode(array(IF({is_one_object}, parsed.items[0], NULL))) AS item")
-        .selectExpr("*", *typed)
+        lines.withColumn("json", _without_half_characters(F.col("line_text")))
+        .withColumn("item", _sole_object(variants, _STRICT_JSON))
+        .withColumn("review", F.explode(F.array(review)))
+        .select("*", "review.*")
         .selectExpr(
-            "* EXCEPT (parsed, item)",
-            f"CASE WHEN item IS NULL THEN 'malformed' {checks} END AS reason",
+            "* EXCEPT (json, item, review)",
+            f"CASE WHEN review IS NULL THEN 'malformed' {checks} END AS reason",
         )
     )
+
+
+def _without_half_characters(line: Column) -> Column:
+    # With escaped backslashes spelt another way, every backslash starts an escape.
+    unambiguous = F.replace(line, F.lit(r"\\"), F.lit(r"\u005c"))
+    mended = F.regexp_replace(unambiguous, _HALF_CHARACTER, r"\\ufffd")
+    return F.when(line.rlike(r"\\u[dD]"), mended).otherwise(line)
+
+
+def _sole_object(fields: str, options: dict[str, str]) -> Column:
+    """Some fields of the column ``json``, or null unless it is exactly one object.
+
+    Spark's reader ignores whatever follows the first value. So the line is read as the middle item
+    of a list, between two seals that hold its own hash, which the line cannot imitate.
+    """
+    seal = F.xxhash64("json").cast("string")
+    layout = '{"items": [{"line_seal": "%s"}, %s, {"line_seal": "%s"}]}'
+    envelope = f"items array<struct<{fields}, line_seal: string>>, corrupt string"
+    parsed = F.from_json(F.format_string(layout, seal, "json", seal), envelope, options)
+
+    def middle(whole: Column) -> Column:
+        first, item, last = (F.get(whole["items"], place) for place in range(3))
+        is_sealed = (first["line_seal"] == seal) & (last["line_seal"] == seal)
+        return F.when(whole["corrupt"].isNull() & (F.size(whole["items"]) == 3) & is_sealed, item)
+
+    return F.transform(F.array(parsed), middle)[0]
+
+
+def _field(name: str, kind: str) -> Column:
+    """One field of the valid object in the column ``json``, or null if it has another type."""
+
+    def read_as(wanted: str) -> Column:
+        return F.from_json("json", f"{name} {wanted}", _STRICT_JSON | JSON_OF_ANY_SIZE)[name]
+
+    value = read_as(kind)
+    for other in _NOT_STRINGS if kind == "STRING" else ():
+        value = F.when(read_as(other).isNull(), value)
+    return value
