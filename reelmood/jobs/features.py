@@ -6,11 +6,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmood.errors import TableMissing
+from reelmood.errors import KeyViolation, TableMissing
 from reelmood.functions.outcomes import is_binary_label
 from reelmood.functions.text import decoded, is_readable
 from reelmood.functions.vectors import SCORE_COLUMNS, score_vector
-from reelmood.operators.keys import first_by_key
+from reelmood.operators.keys import first_by_key, require_copies_agree
 from reelmood.operators.sentiment import score_sentiment
 from reelmood.operators.sequences import Encoder
 from reelmood.operators.vocabulary import fit_vocabulary
@@ -36,7 +36,6 @@ class FeatureTable:
     """One row of features per readable review of one split, published under a catalog name.
 
     Attributes:
-        quarantined_reviews: The reviews that the last refresh could not decode.
         quarantined_edits: The edits given to :meth:`apply_edits` that could not be decoded.
     """
 
@@ -44,7 +43,6 @@ class FeatureTable:
         self.spark = spark
         self.location = location
         self.name = name
-        self.quarantined_reviews = StoredTable(spark, f"{location}/quarantined_reviews")
         self.quarantined_edits = KeyedTable(spark, f"{location}/quarantined_edits", ["edit_id"])
         self._rows = KeyedTable(spark, f"{location}/rows", ["review_id"])
         self._encoders: dict[str, Encoder] = {}
@@ -62,16 +60,20 @@ class FeatureTable:
     ) -> None:
         """Rebuild the table and its vocabulary from raw reviews and any edits of them.
 
-        Both take effect in one step at the end; until then readers see the old table.
+        Null keys, and rows with one key that are not copies, are refused before anything is
+        written. Rows, vocabulary and quarantine take effect in one step at the end; until then
+        readers see the old ones.
         """
+        require_copies_agree(raw, "review_id", ["split", "text", "label"])
+        if edits is not None and not edits.where("review_id IS NULL").isEmpty():
+            raise KeyViolation("an edit has a null review_id")
         with cached(current_state(raw.where(F.col("split") == split), edits)) as state:
-            wanted = state.where(_belongs_to(split))
-            self.quarantined_reviews.replace(unreadable(wanted.drop("is_deleted")))
-            vocabulary_id = uuid.uuid4().hex
+            wanted, vocabulary_id = state.where(_belongs_to(split)), uuid.uuid4().hex
+            self._quarantine_table(vocabulary_id).replace(unreadable(wanted.drop("is_deleted")))
             self._vocabulary_table(vocabulary_id).replace(fit_vocabulary(readable(wanted)))
             rows = _feature_rows(state, split, lexicon, self._encoder(vocabulary_id))
             notes = {"name": self.name, "split": split, "vocabulary_id": vocabulary_id}
-            self._rows.replace(rows, keys=state, **notes)
+            self._rows.replace(rows, keys_checked=True, **notes)
         self.publish()
 
     def apply_edits(self, edits: DataFrame, lexicon: Lexicon) -> None:
@@ -105,6 +107,11 @@ class FeatureTable:
             self.publish()
         return self.spark.table(self.name)
 
+    @property
+    def quarantined_reviews(self) -> StoredTable:
+        """The reviews that the last completed refresh could not decode."""
+        return self._quarantine_table(self._rows.note("vocabulary_id"))
+
     def vocabulary(self) -> DataFrame:
         """The vocabulary that the stored word ids refer to."""
         return self._vocabulary_table(self._rows.note("vocabulary_id")).read()
@@ -117,6 +124,9 @@ class FeatureTable:
         """The :meth:`vectors` that are labelled 0 or 1."""
         return self.vectors().where(is_binary_label())
 
+    def _quarantine_table(self, vocabulary_id: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.location}/quarantined_reviews/{vocabulary_id}")
+
     def _vocabulary_table(self, vocabulary_id: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.location}/vocabularies/{vocabulary_id}")
 

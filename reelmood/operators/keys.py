@@ -31,6 +31,19 @@ def require_unique_keys(rows: DataFrame, key: Sequence[str]) -> int:
     return keys
 
 
+def require_copies_agree(rows: DataFrame, key: str, content: Sequence[str]) -> None:
+    """Raise :class:`KeyViolation` if a key is null, or if rows with one key differ in ``content``.
+
+    Only the keys and a hash of each row are shuffled.
+    """
+    version = F.xxhash64(*content, *(F.isnull(name) for name in content))
+    per_key = rows.select(key, version.alias("version")).groupBy(key)
+    checked = per_key.agg(F.expr("min(version) < max(version) AS differs"))
+    null, differing = checked.select(F.count_if(F.isnull(key)), F.count_if("differs")).first()
+    if null or differing:
+        raise KeyViolation(f"{key} has {null} null values and {differing} with conflicting rows")
+
+
 def with_surrogate_key(rows: DataFrame, name: str = "row_id") -> DataFrame:
     """Put a unique, non-negative, non-consecutive number in front of each row, without a shuffle.
 

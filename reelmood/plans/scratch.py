@@ -9,15 +9,17 @@ from reelmood.jobs.datasets import labelled_vectors
 from reelmood.jobs.features import TABLE_NAME, FeatureTable, build_feature_table
 from reelmood.jobs.training import Run
 from reelmood.sources.registry import RegistryStore
-from reelmood.workspace import materialize, new_folder
+from reelmood.workspace import materialize, new_folder, shared_root
 
+# Dropping this one database clears the catalog of everything that the queries have put there.
+DATABASE = "reelmood_scratch"
 
-def table_name(spark: SparkSession) -> str:
-    """The feature table's usual name, in a new database where it can displace nothing."""
-    folder = new_folder(spark, "reelmood")
-    database = folder.rsplit("/", 1)[1]
-    spark.sql(f"CREATE DATABASE {database} LOCATION {sql_string(folder)}")
-    return f"{database}.{TABLE_NAME}"
+
+def table_name(spark: SparkSession, stem: str = TABLE_NAME) -> str:
+    """A new name in the scratch database, where it can displace nothing."""
+    folder = f"{shared_root(spark)}/reelmood/database"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE} LOCATION {sql_string(folder)}")
+    return f"{DATABASE}.{stem}_{uuid.uuid4().hex[:12]}"
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> FeatureTable:

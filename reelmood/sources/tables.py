@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from reelmood.errors import TableMissing
 from reelmood.functions.literals import sql_string
-from reelmood.operators.joins import broadcast_if_small
+from reelmood.operators.joins import broadcast_if_small, has_at_most
 from reelmood.operators.keys import latest_per_key, require_unique_keys
 from reelmood.sources.files import Journal, locate, qualified
 
@@ -26,6 +26,9 @@ REMOVED = "_removed"
 # Appended folders are folded together when more than this many have piled up.
 MAX_FOLDERS = 32
 
+# A keyed table has at most this many changes beside its base. Their keys are broadcast on reading.
+MAX_CHANGES = 4_000_000
+
 _UNWRITTEN = {"folders": [], "folded": 0, "notes": {}}
 
 
@@ -116,8 +119,10 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per key, into which changes can be merged in any order.
 
-    A merge writes only the changed rows; reading overlays them on the first folder. When many
-    folders pile up they are folded together, and into the first once they reach a fifth of it.
+    A merge writes only the changed rows. Reading overlays them on the first folder, the base, by
+    broadcasting their keys, so the base is never shuffled. A merge that leaves too many changes for
+    that folds them into the base. When many folders pile up they are folded together, and into the
+    base once they reach a fifth of it.
     """
 
     def __init__(
@@ -151,16 +156,17 @@ class KeyedTable(StoredTable):
             f"TBLPROPERTIES ('primary_key' = {sql_string(', '.join(self.key))}) AS {query}"
         )
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None, **notes) -> None:
+    def replace(self, rows: DataFrame, keys_checked: bool = False, **notes) -> None:
         """Make ``rows`` the whole table. Null or repeated keys are refused before any write.
 
-        If ``rows`` are costly to compute, ``keys`` may be the rows that they are made from.
+        A caller whose ``rows`` are costly to compute may have checked their keys beforehand.
         """
-        require_unique_keys(rows if keys is None else keys, self.key)
+        if not keys_checked:
+            require_unique_keys(rows, self.key)
         super().replace(_with_bookkeeping(rows), **notes)
 
     def merge(self, changes: DataFrame, keys: DataFrame | None = None) -> None:
-        """Insert, replace or remove rows. ``keys`` is as in :meth:`replace`.
+        """Insert, replace or remove rows. ``keys`` may be cheaper rows with the same keys.
 
         Of a key's stored row and its changes, the highest ``_revision`` wins, so late and repeated
         changes are harmless. Without that column, only new keys are inserted. A change with
@@ -173,6 +179,8 @@ class KeyedTable(StoredTable):
         if self.exists():
             newest = self._newer_than_stored(newest, changes if keys is None else keys)
         self.append(newest)
+        if not self._has_few_changes(self._state()):
+            self.compact()
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Let the rows that a streaming aggregate has just updated replace the stored ones."""
@@ -183,6 +191,10 @@ class KeyedTable(StoredTable):
         """Rewrite the table into a single folder, which makes reading it a plain scan."""
         self._rewrite(self._state(), keep=0)
 
+    def _has_few_changes(self, state: dict) -> bool:
+        later = state["folders"][1:]
+        return not later or has_at_most(self._scan(state, later), MAX_CHANGES)
+
     def _newer_than_stored(self, changes: DataFrame, keys: DataFrame) -> DataFrame:
         """Drop changes that are out of date. A small batch does not shuffle the stored keys."""
         touched = super().read().join(broadcast_if_small(keys.select(self.key)), self.key, "semi")
@@ -207,8 +219,11 @@ class KeyedTable(StoredTable):
         if len(state["folders"]) == 1:
             return f"SELECT {visible} FROM {{base}} WHERE NOT {REMOVED}"
         key = ", ".join(self.key)
+        hint = "/*+ BROADCAST(changed) */" if self._has_few_changes(state) else ""
         return f"""
-            SELECT {visible} FROM {{base}} ANTI JOIN {{changes}} USING ({key}) WHERE NOT {REMOVED}
+            SELECT {hint} {visible}
+            FROM {{base}} ANTI JOIN (SELECT {key} FROM {{changes}}) changed USING ({key})
+            WHERE NOT {REMOVED}
             UNION ALL
             SELECT newest.* EXCEPT ({REMOVED})
             FROM (SELECT max_by(struct({visible}, {REMOVED}), {REVISION}) AS newest
