@@ -31,6 +31,12 @@ OPTION_HELP = {
     "output": "a new folder for the result, as Parquet",
     "source": "the files to read",
     "since": "recompute only the days from this one on, as YYYY-MM-DD",
+    "corpus": "the location of a corpus table",
+    "file_format": "csv or json",
+    "columns": "the files' names for id, split, text and label, with commas between",
+    "log": "the predictions of a scoring job, to read in place of the endpoint's log",
+    "instant": "a date and time, such as 2025-03-01T12:00; UTC unless it says otherwise",
+    "by_arrival": "answer with the version that was in Production when a review was received",
     "fresh_models": "train a new model for each fold",
 }
 

@@ -1,12 +1,12 @@
 """The jobs as commands: each takes a session and plain locations, as a scheduler passes them."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
 from reelmood.errors import ModelUnavailable, ReelmoodError
-from reelmood.jobs import deployment, monitoring, scoring, training
+from reelmood.jobs import deployment, monitoring, scoring, training, uploads
 from reelmood.jobs.datasets import labelled_vectors
 from reelmood.jobs.features import (
     TABLE_NAME,
@@ -16,16 +16,19 @@ from reelmood.jobs.features import (
     upsert_feature_table,
 )
 from reelmood.jobs.finetuning import finetune
-from reelmood.jobs.ingest import ingest_uploads
+from reelmood.jobs.history import HISTORY_NAME, FeatureHistory
+from reelmood.jobs.ingest import Corpus, import_files, ingest_uploads
 from reelmood.jobs.training import Run
 from reelmood.operators.drift import fit_baseline
+from reelmood.operators.monitoring import daily_health
 from reelmood.plans.catalog import QUERIES
-from reelmood.sources.imports import lexicon_lines_from_file, reviews_from_folders
-from reelmood.sources.inputs import input_path
+from reelmood.sources.imports import CorpusColumns, lexicon_lines_from_file, reviews_from_folders
+from reelmood.sources.inputs import input_path, read_input
 from reelmood.sources.lexicon import read_lexicon
 from reelmood.sources.registry import MODEL_NAME, PRODUCTION, RegistryStore
-from reelmood.sources.reviews import TEST, TRAIN
-from reelmood.sources.traffic import read_valid_requests
+from reelmood.sources.reviews import TEST, TRAIN, raw_reviews
+from reelmood.sources.tables import write_table
+from reelmood.sources.traffic import read_calls, read_valid_requests
 from reelmood.streaming import reviews, serving
 from reelmood.streaming.lifecycle import ModelLifecycle
 from reelmood.streaming.runner import Pace, read_arrivals
@@ -54,6 +57,18 @@ def import_corpus(spark: SparkSession, source: str, data: str):
     reviews_from_folders(spark, source).write.parquet(input_path(data, "reviews"))
 
 
+@command
+def import_corpus_files(
+    spark: SparkSession,
+    source: str,
+    file_format: str,
+    corpus: str,
+    columns: str = ",".join(CorpusColumns()),
+):
+    """Add the reviews in CSV or JSON-lines files to a corpus table."""
+    return import_files(spark, source, file_format, CorpusColumns(*columns.split(",")), corpus)
+
+
 @command
 def import_lexicon(spark: SparkSession, source: str, data: str):
     """Make the lexicon input table from a tab-separated text file."""
@@ -85,6 +100,25 @@ def build_features(
     return build_feature_table(spark, data, features, table, split, trial_size).read()
 
 
+@command
+def corpus_features(
+    spark: SparkSession, data: str, corpus: str, features: str, table: str = TABLE_NAME
+):
+    """Build the feature table from the training split of an ingested or imported corpus table."""
+    built = FeatureTable(spark, features, table)
+    built.refresh(Corpus(spark, corpus).raw(TRAIN), read_lexicon(spark, data))
+    return built.read()
+
+
+@command
+def ingest_features(
+    spark: SparkSession, data: str, landing: str, corpus: str, table: str = TABLE_NAME
+):
+    """Load uploaded lines into the corpus, and rebuild the feature table that lies beside it."""
+    lexicon = read_lexicon(spark, data)
+    return uploads.features_from_uploads(spark, landing, corpus, table, lexicon).read()
+
+
 @command
 def refresh_features(
     spark: SparkSession, data: str, features: str, table: str = TABLE_NAME, split: str = TRAIN
@@ -105,6 +139,22 @@ def compact_features(spark: SparkSession, features: str):
     FeatureTable.open(spark, features).compact()
 
 
+@command
+def build_history(spark: SparkSession, data: str, location: str, table: str = HISTORY_NAME):
+    """Store every past state of each training review's scores and label."""
+    history, edits = FeatureHistory(spark, location, table), read_input(spark, data, "review_edits")
+    history.rebuild(raw_reviews(spark, data), edits, read_lexicon(spark, data))
+    return history.read()
+
+
+@command
+def features_as_of(spark: SparkSession, location: str, instant: str, output: str | None = None):
+    """Reproduce the training rows of an earlier instant from the stored history."""
+    when = datetime.fromisoformat(instant)
+    rows = FeatureHistory(spark, location).as_of(when.replace(tzinfo=when.tzinfo or UTC))
+    return rows if output is None else rows.write.parquet(output)
+
+
 @command
 def train(spark: SparkSession, features: str, registry: str, run_id: str, model: str = MODEL_NAME):
     """Fit the network on the feature table and save it as a run."""
@@ -233,17 +283,49 @@ def score_reviews(
     location: str,
     model: str = MODEL_NAME,
     selector: str = PRODUCTION,
+    corpus: str | None = None,
 ):
-    """Classify all readable reviews with one model, and write the predictions."""
-    stored = RegistryStore(spark, registry).read()
-    return scoring.score_reviews(spark, data, location, stored, model, _parse_selector(selector))
+    """Classify all readable reviews, or those of a corpus table, and write the predictions."""
+    stored, chosen = RegistryStore(spark, registry).read(), _parse_selector(selector)
+    raw = Corpus(spark, corpus).raw() if corpus else None
+    return scoring.score_reviews(spark, data, location, stored, model, chosen, raw)
 
 
 @command
-def monitor_performance(spark: SparkSession, data: str, location: str, since: str | None = None):
+def score_uploads(
+    spark: SparkSession,
+    data: str,
+    landing: str,
+    registry: str,
+    location: str,
+    model: str = MODEL_NAME,
+):
+    """Load uploaded lines, log an answer to each, and update their daily accuracy and loss."""
+    lexicon, stored = read_lexicon(spark, data), RegistryStore(spark, registry).read()
+    return uploads.score_and_monitor_uploads(spark, landing, location, lexicon, stored, model)
+
+
+@command
+def monitor_performance(
+    spark: SparkSession, data: str, location: str, since: str | None = None, log: str | None = None
+):
     """Update the daily table of each served version's accuracy and loss."""
     first_day = date.fromisoformat(since) if since else None
-    return monitoring.update_performance_table(spark, data, location, first_day)
+    return monitoring.update_performance_table(spark, data, location, first_day, log)
+
+
+@command
+def monitor_health(spark: SparkSession, data: str, location: str, log: str | None = None):
+    """Update the daily table of each model's calls, failures and latency."""
+    return write_table(daily_health(read_calls(spark, data, log)), location)
+
+
+@command
+def monitor_skew(spark: SparkSession, data: str, features: str, location: str):
+    """Write how far the features of each served call lie from the feature table's."""
+    calls, served = read_calls(spark, data), read_input(spark, data, "served_features")
+    gaps = monitoring.compare_served_features(calls, served, FeatureTable.open(spark, features))
+    return write_table(gaps, location)
 
 
 @command
@@ -293,10 +375,12 @@ def stream_scores(
     location: str,
     model: str = MODEL_NAME,
     interval: str | None = None,
+    by_arrival: bool = False,
 ):
-    """Classify each arriving review once, with the Production model."""
-    loaded = RegistryStore(spark, registry).read().load(model)
-    job = reviews.ReviewScoreStream(spark, location, read_lexicon(spark, data), loaded)
+    """Classify each arriving review once, following the Production stage as it moves."""
+    scorer = reviews.ArrivalTimeScoreStream if by_arrival else reviews.ReviewScoreStream
+    store = RegistryStore(spark, registry)
+    job = scorer(spark, location, read_lexicon(spark, data), store.read, model)
     return job.start(read_arrivals(spark, landing, "reviews"), Pace(interval))
 
 

@@ -1,12 +1,16 @@
-"""Loading uploaded JSON lines into the validated corpus table."""
+"""The validated corpus table, which uploads and imports fill and later jobs share."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmood.operators.keys import require_copies_agree
+from reelmood.sources.imports import CorpusColumns, reviews_from_files
 from reelmood.sources.inputs import SCHEMAS
 from reelmood.sources.tables import REVISION, KeyedTable
 from reelmood.sources.uploads import parse_uploads
 from reelmood.workspace import cached
 
+_CONTENT = ("review_id", "split", "text", "label")
+
 
 class Corpus:
     """The newest accepted upload of every review, and the lines that were turned away.
@@ -22,19 +26,55 @@ class Corpus:
 
     def load(self, lines: DataFrame) -> None:
         """Take in uploaded lines. Their order, and lines seen before, make no difference."""
-        kept = ("line_id", "file_path", "reason", "review_id", "split", "text", "label")
-        rejected_text = "IF(reason IS NULL, NULL, line_text) AS line_text"
-        with cached(parse_uploads(lines).selectExpr(*kept, rejected_text)) as parsed:
-            rejected = parsed.where("reason IS NOT NULL")
-            self.quarantine.merge(rejected.select("file_path", "line_id", "reason", "line_text"))
-            accepted = parsed.where("reason IS NULL").selectExpr(
-                "review_id", "split", "text", "label", "line_id", f"line_id AS {REVISION}"
-            )
-            self.reviews.merge(accepted)
+        with cached(checked_lines(lines)) as checked:
+            self.load_checked(checked)
+
+    def load_checked(self, checked: DataFrame) -> None:
+        """Like :meth:`load`, for the result of :func:`checked_lines`."""
+        rejected = checked.where("reason IS NOT NULL")
+        self.quarantine.merge(rejected.select("file_path", "line_id", "reason", "line_text"))
+        accepted = checked.where("reason IS NULL")
+        self.reviews.merge(accepted.selectExpr(*_CONTENT, "line_id", f"line_id AS {REVISION}"))
+
+    def add(self, reviews: DataFrame) -> None:
+        """Take in reviews from elsewhere, unless their ids are known. Any upload replaces them.
+
+        Copies count once. Null ids, and different rows under one id, are refused.
+        """
+        require_copies_agree(reviews, "review_id", _CONTENT[1:])
+        oldest = f"BIGINT('{-(2**63)}') AS {REVISION}"
+        self.reviews.merge(reviews.selectExpr(*_CONTENT, "BIGINT(NULL) AS line_id", oldest))
+
+    def raw(self, split: str | None = None) -> DataFrame:
+        """One split, or all, in the shape in which the feature and scoring jobs take reviews."""
+        rows = self.reviews.read().selectExpr(
+            "review_id", "BIGINT(NULL) AS film_id", "split", "BINARY(text) AS text", "label"
+        )
+        return rows if split is None else rows.where(rows["split"] == split)
+
+
+def read_landed(spark: SparkSession, landing: str) -> DataFrame:
+    """The uploaded lines under ``landing``."""
+    return spark.read.schema(SCHEMAS["review_uploads"]).parquet(landing)
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Parsed lines, of which only the rejected ones keep their original text."""
+    rejected_text = "IF(reason IS NULL, NULL, line_text) AS line_text"
+    return parse_uploads(lines).selectExpr("* EXCEPT (line_text)", rejected_text)
 
 
 def ingest_uploads(spark: SparkSession, landing: str, location: str) -> DataFrame:
     """Load the lines under ``landing`` into the corpus at ``location``, and read it back."""
     corpus = Corpus(spark, location)
-    corpus.load(spark.read.schema(SCHEMAS["review_uploads"]).parquet(landing))
+    corpus.load(read_landed(spark, landing))
+    return corpus.reviews.read()
+
+
+def import_files(
+    spark: SparkSession, source: str, file_format: str, columns: CorpusColumns, location: str
+) -> DataFrame:
+    """Add the reviews in CSV or JSON-lines files to the corpus at ``location``; read it back."""
+    corpus = Corpus(spark, location)
+    corpus.add(reviews_from_files(spark, source, file_format, columns))
     return corpus.reviews.read()

@@ -6,24 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions.dates import utc_week
+from reelmood.functions.vectors import FEATURE_NAMES, is_valid_vector
 from reelmood.jobs.features import FeatureTable
 from reelmood.operators.drift import feature_drift, fit_baseline
+from reelmood.operators.joins import find_hot_keys, salted_lookup
 from reelmood.operators.monitoring import daily_performance
-from reelmood.sources.inputs import read_input
 from reelmood.sources.registry import PRODUCTION, STAGING, VERSION_KEY, Registry
 from reelmood.sources.tables import StoredTable, write_table
-from reelmood.sources.traffic import answered_calls, read_feedback, read_valid_requests
+from reelmood.sources.traffic import answered_calls, read_feedback, read_log, read_valid_requests
+
+# A served feature is skewed if it lies further than this from the stored one.
+SKEW_TOLERANCE = 0.05
 
 
 def update_performance_table(
-    spark: SparkSession, data_dir: str, location: str, since: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str,
+    since: date | None = None,
+    own_log: str | None = None,
 ) -> DataFrame:
     """Write each served version's daily accuracy and loss, and read the table back.
 
     Feedback may come for any past day, so by default a run replaces the rows of all days. Given
     ``since``, it reads only the log from that UTC date on and keeps the rows of earlier days.
+    ``own_log`` may name the predictions of a scoring job, to be read in place of the endpoint's.
     """
-    table, log = StoredTable(spark, location), read_input(spark, data_dir, "prediction_log")
+    table, log = StoredTable(spark, location), read_log(spark, data_dir, own_log)
     if since is not None:
         log = log.where(F.col("predicted_at") >= datetime.combine(since, time(), UTC))
     daily = daily_performance(answered_calls(log), read_feedback(spark, data_dir))
@@ -54,3 +63,30 @@ def audit_serving(calls: DataFrame, registry: Registry) -> DataFrame:
         F.expr("min(predicted_at) AS first_at"),
         F.expr("max(predicted_at) AS last_at"),
     )
+
+
+def compare_served_features(calls: DataFrame, served: DataFrame, table: FeatureTable) -> DataFrame:
+    """For each call, how far the vector that it was served with lies from the feature table's.
+
+    A model that is trained on one version of a feature and served with another fails silently.
+    Each ``<feature>_gap`` is served minus stored. ``outcome`` is 'close', 'skewed', or why there is
+    nothing to compare: 'not_logged', 'bad_features' or 'not_in_table'.
+    """
+    vectors = served.dropDuplicates(["prediction_id"]).select(
+        "prediction_id", "features", is_valid_vector().alias("is_valid")
+    )
+    stored = table.vectors().selectExpr("review_id", "features AS stored")
+    logged, hot = calls.join(vectors, "prediction_id", "left"), find_hot_keys(calls, "review_id")
+    gaps = {
+        f"{name}_gap": F.expr(f"IF(is_valid, round(features[{n}] - stored[{n}], 9), NULL)")
+        for n, name in enumerate(FEATURE_NAMES)
+    }
+    outcome = (
+        F.when(F.col("is_valid").isNull(), "not_logged")
+        .when(~F.col("is_valid"), "bad_features")
+        .when(F.col("stored").isNull(), "not_in_table")
+        .when(F.greatest(*map(F.abs, gaps)) > SKEW_TOLERANCE, "skewed")
+        .otherwise("close")
+    )
+    both = salted_lookup(logged, stored, "review_id", "prediction_id", hot).withColumns(gaps)
+    return both.select("prediction_id", "review_id", *VERSION_KEY, outcome.alias("outcome"), *gaps)

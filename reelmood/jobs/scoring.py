@@ -8,12 +8,12 @@ from reelmood.functions.outcomes import class_name, is_probability, predicted_cl
 from reelmood.functions.vectors import is_valid_vector, score_vector
 from reelmood.jobs.datasets import scored
 from reelmood.operators.inference import probability, score_by_run
-from reelmood.operators.joins import broadcast_if_small
+from reelmood.operators.joins import Dimension
 from reelmood.sources.inputs import read_input
 from reelmood.sources.registry import MODEL_NAME, PRODUCTION, VERSION_KEY, LoadedModel, Registry
 from reelmood.sources.reviews import distinct_reviews, raw_reviews, unreadable
 from reelmood.sources.tables import write_table
-from reelmood.sources.traffic import read_valid_requests
+from reelmood.sources.traffic import LOG_COLUMNS, as_logged, read_valid_requests
 
 # The input that every model must answer before release. Its shares need not sum to 1.
 SMOKE_INPUT = (0.1, 0.1, 0.1, 0.7)
@@ -45,14 +45,14 @@ def score_requests(
     """Score every valid request with the model that a stage or version number selects.
 
     The answers replace the table ``predictions``, and requests with invalid features go to the
-    table ``quarantine``. Both lie under ``location``.
+    table ``quarantine``. Both lie under ``location``. The monitors accept the first as a log.
     """
     model = registry.load(name, selector)
     invalid = read_input(spark, data_dir, "score_requests").where(~is_valid_vector())
     quarantined = invalid.dropDuplicates(["request_id"]).withColumn("reason", F.lit("bad_features"))
     write_table(quarantined, f"{location}/quarantine")
     valid = read_valid_requests(spark, data_dir).select("request_id", "features")
-    return write_table(classify(valid, model), f"{location}/predictions")
+    return _write_predictions(classify(valid, model), "request_id", name, location)
 
 
 def score_reviews(
@@ -62,20 +62,20 @@ def score_reviews(
     registry: Registry,
     name: str = MODEL_NAME,
     selector: str | int = PRODUCTION,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """Classify every readable review with one model version, replacing the table ``predictions``.
 
     Reviews that cannot be decoded go to the table ``quarantine``. Both lie under ``location``.
+    The monitors accept the first as a log. ``raw`` may stand in for the input table of reviews.
     """
     model = registry.load(name, selector)
-    raw = raw_reviews(spark, data_dir)
+    raw = raw_reviews(spark, data_dir) if raw is None else raw
     write_table(unreadable(raw), f"{location}/quarantine")
     classified = classify_scores(scored(distinct_reviews(raw), data_dir, "film_id", "split"), model)
     verdict = class_name(F.col("predicted_class")).alias("verdict")
-    return write_table(
-        classified.select("review_id", "film_id", "split", "model_version", "probability", verdict),
-        f"{location}/predictions",
-    )
+    kept = ("review_id", "film_id", "split", "model_version", "probability")
+    return _write_predictions(classified.select(*kept, verdict), "review_id", name, location)
 
 
 def score_as_requested(requests: DataFrame, registry: Registry) -> DataFrame:
@@ -83,19 +83,20 @@ def score_as_requested(requests: DataFrame, registry: Registry) -> DataFrame:
 
     A version number takes precedence over a stage.
     """
-    stages = broadcast_if_small(registry.stages(), bounded_by=registry.stage_changes)
-    staged = stages.withColumnRenamed("model_version", "staged_version")
-    versions = _version_lookup(registry).selectExpr("*", "model_version AS resolved_version")
+    stages = registry.stages().withColumnRenamed("model_version", "staged_version")
+    versions = registry.checked_versions().selectExpr("*", "model_version AS resolved_version")
     outcome = (
         F.when(F.col("resolved_version").isNull(), "unknown_model")
         .when(F.col("run_id").isNull(), "broken_model")
         .when(~is_valid_vector(), "bad_features")
         .otherwise("ok")
     )
+    staged = Dimension.of(stages, bounded_by=registry.stage_changes)
+    asked = staged.join_to(requests, ["model_name", "stage"], spread_by=["request_id"])
+    asked = asked.withColumn("model_version", F.coalesce("model_version", "staged_version"))
     resolved = (
-        requests.join(staged, ["model_name", "stage"], "left")
-        .withColumn("model_version", F.coalesce("model_version", "staged_version"))
-        .join(versions, VERSION_KEY, "left")
+        Dimension.of(versions, bounded_by=registry.versions)
+        .join_to(asked, VERSION_KEY, spread_by=["request_id"])
         .withColumn("outcome", outcome)
         .withColumn("run_id", F.expr("IF(outcome = 'ok', run_id, NULL)"))
     )
@@ -108,13 +109,22 @@ def score_as_of(
     requests: DataFrame, registry: Registry, name: str = MODEL_NAME, stage: str = PRODUCTION
 ) -> DataFrame:
     """Score each valid request with the version that held ``stage`` when it was made."""
-    named = requests.withColumn("model_name", F.lit(name)).drop("model_version")
-    dated = registry.version_as_of(named, stage, "requested_at", "model_version")
-    resolved = dated.join(_version_lookup(registry), VERSION_KEY, "left")
-    answered = score_by_run(resolved, registry.usable_runs())
+    answered = _answer_as_of(requests, "request_id", "requested_at", registry, name, stage)
     return answered.select("request_id", "model_version", "probability")
 
 
+def serve_as_of(
+    scores: DataFrame, call_id: str, instant: str, registry: Registry, name: str = MODEL_NAME
+) -> DataFrame:
+    """A prediction log of scored reviews, each answered by the Production version of its instant.
+
+    A call for which there was no version, or no sound one, is logged without a probability.
+    """
+    calls = scores.select("*", score_vector())
+    answered = _answer_as_of(calls, call_id, instant, registry, name, PRODUCTION)
+    return as_logged(answered, call_id, name, F.col(instant)).select(LOG_COLUMNS)
+
+
 def smoke_check(registry: Registry) -> DataFrame:
     """Have the model of every name and stage answer one fixed input; report which ``passed``."""
     staged = registry.stages().join(registry.checked_versions(), VERSION_KEY, "left")
@@ -124,6 +134,15 @@ def smoke_check(registry: Registry) -> DataFrame:
     )
 
 
-def _version_lookup(registry: Registry) -> DataFrame:
-    """Most requests ask for the same version, so they should not be shuffled by it."""
-    return broadcast_if_small(registry.checked_versions(), bounded_by=registry.versions)
+def _answer_as_of(
+    calls: DataFrame, call_id: str, instant: str, registry: Registry, name: str, stage: str
+) -> DataFrame:
+    named = calls.withColumn("model_name", F.lit(name)).drop("model_version")
+    dated = registry.version_as_of(named, stage, instant, "model_version")
+    versions = Dimension.of(registry.checked_versions(), bounded_by=registry.versions)
+    return score_by_run(versions.join_to(dated, VERSION_KEY, [call_id]), registry.usable_runs())
+
+
+def _write_predictions(answers: DataFrame, call_id: str, name: str, location: str) -> DataFrame:
+    logged = as_logged(answers, call_id, name, F.current_timestamp())
+    return write_table(logged, f"{location}/predictions").select(answers.columns)

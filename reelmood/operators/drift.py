@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.dates import utc_month, utc_week
-from reelmood.functions.literals import sql_doubles
+from reelmood.functions.literals import sql_double, sql_doubles
 from reelmood.functions.text import words
 from reelmood.functions.vectors import FEATURE_WIDTH, feature_name
 from reelmood.operators.joins import broadcast_if_small
@@ -42,6 +43,27 @@ class Baseline:
     edges: Sequence[Sequence[float]]
     shares: Sequence[Sequence[float]]
 
+    def counts_above(self, features: str = "features") -> Column:
+        """An aggregate that counts, for each feature and edge, the values above that edge.
+
+        Such counts can be added up over batches, and then given to :meth:`max_psi`.
+        """
+        counts = (
+            f"count_if({features}[{position}] > {sql_double(edge)})"
+            for position, edges in enumerate(self.edges)
+            for edge in edges
+        )
+        return F.expr(f"array({', '.join(counts)})")
+
+    def max_psi(self, rows: int, counts_above: Sequence[int]) -> float | None:
+        """The highest stability index of any feature, or None if either side has no rows."""
+        if not (rows and self.rows):
+            return None
+        above = np.reshape(counts_above, (FEATURE_WIDTH, BINS - 1)) / rows
+        now = np.maximum(-np.diff(above, prepend=1, append=0), SHARE_FLOOR)
+        then = np.maximum(self.shares, SHARE_FLOOR)
+        return float(((now - then) * np.log(now / then)).sum(axis=1).max())
+
 
 def fit_baseline(vectors: DataFrame) -> Baseline:
     """Find the exact deciles of rounded sentiment scores, given as ``features``.

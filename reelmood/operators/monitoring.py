@@ -19,12 +19,16 @@ OUTAGE_SHARE = Fraction(1, 5)
 
 def daily_performance(predictions: DataFrame, feedback: DataFrame) -> DataFrame:
     """Volume, positive rate, accuracy and loss by served version and day of the prediction."""
-    outcomes = attach_feedback(predictions, feedback, keep_unjudged=True)
+    return performance_by_day(attach_feedback(predictions, feedback, keep_unjudged=True))
+
+
+def performance_by_day(outcomes: DataFrame) -> DataFrame:
+    """Like :func:`daily_performance`, given each ``predicted_class`` and its ``label`` or null."""
     return outcomes.groupBy(*SERVED_VERSION, utc_date("predicted_at").alias("predicted_date")).agg(
         F.expr("count(*) AS predictions"),
         F.expr("avg(predicted_class) AS positive_rate"),
         F.expr("count(label) AS judged"),
-        F.expr("avg(INT(is_correct)) AS accuracy"),
+        F.expr("avg(INT(predicted_class = label)) AS accuracy"),
         F.avg(log_loss()).alias("loss"),
     )
 

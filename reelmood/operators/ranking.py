@@ -1,4 +1,4 @@
-"""Running totals over groups that are too large to sort in one task."""
+"""Running totals and extremes over groups that are too large to sort in one task."""
 
 from collections.abc import Sequence
 
@@ -8,17 +8,43 @@ from pyspark.sql import functions as F
 from reelmood.workspace import materialize
 
 
+def in_bands(rows: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+    """Add ``band``, which cuts the groups along ``order`` into ranges of even size.
+
+    The cuts are sampled, so they are written down before anything uses them.
+    """
+    ranged = rows.repartitionByRange(*groups, order)
+    return materialize(ranged.withColumn("band", F.spark_partition_id()), "bands")
+
+
+def extreme_before(
+    banded: DataFrame, group: str, order: str, extreme: str, column: str, descending: bool = False
+) -> DataFrame:
+    """Add ``<extreme>_<column>``: the 'min' or 'max' over the earlier rows of the group, or null.
+
+    ``banded`` is the result of :func:`in_bands`, or a part of it.
+    """
+    before = f"{'DESC' if descending else 'ASC'} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    value = f"{extreme}({column})"
+    carried = banded.groupBy(group, "band").agg(F.expr(f"{value} AS {column}"))
+    carried = carried.selectExpr(
+        group, "band", f"{value} OVER (PARTITION BY {group} ORDER BY band {before}) AS carried"
+    )
+    within = f"{value} OVER (PARTITION BY {group}, band ORDER BY {order} {before})"
+    return banded.join(carried, [group, "band"]).selectExpr(
+        *banded.columns, f"array_{extreme}(array(carried, {within})) AS {extreme}_{column}"
+    )
+
+
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``<amount>_so_far``, up to and including each row, and the group's ``<amount>_total``.
 
-    ``rows`` has one row per group and ``order`` value, none of them null. Range partitioning cuts
-    the order into bands of even size. These are summed up separately, and each then adds the totals
-    of those before it. The cuts are sampled, so they are written down before anything uses them.
+    ``rows`` has one row per group and ``order`` value, none of them null. Their bands are summed up
+    separately, and each then adds the totals of those before it.
     """
-    ranged = rows.repartitionByRange(*groups, order)
-    banded = materialize(ranged.withColumn("band", F.spark_partition_id()), "bands")
+    banded = in_bands(rows, groups, order)
     group = f"PARTITION BY {', '.join(groups)}"
     subtotals = banded.groupBy(*groups, "band").agg(*(F.sum(name).alias(name) for name in amounts))
     offsets = subtotals.selectExpr(

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmood.functions.outcomes import is_binary_label
+from reelmood.functions.vectors import score_vector
 from reelmood.jobs import deployment, scoring
-from reelmood.jobs.datasets import labelled_vectors, split_vectors
+from reelmood.jobs.datasets import labelled_vectors, scored, split_vectors
+from reelmood.operators.attribution import explain_predictions, mean_vector
 from reelmood.plans import scratch
 from reelmood.sources.registry import Registry
-from reelmood.sources.reviews import TEST
+from reelmood.sources.reviews import TEST, TRAIN, read_reviews
 from reelmood.sources.traffic import read_requests, read_valid_requests
 from reelmood.workspace import materialize, new_folder
 
@@ -44,6 +47,17 @@ def review_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_reviews(spark, data_dir, new_folder(spark, "review_scores"), registry)
 
 
+def prediction_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each score moved the Production model's answer on every review, from the average."""
+    reviews = read_reviews(spark, data_dir)
+    scores = materialize(scored(reviews, data_dir, "split", "label"), "scores")
+    vectors = scores.select("*", score_vector())
+    training_set = vectors.where(is_binary_label()).where(f"split = '{TRAIN}'")
+    model = Registry.read(spark, data_dir).load()
+    answered = vectors.selectExpr("review_id", f"{model.version}L AS model_version", "features")
+    return explain_predictions(answered, model.network, mean_vector(training_set))
+
+
 def evaluate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss and accuracy of every sound version on the same labelled requests."""
     examples = read_valid_requests(spark, data_dir, labelled=True)

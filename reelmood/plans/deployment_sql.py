@@ -114,20 +114,53 @@ SELECT * EXCLUDE (features), (probability > 0.5)::INTEGER AS predicted_class
 FROM ({with_probability(_RESOLVED_REQUESTS)})
 """
 
-_DATED_REQUESTS = f"""
-SELECT *
-FROM (SELECT request_id, features, 'review_polarity' AS model_name,
-             {version_as_of("'review_polarity'", "Production", "requested_at")} AS model_version
-      FROM ({VALID_REQUESTS}))
-LEFT JOIN ({SOUND_VERSIONS}) USING (model_name, model_version)
-"""
 
-SCORE_AS_OF = (
-    f"SELECT request_id, model_version, probability FROM ({with_probability(_DATED_REQUESTS)})"
-)
+def with_answer_as_of(rows: str, instant: str) -> str:
+    """Add the main model's name, its Production version at each row's instant, and its answer."""
+    return with_probability(f"""
+    SELECT *
+    FROM (SELECT *, 'review_polarity' AS model_name,
+                 {version_as_of("'review_polarity'", "Production", instant)} AS model_version
+          FROM ({rows}))
+    LEFT JOIN ({SOUND_VERSIONS}) USING (model_name, model_version)
+    """)
+
+
+_DATED_REQUESTS = f"SELECT request_id, features, requested_at FROM ({VALID_REQUESTS})"
+
+SCORE_AS_OF = f"""
+SELECT request_id, model_version, probability
+FROM ({with_answer_as_of(_DATED_REQUESTS, "requested_at")})
+"""
 
 CLASSIFIED_REVIEWS = with_production_answer(SCORED_REVIEWS)
 
+_COALITIONS = """
+SELECT review_id, members,
+       list_transform(features, lambda x, i: if(members >> (i - 1) & 1 = 1, x, mean[i])) AS features
+FROM scored, range(16) coalitions(members),
+     (SELECT [avg(features[1]), avg(features[2]), avg(features[3]), avg(features[4])] AS mean
+      FROM scored WHERE split = 'train' AND label IN (0, 1))
+"""
+
+
+def _shapley_value(place: int) -> str:
+    """Of the 24 orders, a feature joins 0, 1, 2 or 3 given others in 6, 2, 2 and 6."""
+    others = f"bit_count(members & ~{1 << place})"
+    sign = f"(2 * (members >> {place} & 1) - 1)"
+    return f"sum({sign} * [6, 2, 2, 6][{others} + 1] * w.probability) / 24"
+
+
+PREDICTION_ATTRIBUTION = f"""
+WITH scored AS MATERIALIZED ({SCORED_REVIEWS})
+SELECT review_id, model_version, max(w.probability) FILTER (members = 15) AS probability,
+       max(w.probability) FILTER (members = 0) AS base_probability,
+       {_shapley_value(0)} AS neg_effect, {_shapley_value(1)} AS neu_effect,
+       {_shapley_value(2)} AS pos_effect, {_shapley_value(3)} AS compound_effect
+FROM ({with_production_answer(_COALITIONS)}) w
+GROUP BY 1, 2
+"""
+
 REVIEW_BATCH_SCORE = f"""
 SELECT review_id, film_id, split, model_version, probability,
        if(probability > 0.5, 'Positive', 'Negative') AS verdict

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from reelmood.functions.vectors import SCORE_COLUMNS, score_vector
 from reelmood.jobs.datasets import labelled_vectors, scored, split_vectors
 from reelmood.jobs.features import refresh_feature_table, upsert_feature_table
+from reelmood.jobs.history import FeatureHistory
+from reelmood.jobs.uploads import features_from_uploads
 from reelmood.operators import profiles
 from reelmood.operators.joins import find_hot_keys, salted_lookup
 from reelmood.operators.splits import fold_of, is_held_out
 from reelmood.plans import scratch
 from reelmood.plans.evaluation import judged_predictions
+from reelmood.sources.inputs import input_path, read_input
+from reelmood.sources.lexicon import read_lexicon
 from reelmood.sources.reviews import (
     TEST,
     distinct_reviews,
@@ -19,7 +23,7 @@ from reelmood.sources.reviews import (
     read_reviews,
 )
 from reelmood.sources.traffic import read_calls
-from reelmood.workspace import materialize
+from reelmood.workspace import materialize, new_folder
 
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +43,22 @@ def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_feature_table(spark, data_dir, old.location).read()
 
 
+def ingest_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of the uploaded training reviews, built through the stored corpus."""
+    landing, lexicon = input_path(data_dir, "review_uploads"), read_lexicon(spark, data_dir)
+    corpus, name = new_folder(spark, "corpus"), scratch.table_name(spark)
+    return features_from_uploads(spark, landing, corpus, name, lexicon).read()
+
+
+def feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each training review's scores and label have had, and for how long."""
+    name = scratch.table_name(spark, "feature_history")
+    history = FeatureHistory(spark, new_folder(spark, "feature_history"), name)
+    edits = read_input(spark, data_dir, "review_edits")
+    history.rebuild(raw_reviews(spark, data_dir), edits, read_lexicon(spark, data_dir))
+    return history.read()
+
+
 def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served call with its review's stored features, if the feature table has them."""
     table = scratch.feature_table(spark, data_dir).read()

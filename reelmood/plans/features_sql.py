@@ -1,7 +1,8 @@
 """DuckDB statements of the exact feature table and training data queries."""
 
+from reelmood.plans.corpus_sql import REVIEW_INGEST
 from reelmood.plans.evaluation_sql import JUDGED_PREDICTIONS
-from reelmood.plans.sentiment_sql import SCORED_REVIEWS
+from reelmood.plans.sentiment_sql import SCORED_REVIEWS, scores_of
 from reelmood.plans.sequences_sql import REVIEW_WORDS, VOCABULARY, encoded
 
 EDITED_REVIEWS = """
@@ -36,6 +37,34 @@ WITH edited AS ({EDITED_REVIEWS}), first_vocabulary AS ({VOCABULARY})
 SELECT * FROM (WITH reviews AS (FROM edited) {_feature_table("FROM first_vocabulary")})
 """
 
+INGEST_TO_FEATURES = f"""
+WITH reviews AS (
+    SELECT review_id, NULL AS film_id, split, encode(text) AS text, label, NULL AS posted_at
+    FROM ({REVIEW_INGEST})
+)
+{FEATURE_TABLE_BUILD}
+"""
+
+FEATURE_HISTORY = f"""
+WITH arrivals AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY review_id, edited_at NULLS FIRST, edit_id) AS state
+    FROM (SELECT review_id, edit_id, edited_at, received_at, is_deleted, split, text, label
+          FROM review_edits
+          UNION
+          SELECT review_id, NULL, NULL, received_at, false, split, text, label FROM reviews)
+), deciding AS (
+    SELECT * FROM arrivals
+    QUALIFY state = max(state) OVER (PARTITION BY review_id ORDER BY received_at)
+), periods AS (
+    SELECT *, lead(received_at) OVER (PARTITION BY review_id ORDER BY state) AS valid_to
+    FROM deciding
+)
+SELECT p.review_id, received_at AS valid_from, valid_to, edit_id,
+       sentiment_neg, sentiment_neu, sentiment_pos, sentiment_compound, p.label AS labels
+FROM periods p JOIN ({scores_of("arrivals", "state", "text")}) s ON s.review_id = p.state
+WHERE p.split = 'train' AND NOT is_deleted
+"""
+
 TRAINING_SPLIT = f"SELECT * FROM ({SCORED_REVIEWS}) WHERE split = 'train'"
 
 FEATURE_LOOKUP = f"""

@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.functions.dates import utc_week
-from reelmood.jobs.monitoring import audit_serving, update_drift_table, update_performance_table
+from reelmood.jobs.monitoring import (
+    audit_serving,
+    compare_served_features,
+    update_drift_table,
+    update_performance_table,
+)
+from reelmood.jobs.uploads import score_and_monitor_uploads
 from reelmood.operators import drift, monitoring
 from reelmood.plans import scratch
 from reelmood.plans.evaluation import judged_predictions
+from reelmood.sources.inputs import input_path, read_input
+from reelmood.sources.lexicon import read_lexicon
 from reelmood.sources.registry import Registry
 from reelmood.sources.traffic import (
     read_calls,
@@ -58,3 +66,17 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate weekly percentiles of each request feature."""
     weekly = read_valid_requests(spark, data_dir).withColumn("week_start", utc_week("requested_at"))
     return drift.feature_quantiles(weekly, ["week_start"])
+
+
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features that each call was served with lie from those in the feature table."""
+    served = read_input(spark, data_dir, "served_features")
+    table = scratch.feature_table(spark, data_dir)
+    return compare_served_features(read_calls(spark, data_dir), served, table)
+
+
+def ingest_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily accuracy and loss of the library's own answers to every accepted upload."""
+    landing, location = input_path(data_dir, "review_uploads"), new_folder(spark, "upload_scores")
+    lexicon, registry = read_lexicon(spark, data_dir), Registry.read(spark, data_dir)
+    return score_and_monitor_uploads(spark, landing, location, lexicon, registry)

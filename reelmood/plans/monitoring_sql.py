@@ -1,8 +1,15 @@
 """DuckDB statements of the exact monitoring queries."""
 
-from reelmood.plans.deployment_sql import MEAN_LOSS, VALID_REQUESTS, version_as_of
+from reelmood.plans.corpus_sql import CHECKED_UPLOADS, REVIEW_INGEST
+from reelmood.plans.deployment_sql import (
+    MEAN_LOSS,
+    VALID_REQUESTS,
+    version_as_of,
+    with_answer_as_of,
+)
 from reelmood.plans.evaluation_sql import IS_PROBABILITY, JUDGED_PREDICTIONS, VALID_PREDICTIONS
 from reelmood.plans.features_sql import TRAINING_SPLIT
+from reelmood.plans.sentiment_sql import scores_of
 
 PREDICTED_DATE = "make_timestamp(epoch_us(predicted_at))::DATE"
 
@@ -135,3 +142,37 @@ FEATURE_DRIFT_PSI = f"""
 SELECT period AS week_start, feature, requests, psi, psi > 0.2 AS drifted
 FROM ({stability_index("week")})
 """
+
+TRAINING_SERVING_SKEW = f"""
+WITH served AS (
+    SELECT DISTINCT prediction_id, features AS vector,
+           (len(vector) = 4 AND len(list_filter(vector, lambda x: isfinite(x))) = 4) IS TRUE AS ok
+    FROM served_features
+), compared AS (
+    SELECT *, CASE WHEN ok THEN list_transform(features, lambda x, i: round(vector[i] - x, 9)) END g
+    FROM ({CALLS}) LEFT JOIN served USING (prediction_id)
+    LEFT JOIN ({TRAINING_SPLIT}) USING (review_id)
+)
+SELECT prediction_id, review_id, model_name, model_version,
+       CASE WHEN ok IS NULL THEN 'not_logged' WHEN NOT ok THEN 'bad_features'
+            WHEN g IS NULL THEN 'not_in_table'
+            WHEN list_max(g) > 0.05 OR list_min(g) < -0.05 THEN 'skewed' ELSE 'close' END outcome,
+       g[1] AS neg_gap, g[2] AS neu_gap, g[3] AS pos_gap, g[4] AS compound_gap
+FROM compared
+"""
+
+_UPLOAD_CALLS = f"""
+SELECT a.review_id, landed_at AS predicted_at, features
+FROM accepted a JOIN ({scores_of("accepted", "line_id", "encode(text)")}) s ON s.review_id = line_id
+"""
+
+INGEST_SCORE_MONITOR = f"""
+WITH accepted AS MATERIALIZED (SELECT * FROM ({CHECKED_UPLOADS}) WHERE reason IS NULL)
+SELECT model_name, model_version, {PREDICTED_DATE} AS predicted_date, count(*) AS predictions,
+       avg((probability > 0.5)::INTEGER) AS positive_rate, count(label) AS judged,
+       avg(((probability > 0.5)::INTEGER = label)::INTEGER) AS accuracy, {MEAN_LOSS} AS loss
+FROM ({with_answer_as_of(_UPLOAD_CALLS, "predicted_at")})
+LEFT JOIN (SELECT review_id, nullif(label, -1) AS label FROM ({REVIEW_INGEST})) USING (review_id)
+WHERE probability IS NOT NULL
+GROUP BY 1, 2, 3
+"""

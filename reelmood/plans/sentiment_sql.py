@@ -151,6 +151,14 @@ SELECT * EXCLUDE (text), [sentiment_neg, sentiment_neu, sentiment_pos, sentiment
 FROM ({READABLE_REVIEWS}) JOIN ({SENTIMENT_SCORES}) USING (review_id)
 """
 
+
+def scores_of(rows: str, key: str, text: str) -> str:
+    """The scores of other texts, given as bytes, with their ``key`` as ``review_id``."""
+    unused = "NULL AS film_id, NULL AS split, NULL AS label, NULL AS posted_at"
+    texts = f"SELECT {key} AS review_id, {text} AS text, {unused} FROM {rows}"
+    return f"WITH reviews AS ({texts}) {SCORED_REVIEWS}"
+
+
 LABELLED_WORD_USAGE = f"""
 SELECT lower(token) AS word, count(*) AS occurrences,
        count(DISTINCT review_id) FILTER (label = 1) AS positive_reviews,

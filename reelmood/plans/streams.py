@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmood.functions.vectors import SCORE_COLUMNS
 from reelmood.jobs.datasets import split_vectors
 from reelmood.operators.drift import fit_baseline
-from reelmood.operators.joins import find_hot_keys
 from reelmood.plans import scratch
-from reelmood.sources.inputs import read_input
 from reelmood.sources.lexicon import read_lexicon
 from reelmood.sources.registry import Registry
 from reelmood.streaming.lifecycle import ModelLifecycle
@@ -24,52 +23,52 @@ from reelmood.streaming.serving import (
 )
 from reelmood.workspace import materialize, new_folder
 
-LIFECYCLE_CYCLES = 5
+# The stored requests are replayed in this many periods. The loop works with any number.
+LIFECYCLE_CYCLES = 12
 
 
 def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus table after all uploaded lines have streamed in."""
     job = UploadStream(spark, new_folder(spark, "corpus"))
-    job.start(*replay(spark, data_dir, "review_uploads")).awaitTermination()
+    job.start(replay(spark, data_dir, "review_uploads")).awaitTermination()
     return job.read()
 
 
 def stream_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's scores and class, each appended once as it arrived."""
-    lexicon, model = read_lexicon(spark, data_dir), Registry.read(spark, data_dir).load()
-    job = ReviewScoreStream(spark, new_folder(spark, "review_scores"), lexicon, model)
-    job.start(*replay(spark, data_dir, "reviews")).awaitTermination()
-    return job.read()
+    lexicon, registry = read_lexicon(spark, data_dir), Registry.read(spark, data_dir)
+    job = ReviewScoreStream(spark, new_folder(spark, "review_scores"), lexicon, lambda: registry)
+    job.start(replay(spark, data_dir, "reviews")).awaitTermination()
+    answer = ("model_version", "probability", "predicted_class")
+    return job.read().select("review_id", *SCORE_COLUMNS, *answer)
 
 
 def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after all edits have streamed into it."""
     job = EditStream(scratch.feature_table(spark, data_dir), read_lexicon(spark, data_dir))
-    job.start(*replay(spark, data_dir, "review_edits")).awaitTermination()
+    job.start(replay(spark, data_dir, "review_edits")).awaitTermination()
     return job.read()
 
 
 def stream_film_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's running sentiment totals after all reviews have arrived."""
     job = FilmSentimentStream(spark, new_folder(spark, "films"), read_lexicon(spark, data_dir))
-    job.start(*replay(spark, data_dir, "reviews")).awaitTermination()
+    job.start(replay(spark, data_dir, "reviews")).awaitTermination()
     return job.read()
 
 
 def stream_serving_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures, latency and outages of each model name in sliding one-hour windows."""
     job = ServingHealthStream(spark, new_folder(spark, "serving_health"))
-    job.start(*replay(spark, data_dir, "prediction_log")).awaitTermination()
+    job.start(replay(spark, data_dir, "prediction_log")).awaitTermination()
     return job.read()
 
 
 def stream_feedback_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model name's daily agreement with feedback, from a join of the two live streams."""
-    log, pace = replay(spark, data_dir, "prediction_log")
-    feedback, _ = replay(spark, data_dir, "label_feedback")
-    hot_predictions = find_hot_keys(read_input(spark, data_dir, "label_feedback"), "prediction_id")
+    log, feedback = (replay(spark, data_dir, name) for name in ("prediction_log", "label_feedback"))
     job = FeedbackAccuracyStream(spark, new_folder(spark, "feedback_accuracy"))
-    job.start(log, feedback, pace, hot_predictions).awaitTermination()
+    job.start(log, feedback).awaitTermination()
     return job.read()
 
 
@@ -77,7 +76,7 @@ def stream_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily drift alerts on the stream of scoring requests."""
     baseline = fit_baseline(split_vectors(spark, data_dir))
     job = FeatureDriftStream(spark, new_folder(spark, "feature_drift"), baseline)
-    job.start(*replay(spark, data_dir, "score_requests")).awaitTermination()
+    job.start(replay(spark, data_dir, "score_requests")).awaitTermination()
     return job.read()
 
 
@@ -89,5 +88,5 @@ def continuous_retrain_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
         new_folder(spark, "lifecycle"),
     )
     requests = replay_in_order(spark, data_dir, "score_requests", LIFECYCLE_CYCLES)
-    job.start(*requests).awaitTermination()
+    job.start(requests).awaitTermination()
     return job.read()

@@ -1,13 +1,77 @@
 """Turning a corpus and a lexicon, as they are commonly distributed, into input tables."""
 
+import csv
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from reelmood.errors import ReelmoodError
+from reelmood.functions.literals import sql_is_in
 from reelmood.operators.keys import with_surrogate_key
 from reelmood.sources.reviews import UNSUPERVISED
+from reelmood.sources.uploads import JSON_OF_ANY_SIZE
 
 # The folder names that stand for each label.
 LABEL_FOLDERS = {"neg": 0, "pos": 1, "unsup": -1}
 
+# Quoting as in RFC 4180.
+CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
+
+
+class CorpusColumns(NamedTuple):
+    """What the files of a corpus call each field of a review."""
+
+    review_id: str = "review_id"
+    split: str = "split"
+    text: str = "text"
+    label: str = "label"
+
+    def schema(self, names: list[str]) -> StructType:
+        """The declared types of these columns of a file."""
+        numbers = (self.review_id, self.label)
+        types = [LongType() if name in numbers else StringType() for name in names]
+        return StructType(list(map(StructField, names, types)))
+
+
+def reviews_from_files(
+    spark: SparkSession, location: str, file_format: str, columns: CorpusColumns
+) -> DataFrame:
+    """``review_id``, ``split``, ``text`` and ``label`` from UTF-8 files of 'csv' or 'json' lines.
+
+    Texts of any length come back exactly as written, and a missing one is empty. Other columns are
+    ignored, and each file may have its own order of columns. An unreadable record fails the job.
+    """
+    if file_format == "csv":
+        rows = _read_csv(spark, location, columns)
+    elif file_format == "json":
+        reader = spark.read.options(mode="FAILFAST", **JSON_OF_ANY_SIZE)
+        rows = reader.schema(columns.schema(list(columns))).json(location)
+    else:
+        raise ReelmoodError(f"unknown format {file_format!r}; choose csv or json")
+    return rows.toDF(*columns._fields).fillna({"text": ""})
+
+
+def _read_csv(spark: SparkSession, location: str, columns: CorpusColumns) -> DataFrame:
+    """Spark matches CSV columns by position, so the files are read in groups of equal header."""
+    lines = spark.read.text(location, lineSep="\n").where("_metadata.file_block_start = 0")
+    numbered = lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() n")
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "n").alias("header"))
+    parts = [spark.createDataFrame([], columns.schema(list(columns))).limit(0)]
+    for header, files in headers.groupBy("header").agg(F.collect_list("file_path")).collect():
+        (names,) = csv.reader([header.removeprefix("\ufeff")])
+        if missing := [name for name in columns if name not in names]:
+            raise ReelmoodError(f"{files[0]} has no column {missing[0]!r}")
+        reader = spark.read.options(mode="FAILFAST", **CSV_DIALECT).schema(columns.schema(names))
+        # Naming the line ending keeps Spark from rewriting line breaks inside quoted values.
+        ending = "\r\n" if header.endswith("\r") else "\n"
+        rows = reader.csv(location, lineSep=ending).where(sql_is_in("_metadata.file_path", files))
+        by_place = rows.toDF(*map(str, range(len(names))))
+        parts.append(by_place.select(*(str(names.index(name)) for name in columns)))
+    return reduce(DataFrame.union, parts)
+
 
 def reviews_from_folders(spark: SparkSession, root: str) -> DataFrame:
     """A ``reviews`` table from text files laid out as ``<root>/<split>/<label folder>/*.txt``.

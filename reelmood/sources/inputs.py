@@ -39,6 +39,7 @@ SCHEMAS = {
         "feedback_id bigint, prediction_id bigint, label bigint, labelled_at timestamp, "
         "received_at timestamp"
     ),
+    "served_features": "prediction_id bigint, features array<double>, received_at timestamp",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
 }

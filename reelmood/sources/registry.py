@@ -71,16 +71,19 @@ class Registry:
         settings = changes.withColumnRenamed("model_version", "setting")
         return as_of_lookup(events, settings, "model_name", instant, column)
 
+    def version_in(self, name: str, stage: str) -> int | None:
+        """The version that a stage of one model name points to now, if any."""
+        changes = self.stage_changes.where(F.col("model_name") == name)
+        changes = changes.where(F.col("stage") == stage)
+        newest = changes.orderBy(F.desc("change_id")).select("model_version").first()
+        return newest and newest.model_version
+
     def load(self, name: str = MODEL_NAME, selector: str | int = PRODUCTION) -> LoadedModel:
         """The model that a stage or a version number selects, or :class:`ModelUnavailable`."""
         named = F.col("model_name") == name
-        version = selector
-        if isinstance(selector, str):
-            changes = self.stage_changes.where(named & (F.col("stage") == selector))
-            newest = changes.orderBy(F.desc("change_id")).select("model_version").first()
-            if newest is None:
-                raise ModelUnavailable(f"no version of {name!r} is in stage {selector!r}")
-            version = newest.model_version
+        version = self.version_in(name, selector) if isinstance(selector, str) else selector
+        if version is None:
+            raise ModelUnavailable(f"no version of {name!r} is in stage {selector!r}")
         listed = self.versions.where(named & (F.col("model_version") == version))
         entry = listed.select("run_id").first()
         if entry is None:

@@ -55,7 +55,7 @@ def winning_edits(edits: DataFrame) -> DataFrame:
     return latest_per_key(edits, ["review_id"], EDIT_ORDER)
 
 
-def as_edits(raw: DataFrame) -> DataFrame:
+def as_edits(raw: DataFrame, *kept: str) -> DataFrame:
     """Corpus rows in the shape of edits that lose against every real edit."""
     return raw.selectExpr(
         "review_id",
@@ -65,6 +65,7 @@ def as_edits(raw: DataFrame) -> DataFrame:
         "label",
         "CAST(NULL AS TIMESTAMP) AS edited_at",
         "CAST(NULL AS BIGINT) AS edit_id",
+        *kept,
     )
 
 

@@ -1,10 +1,14 @@
 """Serving traffic: scoring requests, the endpoint's log and people's feedback on it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmood.functions.outcomes import is_binary_label, is_probability
 from reelmood.functions.vectors import is_valid_vector
-from reelmood.sources.inputs import read_input
+from reelmood.sources.inputs import SCHEMAS, read_input
+from reelmood.sources.tables import StoredTable
+
+LOG_COLUMNS = [column.split()[0] for column in SCHEMAS["prediction_log"].split(", ")]
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +23,29 @@ def read_valid_requests(spark: SparkSession, data_dir: str, labelled: bool = Fal
     return requests.where(usable).dropDuplicates(["request_id"])
 
 
-def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged call once, failed ones included."""
-    return read_input(spark, data_dir, "prediction_log").dropDuplicates(["prediction_id"])
+def read_log(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
+    """The endpoint's ``prediction_log``, or in its place the table that a job wrote at ``log``."""
+    if log is None:
+        return read_input(spark, data_dir, "prediction_log")
+    return StoredTable(spark, log).read().select(LOG_COLUMNS)
+
+
+def as_logged(answers: DataFrame, call_id: str, model_name: str, instant: Column) -> DataFrame:
+    """Add what rows with ``model_version`` and ``probability`` lack to be a prediction log."""
+    added = {
+        "prediction_id": F.col(call_id),
+        "review_id": F.lit(None).cast("bigint"),
+        "model_name": F.lit(model_name),
+        "latency_ms": F.lit(None).cast("int"),
+        "predicted_at": instant,
+        "received_at": instant,
+    }
+    return answers.withColumns({n: value for n, value in added.items() if n not in answers.columns})
+
+
+def read_calls(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
+    """Every call of :func:`read_log` once, failed ones included."""
+    return read_log(spark, data_dir, log).dropDuplicates(["prediction_id"])
 
 
 def answered_calls(log: DataFrame) -> DataFrame:

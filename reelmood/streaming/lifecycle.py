@@ -1,35 +1,40 @@
 """The standing loop that monitors, retrains, promotes and rolls back a served model.
 
-Each micro-batch of scoring requests is one cycle:
+Each micro-batch of scoring requests is one cycle, and adds to the evidence on the Production model.
+Once the evidence is enough, however many cycles that took, the loop decides and starts afresh:
 
-1. The Production model is measured on the cycle's labelled requests, and the cycle's features are
-   compared with the training features.
-2. A model promoted since the last such measurement is on probation. If the version that it
-   replaced does clearly better on this unseen traffic, that version goes back to Production.
-3. Otherwise, drift or a fall in accuracy starts a retraining on the training reviews and on all
-   labelled traffic so far, except for a fixed fifth that no model is ever trained on.
-4. The new version goes to Staging, and on to Production if it beats the serving model on this
-   cycle's part of that fifth.
+1. A model promoted by the last decision is on probation. If the version that it replaced does
+   clearly better on the traffic since, that version goes back to Production.
+2. Otherwise a retraining starts if the features have drifted from the model's baseline, or if its
+   accuracy has fallen below the level that it has shown so far, in both cases beyond chance. It
+   uses the training reviews and all labelled traffic, except a fixed fifth that no model learns.
+3. The new version goes to Staging, and on to Production if it beats the serving model on the recent
+   part of that fifth. The recent traffic is then its baseline, so absorbed drift is drift no more.
+
+Between two retrainings the labelled traffic must grow by a fixed share. So all retrainings together
+cost a constant multiple of the last one, even while an alarm lasts.
 
 A cycle's decision is recorded before any stage moves, and the moves are then made from the record.
 A cycle that is repeated after a stop therefore decides the same, and does nothing twice.
 """
 
 import hashlib
-from dataclasses import dataclass
-from typing import NamedTuple
+import math
+from dataclasses import asdict, dataclass, field, replace
+from itertools import zip_longest
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmood.functions.outcomes import is_binary_label
+from reelmood.functions.outcomes import is_binary_label, log_loss, predicted_class
 from reelmood.functions.vectors import is_valid_vector
 from reelmood.jobs.deployment import PROMOTION_MARGIN, train_on_reviews_and_traffic
 from reelmood.jobs.training import SGD_RECIPE, Run
 from reelmood.operators.descent import Settings
-from reelmood.operators.drift import MIN_ALERT_ROWS, feature_drift, fit_baseline
-from reelmood.operators.inference import evaluate_networks
+from reelmood.operators.drift import MIN_ALERT_ROWS, PSI_LIMIT, Baseline, fit_baseline
+from reelmood.operators.inference import evaluate_networks, probability
 from reelmood.sources.registry import MODEL_NAME, PRODUCTION, STAGING, LoadedModel, RegistryStore
 from reelmood.sources.tables import StoredTable
 from reelmood.streaming.runner import CATCH_UP, Pace, first_arrivals, start_stream
@@ -37,11 +42,18 @@ from reelmood.workspace import small_frame
 
 _IS_HELD_BACK = "pmod(xxhash64('held back', request_id), 5) = 0"
 
+# Requests may hold any numbers. On the grid of sentiment scores, their histogram is bounded.
+_ON_GRID = "transform(features, value -> round(least(greatest(value, -1), 1), 4))"
+
+# Without drift, the stability index of samples of n and m rows is (1/n + 1/m) times a chi-square
+# variable with nine degrees of freedom. This is its 99.9th percentile.
+_CHANCE_CHI_SQUARE = 27.88
+
 _CYCLE_SCHEMA = (
-    "cycle_no bigint, requests bigint, labelled bigint, serving_version bigint, loss double, "
-    "accuracy double, max_psi double, drifted boolean, degraded boolean, action string, "
-    "production_version bigint, rival_version bigint, serving_trial_loss double, "
-    "rival_trial_loss double"
+    "cycle_no bigint, requests bigint, labelled bigint, serving_version bigint, "
+    "evidence_requests bigint, loss double, accuracy double, usual_accuracy double, "
+    "max_psi double, drifted boolean, degraded boolean, action string, production_version bigint, "
+    "rival_version bigint, serving_trial_loss double, rival_trial_loss double"
 )
 
 
@@ -50,22 +62,28 @@ class Policy:
     """When the loop acts.
 
     Attributes:
-        min_labelled: No model is judged on fewer labelled requests than this.
-        accuracy_drop: A larger fall since the last judged cycle starts a retraining.
+        min_held_back: A decision waits for this many labelled requests in the held-back fifth.
+        accuracy_drop: A larger fall below the usual accuracy starts a retraining.
+        standard_errors: The fall must also exceed this many standard errors.
         rollback_margin: How much lower the replaced version's loss must be to bring it back.
+        min_growth: The share by which labelled traffic must grow between two retrainings.
         settings: How new models are trained.
     """
 
-    min_labelled: int = 30
+    min_held_back: int = 30
     accuracy_drop: float = 0.05
+    standard_errors: float = 2.5
     rollback_margin: float = 0.01
+    min_growth: float = 0.2
     settings: Settings = SGD_RECIPE
 
 
 class Cycle(NamedTuple):
     """What one cycle saw and did.
 
-    ``action`` is 'kept', 'rolled_back', 'promoted' or 'staged' (retrained, but no better). The
+    ``requests`` and ``labelled`` count the cycle's own rows; the other figures cover all
+    ``evidence_requests`` since the last decision. ``action`` is 'gathering' (no decision yet),
+    'kept', 'cooling_down', 'rolled_back', 'promoted' or 'staged' (retrained, but no better). The
     rival is the retrained or the restored version; both trial losses are on the same requests.
     """
 
@@ -73,8 +91,10 @@ class Cycle(NamedTuple):
     requests: int
     labelled: int
     serving_version: int
+    evidence_requests: int
     loss: float | None
     accuracy: float | None
+    usual_accuracy: float | None
     max_psi: float | None
     drifted: bool
     degraded: bool
@@ -85,10 +105,60 @@ class Cycle(NamedTuple):
     rival_trial_loss: float | None = None
 
 
+class Evidence(NamedTuple):
+    """Sums over the requests that one version has served."""
+
+    requests: int = 0
+    labelled: int = 0
+    held_back: int = 0
+    hits: int = 0
+    loss: float = 0.0
+    above_edges: tuple[int, ...] = ()
+
+    def plus(self, other: Self) -> Self:
+        """The sums over the requests of both."""
+        above = map(sum, zip_longest(self.above_edges, other.above_edges, fillvalue=0))
+        return Evidence(*map(sum, zip(self[:-1], other[:-1], strict=True)), tuple(above))
+
+    @property
+    def accuracy(self) -> float | None:
+        """The share of right answers, or None without labels."""
+        return self.hits / self.labelled if self.labelled else None
+
+
+@dataclass(frozen=True)
+class Memory:
+    """What the loop carries from cycle to cycle. It is stored together with each cycle's record.
+
+    Attributes:
+        version: The version that ``recent`` and ``usual`` describe.
+        since: The first cycle after the last decision; ``recent`` sums up those from there on.
+        usual: The evidence of all earlier decisions at which this version had not degraded.
+        replaced: The version that this one replaced, while it is on probation.
+        baselines: The baseline of each version that the loop has promoted.
+        labelled: All labelled requests so far, of which the last retraining saw ``learnt``.
+    """
+
+    version: int | None = None
+    since: int = 1
+    recent: Evidence = Evidence()
+    usual: Evidence = Evidence()
+    replaced: int | None = None
+    baselines: dict[str, dict] = field(default_factory=dict)
+    labelled: int = 0
+    learnt: int = 0
+
+    def serving(self, version: int, since: int, replaced: int | None = None) -> Self:
+        """The memory when another version has taken over."""
+        fresh = {"recent": Evidence(), "usual": Evidence(), "replaced": replaced}
+        return replace(self, version=version, since=since, **fresh)
+
+
 class ModelLifecycle:
     """Looks after the Production stage of one model name as requests arrive.
 
-    ``vectors`` is the stored training split, with ``review_id``, ``features`` and ``label``.
+    ``vectors`` is the stored training split, with ``review_id``, ``features`` and ``label``. It is
+    the baseline of every version that the loop has not promoted itself.
     """
 
     def __init__(
@@ -111,71 +181,87 @@ class ModelLifecycle:
     def start(self, requests: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Run one cycle per micro-batch of new, valid requests."""
         valid = requests.where(is_valid_vector()).select("request_id", "features", "label")
-        return start_stream(first_arrivals(valid, "request_id"), self._run, self.location, pace)
+        fresh = first_arrivals(valid, "request_id")
+        return start_stream(fresh, self.run_cycle, self.location, pace)
 
     def read(self) -> DataFrame:
         """One row per cycle so far, with the fields of :class:`Cycle`."""
         return self.cycles.read()
 
-    def _run(self, batch: DataFrame, batch_id: int) -> None:
+    def run_cycle(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch of new, valid requests. Batches are numbered from 0."""
         number = batch_id + 1
         self.traffic.append_batch(batch.selectExpr("*", f"{number}L AS cycle_no"), batch_id)
-        cycle = self._recall("latest")
-        if cycle is None or cycle.cycle_no < number:
-            cycle = self._decide(number)
-            judged = {"latest_judged": cycle} if cycle.labelled >= self.policy.min_labelled else {}
+        latest = self.cycles.note("latest")
+        if latest and latest[0] == number:
+            cycle = Cycle(*latest)
+        else:
+            cycle, memory = self._decide(number)
             record = small_frame(self.registry.spark, [cycle], _CYCLE_SCHEMA)
-            self.cycles.append(record, latest=cycle, **judged)
-        if cycle.action in ("staged", "promoted"):
+            self.cycles.append(record, latest=cycle, memory=asdict(memory))
+        # A rejected version must not stay in Staging, from where it could be promoted again.
+        is_rejected = cycle.action == "rolled_back" and self._staged() == cycle.serving_version
+        if is_rejected or cycle.action in ("staged", "promoted"):
             self.registry.set_stage(STAGING, {self.model_name: cycle.rival_version})
         if cycle.production_version != cycle.serving_version:
             self.registry.set_stage(PRODUCTION, {self.model_name: cycle.production_version})
 
-    def _decide(self, number: int) -> Cycle:
-        requests = self.traffic.read().where(f"cycle_no = {number}")
-        labelled = requests.where(is_binary_label())
-        serving = self._load(PRODUCTION)
-        earlier = self._recall("latest_judged")
-        cycle = self._observe(number, requests, serving, earlier)
-        if cycle.labelled < self.policy.min_labelled:
-            return cycle
-
-        if earlier and earlier.action == "promoted" and earlier.rival_version == serving.version:
-            replaced = self._load(earlier.serving_version)
-            trial = _trial(cycle, labelled, serving, replaced)
-            if trial.serving_trial_loss - trial.rival_trial_loss > self.policy.rollback_margin:
-                return trial._replace(action="rolled_back", production_version=replaced.version)
-
-        held_back = labelled.where(_IS_HELD_BACK)
-        if not (cycle.drifted or cycle.degraded) or held_back.count() < self.policy.min_labelled:
-            return cycle
-        trial = _trial(cycle, held_back, serving, self._retrain(number))
-        if trial.serving_trial_loss - trial.rival_trial_loss > PROMOTION_MARGIN:
-            return trial._replace(action="promoted", production_version=trial.rival_version)
-        return trial._replace(action="staged")
-
-    def _observe(
-        self, number: int, requests: DataFrame, serving: LoadedModel, earlier: Cycle | None
-    ) -> Cycle:
-        """The cycle's figures, with the decision to change nothing."""
-        count, labelled = requests.select(F.count("*"), F.count_if(is_binary_label())).first()
-        drift = feature_drift(requests, self.baseline, min_rows=MIN_ALERT_ROWS).collect()
-        measured = _measure(requests.where(is_binary_label()), serving).get(serving.version)
-        comparable = earlier is not None and labelled >= self.policy.min_labelled
-        fall = earlier.accuracy - measured.accuracy if comparable else 0
-        return Cycle(
+    def _decide(self, number: int) -> tuple[Cycle, Memory]:
+        serving, policy = self._load(PRODUCTION), self.policy
+        cycle, memory = self._observe(number, serving)
+        if memory.recent.held_back < policy.min_held_back:
+            return cycle, memory
+
+        recent = self.traffic.read().where(f"cycle_no >= {memory.since}")
+        labelled, replaced = recent.where(is_binary_label()), memory.replaced
+        usual = memory.usual if cycle.degraded else memory.usual.plus(memory.recent)
+        memory = replace(memory.serving(serving.version, since=number + 1), usual=usual)
+        if replaced is not None:
+            trial = _trial(cycle, labelled, serving, self._load(replaced))
+            if trial.serving_trial_loss - trial.rival_trial_loss > policy.rollback_margin:
+                return trial._replace(action="rolled_back", production_version=replaced), memory
+        if not (cycle.drifted or cycle.degraded):
+            return cycle._replace(action="kept"), memory
+        if memory.labelled < (1 + policy.min_growth) * memory.learnt:
+            return cycle._replace(action="cooling_down"), memory
+
+        rival, memory = self._retrain(number), replace(memory, learnt=memory.labelled)
+        trial = _trial(cycle, labelled.where(_IS_HELD_BACK), serving, rival)
+        if trial.serving_trial_loss - trial.rival_trial_loss <= PROMOTION_MARGIN:
+            return trial._replace(action="staged"), memory
+        baseline = asdict(fit_baseline(recent.selectExpr(f"{_ON_GRID} AS features")))
+        memory = replace(memory, baselines=memory.baselines | {str(rival.version): baseline})
+        promoted = trial._replace(action="promoted", production_version=rival.version)
+        return promoted, memory.serving(rival.version, number + 1, replaced=serving.version)
+
+    def _observe(self, number: int, serving: LoadedModel) -> tuple[Cycle, Memory]:
+        """Add a cycle's requests to the evidence, and report on that without deciding anything."""
+        stored = self.cycles.note("memory") or asdict(Memory())
+        memory = Memory(**stored | {name: Evidence(*stored[name]) for name in ("recent", "usual")})
+        if memory.version != serving.version:
+            memory = memory.serving(serving.version, since=number)
+        own = memory.baselines.get(str(serving.version))
+        baseline = Baseline(**own) if own else self.baseline
+
+        new = _weigh_in(self.traffic.read().where(f"cycle_no = {number}"), serving, baseline)
+        recent = memory.recent.plus(new)
+        psi = baseline.max_psi(recent.requests, recent.above_edges)
+        cycle = Cycle(
             cycle_no=number,
-            requests=count,
-            labelled=labelled,
+            requests=new.requests,
+            labelled=new.labelled,
             serving_version=serving.version,
-            loss=measured.loss if measured else None,
-            accuracy=measured.accuracy if measured else None,
-            max_psi=max((row.psi for row in drift), default=None),
-            drifted=any(row.drifted for row in drift),
-            degraded=fall > self.policy.accuracy_drop,
-            action="kept",
+            evidence_requests=recent.requests,
+            loss=recent.loss / recent.labelled if recent.labelled else None,
+            accuracy=recent.accuracy,
+            usual_accuracy=memory.usual.accuracy,
+            max_psi=psi,
+            drifted=psi is not None and _is_drift(psi, recent.requests, baseline.rows),
+            degraded=_has_degraded(recent, memory.usual, self.policy),
+            action="gathering",
             production_version=serving.version,
         )
+        return cycle, replace(memory, recent=recent, labelled=memory.labelled + new.labelled)
 
     def _retrain(self, number: int) -> LoadedModel:
         loop_id = hashlib.sha256(self.cycles.location.encode()).hexdigest()[:12]
@@ -188,21 +274,38 @@ class ModelLifecycle:
     def _load(self, selector: str | int) -> LoadedModel:
         return self.registry.read().load(self.model_name, selector)
 
-    def _recall(self, note: str) -> Cycle | None:
-        values = self.cycles.note(note)
-        return None if values is None else Cycle(*values)
+    def _staged(self) -> int | None:
+        return self.registry.read().version_in(self.model_name, STAGING)
 
 
-def _measure(examples: DataFrame, *models: LoadedModel) -> dict[int, Row]:
-    """Each model's ``loss`` and ``accuracy`` by version; empty without examples."""
-    networks = {str(model.version): model.network for model in models}
-    return {int(row.run_id): row for row in evaluate_networks(examples, networks).collect()}
+def _weigh_in(requests: DataFrame, serving: LoadedModel, baseline: Baseline) -> Evidence:
+    answered = requests.withColumn("probability", probability(serving.network))
+    sums = answered.select("*", predicted_class(), F.expr(f"{_ON_GRID} AS scores")).select(
+        F.count("*"),
+        F.count_if(is_binary_label()),
+        F.count_if(is_binary_label() & F.expr(_IS_HELD_BACK)),
+        F.count_if(F.col("label") == F.col("predicted_class")),
+        F.coalesce(F.sum(log_loss()), F.lit(0.0)),
+        baseline.counts_above("scores"),
+    )
+    return Evidence(*sums.first())
+
+
+def _is_drift(psi: float, rows: int, baseline_rows: int) -> bool:
+    chance = _CHANCE_CHI_SQUARE * (1 / rows + 1 / baseline_rows)
+    return rows >= MIN_ALERT_ROWS and psi > max(PSI_LIMIT, chance)
+
+
+def _has_degraded(recent: Evidence, usual: Evidence, policy: Policy) -> bool:
+    if not (recent.labelled and usual.labelled):
+        return False
+    pooled = recent.plus(usual).accuracy
+    error = math.sqrt(pooled * (1 - pooled) * (1 / recent.labelled + 1 / usual.labelled))
+    fall = usual.accuracy - recent.accuracy
+    return fall > max(policy.accuracy_drop, policy.standard_errors * error)
 
 
 def _trial(cycle: Cycle, examples: DataFrame, serving: LoadedModel, rival: LoadedModel) -> Cycle:
-    measured = _measure(examples, serving, rival)
-    return cycle._replace(
-        rival_version=rival.version,
-        serving_trial_loss=measured[serving.version].loss,
-        rival_trial_loss=measured[rival.version].loss,
-    )
+    measured = evaluate_networks(examples, {"serving": serving.network, "rival": rival.network})
+    losses = {f"{row.run_id}_trial_loss": row.loss for row in measured.collect()}
+    return cycle._replace(rival_version=rival.version, **losses)

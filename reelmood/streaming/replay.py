@@ -2,41 +2,36 @@
 
 import math
 import time
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.sources.files import locate
 from reelmood.sources.inputs import input_path, read_input
-from reelmood.streaming.runner import Pace, read_arrivals
+from reelmood.streaming.runner import BATCH_BYTES, read_arrivals
 from reelmood.workspace import new_folder
 
-_MEGABYTE = 2**20
-_FILE_BYTES = 256 * _MEGABYTE
+_FILE_BYTES = 256 << 20
 
 
-class Replay(NamedTuple):
-    """A stream of stored rows, and a pace whose number of partitions suits their size."""
+def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
+    """All rows of an input table, unchanged and in any order, in several micro-batches.
 
-    stream: DataFrame
-    pace: Pace
-
-
-def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> Replay:
-    """All rows of an input table, unchanged and in any order, in about ``batches`` micro-batches.
-
-    A table of enough files is streamed where it lies. Any other is first copied into more files.
+    There are about ``batches`` of them, or as many more as it takes to bound their bytes. A table
+    of enough files is streamed where it lies. Any other is first copied into more files.
     """
     folder = input_path(data_dir, table)
     if len(_data_files(spark, folder)) < batches:
         rows, folder = read_input(spark, data_dir, table), new_folder(spark, "arrivals")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    per_batch = max(1, len(_data_files(spark, folder)) // batches)
-    return Replay(read_arrivals(spark, folder, table, per_batch), _pace(spark, folder))
+    batch_bytes = min(BATCH_BYTES, math.ceil(_bytes(spark, folder) / batches))
+    return read_arrivals(spark, folder, table, batch_bytes)
+
 
+def replay_in_order(spark: SparkSession, data_dir: str, table: str, periods: int) -> DataFrame:
+    """Like :func:`replay`, in the order of so many equal periods of ``received_at``.
 
-def replay_in_order(spark: SparkSession, data_dir: str, table: str, periods: int) -> Replay:
-    """Like :func:`replay`, with one micro-batch for each equal period of ``received_at``."""
+    A period is one micro-batch, or several if it is too large for one.
+    """
     rows, size = read_input(spark, data_dir, table), _bytes(spark, input_path(data_dir, table))
     files_each = max(1, math.ceil(size / periods / _FILE_BYTES))
     arrival = "unix_seconds(received_at)"
@@ -53,14 +48,8 @@ def replay_in_order(spark: SparkSession, data_dir: str, table: str, periods: int
     now = int(time.time())
     for age, status in enumerate(reversed(_data_files(spark, folder))):
         fs.setTimes(status.getPath(), 1000 * (now - age), -1)
-    return Replay(read_arrivals(spark, folder, table, files_each), _pace(spark, folder))
-
-
-def _pace(spark: SparkSession, folder: str) -> Pace:
-    """One partition per core, but at least a megabyte and at most a file's worth of data each."""
-    size = _bytes(spark, folder)
-    spread = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MEGABYTE))
-    return Pace(partitions=max(1, spread, math.ceil(size / _FILE_BYTES)))
+    files_per_batch = min(files_each, BATCH_BYTES // _FILE_BYTES)
+    return read_arrivals(spark, folder, table, files_per_batch=files_per_batch)
 
 
 def _data_files(spark: SparkSession, folder: str):

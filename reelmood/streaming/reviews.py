@@ -1,17 +1,21 @@
 """Streams of review texts: uploads, edits, classification and running totals per film."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmood.jobs.features import FeatureTable
 from reelmood.jobs.ingest import Corpus
-from reelmood.jobs.scoring import classify_scores
+from reelmood.jobs.scoring import classify_scores, serve_as_of
 from reelmood.operators.films import COMPOUND_POINTS, POINTS_PER_UNIT
 from reelmood.operators.sentiment import score_sentiment
 from reelmood.sources.lexicon import Lexicon
-from reelmood.sources.registry import LoadedModel
+from reelmood.sources.registry import MODEL_NAME, Registry
 from reelmood.sources.reviews import readable, unreadable
 from reelmood.sources.tables import StoredTable, TotalsTable
+from reelmood.sources.traffic import as_logged
 from reelmood.streaming.runner import CATCH_UP, Pace, first_arrivals, start_stream
 from reelmood.workspace import cached
 
@@ -53,18 +57,30 @@ class EditStream:
 
 
 class ReviewScoreStream:
-    """Scores and classifies each arriving review exactly once."""
-
-    def __init__(self, spark: SparkSession, location: str, lexicon: Lexicon, model: LoadedModel):
+    """Scores and classifies each arriving review exactly once, with the Production model.
+
+    ``registry`` is asked anew for every batch, so a promotion or rollback needs no restart. The
+    monitors accept the table ``predictions`` as a log.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        lexicon: Lexicon,
+        registry: Callable[[], Registry],
+        model_name: str = MODEL_NAME,
+    ):
         self.location = location
         self.lexicon = lexicon
-        self.model = model
+        self.registry = registry
+        self.model_name = model_name
         self.predictions = StoredTable(spark, f"{location}/predictions")
         self.quarantine = StoredTable(spark, f"{location}/quarantine")
 
     def start(self, reviews: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Append new reviews to the predictions, or to the quarantine if they are unreadable."""
-        fresh = first_arrivals(reviews.select("review_id", "text"), "review_id")
+        fresh = first_arrivals(reviews.select("review_id", "text", "received_at"), "review_id")
         return start_stream(fresh, self._append, self.location, pace)
 
     def read(self) -> DataFrame:
@@ -73,9 +89,27 @@ class ReviewScoreStream:
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.quarantine.append_batch(unreadable(batch), batch_id)
-            scores = score_sentiment(readable(batch), self.lexicon)
-            self.predictions.append_batch(classify_scores(scores, self.model), batch_id)
+            self.quarantine.append_batch(unreadable(batch.drop("received_at")), batch_id)
+            self.predictions.append_batch(self.answer(readable(batch)), batch_id)
+
+    def answer(self, reviews: DataFrame) -> DataFrame:
+        """The rows to append for one batch of new, readable reviews."""
+        scores = score_sentiment(reviews.drop("received_at"), self.lexicon)
+        answers = classify_scores(scores, self.registry().load(self.model_name))
+        return as_logged(answers, "review_id", self.model_name, F.current_timestamp())
+
+
+class ArrivalTimeScoreStream(ReviewScoreStream):
+    """Has each review answered by the version that was in Production when it was received.
+
+    The log is then the same however the reviews fall into batches, and however late a backlog is
+    worked through. Reviews that had no sound version are logged without an answer.
+    """
+
+    def answer(self, reviews: DataFrame) -> DataFrame:
+        """The log rows for one batch of new, readable reviews."""
+        scores = score_sentiment(reviews, self.lexicon)
+        return serve_as_of(scores, "review_id", "received_at", self.registry(), self.model_name)
 
 
 class FilmSentimentStream:

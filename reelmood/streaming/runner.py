@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmood.sources.inputs import SCHEMAS
 from reelmood.workspace import session_settings
 
+# Jobs cache a micro-batch, so a backlog is worked through this much at a time.
+BATCH_BYTES = 32 << 30
+
 # State without a watermark grows with the ids seen, so it is kept on disk rather than on the heap,
 # and each batch uploads only its changes.
 _STATE_SETTINGS = {
@@ -40,11 +43,20 @@ CATCH_UP = Pace()
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    batch_bytes: int = BATCH_BYTES,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the schema of an input table."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that land in ``folder``, as a stream with the schema of an input table.
+
+    A batch is as many files as fit ``batch_bytes``, and at least one, unless their number is given.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

@@ -1,25 +1,25 @@
 """Streams of serving traffic: outages, agreement with feedback, and feature drift."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmood.functions.dates import utc_date
 from reelmood.functions.outcomes import is_binary_label, is_probability, predicted_class
 from reelmood.functions.vectors import is_valid_vector
 from reelmood.operators.drift import MIN_ALERT_ROWS, Baseline, feature_drift
-from reelmood.operators.joins import salted_lookup
+from reelmood.operators.joins import broadcast_if_small, find_hot_keys, salted_lookup
 from reelmood.operators.monitoring import sliding_health
-from reelmood.sources.files import Journal
-from reelmood.sources.tables import KeyedTable, TotalsTable
+from reelmood.sources.tables import KeyedTable, StoredTable, TotalsTable
 from reelmood.streaming.runner import CATCH_UP, Pace, first_arrivals, start_stream
 
 # Feedback is paired with a prediction if it is given at most this long after it.
 FEEDBACK_WINDOW = timedelta(hours=168)
 
 _MICROSECOND = timedelta(microseconds=1)
+_WINDOW_MICROS = FEEDBACK_WINDOW // _MICROSECOND
 
 
 class ServingHealthStream:
@@ -63,53 +63,32 @@ class FeatureDriftStream:
 
 
 class FeedbackAccuracyStream:
-    """Keeps each model name's daily rate of agreement with timely feedback."""
+    """Keeps each model name's daily rate of agreement with timely feedback.
+
+    A streaming join would keep all the feedback on one prediction under a single state key. So both
+    sides are appended to a table instead, and each batch's rows are paired with each other and with
+    the earlier ones. Hot predictions are found anew in every batch.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
         combine = dict.fromkeys(["pairs", "agreeing", "delay_micros"], "sum")
         key = ["model_name", "predicted_date"]
         self.days = TotalsTable(spark, f"{location}/days", key, combine)
-        self._salting = Journal(spark, f"{location}/salting")
-
-    def start(
-        self,
-        log: DataFrame,
-        feedback: DataFrame,
-        pace: Pace = CATCH_UP,
-        hot_predictions: Sequence[int] = (),
-    ) -> StreamingQuery:
-        """Join the two streams, either of which may be the first to bring its half of a pair.
-
-        Feedback on ``hot_predictions`` is spread over many tasks. The join's state depends on that
-        list, so the one given at the first start is kept.
-        """
-        if self._salting.latest() is None:
-            self._salting.append({"hot_predictions": list(hot_predictions)})
+        self._arrivals = StoredTable(spark, f"{location}/arrivals")
+
+    def start(self, log: DataFrame, feedback: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Join the two streams, either of which may be the first to bring its half of a pair."""
         answers = log.where(is_probability()).select(
-            "prediction_id", "model_name", "predicted_at", predicted_class()
+            "prediction_id", "model_name", predicted_class(), F.expr("unix_micros(predicted_at) at")
         )
-        labels = feedback.where(is_binary_label()).where("prediction_id IS NOT NULL")
-        joined = salted_lookup(
-            first_arrivals(labels.drop("received_at"), "feedback_id"),
-            first_arrivals(answers, "prediction_id"),
-            key="prediction_id",
-            spread_by="feedback_id",
-            hot_keys=self._salting.latest()["hot_predictions"],
-            how="inner",
+        labels = feedback.where(is_binary_label() & F.col("prediction_id").isNotNull()).select(
+            "prediction_id", "feedback_id", "label", F.unix_micros("labelled_at").alias("at")
         )
-        delay = "unix_micros(labelled_at) - unix_micros(predicted_at)"
-        pairs = (
-            joined.where(f"{delay} >= 0 AND {delay} <= {FEEDBACK_WINDOW // _MICROSECOND}")
-            .withColumn("predicted_date", utc_date("predicted_at"))
-            .selectExpr(
-                *self.days.key,
-                "1 AS pairs",
-                "INT(label = predicted_class) AS agreeing",
-                f"CAST({delay} AS DECIMAL(38, 0)) AS delay_micros",
-            )
+        both = first_arrivals(answers, "prediction_id").unionByName(
+            first_arrivals(labels, "feedback_id"), allowMissingColumns=True
         )
-        return start_stream(pairs, self.days.append_batch, self.location, pace)
+        return start_stream(both, self._add, self.location, pace)
 
     def read(self) -> DataFrame:
         """Every model name and day so far."""
@@ -119,3 +98,43 @@ class FeedbackAccuracyStream:
             "agreeing / pairs AS accuracy",
             f"DOUBLE(delay_micros) / pairs / {hour} AS mean_delay_hours",
         )
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        marks = ("feedback_id IS NOT NULL AS is_feedback", f"{batch_id}L AS batch_id")
+        self._arrivals.append_batch(batch.selectExpr("*", *marks), batch_id)
+        pairs = _paired(self._with_counterparts(batch_id))
+        amounts = pairs.withColumn("predicted_date", utc_date("predicted_at")).selectExpr(
+            *self.days.key,
+            "1 AS pairs",
+            "INT(label = predicted_class) AS agreeing",
+            "CAST(delay AS DECIMAL(38, 0)) AS delay_micros",
+        )
+        self.days.append_batch(amounts, batch_id)
+
+    def _with_counterparts(self, batch_id: int) -> DataFrame:
+        """A batch's rows, and the earlier rows of the other side that could pair with them."""
+        arrivals = self._arrivals.read()
+        new = arrivals.where(f"batch_id = {batch_id}")
+        first, last = new.selectExpr("nvl(min(at), 0)", "nvl(max(at), 0)").first()
+        # This filter reaches the files, so history beyond the window is skipped unread.
+        near = F.col("at").between(first - _WINDOW_MICROS, last + _WINDOW_MICROS)
+        earlier = arrivals.where(near & (F.col("batch_id") < batch_id))
+        sought = new.groupBy("prediction_id").agg(
+            F.expr("any(is_feedback) AS has_label"), F.expr("any(NOT is_feedback) AS has_answer")
+        )
+        sought = broadcast_if_small(sought, bounded_by=new)
+        hot = find_hot_keys(earlier, "prediction_id")
+        found = salted_lookup(earlier, sought, "prediction_id", "feedback_id", hot, how="inner")
+        return new.union(found.where("IF(is_feedback, has_answer, has_label)").select(new.columns))
+
+
+def _paired(arrivals: DataFrame) -> DataFrame:
+    """Each timely feedback with its prediction and their ``delay``, hot predictions spread out."""
+    labels = arrivals.where("is_feedback").select("prediction_id", "feedback_id", "label", "at")
+    answers = arrivals.where("NOT is_feedback").selectExpr(
+        "prediction_id", "model_name", "predicted_class", "timestamp_micros(at) AS predicted_at"
+    )
+    hot = find_hot_keys(labels, "prediction_id")
+    pairs = salted_lookup(labels, answers, "prediction_id", "feedback_id", hot, how="inner")
+    delayed = pairs.selectExpr("*", "at - unix_micros(predicted_at) AS delay")
+    return delayed.where(F.col("delay").between(0, _WINDOW_MICROS))

@@ -50,7 +50,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         draw.shuffle(rows)
-    return tables
+    served = [{"prediction_id": n} | _request(draw, n) for n in range(70, 1600)]
+    return tables | {"served_features": _repeated(draw, served)}
 
 
 def _repeated(draw, rows):

@@ -4,10 +4,13 @@ import pytest
 
 from reelmood.errors import KeyViolation, TableMissing
 from reelmood.jobs.features import DESCRIPTION, FeatureTable, build_feature_table
+from reelmood.jobs.history import FeatureHistory
 from reelmood.plans import scratch
 from reelmood.plans.corpus import take_reviews
+from reelmood.sources import tables
 from reelmood.sources.tables import KeyedTable
-from tests.support import Stop, at, frame, tuples
+from reelmood.workspace import session_settings
+from tests.support import Stop, at, frame, plan_of, tuples
 
 REVIEWS = [
     {"review_id": 1, "split": "train", "text": b"good good plot", "label": 1},
@@ -62,15 +65,54 @@ def test_opening_an_unbuilt_table_is_refused(spark, tmp_path):
         FeatureTable.open(spark, str(tmp_path))
 
 
-def test_a_refused_or_stopped_refresh_keeps_rows_and_vocabulary(spark, table, lexicon, stop_after):
-    before = tuples(table.read()), tuples(table.vocabulary())
-    keyless = {"split": "train", "text": b"new words"}
-    with pytest.raises(KeyViolation):
-        table.refresh(frame(spark, "reviews", [keyless]), lexicon)
+def test_a_refused_or_stopped_refresh_changes_nothing(spark, table, lexicon, stop_after):
+    def contents():
+        return [*map(tuples, (table.read(), table.vocabulary(), table.quarantined_reviews.read()))]
+
+    before, keyless = contents(), {"split": "train", "text": b"new words"}
+    conflicting = (REVIEWS[0] | {"label": 0}, keyless | {"review_id": 2})
+    for rows in ([keyless], *([*REVIEWS, row] for row in conflicting)):
+        with pytest.raises(KeyViolation):
+            table.refresh(frame(spark, "reviews", rows), lexicon)
     stop_after(FeatureTable, "_encoder")
     with pytest.raises(Stop):
         table.refresh(frame(spark, "reviews", [keyless | {"review_id": 9}]), lexicon)
-    assert (tuples(table.read()), tuples(table.vocabulary())) == before
+    assert contents() == before
+
+
+def test_reading_after_merges_never_shuffles_the_base(spark, table, lexicon, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGES", 1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.apply_edits(frame(spark, "review_edits", [edit(1, 1, b"plot")]), lexicon)
+        assert "BroadcastHashJoin" in plan_of(table.read())
+        assert "SortMergeJoin" not in plan_of(table.read())
+        table.apply_edits(frame(spark, "review_edits", [edit(2, 2)]), lexicon)
+        assert "Exchange" not in plan_of(table.read())
+    assert openings(table) == [(1, [3, 0, 0])]
+
+
+def test_scratch_names_share_one_database(spark):
+    names = [scratch.table_name(spark).split(".") for _ in range(2)]
+    assert names[0][0] == names[1][0] and names[0][1] != names[1][1]
+
+
+def test_history_reproduces_the_rows_of_any_instant(spark, tmp_path, lexicon):
+    first = {"review_id": 1, "split": "train", "text": b"good", "label": 1, "received_at": at()}
+    arrivals = {1: edit(5, 1, b"bad"), 2: edit(4, 1, b"old"), 3: edit(6, 1), 4: edit(7, 1, b"good")}
+    edits = [change | {"received_at": at(days=day)} for day, change in arrivals.items()]
+    # Every other edit of this review arrives after a newer one.
+    edits += [edit(100 + (n ^ 1), 2, b"") | {"received_at": at(days=9 + n)} for n in range(2_000)]
+    history = FeatureHistory(spark, str(tmp_path), scratch.table_name(spark))
+    twice = frame(spark, "review_edits", edits * 2)
+    history.rebuild(frame(spark, "reviews", [first]), twice, lexicon)
+    assert tuples(history.read(), "valid_from", "valid_to", "edit_id", "sentiment_compound") == [
+        (at(), at(days=1), None, 0.4404),
+        (at(days=1), at(days=3), 5, -0.5423),
+        (at(days=4), None, 7, 0.4404),
+        *((at(days=9 + n), at(days=11 + n), 101 + n, 0) for n in range(0, 1_998, 2)),
+        (at(days=2_007), None, 2_099, 0),
+    ]
+    assert [tuples(history.as_of(at(days=n)), "edit_id") for n in (-1, 1, 3)] == [[], [(5,)], []]
 
 
 def test_a_stopped_merge_can_be_run_again(spark, table, lexicon, stop_after):

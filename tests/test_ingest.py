@@ -1,15 +1,20 @@
 """Parsing uploads, loading the corpus and importing files. The lines are damaged on purpose."""
 
+import csv
 import json
 import random
 
-from reelmood.jobs.ingest import Corpus
-from reelmood.plans.corpus import review_ids
-from reelmood.sources.imports import lexicon_lines_from_file, reviews_from_folders
+import pytest
+
+from reelmood.errors import KeyViolation, ReelmoodError
+from reelmood.jobs.ingest import Corpus, import_files
+from reelmood.plans.corpus import review_ids, review_ingest, upload_audit
+from reelmood.plans.streams import stream_review_ingest
+from reelmood.sources.imports import CorpusColumns, lexicon_lines_from_file, reviews_from_folders
 from reelmood.sources.inputs import read_input
 from reelmood.sources.lexicon import parse_valences
 from reelmood.sources.uploads import parse_uploads
-from tests.support import frame, plan_of, tuples
+from tests.support import at, frame, plan_of, tuples, write_inputs
 
 GOOD = r'{"review_id": 71, "split": "test", "text": "\u00e9\n\"", "label": -1, "x": [1.5, {}]}'
 
@@ -60,6 +65,43 @@ def test_reasons_agree_with_a_strict_parser(spark):
         assert reason or text == json.loads(line)["text"]
 
 
+def test_no_line_is_too_large_and_none_escapes_its_envelope(spark, tmp_path):
+    deep, twice = "[" * 1_200 + "]" * 1_200, '{"a": 1, "a": 2}'
+
+    def line(review_id: int, text: str = '"7"', other: str = "0") -> str:
+        fields = f'"x": {other}, "review_id": {review_id}, "text": {text}'
+        return f'{{{fields}, "split": "test", "label": 1}}'
+
+    outcomes = {
+        line(1, text=f'"{"a" * 20_100_000}"'): "loaded",
+        line(2, other=deep): "loaded",
+        line(3, text='"{}"', other="9" * 1_200): "loaded",
+        line(4, text=r'"x\ud83dy \ud83d\ude00 \\ud83d\ude00"'): "loaded",
+        line(5, text=twice): "bad_text",
+        line(6, text=deep): "bad_text",
+        line(7, text="9" * 1_200): "bad_text",
+        line('"8"', other=deep): "bad_id",
+        '{}], "items": [' + line(9): "malformed",
+        '{}], "items": [{}, ' + line(10): "malformed",
+        line(11, other=deep[:-1]): "malformed",
+    }
+    rows = [
+        {"line_id": n, "file_path": "a", "line_text": text, "landed_at": at(days=n)}
+        for n, text in enumerate(outcomes)
+    ]
+    data_dir = write_inputs(tmp_path, review_uploads=rows)
+    audit = tuples(upload_audit(spark, data_dir), "first_line_id", "outcome")
+    assert audit == list(enumerate(outcomes.values()))
+    for query in (review_ingest, stream_review_ingest):
+        loaded = query(spark, data_dir).selectExpr("review_id", "length(text)", "left(text, 13)")
+        assert tuples(loaded) == [
+            (1, 20_100_000, "a" * 13),
+            (2, 1, "7"),
+            (3, 2, "{}"),
+            (4, 13, "x\ufffdy 😀 \\ud83d\ufffd"),
+        ]
+
+
 def test_the_newest_accepted_line_wins_and_reloading_changes_nothing(spark, tmp_path):
     corpus = Corpus(spark, str(tmp_path))
     first = uploads(spark, {5: upload(1, "newer"), 6: upload(2, "stays"), 7: upload(3, "moves")})
@@ -104,6 +146,33 @@ def test_a_corpus_is_imported_from_label_folders(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_files_come_back_exactly_whatever_their_order_of_columns(spark, tmp_path, file_format):
+    texts = ['"', ' a,"b"\\ ', "x\r\ny\nz\r", "\tÉé😀", "#no\0comment", "", "\\", "w" * 10**6]
+    reviews = [(n, "train", text, None if n == 3 else n - 2) for n, text in enumerate(texts * 2)]
+    columns = CorpusColumns("id", "part", "the.body", "polarity")
+    (tmp_path / "in").mkdir()
+    for half, names in enumerate([[*columns, "other"], [*reversed(columns)]]):
+        records = [dict(zip(columns, review)) for review in reviews[half * 8 :][:8]]
+        with open(tmp_path / "in" / f"part {half}", "w", newline="", encoding="utf-8") as file:
+            if file_format == "json":
+                file.writelines(json.dumps({n: r.get(n) for n in names}) + "\n" for r in records)
+            else:
+                writer = csv.DictWriter(file, names, lineterminator=("\r\n", "\n")[half])
+                writer.writeheader()
+                writer.writerows(records)
+    for _ in range(2):
+        corpus = import_files(spark, f"{tmp_path}/in", file_format, columns, f"{tmp_path}/corpus")
+        assert tuples(corpus.drop("line_id")) == reviews
+
+
+def test_files_without_a_column_or_with_conflicting_rows_are_refused(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("review_id,split,text,label\n1,train,a,1\n1,train,b,1\n")
+    for columns, refusal in ((CorpusColumns(), KeyViolation), (CorpusColumns("id"), ReelmoodError)):
+        with pytest.raises(refusal):
+            import_files(spark, f"{tmp_path}/in.csv", "csv", columns, f"{tmp_path}/corpus")
+
+
 def test_a_lexicon_is_imported_from_its_file(spark, tmp_path):
     path = tmp_path / "lexicon.txt"
     path.write_bytes(b'word\tmean\ngood\t1.0\t0.9\n "meh\t-1\r\n\ngood\t+1.9\ngood\tNaN\n')

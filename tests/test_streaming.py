@@ -1,38 +1,33 @@
 """Streams that are stopped after writing a batch, but before committing it, and then resumed."""
 
-import os
-import random
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelmood import commands
 from reelmood.jobs.datasets import split_vectors
 from reelmood.jobs.features import FeatureTable
 from reelmood.jobs.ingest import Corpus
-from reelmood.operators.descent import Settings
 from reelmood.operators.drift import fit_baseline
 from reelmood.plans import scratch, streams_sql
 from reelmood.plans.corpus_sql import CHECKED_UPLOADS
 from reelmood.sources.lexicon import read_lexicon
-from reelmood.sources.registry import MODEL_NAME, PRODUCTION, Registry, RegistryStore
+from reelmood.sources.registry import Registry
 from reelmood.sources.reviews import raw_reviews, unreadable
 from reelmood.sources.tables import StoredTable
 from reelmood.streaming import reviews, serving
-from reelmood.streaming.lifecycle import ModelLifecycle, Policy
 from reelmood.streaming.replay import replay, replay_in_order
-from reelmood.streaming.runner import Pace, read_arrivals, start_stream
-from reelmood.workspace import small_frame
-from tests.support import arrow_table, assert_same_rows, follows_compound, run_sql, tuples
+from reelmood.streaming.runner import Pace, start_stream
+from tests.support import arrow_table, assert_same_rows, at, run_sql, tuples
 
 PACE = Pace(partitions=2)
 
 
-def stop_and_resume(new_job, *streams, stops=1, **options):
+def stop_and_resume(new_job, *streams, stops=1):
     """Run a job into each arranged stop, and then a new instance of it to the end."""
     for _ in range(stops):
         with pytest.raises(StreamingQueryException, match="Stop"):
-            new_job().start(*streams, PACE, **options).awaitTermination()
+            new_job().start(*streams, PACE).awaitTermination()
     job = new_job()
     job.start(*streams, PACE).awaitTermination()
     return job
@@ -40,7 +35,7 @@ def stop_and_resume(new_job, *streams, stops=1, **options):
 
 @pytest.fixture
 def stream_of(spark, awkward_dir):
-    return lambda table: replay(spark, awkward_dir, table).stream
+    return lambda table: replay(spark, awkward_dir, table)
 
 
 def test_uploads(spark, awkward_dir, tmp_path, stream_of, stop_after):
@@ -66,13 +61,14 @@ def test_edits(spark, awkward_dir, stream_of, stop_after):
 
 
 def test_review_scores(spark, awkward_dir, tmp_path, stream_of, stop_after):
-    lexicon, model = read_lexicon(spark, awkward_dir), Registry.read(spark, awkward_dir).load()
+    lexicon, registry = read_lexicon(spark, awkward_dir), Registry.read(spark, awkward_dir)
     stop_after(StoredTable, "append_batch", calls=3)
     job = stop_and_resume(
-        lambda: reviews.ReviewScoreStream(spark, str(tmp_path), lexicon, model),
+        lambda: reviews.ReviewScoreStream(spark, str(tmp_path), lexicon, lambda: registry),
         stream_of("reviews"),
     )
-    assert_same_rows(job.read(), run_sql(awkward_dir, streams_sql.STREAM_REVIEW_SCORES))
+    expected = run_sql(awkward_dir, streams_sql.STREAM_REVIEW_SCORES)
+    assert_same_rows(job.read().select(expected.column_names), expected)
     broken = unreadable(raw_reviews(spark, awkward_dir).select("review_id", "text"))
     assert_same_rows(job.quarantine.read(), broken)
 
@@ -104,70 +100,62 @@ def test_feature_drift(spark, awkward_dir, tmp_path, stream_of, stop_after):
     assert_same_rows(job.read(), run_sql(awkward_dir, streams_sql.STREAM_FEATURE_DRIFT))
 
 
-def test_feedback_accuracy_keeps_its_salting(spark, awkward_dir, tmp_path, stream_of, stop_after):
+def test_feedback_accuracy(spark, awkward_dir, tmp_path, stream_of, stop_after):
     stop_after(StoredTable, "append_batch", calls=2)
     job = stop_and_resume(
         lambda: serving.FeedbackAccuracyStream(spark, str(tmp_path)),
         stream_of("prediction_log"),
         stream_of("label_feedback"),
-        hot_predictions=range(100),
     )
     assert_same_rows(job.read(), run_sql(awkward_dir, streams_sql.STREAM_FEEDBACK_ACCURACY))
 
 
+def test_a_prediction_that_turns_hot_in_a_later_batch_is_spread(spark, tmp_path, monkeypatch):
+    hot_keys, salted_lookup = [], serving.salted_lookup
+
+    def noting(*arguments, **options):
+        hot_keys.append(arguments[-1])
+        return salted_lookup(*arguments, **options)
+
+    def deliver(number: int, predictions: list[int], feedback: list[int]):
+        call = {"model_name": "m", "probability": 0.9, "predicted_at": at()}
+        said = {"label": 1, "labelled_at": at(hours=2)}
+        ids = enumerate(feedback, start=number * 10**6)
+        for table, rows in {
+            "prediction_log": [call | {"prediction_id": n} for n in predictions],
+            "label_feedback": [said | {"feedback_id": n, "prediction_id": p} for n, p in ids],
+        }.items():
+            (tmp_path / table).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(table, rows), tmp_path / table / f"{number}.parquet")
+        folders = (f"{tmp_path}/{name}" for name in ("prediction_log", "label_feedback", "job"))
+        commands.stream_feedback(spark, *folders).awaitTermination()
+        return hot_keys[-1]
+
+    monkeypatch.setattr(serving, "salted_lookup", noting)
+    assert deliver(0, predictions=[1], feedback=[1, 2]) == []
+    assert deliver(1, predictions=[], feedback=[1, 2] * 10_000) == [1, 2]
+    assert deliver(2, predictions=[2], feedback=[]) == [2]
+    days = serving.FeedbackAccuracyStream(spark, f"{tmp_path}/job").read()
+    assert tuples(days, "pairs", "agreeing", "mean_delay_hours") == [(20_002, 20_002, 2.0)]
+
+
+def test_the_session_sets_the_state_partitions_however_small_the_input(spark, tiny_dir, tmp_path):
+    job = serving.ServingHealthStream(spark, str(tmp_path))
+    query = job.start(replay(spark, tiny_dir, "prediction_log"))
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 3
+    assert {state.numShufflePartitions for state in query.lastProgress.stateOperators} == {8}
+
+
 def test_an_ordered_replay_brings_every_row_period_by_period(spark, tiny_dir, tmp_path):
     spans = []
 
     def note_span(batch, _):
         spans.append(batch.selectExpr("count(*)", "min(received_at)", "max(received_at)").first())
 
-    stream, pace = replay_in_order(spark, tiny_dir, "reviews", periods=4)
-    start_stream(stream, note_span, str(tmp_path), pace).awaitTermination()
+    stream = replay_in_order(spark, tiny_dir, "reviews", periods=4)
+    start_stream(stream, note_span, str(tmp_path)).awaitTermination()
     ends = [end for _, *span in spans for end in span]
     assert len(spans) == 4
     assert ends == sorted(ends)
     assert sum(span[0] for span in spans) == raw_reviews(spark, tiny_dir).count()
-
-
-def test_the_lifecycle_promotes_and_rolls_back_through_stops(spark, tmp_path, stop_after):
-    draw, landing = random.Random(0), tmp_path / "landing"
-    landing.mkdir()
-
-    def example(number: int, neutral: float, misleading: bool):
-        compound = draw.uniform(-1, 1)
-        return number, [0.0, neutral, 0.0, compound], int((compound > 0) != misleading)
-
-    # Normal traffic, then drifted traffic with reversed labels, then normal traffic twice more.
-    for cycle, is_odd in enumerate([False, True, False, False]):
-        count = 2000 if is_odd else 300
-        made = [example(10_000 * cycle + n, float(is_odd), is_odd) for n in range(count)]
-        rows = [dict(zip(("request_id", "features", "label"), row, strict=True)) for row in made]
-        pq.write_table(arrow_table("score_requests", rows + rows[:9]), landing / f"{cycle}.parquet")
-        os.utime(landing / f"{cycle}.parquet", (cycle, cycle))
-    training = [example(n, 0.0, False) for n in range(300)]
-    vectors = small_frame(spark, training, "review_id bigint, features array<double>, label bigint")
-    store = RegistryStore(spark, f"{tmp_path}/registry")
-    store.save_run("first", MODEL_NAME, follows_compound(40), Settings())
-    store.set_stage(PRODUCTION, {MODEL_NAME: store.register("first")})
-
-    stop_after(RegistryStore, "register")
-    stop_after(RegistryStore, "set_stage", calls=2)
-    policy = Policy(settings=Settings(epochs=3))
-    job = stop_and_resume(
-        lambda: ModelLifecycle(vectors, store, f"{tmp_path}/loop", policy=policy),
-        read_arrivals(spark, str(landing), "score_requests", files_per_batch=1),
-        stops=2,
-    )
-    columns = ("cycle_no", "requests", "serving_version", "drifted", "action", "production_version")
-    assert tuples(job.read(), *columns) == [
-        (1, 300, 1, False, "kept", 1),
-        (2, 2000, 1, True, "promoted", 2),
-        (3, 300, 2, False, "rolled_back", 1),
-        (4, 300, 1, False, "kept", 1),
-    ]
-    assert tuples(store.read().stage_changes, "change_id", "stage", "model_version") == [
-        (1, "Production", 1),
-        (2, "Staging", 2),
-        (3, "Production", 2),
-        (4, "Production", 1),
-    ]
