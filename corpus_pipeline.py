@@ -5,6 +5,8 @@ on all that the stage before it kept. All but the last return the columns that t
 whatever these are called. No stage fails on an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from reelmood.llm import quality_rules, queries
 from reelmood.llm.decontamination import drop_contaminated
 from reelmood.llm.frames import spare_name
 from reelmood.llm.jaccard import drop_near_duplicates
-from reelmood.llm.packing import pack_documents
+from reelmood.llm.packing import assemble_sequences, pack_documents
 from reelmood.llm.surrogates import replace_personal_data
 from reelmood.sources.inputs import read_input
 from reelmood.workspace import materialize
@@ -71,3 +73,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and write the training sequences, padded with the end-of-document id."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("reelmood corpus pipeline").getOrCreate()
+    sequences = assemble_sequences(run(spark, options.data), pad_id=queries.END_OF_DOCUMENT)
+    sequences.write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
