@@ -4,6 +4,8 @@ A mention is a sequence of parts. Some are entities to replace, such as a family
 carry only its format or gender and stay, such as a title, a country code or ``password=``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,6 +53,9 @@ _GROUP = "[0-9A-Fa-f]{1,4}"
 _SHORTENED = f"(?:{_GROUP}:){{0,4}}:(?:{_GROUP}:){{0,4}}"
 _VALUE = r"""[^\s"',;]"""
 
+# A colon is common in prose, so the value after one must be quoted or have a digit.
+_ASSIGNS = rf"""(?:= ?|: ?(?=["']|{_VALUE}{{0,64}}\d))"""
+
 # The parts of a mention: the kind of entity, or None for what stays, and a pattern.
 Form = list[tuple[str | None, str]]
 
@@ -60,7 +65,7 @@ _IDENTIFIERS: list[Form] = [
         (None, r"\p{L}{2,24}"),
     ],
     [
-        (None, rf"""(?i:{_any_of(_CREDENTIALS)})["']? ?(?:= ?|: ?(?=["']|{_VALUE}*\d))["']?+"""),
+        (None, rf"""(?i:{_any_of(_CREDENTIALS)})["']? ?{_ASSIGNS}["']?+"""),
         ("secret", rf"(?={_VALUE}{{0,8}}[\p{{L}}\d]){_VALUE}{{6,}}"),
     ],
     [(None, "(?:AKIA|ASIA)"), ("secret", f"[A-Z0-9]{{16}}{_END}")],
@@ -115,30 +120,30 @@ _MENTION = (
 
 
 def find_mentions(text: Column) -> Column:
-    """A struct of the text's ``mentions`` in order, and the personal ``names`` among them."""
-
-    def with_lone_names(mentions: Column) -> Column:
-        persons = F.filter(mentions, lambda mention: mention.rlike(f"^(?:{_pattern(_PERSONS)})$"))
-        words = F.transform(persons, lambda m: F.split(F.regexp_replace(m, f"^{_TITLE}", ""), " "))
-
-        def both(names: Column) -> Column:
-            again = F.regexp_extract_all(text, _with_names(names), 0)
-            found = F.when(F.size(names) > 0, again).otherwise(mentions)
-            return F.struct(found.alias("mentions"), names.alias("names"))
+    """The mentions in a text, in order."""
+    return _search(text, lambda found: found, lambda fuller: F.regexp_extract_all(text, fuller, 0))
 
-        return let(F.sort_array(F.array_distinct(F.flatten(words)), asc=False), both)
 
-    return let(F.regexp_extract_all(text, F.lit(_MENTION), 0), with_lone_names)
+def between_mentions(text: Column) -> Column:
+    """What lies before, between and after the mentions of :func:`find_mentions`."""
+    return _search(text, lambda _: F.split(text, _MENTION), lambda fuller: F.split(text, fuller))
 
 
-def between_mentions(text: Column, names: Column) -> Column:
-    """What lies before, between and after the mentions of :func:`find_mentions`."""
-    personal = F.split(text, _with_names(names))
-    return F.when(F.size(names) > 0, personal).otherwise(F.split(text, _MENTION))
+def _search(
+    text: Column,
+    from_mentions: Callable[[Column], Column],
+    from_pattern: Callable[[Column], Column],
+) -> Column:
+    """Search once. If that finds persons, go on with a pattern that has their names alone too."""
 
+    def with_lone_names(mentions: Column) -> Column:
+        persons = F.filter(mentions, lambda mention: mention.rlike(f"^(?:{_pattern(_PERSONS)})$"))
+        words = F.transform(persons, lambda m: F.split(F.regexp_replace(m, f"^{_TITLE}", ""), " "))
+        names = F.array_join(F.sort_array(F.array_distinct(F.flatten(words)), asc=False), "|")
+        fuller = F.concat(F.lit(f"{_MENTION}|{_START}(?:"), names, F.lit(f"){_END}"))
+        return F.when(F.size(persons) > 0, from_pattern(fuller)).otherwise(from_mentions(mentions))
 
-def _with_names(names: Column) -> Column:
-    return F.concat(F.lit(f"{_MENTION}|{_START}(?:"), F.array_join(names, "|"), F.lit(f"){_END}"))
+    return let(F.regexp_extract_all(text, F.lit(_MENTION), 0), with_lone_names)
 
 
 def parts_of(mention: Column) -> Column:

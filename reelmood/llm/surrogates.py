@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmood.errors import ReelmoodError
 from reelmood.llm import lookalikes
 from reelmood.llm.entities import between_mentions, find_mentions, parts_of
-from reelmood.llm.frames import Scratch, broadcast_if_light, lookup, spare_name, with_fields
+from reelmood.llm.frames import Scratch, broadcast_if_light, lookup, spare_name
 
 MAX_ATTEMPTS = 64
 
@@ -75,12 +75,10 @@ def _with_edits(docs: DataFrame, key: bytes) -> tuple[DataFrame, str]:
     if not key:
         raise ValueError("the key must not be empty")
     row_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    found = with_fields(docs.select(row_key.alias("key"), "text"), find_mentions(F.col("text")))
-    mentions = found.select("key", "names", F.posexplode("mentions").alias("mention", "whole"))
+    found = F.posexplode(find_mentions(F.col("text"))).alias("mention", "whole")
+    mentions = docs.select(row_key.alias("key"), found)
     parts = mentions.select("*", F.posexplode(parts_of(F.col("whole"))).alias("place", "part"))
-    parts = parts.selectExpr(
-        "key", "mention", "place", "part.*", "IF(mention + place = 0, names, NULL) AS names"
-    )
+    parts = parts.select("key", "mention", "place", "part.*")
     kind = F.when(F.col("surface") != "", F.col("kind"))
     value = lookalikes.canonical(F.col("kind"), F.col("surface"))
 
@@ -92,7 +90,6 @@ def _with_edits(docs: DataFrame, key: bytes) -> tuple[DataFrame, str]:
         private = private.join(table, ["kind", "value"]).withColumn("surface", respelt)
         edit = F.struct(
             F.collect_set(F.struct("mention", "place", "surface")).alias("parts"),
-            F.max("names").alias("names"),
             (F.max("mention") + 1).cast("bigint").alias("n_entities"),
             F.sort_array(F.collect_set("kind")).alias("kinds"),
         )
@@ -111,6 +108,6 @@ def _rewritten(edit: Column) -> Column:
         fields = {"mention": mention, "place": F.lit(-1), "surface": surface}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    between = F.transform(between_mentions(F.col("text"), edit["names"]), before_mention)
+    between = F.transform(between_mentions(F.col("text")), before_mention)
     text = F.array_join(F.sort_array(F.concat(between, edit["parts"]))["surface"], "")
     return F.when(edit.isNull(), F.col("text")).otherwise(text)
