@@ -17,6 +17,9 @@ from reelmood.llm.words import chunks
 from reelmood.operators.joins import broadcast_if_small
 from reelmood.workspace import cached
 
+# The driver receives one vector of parameters from each worker.
+MAX_WORKERS = 32
+
 # Updates the parameters in place from chunks of ``text`` and ``label``, given the epoch's number.
 Learner = Callable[[np.ndarray, Iterable[pa.RecordBatch], int], None]
 
@@ -38,13 +41,12 @@ def train_by_mixing(
 ) -> np.ndarray:
     """The parameters after some epochs over the result of :func:`fetch_examples`.
 
-    The driver receives one vector per worker and epoch, and never an example. Without examples the
-    parameters stay as they were.
+    No example reaches the driver. Without examples the parameters stay as they were.
     """
     parameters, rows = start, examples.count()
     if not rows:
         return parameters
-    workers = -(-rows // rows_per_worker)
+    workers = min(MAX_WORKERS, -(-rows // rows_per_worker))
     dealt = examples.withColumn("worker", F.expr(f"int(pmod(xxhash64(text_key), {workers}))"))
     dealt = dealt.repartitionById(workers, "worker").sortWithinPartitions("text_key", "label")
     with cached(dealt.select("text", "label")) as shares:

@@ -103,7 +103,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text and not self.elements[self._open[-1]].is_hidden:
-            self._pieces.append(unescape(text))
+            self._pieces.append(_decoded(text) if "&" in text else text)
             self._characters[bool(self._depths.get("a"))] += len(text.strip())
 
     def _end_block(self) -> None:
@@ -162,6 +162,11 @@ class Page:
         self._depths.setdefault(tag, []).append(depth)
 
 
+def _decoded(text: str) -> str:
+    # Eight digits are beyond Unicode already, and Python refuses to parse thousands.
+    return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+
+
 def _read_attributes(tag: str, attributes: str) -> tuple[str, bool]:
     """The role that an element claims, and whether it is hidden."""
     words, is_hidden = set(), tag in _UNSEEN

@@ -76,6 +76,7 @@ def test_any_tag_soup_is_read(pieces):
 
 def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text("<article>" + "<p>One line.</p>" * 20_000).count("line") == 20_000
+    assert main_text(f"<article>A &#{'9' * 5_000}; &#{'0' * 5_000}66;.") == "A \ufffd B."
     assert main_text("<div><b>" * 20_000 + BODY) == ARTICLE
 
 

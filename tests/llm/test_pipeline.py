@@ -33,7 +33,7 @@ def tables(tmp_path_factory) -> str:
     return write_inputs(folder, documents=documents, labels=labels)
 
 
-def test_each_stage_takes_effect(spark, tables, monkeypatch):
+def test_each_stage_takes_effect(spark, tables, monkeypatch, tmp_path):
     outputs = []
 
     def recording(rows, name):
@@ -41,7 +41,9 @@ def test_each_stage_takes_effect(spark, tables, monkeypatch):
         return outputs[-1]
 
     monkeypatch.setattr(corpus_pipeline, "materialize", recording)
-    pieces = corpus_pipeline.run(spark, tables)
+    corpus_pipeline.main([tables, f"{tmp_path}/sequences"])
+    pieces, sequences = outputs[-1], spark.read.parquet(f"{tmp_path}/sequences")
+    assert tuples(sequences.groupBy().sum("n_tokens")) == tuples(pieces.groupBy().sum("length"))
     survivors = [{doc_id for (doc_id,) in tuples(rows, "doc_id")} for rows in outputs]
     lost = [set(TEXTS | CLEAN) - kept for kept in survivors]
     assert lost == [{11}, {11, 12}, *[{11, 12, 13}] * 3]
