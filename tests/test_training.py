@@ -133,7 +133,7 @@ def test_many_workers_learn_a_curved_boundary(spark):
 
 
 def test_partial_results_are_summed_as_a_tree(examples):
-    with sharded(examples, "review_id", shards=11) as shards:
+    with sharded(examples, "review_id", settings=Settings(rows_per_worker=9), shards=11) as shards:
         sums = shards.total(lambda shard: np.array([len(shard.labels), 2**shard.number]), fan_in=3)
     assert sums.tolist() == [examples.count(), 2**11 - 1]
 
