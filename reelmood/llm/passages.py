@@ -11,6 +11,7 @@
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -136,6 +137,17 @@ def minimizers(grams: Ragged, window: int) -> np.ndarray:
     return np.flatnonzero(chosen)
 
 
+def _thinned(keys: np.ndarray, rows: np.ndarray, positions: np.ndarray, every: int) -> tuple:
+    """Of a run of equal seeds, only the first and the last in ``every`` so many positions.
+
+    One word said over and over would otherwise have a seed at each of them.
+    """
+    is_kept = np.zeros(len(keys), bool)
+    firsts = run_starts(keys, rows, positions // every)
+    is_kept[firsts] = is_kept[firsts - 1] = True
+    return keys[is_kept], rows[is_kept], positions[is_kept].astype(np.int32)
+
+
 def _suspects(texts: DataFrame, settings: PassageSettings, scratch: Scratch) -> DataFrame:
     """The texts with a cluster of shared short seeds, as word hashes and those seeds' positions."""
 
@@ -144,8 +156,10 @@ def _suspects(texts: DataFrame, settings: PassageSettings, scratch: Scratch) ->
             grams = SpanHasher(split_words(chunk["text"]).hashes).ngrams(settings.seed_words)
             places = minimizers(grams, settings.window)
             rows = grams.rows[places]
-            holders = chunk["doc_id"].to_numpy()[rows]
-            yield key_batch(grams.values[places], holders, position=places - grams.offsets[rows])
+            keys, rows, positions = _thinned(
+                grams.values[places], rows, places - grams.offsets[rows], settings.window
+            )
+            yield key_batch(keys, chunk["doc_id"].to_numpy()[rows], position=positions)
 
     def short_hashes(chunk: pa.Array) -> pa.Array:
         words = split_words(chunk).hashes
@@ -157,7 +171,7 @@ def _suspects(texts: DataFrame, settings: PassageSettings, scratch: Scratch) ->
     )
     is_cluster = f"get(seeds, n + {settings.min_seeds - 1}) - first <= {2 * settings.min_words}"
     seeds = scratch.store(seeds.where(f"size(filter(seeds, (first, n) -> {is_cluster})) > 0"))
-    suspects = texts.join(broadcast_if_light(seeds, 4 * F.size("seeds")), "doc_id").select(
+    suspects = texts.join(seeds, "doc_id").select(
         "doc_id",
         "seeds",
         text_digest().alias("text_digest"),
@@ -174,7 +188,8 @@ def _seeds(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.Reco
     short = (words.offsets[shared.rows] + shared.values)[fits]
 
     # Every window of k-mers inside an exact repeat has a shared seed.
-    total, windows = len(words.values), settings.min_words - settings.seed_words - settings.window + 2
+    total = len(words.values)
+    windows = settings.min_words - settings.seed_words - settings.window + 2
     seeds_before = offsets_of(np.bincount(short, minlength=total + settings.window))
     gaps_before = offsets_of(seeds_before[settings.window :][:total] == seeds_before[:total])
     long = np.flatnonzero(words.remaining >= settings.min_words)
@@ -182,7 +197,7 @@ def _seeds(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.Reco
 
     for places, length in ((short, settings.seed_words), (long, settings.min_words)):
         keys, rows = hasher.spans(places, length), words.rows[places]
-        positions = (places - words.offsets[rows]).astype(np.int32)
+        keys, rows, positions = _thinned(keys, rows, places - words.offsets[rows], length)
         codes, _ = pd.factorize(keys + rows.view(np.uint64))
         firsts = run_starts(np.maximum.accumulate(codes))
         columns = {name: batch[name].take(rows) for name in ("doc_id", "row")}
@@ -218,47 +233,66 @@ def _matches(originals: DataFrame, settings: PassageSettings, scratch: Scratch)
     return seeds.join(sources, "key").where("doc_id > source_doc_id")
 
 
-def _runs(starts: np.ndarray, sources: np.ndarray, lengths: np.ndarray) -> list[chaining.Match]:
-    """The matches of two texts in order, with those that overlap on one diagonal united."""
-    order = np.lexsort((starts, sources - starts))
-    starts, lengths = starts[order].astype(np.int64), lengths[order]
-    shifts = sources[order] - starts
-    lows = (shifts << 32) + starts
-    highs = np.maximum.accumulate(lows + lengths)
+def _runs(
+    source_rows: np.ndarray, starts: np.ndarray, sources: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """A text's matches as rows of these four numbers, united where they overlap on a diagonal."""
+    order = np.lexsort((starts, sources - starts, source_rows))
+    matches = np.stack([source_rows, starts, sources, lengths], axis=1)[order]
+    diagonal = np.zeros(len(matches), np.int64)
+    diagonal[run_starts(matches[:, 0], matches[:, 2] - matches[:, 1])] = 1
+    lows = (diagonal.cumsum() << 32) + matches[:, 1]
+    highs = np.maximum.accumulate(lows + matches[:, 3])
     opens = np.concatenate([[True], lows[1:] > highs[:-1]])
-    lengths = highs[np.concatenate([opens[1:], [True]])] - lows[opens]
-    return sorted(zip(starts[opens].tolist(), (starts + shifts)[opens].tolist(), lengths.tolist()))
+    return np.column_stack([matches[opens, :3], highs[np.roll(opens, -1)] - lows[opens]])
+
+
+def _needed(runs: np.ndarray, min_words: int) -> np.ndarray:
+    """The fewest long runs that cover what all long runs cover, and the short runs that add to it.
+
+    A text that repeats itself matches its source on a new diagonal at every word.
+    """
+    runs = runs[np.argsort(runs[:, 1], kind="stable")]
+    starts, ends, is_long = runs[:, 1], runs[:, 1] + runs[:, 3], runs[:, 3] >= min_words
+    reach = np.maximum.accumulate(np.where(is_long, ends, 0))
+    is_open, chosen, done = np.ones(ends.max(), bool), np.zeros(len(runs), bool), 0
+    while done < reach[-1]:
+        resume = max(done, starts[np.searchsorted(reach, done, "right")])
+        done = reach[np.searchsorted(starts, resume, "right") - 1]
+        furthest = np.searchsorted(reach, done)
+        chosen[furthest], is_open[starts[furthest] : done] = True, False
+    open_before = offsets_of(is_open)
+    return runs[chosen | (open_before[ends] > open_before[starts])]
 
 
 def _chains(matches: DataFrame, settings: PassageSettings) -> DataFrame:
     """``row``, ``source_row`` and a ``chain`` of their matches, with a number for each chain."""
-    names = ("position", "source_position", "length")
-
-    def worthwhile(runs: list[chaining.Match]) -> Iterator[list[chaining.Match]]:
-        """Chains of more than one seed, unless better ones already cover them exactly."""
-        certain = np.zeros(max(start + length for start, _, length in runs), bool)
-        for chain in chaining.chains(runs, max_gap=2 * settings.min_words):
-            low, high = chain[0][0], chain[-1][0] + chain[-1][2]
-            if high - low > settings.seed_words and not certain[low:high].all():
-                for start, _, length in chain:
-                    certain[start : start + length] |= length >= settings.min_words
-                yield chain
+    names = ("source_row", "position", "source_position", "length")
+
+    def chains_of(source_rows: np.ndarray, *places: np.ndarray) -> Iterator[tuple[int, list]]:
+        """One text's chains with each source, except those that are a single short seed."""
+        ranks, sources = pd.factorize(source_rows)
+        runs = sorted(map(tuple, _needed(_runs(ranks, *places), settings.min_words).tolist()))
+        for rank, own in groupby(runs, key=lambda run: run[0]):
+            for chain in chaining.chains([run[1:] for run in own], max_gap=2 * settings.min_words):
+                if sum(run[2] for run in chain) >= min(settings.seed_words + 1, settings.min_words):
+                    yield sources[rank], chain
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chain_type = pa.list_(pa.list_(pa.int32()))
+        record = pa.struct({"row": pa.int64(), "source_row": pa.int64(), "chain": chain_type})
         for batch in batches:
             columns = [Ragged.from_arrow(batch[name]) for name in names]
-            pairs, found = [], []
-            for pair in range(len(batch)):
-                found += worthwhile(_runs(*(column[pair] for column in columns)))
-                pairs += [pair] * (len(found) - len(pairs))
-            rows = batch.select(["row", "source_row"]).take(pa.array(pairs, pa.int64()))
-            yield rows.append_column("chain", pa.array(found, pa.list_(pa.list_(pa.int32()))))
-
-    pairs = matches.groupBy("row", "source_row").agg(F.collect_list(F.struct(*names)).alias("all"))
-    pairs = pairs.where(f"size(all) > 1 OR all[0].length >= {settings.min_words}")
-    found = pairs.select("row", "source_row", *(f"all.{name}" for name in names)).mapInArrow(
-        emit, "row bigint, source_row bigint, chain array<array<int>>"
-    )
+            found = [
+                (row, *chain)
+                for place, row in enumerate(batch["row"].to_pylist())
+                for chain in chains_of(*(column[place] for column in columns))
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(found, record))
+
+    in_order = F.sort_array(F.collect_list(F.struct("source_doc_id", *names))).alias("all")
+    texts = matches.groupBy("row").agg(in_order).select("row", *(f"all.{name}" for name in names))
+    found = texts.mapInArrow(emit, "row bigint, source_row bigint, chain array<array<int>>")
     return found.withColumn("number", F.monotonically_increasing_id())
 
 
