@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` vocabulary file, with each distinct word encoded only once."""
 
 import json
+import re
 from itertools import chain
 
 import numpy as np
@@ -14,27 +15,31 @@ from reelmood.llm.words import Words
 # The memory of encoded words starts afresh once it holds this many ids.
 MAX_REMEMBERED_IDS = 1 << 23
 
-# The split rule of word-level BPE vocabularies. No piece that it keeps contains white space.
+# The steps of word-level BPE vocabularies. No piece that the split keeps contains white space.
 _WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SPLIT = {"pattern": {"Regex": _WORD_PIECES}, "behavior": "Removed", "invert": True}
+_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
+# Those steps split such a word into its letters and its marks, and respell them one by one.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?]*)")
+
 
 def encodes_word_by_word(definition: dict) -> bool:
     """Whether a tokenizer's definition proves that a text's ids are those of its words in turn."""
 
     def steps(name: str, plural: str) -> list[dict]:
-        stage = definition.get(name)
-        return stage.get(plural, [stage]) if stage else []
+        stage = definition.get(name) or {}
+        return stage.get(plural) or [stage]
 
-    first = next(iter(steps("pre_tokenizer", "pretokenizers")), {})
-    keeps_pieces = {"pattern": {"Regex": _WORD_PIECES}, "behavior": "Removed", "invert": True}
+    split, *further = steps("pre_tokenizer", "pretokenizers")
+    added = [token["content"] for token in definition["added_tokens"]]
+    harmless = ({"type": "NFC"}, {"type": "Lowercase"}, _SQUEEZE_SPACES)
     return (
-        (first.get("type") in ("Whitespace", "WhitespaceSplit") or keeps_pieces.items() <= first.items())
-        and all(
-            step["type"] in ("NFC", "NFD", "Lowercase") or step == _SQUEEZE_SPACES
-            for step in steps("normalizer", "normalizers")
-        )
-        and not any(c.isspace() for token in definition["added_tokens"] for c in token["content"])
+        _SPLIT.items() <= split.items()
+        and all(_BYTES.items() <= step.items() for step in further)
+        and all(step in harmless for step in steps("normalizer", "normalizers"))
+        and not any(re.search(r"\s", token) or _PLAIN_WORD.fullmatch(token) for token in added)
     )
 
 
@@ -46,12 +51,15 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = encodes_word_by_word(json.loads(definition))
+        plain = filter(_PLAIN_WORD.fullmatch, map(chr, range(256))) if self._by_word else ()
+        self._spelling = {ord(char): self._respelt(char) for char in plain}
+        self._model = self._tokenizer.model
         self._forget()
 
     def encode(self, texts: pa.Array, words: Words) -> Ragged:
         """A row of ids for each text, given its words as written. A null text has none."""
         if not self._by_word:
-            return self._encode_each([text or "" for text in texts.to_pylist()])
+            return _as_ragged([self._text_ids(text or "") for text in texts.to_pylist()])
         if len(self._ids.values) > MAX_REMEMBERED_IDS:
             self._forget()
         codes, distinct = pd.factorize(words.hashes.values, sort=True)
@@ -60,16 +68,25 @@ class Encoder:
         example = np.empty(len(distinct), np.int64)
         example[codes] = np.arange(len(codes))
         spans = zip(words.starts[example[is_new]].tolist(), words.ends[example[is_new]].tolist())
-        encoded = self._encode_each([words.data[start:end].decode() for start, end in spans])
+        encoded = _as_ragged([self._word_ids(words.data[a:b].decode()) for a, b in spans])
         self._remember(places[is_new], distinct[is_new], encoded)
 
         per_word = self._ids.take(self._rows[np.searchsorted(self._hashes, distinct)][codes])
         return Ragged(per_word.values, per_word.offsets[words.hashes.offsets])
 
-    def _encode_each(self, texts: list[str]) -> Ragged:
-        rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        sizes = np.fromiter(map(len, rows), np.int64)
-        return Ragged(np.fromiter(chain.from_iterable(rows), np.uint32), offsets_of(sizes))
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_ids(self, word: str) -> list[int]:
+        """Plain words go straight to the model; the steps before it take most of the time."""
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._text_ids(word)
+        pieces = [piece.translate(self._spelling) for piece in plain.groups() if piece]
+        return [token.id for piece in pieces for token in self._model.tokenize(piece)]
+
+    def _respelt(self, char: str) -> str:
+        normal = self._tokenizer.normalizer.normalize_str(char)
+        return self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]
 
     def _remember(self, places: np.ndarray, hashes: np.ndarray, ids: Ragged) -> None:
         self._hashes = np.insert(self._hashes, places, hashes)
@@ -79,4 +96,9 @@ class Encoder:
 
     def _forget(self) -> None:
         self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self._ids = self._encode_each([])
+        self._ids = _as_ragged([])
+
+
+def _as_ragged(rows: list[list[int]]) -> Ragged:
+    sizes = np.fromiter(map(len, rows), np.int64)
+    return Ragged(np.fromiter(chain.from_iterable(rows), np.uint32), offsets_of(sizes))
