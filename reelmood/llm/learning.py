@@ -17,7 +17,7 @@ from reelmood.llm.words import chunks
 from reelmood.operators.joins import broadcast_if_small
 from reelmood.workspace import cached
 
-# The driver receives one vector of parameters from each worker.
+# One vector of parameters is collected from each worker.
 MAX_WORKERS = 32
 
 # Updates the parameters in place from chunks of ``text`` and ``label``, given the epoch's number.
@@ -41,7 +41,7 @@ def train_by_mixing(
 ) -> np.ndarray:
     """The parameters after some epochs over the result of :func:`fetch_examples`.
 
-    No example reaches the driver. Without examples the parameters stay as they were.
+    No example is ever collected. Without examples the parameters stay as they were.
     """
     parameters, rows = start, examples.count()
     if not rows:

@@ -35,8 +35,8 @@ def pack_documents(
 
     A document is the ids of its text followed by ``end_id``. A piece has ``doc_id``, the document's
     ``curve_key`` and ``doc_tokens``, its ``start`` there, its ``length``, its ``sequence_id`` and
-    ``offset`` there, and its ``ids`` as little-endian 32-bit integers. Only the driver has to be
-    able to read ``tokenizer_file``.
+    ``offset`` there, and its ``ids`` as little-endian 32-bit integers. Executors need no copy of
+    ``tokenizer_file``.
 
     A null or empty text is the end id alone, and a long one runs through as many sequences as it
     needs. Equal keys are ordered by id. Repeated rows and rows with a null id are each packed.

@@ -1,6 +1,6 @@
 """Shards of equal bytes through fixed virtual slots and a stored, versioned slot-to-shard map.
 
-Records hash into a fixed number of slots. Only the bytes of each slot reach the driver, which deals
+Records hash into a fixed number of slots. Only the bytes of each slot are collected, to deal
 the slots to shards. Rebalancing edits that map, so it moves a few whole slots and nothing else.
 
 Everything that touches the records is a built-in Spark expression.
