@@ -24,7 +24,7 @@ from reelmood.llm.learning import fetch_examples, text_key, train_by_mixing
 from reelmood.llm.ragged import Ragged, offsets_of, ranges
 from reelmood.llm.words import Words, chunks, mix, per_text, read_bytes, split_words
 from reelmood.operators.ranking import top_per_group
-from reelmood.workspace import collect_at_most
+from reelmood.workspace import collect_at_most, small_frame
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -114,13 +114,7 @@ def train_language_model(
     rows left, the model knows no language. With none to calibrate on, it rejects nothing.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    listed = collect_at_most(usable.select("lang").distinct(), MAX_LANGUAGES)
-    if listed is None:
-        raise ReelmoodError(f"lang has more than {MAX_LANGUAGES} values")
-    languages = sorted(row.lang for row in listed)
-    label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    known = usable.select(text_key(), label.alias("label")).distinct()
-    chosen = top_per_group(known, ["label"], "text_key", settings.texts_per_language, "place")
+    languages, chosen = _sample(usable, settings.texts_per_language)
 
     # The embeddings and the softmax layer, transposed, are the rows of one matrix.
     shape = (settings.buckets + max(len(languages), 1), settings.dimensions)
@@ -144,6 +138,27 @@ def train_language_model(
     return LanguageModel(languages, embeddings, output, *calibration)
 
 
+def _sample(docs: DataFrame, wanted: int) -> tuple[list[str], DataFrame]:
+    """The languages, and ``label``, ``text_key`` and ``place`` of each one's lowest text keys.
+
+    Keys are uniform, so a language's count tells below which key to look. That way the texts of a
+    large language never gather in one task.
+    """
+    keyed = docs.select("lang", text_key())
+    counts = keyed.groupBy("lang").agg(F.approx_count_distinct("text_key"))
+    listed = collect_at_most(counts, MAX_LANGUAGES)
+    if listed is None:
+        raise ReelmoodError(f"lang has more than {MAX_LANGUAGES} values")
+    bounds = [
+        (lang, label, 2.0**64 * ((2 * wanted + 100) / count - 0.5))
+        for label, (lang, count) in enumerate(sorted(listed))
+    ]
+    table = small_frame(docs.sparkSession, bounds, "lang string, label bigint, bound double")
+    low = keyed.join(F.broadcast(table), "lang").where("text_key <= bound")
+    known = low.select("label", "text_key").distinct()
+    return [row[0] for row in bounds], top_per_group(known, ["label"], "text_key", wanted, "place")
+
+
 def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), _ONLY_LETTERS)
 
