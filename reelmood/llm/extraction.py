@@ -19,7 +19,7 @@ from reelmood.llm.mincut import source_side
 from reelmood.llm.page_blocks import Element, Page
 from reelmood.llm.words import per_text
 
-# Log-odds that a block is content, per unit of each feature.
+# Log-odds that a block is content, per unit of each feature, before ``block_training`` fits them.
 BLOCK_WEIGHTS = {
     "bias": -3.0,
     "in_furniture": -14.0,

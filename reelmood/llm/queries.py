@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.llm import quality_rules, sharding
+from reelmood.llm.block_training import train_block_weights
 from reelmood.llm.decontamination import find_contamination
 from reelmood.llm.extraction import extract_main_text
 from reelmood.llm.jaccard import similarity_classes
@@ -62,9 +63,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article of every web page."""
+    """The article of every web page, by a classifier fitted to the pages that mark theirs."""
     reader = spark.read.schema("page_id bigint, url string, html string")
-    extracted = extract_main_text(reader.parquet(input_path(data_dir, "pages")))
+    pages = reader.parquet(input_path(data_dir, "pages"))
+    extracted = extract_main_text(pages, train_block_weights(pages))
     return extracted.select("page_id", "url", "text", "n_chars", "n_blocks", "kept_blocks")
 
 
