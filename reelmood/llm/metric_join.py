@@ -19,6 +19,9 @@ from reelmood.operators.ranking import top_per_group
 BLOCK_LOAD = 1 << 20
 _LOAD = "size(shingles) + 256"
 
+# The centre of a large region is the shingles that most of this many of its members have.
+_CENTRE_VOTERS = 15
+
 _POINT = ("node", "copies", "shingles", "met_in")
 
 
@@ -32,13 +35,14 @@ def join_regions(
     has, for each task in which a ``node`` had a link, the ``root`` that it reached there and the
     copies that it was ``linked`` to. A pair counts only in the first region that has both.
 
-    A region too large for a task is split into Voronoi cells, again and again. Where pivots no
-    longer separate it, as in a crowd of near copies, it is cut into tiles instead.
+    A region too large for a task first has the links inside its core settled without comparisons.
+    It is then split into Voronoi cells, again and again, or where pivots no longer separate it,
+    cut into tiles.
     """
     points = points.selectExpr(
         "string(region) AS region", *_POINT, "true AS is_resident", "bigint(NULL) AS parent_load"
     )
-    tiles = []
+    tiles, settled = [], None
     while True:
         points = scratch.store(points)
         loads = points.groupBy("region").agg(
@@ -61,8 +65,49 @@ def join_regions(
         )
         tiles.append(_tiles(sized.where("NOT splits AND resident_blocks > 0")))
         if large.where("splits").isEmpty():
-            return _join_tiles(reduce(DataFrame.unionByName, tiles), threshold)
-        points = _split(sized.where("splits"), threshold)
+            found = _join_tiles(reduce(DataFrame.unionByName, tiles), threshold)
+            return found if settled is None else found.unionByName(settled)
+        if settled is None:
+            points, settled = _settle_cores(sized.where("splits"), threshold, scratch)
+        else:
+            points = _split(sized.where("splits"), threshold)
+
+
+def _settle_cores(
+    points: DataFrame, threshold: Fraction, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Regions of residents with their cores turned into visitors, and the links inside the cores.
+
+    A core is the points within half the join radius of the region's centre. By the triangle
+    inequality any two of them link, so a crowd of near copies needs one distance per point instead
+    of one per pair. As visitors they still meet all the other points. A point that was in an
+    earlier region stays out of the core, since some of its pairs are counted there.
+    """
+
+    def per_block(regions: DataFrame, *columns: str) -> DataFrame:
+        return regions.selectExpr("region", *columns, "explode(sequence(0, blocks - 1)) AS block")
+
+    points = points.selectExpr("region", *_POINT, "parent_load", "resident_blocks AS blocks")
+    voters = top_per_group(points, ["region"], "xxhash64(node, region)", _CENTRE_VOTERS, "voter")
+    votes = voters.selectExpr("region", "blocks", "explode(shingles) AS shingle")
+    elected = votes.groupBy(votes.columns).count().where(f"2 * count > {_CENTRE_VOTERS}")
+    centres = elected.groupBy("region", "blocks").agg(F.collect_list("shingle").alias("centre"))
+
+    top, bottom = ((1 + threshold) / 2).as_integer_ratio()
+    common, both = "size(array_intersect(shingles, centre))", "(size(shingles) + size(centre))"
+    is_near = f"centre IS NOT NULL AND {common} * {top + bottom}L >= {both} * {top}L"
+    dealt = points.selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
+    dealt = dealt.join(per_block(centres, "centre"), ["region", "block"], "left")
+    dealt = dealt.selectExpr("*", f"NOT (size(met_in) = 0 AND {is_near}) AS is_resident")
+    dealt = scratch.store(dealt.drop("centre"))
+
+    cores = dealt.where("NOT is_resident")
+    totals = cores.groupBy("region", "blocks").agg(
+        F.min("node").alias("root"), F.sum("copies").alias("total")
+    )
+    settled = cores.join(per_block(totals, "root", "total"), ["region", "block"])
+    settled = settled.selectExpr("node", "root", "total - copies AS linked").where("linked > 0")
+    return dealt.drop("block", "blocks"), settled
 
 
 def _split(points: DataFrame, threshold: Fraction) -> DataFrame:

@@ -59,6 +59,23 @@ def test_crowds_chains_and_boundary_cases_however_regions_are_split(spark, monke
     assert bool(splits) == (block_load < metric_join.BLOCK_LOAD)
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    crowd = [edited(prose(300, 1), 1, n) for n in range(200)]
+    fringe = [edited(prose(300, 1), 6, n) for n in range(5)]
+    texts = crowd + crowd[:20] + fringe
+
+    residents, join_tiles = [], metric_join._join_tiles
+
+    def counting(tiles, threshold):
+        residents.append(tiles.where("resides").select("node").distinct().count())
+        return join_tiles(tiles, threshold)
+
+    monkeypatch.setattr(metric_join, "_join_tiles", counting)
+    found = similarity_classes(corpus(spark, texts), block_load=8_000)
+    assert tuples(found) == plain_classes(texts, 5, Fraction(4, 5))
+    assert residents == [len(fringe)]
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (9, support.LONG_TEXT + " end", None, None, None)]
     docs = odd_documents(spark, rows)
