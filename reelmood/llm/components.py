@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.llm.frames import Scratch
+from reelmood.llm.skew import hot_keys, spread_join
 
 
 def smallest_reachable(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -27,7 +28,9 @@ def _lowest_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node past its root, at the lowest root of that root."""
     onward = _lowest_roots(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    hubs = hot_keys(edges.groupBy("root").count(), ["root"])
+    joined = spread_join(edges, onward, ["root"], hubs, ["node"], "left")
+    return joined.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

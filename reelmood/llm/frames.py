@@ -51,13 +51,18 @@ class Scratch:
             return materialize(rows, self._purpose)
 
 
+def is_light(side: DataFrame, row_bytes: Column) -> bool:
+    """Whether the bytes of a stored join side add up to little enough for a broadcast."""
+    total = side.select(F.sum(F.coalesce(row_bytes, F.lit(0)) + _ROW_BYTES)).first()[0]
+    return (total or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_light(side: DataFrame, row_bytes: Column) -> DataFrame:
     """Mark a stored join side for broadcast only after adding up its bytes.
 
     A heavier side is returned unmarked and joins through a shuffle, with the same result.
     """
-    total = side.select(F.sum(F.coalesce(row_bytes, F.lit(0)) + _ROW_BYTES)).first()[0]
-    return F.broadcast(side) if (total or 0) <= BROADCAST_BYTES else side
+    return F.broadcast(side) if is_light(side, row_bytes) else side
 
 
 def spare_name(rows: DataFrame, wanted: str) -> str:

@@ -6,18 +6,34 @@ boundary (see ``metric_join`` and ``voronoi``). Links are counted and merged whe
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.llm.components import smallest_reachable
-from reelmood.llm.frames import Scratch, broadcast_if_light, lookup, spare_name, text_digest
+from reelmood.llm.frames import Scratch, is_light, lookup, spare_name, text_digest
 from reelmood.llm.metric_join import BLOCK_LOAD, join_regions
 from reelmood.llm.neighbourhoods import neighbourhoods
+from reelmood.llm.skew import hot_keys, spread_join
 from reelmood.llm.words import WORD_PATTERN, per_text, shingle_sets
-from reelmood.operators.joins import broadcast_if_small
+
+
+class _Groups(NamedTuple):
+    """The ``root`` and ``n_links`` of each text with a link, by digest, and the hot digests."""
+
+    table: DataFrame
+    hot: dict[int, int]
+
+    def attach(self, rows: DataFrame, digest: Column, name: str) -> DataFrame:
+        """Add those two as a struct called ``name``, which is null for a row without links."""
+        if is_light(self.table, 2 * F.octet_length("key")):
+            return lookup(rows, digest, F.broadcast(self.table), name)
+        key = spare_name(rows, f"{name}_key")
+        keyed, table = rows.withColumn(key, digest), self.table.toDF(key, name)
+        return spread_join(keyed, table, [key], self.hot, ["doc_id"], "left").drop(key)
 
 
 def similarity_classes(
@@ -36,7 +52,7 @@ def similarity_classes(
     groups = _groups(docs, shingle_words, threshold, block_load)
     size = per_text(lambda texts: pa.array(shingle_sets(texts, shingle_words).sizes), "bigint")
     rows = docs.select("doc_id", text_digest().alias("digest"), size.alias("n_shingles"))
-    return lookup(rows, F.col("digest"), groups, "found").selectExpr(
+    return groups.attach(rows, F.expr("IF(n_shingles > 0, digest, NULL)"), "found").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(found.root.doc_id, doc_id) AS component_id",
@@ -54,33 +70,38 @@ def drop_near_duplicates(
     """
     groups = _groups(docs, shingle_words, threshold, block_load)
     name = spare_name(docs, "found")
-    rows, root = lookup(docs, text_digest(), groups, name), F.col(name)["root"]
+    digest = F.when(F.col("text").rlike(WORD_PATTERN), text_digest())
+    rows, root = groups.attach(docs, digest, name), F.col(name)["root"]
     leads = F.col("doc_id").eqNullSafe(root["doc_id"]) & (text_digest() == root["digest"])
     leaders = rows.where(leads).dropDuplicates([name])
     return rows.where(F.col(name).isNull()).union(leaders).drop(name)
 
 
-def _groups(docs: DataFrame, shingle_words: int, threshold: float, block_load: int) -> DataFrame:
-    """A lookup table from the digest of each text with a link to its ``root`` and ``n_links``."""
+def _groups(docs: DataFrame, shingle_words: int, threshold: float, block_load: int) -> _Groups:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select("doc_id", "text").where(F.col("text").rlike(WORD_PATTERN))
-    hashed = texts.select(F.xxhash64("text").alias("holder"), "text")
+    hashed = texts.withColumn("holder", F.xxhash64("text"))
 
     with Scratch(docs.sparkSession, "jaccard") as scratch:
-        valid = hashed.withColumn("text", F.make_valid_utf8("text"))
+        valid = hashed.select("holder", F.make_valid_utf8("text").alias("text"))
         regions = neighbourhoods(valid, shingle_words, exact, scratch)
         node = "struct(min(doc_id) IS NULL AS unnamed, min(doc_id) AS doc_id, digest) AS node"
-        copies = texts.select("doc_id", text_digest().alias("digest")).groupBy("digest")
+        copies = hashed.withColumn("digest", text_digest()).groupBy("digest", "holder")
         nodes = scratch.store(copies.agg(F.expr(node), F.count("*").alias("copies")))
 
-        related = hashed.join(broadcast_if_light(regions, 8 * F.size("regions")), "holder")
-        related = related.withColumn("digest", text_digest()).dropDuplicates(["digest"])
+        if is_light(regions, 8 * F.size("regions")):
+            related = hashed.join(F.broadcast(regions), "holder")
+        else:
+            hot = hot_keys(nodes, ["holder"], "copies")
+            related = spread_join(hashed, regions, ["holder"], hot, ["doc_id"])
+        related = related.select("text", "regions", text_digest().alias("digest"))
+        related = related.dropDuplicates(["digest"])
         shingles = per_text(
             lambda chunk: shingle_sets(chunk, shingle_words).to_arrow(np.int64), "array<bigint>"
         )
-        points = related.join(nodes, "digest").withColumn("shingles", shingles)
+        points = related.join(nodes.drop("holder"), "digest").withColumn("shingles", shingles)
         points = points.selectExpr("*", "posexplode(regions) AS (earlier, region)")
         points = points.withColumn("met_in", F.expr("slice(regions, 1, earlier)"))
         found = scratch.store(join_regions(points, exact, scratch, block_load))
@@ -91,4 +112,5 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float, block_load: i
         ]
         by_text = found.union(facts[0]).union(facts[1]).groupBy(F.col("node.digest").alias("key"))
         value = F.struct(F.min("root").alias("root"), F.sum("linked").alias("n_links"))
-        return broadcast_if_small(scratch.result(by_text.agg(value.alias("value"))))
+        table = scratch.result(by_text.agg(value.alias("value")))
+        return _Groups(table, hot_keys(nodes, ["digest"], "copies"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelmood.llm.frames import Scratch
 from reelmood.llm.ragged import Ragged, ranges, run_starts
 from reelmood.llm.shared_keys import KEY_COLUMNS, key_batch, only_shared
+from reelmood.llm.skew import hot_keys, spread_join
 from reelmood.llm.words import chunks, mix, shingle_sets
 
 # Two sets are bucketed by the size class of the smaller one. These are the classes' largest sizes.
@@ -52,7 +53,8 @@ def neighbourhoods(
 
     # Unique signatures are the rarest and lead nowhere, so it is enough to drop the commonest.
     rare_first = F.sort_array(F.collect_set(F.struct("holders", "key")))["key"]
-    ranked = shared.join(counts, "key").groupBy("holder", "size_class", "spare")
+    counted = spread_join(shared, counts, ["key"], hot_keys(counts, ["key"], "holders"), ["holder"])
+    ranked = counted.groupBy("holder", "size_class", "spare")
     kept = ranked.agg(rare_first.alias("keys")).where("size(keys) > spare")
     members = kept.selectExpr("holder", "explode(slice(keys, 1, size(keys) - spare)) AS region")
     members = _merge(members.withColumn("leader", F.col("holder")), scratch)
@@ -67,9 +69,12 @@ def _merge(members: DataFrame, scratch: Scratch) -> DataFrame:
     """
     members = scratch.store(members)
     names = members.groupBy("region").agg(
-        F.min("leader").alias("name"), (F.min("holder") != F.max("holder")).alias("has_pair")
+        F.min("leader").alias("name"),
+        F.count("*").alias("count"),
+        (F.min("holder") != F.max("holder")).alias("has_pair"),
     )
-    named = members.join(scratch.store(names.where("has_pair")), "region")
+    names = scratch.store(names.where("has_pair"))
+    named = spread_join(members, names, ["region"], hot_keys(names, ["region"]), ["holder"])
     return named.groupBy("holder").agg(
         F.sort_array(F.collect_set("name")).alias("regions"), F.min("name").alias("leader")
     )

@@ -20,9 +20,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.llm import chaining
-from reelmood.llm.frames import Scratch, broadcast_if_light, lookup, spare_name, text_digest
+from reelmood.llm.frames import (
+    Scratch,
+    broadcast_if_light,
+    is_light,
+    lookup,
+    spare_name,
+    text_digest,
+)
 from reelmood.llm.ragged import Ragged, offsets_of, run_starts
 from reelmood.llm.shared_keys import KEY_COLUMNS, key_batch, only_shared
+from reelmood.llm.skew import hot_keys, spread_join
 from reelmood.llm.words import (
     CHUNK_BYTES,
     WORD_PATTERN,
@@ -78,7 +86,9 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
         names = suspects.select("row", "doc_id", "text_digest")
         firsts = scratch.store(
             names.groupBy("text_digest").agg(
-                F.min("doc_id").alias("source_doc_id"), F.min_by("row", "doc_id").alias("row")
+                F.min("doc_id").alias("source_doc_id"),
+                F.min_by("row", "doc_id").alias("row"),
+                F.count("*").alias("count"),
             )
         )
         originals = suspects.join(broadcast_if_small(firsts.select("row")), "row")
@@ -86,9 +96,9 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
         aligned = _aligned(found, suspects, settings)
 
         # A copy of a whole text needs no seeds: it is one passage, from the first copy.
-        copies = suspects.join(firsts.drop("row"), "text_digest").where(
-            f"doc_id > source_doc_id AND n_words >= {settings.min_words}"
-        )
+        hot = hot_keys(firsts, ["text_digest"])
+        copies = spread_join(suspects, firsts.drop("row"), ["text_digest"], hot, ["row"])
+        copies = copies.where(f"doc_id > source_doc_id AND n_words >= {settings.min_words}")
         whole = ("0L", "n_words", "0L", "n_words", "0L")
         copies = copies.selectExpr("doc_id", "source_doc_id", *whole, "text_digest")
         return scratch.result(_outermost(aligned.union(copies)))
@@ -228,9 +238,11 @@ def _matches(originals: DataFrame, settings: PassageSettings, scratch: Scratch)
         F.min_by("row", "doc_id").alias("source_row"),
         F.expr("min_by(position - since_first, doc_id) AS source_position"),
         F.max("doc_id").alias("last_doc_id"),
+        F.count("*").alias("count"),
     )
     sources = scratch.store(sources.where("source_doc_id < last_doc_id").drop("last_doc_id"))
-    return seeds.join(sources, "key").where("doc_id > source_doc_id")
+    matches = spread_join(seeds, sources, ["key"], hot_keys(sources, ["key"]), ["row"])
+    return matches.where("doc_id > source_doc_id")
 
 
 def _runs(
@@ -298,7 +310,7 @@ def _chains(matches: DataFrame, settings: PassageSettings) -> DataFrame:
 
 def _aligned(found: DataFrame, suspects: DataFrame, settings: PassageSettings) -> DataFrame:
     """The passages along each chain. Only the words around a chain travel to be aligned."""
-    margin = 2 * settings.min_words
+    margin, are_few = 2 * settings.min_words, is_light(found, F.lit(0))
 
     def surroundings(row: str, side: int, *columns: str) -> DataFrame:
         last = "element_at(chain, -1)"
@@ -308,7 +320,11 @@ def _aligned(found: DataFrame, suspects: DataFrame, settings: PassageSettings) -
             f"greatest(chain[0][{side}] - {margin}, 0) AS low",
             f"{last}[{side}] + {last}[2] + {margin} AS high",
         )
-        cut = suspects.join(broadcast_if_small(wanted), "row")
+        if are_few:
+            cut = suspects.join(F.broadcast(wanted), "row")
+        else:
+            hot = hot_keys(wanted.groupBy("row").count(), ["row"])
+            cut = spread_join(wanted, suspects, ["row"], hot, ["number"])
         cut = cut.withColumn("words", F.expr("slice(words, low + 1, high - low)"))
         return cut.selectExpr("number", *columns)
 

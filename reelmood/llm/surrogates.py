@@ -12,6 +12,7 @@ from reelmood.errors import ReelmoodError
 from reelmood.llm import lookalikes
 from reelmood.llm.entities import between_mentions, find_mentions, parts_of
 from reelmood.llm.frames import Scratch, broadcast_if_light, lookup, spare_name
+from reelmood.llm.skew import hot_keys, spread_join
 
 MAX_ATTEMPTS = 64
 
@@ -44,13 +45,13 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def assign_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
-    """Add a ``surrogate`` to distinct rows of ``kind`` and canonical ``value``.
+    """Add a ``surrogate`` to stored, distinct rows of ``kind`` and canonical ``value``.
 
     A draw is refused if it is a real value or the surrogate of another entity. Of entities that
     draw the same in one attempt, the least value wins. Given names are exempt from the first check,
     as they are permuted among themselves.
     """
-    pending = entities = scratch.store(entities)
+    pending = entities
     settled = entities.limit(0).withColumn("surrogate", F.col("value"))
     real = entities.where("kind != 'given'").select("kind", F.col("value").alias("surrogate"))
     rivals = Window.partitionBy("kind", "surrogate").orderBy(F.asc_nulls_first("value"))
@@ -85,9 +86,12 @@ def _with_edits(docs: DataFrame, key: bytes) -> tuple[DataFrame, str]:
     with Scratch(docs.sparkSession, "surrogates") as scratch:
         parts = scratch.store(parts.withColumns({"kind": kind, "value": value}))
         private, public = parts.where("kind IS NOT NULL"), parts.where("kind IS NULL")
-        table = assign_surrogates(private.select("kind", "value").distinct(), key, scratch)
+        entity = ["kind", "value"]
+        entities = scratch.store(private.groupBy(entity).count())
+        table = assign_surrogates(entities.drop("count"), key, scratch)
         respelt = lookalikes.respell(F.col("kind"), F.col("surface"), F.col("surrogate"))
-        private = private.join(table, ["kind", "value"]).withColumn("surface", respelt)
+        private = spread_join(private, table, entity, hot_keys(entities, entity), ["key"])
+        private = private.withColumn("surface", respelt)
         edit = F.struct(
             F.collect_set(F.struct("mention", "place", "surface")).alias("parts"),
             (F.max("mention") + 1).cast("bigint").alias("n_entities"),
