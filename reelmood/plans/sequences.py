@@ -45,20 +45,20 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's full sequence of word ids, by the training vocabulary."""
-    encoded = _training_encoder(spark, data_dir).encode(read_reviews(spark, data_dir))
-    return encoded.select("review_id", "token_ids")
+    reviews, encoder = _reviews_and_encoder(spark, data_dir)
+    return encoder.encode(reviews).select("review_id", "token_ids")
 
 
 def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's word ids, cut or padded at the end to a length of 120."""
-    padded = _training_encoder(spark, data_dir).encode_padded(read_reviews(spark, data_dir))
-    return padded.select("review_id", "padded_sequences", "was_truncated")
+    reviews, encoder = _reviews_and_encoder(spark, data_dir)
+    return encoder.encode_padded(reviews).select("review_id", "padded_sequences", "was_truncated")
 
 
 def sequence_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the vocabulary and the fixed length lose or pad in each split."""
-    encoded = _training_encoder(spark, data_dir).encode(read_reviews(spark, data_dir))
-    return sequences.sequence_coverage(encoded, "split")
+    reviews, encoder = _reviews_and_encoder(spark, data_dir)
+    return sequences.sequence_coverage(encoder.encode(reviews), "split")
 
 
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +76,8 @@ def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return padded.select("doc_id", "label", "padded_sequences")
 
 
-def _training_encoder(spark: SparkSession, data_dir: str) -> Encoder:
-    return Encoder.fit(read_reviews(spark, data_dir, TRAIN))
+def _reviews_and_encoder(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Encoder]:
+    """The distinct reviews, stored so that fitting and encoding share one shuffle of the texts."""
+    distinct = read_reviews(spark, data_dir).select("review_id", "split", "text")
+    reviews = materialize(distinct, "distinct_reviews")
+    return reviews, Encoder.fit(reviews.where(reviews["split"] == TRAIN))
