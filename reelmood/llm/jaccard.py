@@ -49,7 +49,7 @@ def similarity_classes(
     Rows link by their text alone, so repeated rows are copies of each other and all come back. A
     null id names a component only if it has no other. Other columns are ignored.
     """
-    groups = _groups(docs, shingle_words, threshold, block_load)
+    groups = _groups(docs, shingle_words, threshold, block_load, count_links=True)
     size = per_text(lambda texts: pa.array(shingle_sets(texts, shingle_words).sizes), "bigint")
     rows = docs.select("doc_id", text_digest().alias("digest"), size.alias("n_shingles"))
     return groups.attach(rows, F.expr("IF(n_shingles > 0, digest, NULL)"), "found").selectExpr(
@@ -68,7 +68,7 @@ def drop_near_duplicates(
     The smallest id stays; if several rows have it, exactly one of them does. Rows without words
     link to nothing, so they all stay.
     """
-    groups = _groups(docs, shingle_words, threshold, block_load)
+    groups = _groups(docs, shingle_words, threshold, block_load, count_links=False)
     name = spare_name(docs, "found")
     digest = F.when(F.col("text").rlike(WORD_PATTERN), text_digest())
     rows, root = groups.attach(docs, digest, name), F.col(name)["root"]
@@ -77,7 +77,9 @@ def drop_near_duplicates(
     return rows.where(F.col(name).isNull()).union(leaders).drop(name)
 
 
-def _groups(docs: DataFrame, shingle_words: int, threshold: float, block_load: int) -> _Groups:
+def _groups(
+    docs: DataFrame, shingle_words: int, threshold: float, block_load: int, count_links: bool
+) -> _Groups:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
@@ -104,7 +106,7 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float, block_load: i
         points = related.join(nodes.drop("holder"), "digest").withColumn("shingles", shingles)
         points = points.selectExpr("*", "posexplode(regions) AS (earlier, region)")
         points = points.withColumn("met_in", F.expr("slice(regions, 1, earlier)"))
-        found = scratch.store(join_regions(points, exact, scratch, block_load))
+        found = scratch.store(join_regions(points, exact, scratch, block_load, count_links))
 
         facts = [
             nodes.where("copies > 1").selectExpr("node", "node AS root", "copies - 1 AS linked"),

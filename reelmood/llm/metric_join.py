@@ -26,7 +26,11 @@ _POINT = ("node", "copies", "shingles", "met_in")
 
 
 def join_regions(
-    points: DataFrame, threshold: Fraction, scratch: Scratch, block_load: int = BLOCK_LOAD
+    points: DataFrame,
+    threshold: Fraction,
+    scratch: Scratch,
+    block_load: int = BLOCK_LOAD,
+    count_links: bool = True,
 ) -> DataFrame:
     """Find all links inside each region, and sum them up without ever listing them.
 
@@ -34,6 +38,7 @@ def join_regions(
     that it stands for, and ``met_in``: the regions before this one that it is also in. The result
     has, for each task in which a ``node`` had a link, the ``root`` that it reached there and the
     copies that it was ``linked`` to. A pair counts only in the first region that has both.
+    Without ``count_links`` the roots lead to the same components, but ``linked`` may be too high.
 
     A region too large for a task first has the links inside its core settled without comparisons.
     It is then split into Voronoi cells, again and again, or where pivots no longer separate it,
@@ -68,46 +73,61 @@ def join_regions(
             found = _join_tiles(reduce(DataFrame.unionByName, tiles), threshold)
             return found if settled is None else found.unionByName(settled)
         if settled is None:
-            points, settled = _settle_cores(sized.where("splits"), threshold, scratch)
+            measured = scratch.store(_distances_from_centres(sized.where("splits")))
+            points, settled = _settle_cores(measured, threshold, count_links)
         else:
             points = _split(sized.where("splits"), threshold)
 
 
-def _settle_cores(
-    points: DataFrame, threshold: Fraction, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """Regions of residents with their cores turned into visitors, and the links inside the cores.
+def _per_block(regions: DataFrame, *columns: str) -> DataFrame:
+    """A copy of each region's row for each of its blocks, so that no join gathers a region."""
+    return regions.selectExpr("region", *columns, "explode(sequence(0, blocks - 1)) AS block")
 
-    A core is the points within half the join radius of the region's centre. By the triangle
-    inequality any two of them link, so a crowd of near copies needs one distance per point instead
-    of one per pair. As visitors they still meet all the other points. A point that was in an
-    earlier region stays out of the core, since some of its pairs are counted there.
-    """
-
-    def per_block(regions: DataFrame, *columns: str) -> DataFrame:
-        return regions.selectExpr("region", *columns, "explode(sequence(0, blocks - 1)) AS block")
 
+def _distances_from_centres(points: DataFrame) -> DataFrame:
+    """The points of large regions in blocks, each with its ``distance`` from the centre."""
     points = points.selectExpr("region", *_POINT, "parent_load", "resident_blocks AS blocks")
     voters = top_per_group(points, ["region"], "xxhash64(node, region)", _CENTRE_VOTERS, "voter")
     votes = voters.selectExpr("region", "blocks", "explode(shingles) AS shingle")
     elected = votes.groupBy(votes.columns).count().where(f"2 * count > {_CENTRE_VOTERS}")
     centres = elected.groupBy("region", "blocks").agg(F.collect_list("shingle").alias("centre"))
 
-    top, bottom = ((1 + threshold) / 2).as_integer_ratio()
-    common, both = "size(array_intersect(shingles, centre))", "(size(shingles) + size(centre))"
-    is_near = f"centre IS NOT NULL AND {common} * {top + bottom}L >= {both} * {top}L"
     dealt = points.selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
-    dealt = dealt.join(per_block(centres, "centre"), ["region", "block"], "left")
-    dealt = dealt.selectExpr("*", f"NOT (size(met_in) = 0 AND {is_near}) AS is_resident")
-    dealt = scratch.store(dealt.drop("centre"))
+    dealt = dealt.join(_per_block(centres, "centre"), ["region", "block"], "left")
+    dealt = dealt.withColumn("common", F.array_size(F.array_intersect("shingles", "centre")))
+    distance = F.expr("coalesce(1 - common / (size(shingles) + size(centre) - common), 1)")
+    return dealt.withColumn("distance", distance).drop("centre", "common")
+
 
-    cores = dealt.where("NOT is_resident")
+def _settle_cores(
+    points: DataFrame, threshold: Fraction, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Regions of residents with their cores turned into visitors, and the links inside the cores.
+
+    A core is the points that the triangle inequality connects, so a crowd of near copies needs one
+    distance per point instead of one per pair. As visitors they still meet all the other points.
+
+    To count links, any two in a core must link: it reaches half the join radius from the centre.
+    A point that was in an earlier region stays out, since some of its pairs are counted there. For
+    components alone, a link to the point nearest the centre is enough, and that reaches up to
+    twice as far.
+    """
+    radius = float(1 - threshold) - voronoi.ROUNDING
+    if count_links:
+        is_outside = (F.size("met_in") > 0) | (2 * F.col("distance") > radius)
+    else:
+        hubs = points.groupBy("region", "blocks").agg(F.min("distance").alias("nearest"))
+        points = points.join(_per_block(hubs, "nearest"), ["region", "block"])
+        is_outside = F.col("distance") + F.col("nearest") > radius
+    points = points.withColumn("is_resident", is_outside)
+
+    cores = points.where("NOT is_resident")
     totals = cores.groupBy("region", "blocks").agg(
         F.min("node").alias("root"), F.sum("copies").alias("total")
     )
-    settled = cores.join(per_block(totals, "root", "total"), ["region", "block"])
+    settled = cores.join(_per_block(totals, "root", "total"), ["region", "block"])
     settled = settled.selectExpr("node", "root", "total - copies AS linked").where("linked > 0")
-    return dealt.drop("block", "blocks"), settled
+    return points.select("region", *_POINT, "is_resident", "parent_load"), settled
 
 
 def _split(points: DataFrame, threshold: Fraction) -> DataFrame:

@@ -22,8 +22,8 @@ STALLED_SHARE = 0.5
 
 _MATRIX_CELLS = 1 << 22
 
-# Rounding may widen a window, which is harmless, but must never narrow it.
-_ROUNDING = 1e-9
+# The margin on distances that lets rounding add an exact comparison, but never skip one.
+ROUNDING = 1e-9
 
 
 def overlaps(few: Ragged, many: Ragged) -> np.ndarray:
@@ -56,7 +56,7 @@ def cells(
     common = overlaps(pivots, sets)
     distances = 1 - common / (pivots.sizes[:, None] + sets.sizes - common)
     cell, home = np.arange(len(pivots))[:, None], distances.argmin(axis=0)
-    in_reach = distances <= distances.min(axis=0) + 2 * float(1 - threshold) + _ROUNDING
+    in_reach = distances <= distances.min(axis=0) + 2 * float(1 - threshold) + ROUNDING
     return is_resident & (cell == home), in_reach & (~is_resident | (cell < home))
 
 

@@ -57,25 +57,45 @@ def test_crowds_chains_and_boundary_cases_however_regions_are_split(spark, monke
     found = similarity_classes(corpus(spark, texts), block_load=block_load)
     assert tuples(found) == plain_classes(texts, 5, Fraction(4, 5))
     assert bool(splits) == (block_load < metric_join.BLOCK_LOAD)
+    kept = drop_near_duplicates(corpus(spark, texts), block_load=block_load)
+    assert tuples(kept, "doc_id") == sorted(set(tuples(found, "component_id")))
 
 
-def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
-    crowd = [edited(prose(300, 1), 1, n) for n in range(200)]
-    fringe = [edited(prose(300, 1), 6, n) for n in range(5)]
-    texts = crowd + crowd[:20] + fringe
-
-    residents, join_tiles = [], metric_join._join_tiles
+@pytest.fixture
+def residents(monkeypatch) -> list[int]:
+    """For each join, how many texts were compared with others one by one."""
+    counts, join_tiles = [], metric_join._join_tiles
 
     def counting(tiles, threshold):
-        residents.append(tiles.where("resides").select("node").distinct().count())
+        counts.append(tiles.where("resides").select("node").distinct().count())
         return join_tiles(tiles, threshold)
 
     monkeypatch.setattr(metric_join, "_join_tiles", counting)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, residents):
+    crowd = [edited(prose(300, 1), 1, n) for n in range(200)]
+    fringe = [edited(prose(300, 1), 6, n) for n in range(5)]
+    texts = crowd + crowd[:20] + fringe
     found = similarity_classes(corpus(spark, texts), block_load=8_000)
     assert tuples(found) == plain_classes(texts, 5, Fraction(4, 5))
     assert residents == [len(fringe)]
 
 
+def test_a_loose_crowd_is_deduplicated_without_comparing_its_pairs(spark, residents):
+    # These link to their original but seldom to each other. Strays link to one of them or to none.
+    crowd = [edited(prose(300, 1), 5, n) for n in range(200)]
+    strays = [edited(text, 5, 500 + n) for n, text in enumerate(crowd[:4])]
+    strays += [edited(prose(300, 1), 12, 600 + n) for n in range(4)]
+    texts = [*strays, *crowd, prose(300, 1)]
+
+    kept = drop_near_duplicates(corpus(spark, texts), block_load=8_000)
+    roots = {(root,) for _, _, root, _ in plain_classes(texts, 5, Fraction(4, 5))}
+    assert tuples(kept, "doc_id") == sorted(roots) == [(0,), (4,), (5,), (6,), (7,)]
+    assert 0 < residents[0] <= len(strays)
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (9, support.LONG_TEXT + " end", None, None, None)]
     docs = odd_documents(spark, rows)
