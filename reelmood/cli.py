@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -41,23 +41,33 @@ OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    program: str = "reelmood",
+    description: str = "Film review sentiment on Spark.",
+    commands: Sequence[Callable] = COMMANDS,
+    option_help: Mapping[str, str] = OPTION_HELP,
+) -> argparse.ArgumentParser:
     """A parser with one subcommand per command, and one option per parameter."""
-    parser = argparse.ArgumentParser(prog="reelmood", description="Film review sentiment on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=description)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for command in commands:
         name, summary = command.__name__.replace("_", "-"), inspect.getdoc(command)
         subparser = subcommands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
-            _add_option(subparser, parameter)
+            _add_option(subparser, parameter, option_help[parameter.name])
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, show the top of its result, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    """Run one of the sentiment commands and return the exit status."""
+    return run_command(build_parser(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> int:
+    """Run the command that the arguments name, show the top of its result, and return a status."""
+    options = vars(parser.parse_args(arguments))
     command = options.pop("command")
     spark = SparkSession.builder.appName(f"reelmood {command.__name__}").getOrCreate()
     try:
@@ -72,9 +82,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, summary = f"--{parameter.name.replace('_', '-')}", OPTION_HELP[parameter.name]
-    kind = int if parameter.annotation in (int, int | None) else str
+def _add_option(
+    parser: argparse.ArgumentParser, parameter: inspect.Parameter, summary: str
+) -> None:
+    flag = f"--{parameter.name.replace('_', '-')}"
+    kind = {int: int, int | None: int, float: float}.get(parameter.annotation, str)
     if parameter.annotation is bool:
         parser.add_argument(flag, action="store_true", help=summary)
     elif parameter.default is parameter.empty:
