@@ -82,6 +82,7 @@ def main(arguments: list[str] | None = None) -> None:
     parser.add_argument("output", help="a new folder for the sequences, as Parquet")
     options = parser.parse_args(arguments)
     spark = SparkSession.builder.appName("reelmood corpus pipeline").getOrCreate()
+    queries.private_surrogate_key(spark)
     sequences = assemble_sequences(run(spark, options.data), pad_id=queries.END_OF_DOCUMENT)
     sequences.write.parquet(options.output)
 

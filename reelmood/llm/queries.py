@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmood.errors import ReelmoodError
 from reelmood.llm import quality_rules, sharding
 from reelmood.llm.block_training import train_block_weights
 from reelmood.llm.decontamination import find_contamination
@@ -41,6 +42,13 @@ def surrogate_key(spark: SparkSession) -> bytes:
     return spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY).encode()
 
 
+def private_surrogate_key(spark: SparkSession) -> bytes:
+    """The key for output that is kept, for which the public trial key is refused."""
+    if not spark.conf.get(SURROGATE_KEY_SETTING, None):
+        raise ReelmoodError(f"set {SURROGATE_KEY_SETTING} to a private key")
+    return surrogate_key(spark)
+
+
 def vocabulary_path(folder: str | None = None) -> str:
     """The vocabulary for packing, by default in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)

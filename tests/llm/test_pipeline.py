@@ -7,8 +7,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reelmood.llm.queries import vocabulary_path
-from reelmood.workspace import materialize
+from reelmood.errors import ReelmoodError
+from reelmood.llm.queries import SURROGATE_KEY_SETTING, vocabulary_path
+from reelmood.workspace import materialize, session_settings
 from tests.llm.support import ODD_ROWS, edited, odd_documents, prose
 from tests.support import tuples, write_inputs
 
@@ -41,7 +42,10 @@ def test_each_stage_takes_effect(spark, tables, monkeypatch, tmp_path):
         return outputs[-1]
 
     monkeypatch.setattr(corpus_pipeline, "materialize", recording)
-    corpus_pipeline.main([tables, f"{tmp_path}/sequences"])
+    with pytest.raises(ReelmoodError, match="private key"):
+        corpus_pipeline.main([tables, f"{tmp_path}/sequences"])
+    with session_settings(spark, {SURROGATE_KEY_SETTING: "made up for the test"}):
+        corpus_pipeline.main([tables, f"{tmp_path}/sequences"])
     pieces, sequences = outputs[-1], spark.read.parquet(f"{tmp_path}/sequences")
     assert tuples(sequences.groupBy().sum("n_tokens")) == tuples(pieces.groupBy().sum("length"))
     survivors = [{doc_id for (doc_id,) in tuples(rows, "doc_id")} for rows in outputs]
