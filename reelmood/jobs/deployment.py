@@ -71,7 +71,7 @@ def shadow_comparison(requests: DataFrame, registry: Registry) -> DataFrame:
         models = sound.where(F.col("stage") == stage).selectExpr(
             "model_name", f"model_version AS {stage.lower()}_version", "run_id"
         )
-        staged = Dimension.of(models, bounded_by=registry.stage_changes)
+        staged = Dimension.of(models)
         asked = staged.join_to(answered, ["model_name"], spread_by=["features"], how="inner")
         scored = score_by_run(asked, registry.usable_runs()).drop("run_id")
         answered = scored.withColumnRenamed("probability", f"{role}_probability")

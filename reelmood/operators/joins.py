@@ -5,9 +5,14 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-# Narrow rows up to this count make a hash table of a few tens of megabytes.
+# This many rows, with this many bytes in their values of variable size, make a hash table of some
+# tens of megabytes.
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
+
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 # A key counts as hot from this many rows on, and is then dealt over this many tasks. Beyond the
 # hottest thousand keys, none can hold more than a thousandth of the rows.
@@ -23,14 +28,23 @@ def has_at_most(rows: DataFrame, count: int) -> bool:
     return rows.select().offset(count).isEmpty()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether both the number of ``rows`` and the bytes of their texts and lists are in bounds."""
+    varying = [f.name for f in rows.schema if not isinstance(f.dataType, _FIXED_WIDTH)]
+    if not varying:
+        return has_at_most(rows, BROADCAST_ROWS)
+    sizes = (f"coalesce(sum(octet_length(string(`{name}`))), 0)" for name in varying)
+    count, *column_bytes = rows.selectExpr("count(*)", *sizes).first()
+    return count <= BROADCAST_ROWS and sum(column_bytes) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(side: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
-    """Mark a narrow join side for broadcast only after checking its number of rows.
+    """Mark a join side for broadcast only after checking its rows and bytes.
 
     A larger side is returned unmarked and joins through a shuffle. ``bounded_by`` may name a
-    DataFrame that is cheaper to count and has at least as many rows.
+    DataFrame that is cheaper to measure and at least as large.
     """
-    counted = side if bounded_by is None else bounded_by
-    return F.broadcast(side) if has_at_most(counted, BROADCAST_ROWS) else side
+    return F.broadcast(side) if fits_broadcast(side if bounded_by is None else bounded_by) else side
 
 
 class Dimension(NamedTuple):
@@ -45,8 +59,8 @@ class Dimension(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame, bounded_by: DataFrame | None = None) -> Self:
-        """Check the size of narrow ``rows``, as :func:`broadcast_if_small` does."""
-        return cls(rows, has_at_most(rows if bounded_by is None else bounded_by, BROADCAST_ROWS))
+        """Check the size of ``rows``, as :func:`broadcast_if_small` does."""
+        return cls(rows, fits_broadcast(rows if bounded_by is None else bounded_by))
 
     def renamed(self, *names: str) -> Self:
         """The same rows under other column names, to be joined once more."""

@@ -46,7 +46,8 @@ class Lexicon:
             "struct(IF(term_kind = 'idiom', weight, NULL) AS idiom, "
             "term_kind = 'booster' AS dampens) AS entry",
         )
-        both = (valences if lines is None else lines).select().union(terms.select())
+        listed = valences.select("word") if lines is None else lines.select("line_text")
+        both = listed.union(terms.select("term"))
         checked = Dimension.of(words.agg(entry.alias("entry")), bounded_by=both)
         return cls(checked, Dimension(phrases, checked.is_small))
 

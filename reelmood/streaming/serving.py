@@ -122,7 +122,7 @@ class FeedbackAccuracyStream:
         sought = new.groupBy("prediction_id").agg(
             F.expr("any(is_feedback) AS has_label"), F.expr("any(NOT is_feedback) AS has_answer")
         )
-        sought = broadcast_if_small(sought, bounded_by=new)
+        sought = broadcast_if_small(sought, bounded_by=new.select("prediction_id"))
         hot = find_hot_keys(earlier, "prediction_id")
         found = salted_lookup(earlier, sought, "prediction_id", "feedback_id", hot, how="inner")
         return new.union(found.where("IF(is_feedback, has_answer, has_label)").select(new.columns))

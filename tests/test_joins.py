@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from reelmood.operators import joins
 from reelmood.workspace import session_settings, small_frame
-from tests.support import assert_same_rows, at, plan_of, tuples
+from tests.support import assert_same_rows, at, lexicon_of, plan_of, tuples
 
 PLAIN_SHUFFLES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -20,6 +20,17 @@ def test_a_side_is_broadcast_only_up_to_the_limit(spark, monkeypatch):
             assert strategy in plan_of(spark.range(100).join(side, "id"))
 
 
+def test_a_few_rows_with_long_values_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    cases = {"repeat('é', 25)": True, "repeat('é', 26)": False, "string(NULL)": True}
+    for value, fits in (cases | {"sequence(1, 99)": False}).items():
+        side = joins.broadcast_if_small(spark.range(2).selectExpr("id", f"{value} AS value"))
+        with session_settings(spark, PLAIN_SHUFFLES):
+            assert ("BroadcastHashJoin" in plan_of(spark.range(100).join(side, "id"))) == fits
+    assert lexicon_of(spark, {"a" * 100: 1.0}).words.is_small
+    assert not lexicon_of(spark, {"a" * 101: 1.0}).words.is_small
+
+
 def test_hot_and_null_keys_are_spread_without_changing_the_result(spark):
     facts = spark.range(36_000).selectExpr("id", "array(7, NULL, id)[id % 3] AS review")
     dimension = spark.range(20_000).selectExpr("id AS review", "-id AS value")
