@@ -44,7 +44,8 @@ def broadcast_if_small(side: DataFrame, bounded_by: DataFrame | None = None) ->
     A larger side is returned unmarked and joins through a shuffle. ``bounded_by`` may name a
     DataFrame that is cheaper to measure and at least as large.
     """
-    return F.broadcast(side) if fits_broadcast(side if bounded_by is None else bounded_by) else side
+    measured = side if bounded_by is None else bounded_by
+    return F.broadcast(side) if fits_broadcast(measured) else side
 
 
 class Dimension(NamedTuple):
