@@ -76,10 +76,15 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows by hash puts equal ones side by side, which takes n log n steps."""
+    """Sorting the windows by hash puts equal ones side by side, which takes n log n steps.
+
+    The sort is the costliest part of measuring, so a text whose windows all differ skips it.
+    """
 
     def window(start: Column) -> Column:
-        content = F.xxhash64(words[start], words[start + 1], words[start + 2])
+        return F.xxhash64(words[start], words[start + 1], words[start + 2])
+
+    def placed(content: Column, start: Column) -> Column:
         return F.struct(content.alias("content"), start.alias("start"))
 
     def covered(ordered: Column) -> Column:
@@ -91,8 +96,13 @@ def _repeated_words(words: Column) -> Column:
         places = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
         return F.size(F.array_distinct(places))
 
+    def repeated(hashes: Column) -> Column:
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        ordered = F.sort_array(F.transform(hashes, placed))
+        return F.when(all_differ, 0).otherwise(let(ordered, covered))
+
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return F.when(F.size(words) > 3, let(F.sort_array(windows), covered)).otherwise(0)
+    return F.when(F.size(words) > 3, let(windows, repeated)).otherwise(0)
 
 
 def _worst_rule() -> Column:
