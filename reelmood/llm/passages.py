@@ -6,11 +6,14 @@
    long seeds make the search complete for exact repeats; the short ones find the edited repeats.
 3. Each seed is joined to its first occurrence, so a passage in n documents makes n matches.
 4. The matches of two texts are chained, and each chain is aligned word by word (see ``chaining``).
+5. A seed that no passage covers by then meets all its earlier holders, as the first may have only a
+   fragment. Those whose surroundings allow a passage (see ``contexts``) are chained and aligned too.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -19,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmood.llm import chaining
+from reelmood.llm import chaining, skew
+from reelmood.llm.contexts import ContextFilter
 from reelmood.llm.frames import (
     Scratch,
     broadcast_if_light,
@@ -92,7 +96,8 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
             )
         )
         originals = suspects.join(broadcast_if_small(firsts.select("row")), "row")
-        found = scratch.store(_chains(_matches(originals, settings, scratch), settings))
+        two_seeds = min(settings.seed_words + 1, settings.min_words)
+        found = scratch.store(_chains(_matches(originals, settings, scratch), settings, two_seeds))
         aligned = _aligned(found, suspects, settings)
 
         # A copy of a whole text needs no seeds: it is one passage, from the first copy.
@@ -101,7 +106,12 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
         copies = copies.where(f"doc_id > source_doc_id AND n_words >= {settings.min_words}")
         whole = ("0L", "n_words", "0L", "n_words", "0L")
         copies = copies.selectExpr("doc_id", "source_doc_id", *whole, "text_digest")
-        return scratch.result(_outermost(aligned.union(copies)))
+        known = scratch.store(aligned.union(copies))
+
+        bounds = ContextFilter(settings.min_words, settings.error_rate, settings.seed_words)
+        matches = scratch.store(_further_matches(originals, known, bounds, scratch))
+        further = _aligned(scratch.store(_chains(matches, settings, 1)), suspects, settings)
+        return scratch.result(_outermost(known.union(further)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -224,14 +234,10 @@ def _seeds(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.Reco
 
 def _matches(originals: DataFrame, settings: PassageSettings, scratch: Scratch) -> DataFrame:
     """Each seed with its first occurrence, if that is in a document with a smaller id."""
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices_by_size(batch["n_words"].to_numpy(), CHUNK_BYTES // 8):
-                yield from _seeds(batch[rows], settings)
-
-    seeds = originals.drop("text_digest").mapInArrow(
-        emit, "doc_id bigint, row bigint, key bigint, position int, since_first int, length int"
+    seeds = _per_chunk(
+        originals.drop("text_digest"),
+        partial(_seeds, settings=settings),
+        "doc_id bigint, row bigint, key bigint, position int, since_first int, length int",
     )
     sources = seeds.groupBy("key").agg(
         F.min("doc_id").alias("source_doc_id"),
@@ -245,6 +251,118 @@ def _matches(originals: DataFrame, settings: PassageSettings, scratch: Scratch)
     return matches.where("doc_id > source_doc_id")
 
 
+def _per_chunk(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """The batches that a function makes of some suspects at a time."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices_by_size(batch["n_words"].to_numpy(), CHUNK_BYTES // 8):
+                yield from function(batch[rows])
+
+    return texts.mapInArrow(emit, schema)
+
+
+def _inside(starts: np.ndarray, ends: np.ndarray, total: int) -> np.ndarray:
+    """For each of ``total`` positions, whether one of the spans has it."""
+    opened, closed = (np.bincount(places, minlength=total + 1) for places in (starts, ends))
+    return np.cumsum(opened - closed)[:total] > 0
+
+
+def _open_seeds(batch: pa.RecordBatch, bounds: ContextFilter) -> Iterator[pa.RecordBatch]:
+    """The shared seeds of some suspects. One with a word outside all passages asks for a source."""
+    names = ("words", "seeds", "starts", "ends")
+    words, shared, *spans = (Ragged.from_arrow(batch[name]) for name in names)
+    length, total = bounds.seed_words, len(words.values)
+    fits = shared.values + length <= words.sizes[shared.rows]
+    rows, positions = shared.rows[fits], shared.values[fits]
+    places = words.offsets[rows] + positions
+    is_covered = _inside(*(words.offsets[span.rows] + span.values for span in spans), total)
+    open_before = offsets_of(~is_covered)
+    asks = open_before[places + length] > open_before[places]
+    hasher = SpanHasher(Ragged(mix(words.values.astype(np.int64)), words.offsets))
+    keys = hasher.spans(places, length).view(np.int64)
+    yield pa.record_batch(
+        {"row": batch["row"].take(rows), "key": keys, "position": positions, "asks": asks}
+    )
+
+
+def _with_contexts(batch: pa.RecordBatch, bounds: ContextFilter) -> Iterator[pa.RecordBatch]:
+    """A row for each of the ``wanted`` seeds of some suspects, with the words around it."""
+    seeds = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+    rows = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths().to_numpy())
+    around = bounds.around(Ragged.from_arrow(batch["words"]), rows, seeds["position"].to_numpy())
+    buffers = [None, pa.py_buffer(around)]
+    contexts = pa.Array.from_buffers(pa.binary(around.shape[1]), len(around), buffers)
+    for name in ("doc_id", "row"):
+        seeds = seeds.append_column(name, batch[name].take(rows))
+    yield seeds.append_column("context", contexts.cast(pa.binary()))
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, which are sorted by ``tile``, in batches that divide no tile."""
+    rest = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*rest, batch])
+        last = run_starts(batch["tile"].to_numpy())[-1]
+        rest = [batch[last:]]
+        if last:
+            yield batch[:last]
+    yield from rest
+
+
+def _further_matches(
+    originals: DataFrame, known: DataFrame, bounds: ContextFilter, scratch: Scratch
+) -> DataFrame:
+    """Each seed outside the ``known`` passages with every earlier holder that may be its source.
+
+    The pairs of a common seed are dealt over a square of tiles, each with a bounded number of rows.
+    """
+    spans = known.groupBy("doc_id", "text_digest").agg(
+        F.collect_list("start_word").alias("starts"), F.collect_list("end_word").alias("ends")
+    )
+    texts = originals.join(spans, ["doc_id", "text_digest"], "left").selectExpr(
+        "row", "words", "n_words", "seeds", *(f"nvl({c}, array()) {c}" for c in ("starts", "ends"))
+    )
+    columns = "key bigint, position int, asks boolean"
+    seeds = _per_chunk(texts, partial(_open_seeds, bounds=bounds), f"row bigint, {columns}")
+    seeds = scratch.store(seeds)
+    asked = seeds.groupBy("key").agg(F.count("*").alias("count"), F.max("asks").alias("asks"))
+    asked = scratch.store(asked.where("asks AND count > 1").drop("asks"))
+    wanted = spread_join(seeds, asked, ["key"], hot_keys(asked, ["key"]), ["row"])
+    wanted = wanted.groupBy("row").agg(
+        F.collect_list(F.struct("key", "position", "asks", "count")).alias("wanted")
+    )
+    holders = _per_chunk(
+        scratch.store(originals.select("doc_id", "row", "words", "n_words").join(wanted, "row")),
+        partial(_with_contexts, bounds=bounds),
+        f"{columns}, count bigint, doc_id bigint, row bigint, context binary",
+    )
+
+    side = f"ceil(count / {skew.ROWS_PER_SALT})"
+    lot = f"pmod(xxhash64(row, position), {side})"
+    tiles = (
+        holders.withColumn("asks", F.expr("explode(IF(asks, array(true, false), array(false)))"))
+        .withColumn("other", F.expr(f"explode(sequence(0L, {side} - 1))"))
+        .withColumn("lot", F.expr(lot))
+        .withColumn("tile", F.expr("xxhash64(key, IF(asks, lot, other), IF(asks, other, lot))"))
+        .select("tile", "doc_id", "asks", "row", "position", "context")
+    )
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_tiles(batches):
+            groups, _ = pd.factorize(batch["tile"].to_numpy())
+            asks = batch["asks"].to_numpy(zero_copy_only=False)
+            contexts = np.frombuffer(b"".join(batch["context"].to_pylist()), np.uint8)
+            places = batch.select(["doc_id", "row", "position"])
+            for own, other in bounds.pairs(groups, asks, contexts.reshape(len(batch), -1)):
+                yield pa.record_batch(places.take(own).columns + places.take(other).columns, names)
+
+    names = [prefix + name for prefix in ("", "source_") for name in ("doc_id", "row", "position")]
+    schema = ", ".join(f"{name} {'int' if 'position' in name else 'bigint'}" for name in names)
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "doc_id", F.desc("asks"))
+    return in_order.mapInArrow(emit, schema).withColumn("length", F.lit(bounds.seed_words))
+
+
 def _runs(
     source_rows: np.ndarray, starts: np.ndarray, sources: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
@@ -277,17 +395,17 @@ def _needed(runs: np.ndarray, min_words: int) -> np.ndarray:
     return runs[chosen | (open_before[ends] > open_before[starts])]
 
 
-def _chains(matches: DataFrame, settings: PassageSettings) -> DataFrame:
+def _chains(matches: DataFrame, settings: PassageSettings, least_words: int) -> DataFrame:
     """``row``, ``source_row`` and a ``chain`` of their matches, with a number for each chain."""
     names = ("source_row", "position", "source_position", "length")
 
     def chains_of(source_rows: np.ndarray, *places: np.ndarray) -> Iterator[tuple[int, list]]:
-        """One text's chains with each source, except those that are a single short seed."""
+        """One text's chains with each source, if they match ``least_words`` or more."""
         ranks, sources = pd.factorize(source_rows)
         runs = sorted(map(tuple, _needed(_runs(ranks, *places), settings.min_words).tolist()))
         for rank, own in groupby(runs, key=lambda run: run[0]):
             for chain in chaining.chains([run[1:] for run in own], max_gap=2 * settings.min_words):
-                if sum(run[2] for run in chain) >= min(settings.seed_words + 1, settings.min_words):
+                if sum(run[2] for run in chain) >= least_words:
                     yield sources[rank], chain
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from reelmood.llm import skew
 from reelmood.llm.edits import edit_distance
 from reelmood.llm.passages import PassageSettings, remove_passages, repeated_passages
 from reelmood.llm.queries import duplicate_passages
@@ -62,6 +63,16 @@ def test_an_edited_passage_without_any_long_exact_run_is_found_whole(spark):
     assert tuples(remove_passages(docs, passages)) == [(0, texts[0]), (1, "Start,\nthe rest.")]
 
 
+@pytest.mark.parametrize("quotes", [1, 12])
+def test_earlier_fragments_do_not_hide_the_source_of_an_edited_passage(spark, monkeypatch, quotes):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
+    whole = prose(80, 1).split()
+    parts = [[f"own{n}", *part] for n in range(quotes) for part in (whole[:49], whole[31:])]
+    parts += [whole, [*whole[:40], "changed", *whole[41:]]]
+    passages = repeated_passages(corpus(spark, map(" ".join, parts)))
+    assert tuples(passages.drop("text_digest")) == [(2 * quotes + 1, 2 * quotes, 0, 80, 0, 80, 1)]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, [*ODD_ROWS, (9, f"own {LONG_TEXT[-499:]}", None, None, None)])
     passages = repeated_passages(docs)
