@@ -113,6 +113,66 @@ def _extended(chain: Sequence[Match], text: list[int], source: list[int]) -> lis
     return runs
 
 
+def _payable_edits(text: list[int], source: list[int], most_edits: int) -> int:
+    """The greatest n for which 2n words of the text and 3n of the source have n in the same order.
+
+    Each zero bit of ``unmatched`` is a word of their longest common subsequence (Hyyrö 2004).
+    """
+    places: dict[int, int] = {}
+    for place, word in enumerate(source[: 3 * most_edits]):
+        places[word] = places.get(word, 0) | 1 << place
+    unmatched, payable = -1, 0
+    for edits in range(1, min(most_edits, len(text) // 2) + 1):
+        for word in text[2 * edits - 2 : 2 * edits]:
+            equal = unmatched & places.get(word, 0)
+            unmatched = (unmatched + equal) | (unmatched - equal)
+        if (~unmatched & (1 << 3 * edits) - 1).bit_count() >= edits:
+            payable = edits
+    return payable
+
+
+def _frayed(text: list[int], source: list[int], most_edits: int) -> list[Match]:
+    """The exact runs, however short, of the best alignment from the start of both texts.
+
+    A word earns 1 and an edit costs 2. Each further edit takes every diagonal as far as it goes.
+    """
+    best, best_runs = 0, ()
+    reached = {0: (0, ())}
+    size, source_size = len(text), len(source)
+    for edits in range(_payable_edits(text, source, most_edits) + 1):
+        following = {}
+        for shift, (start, runs) in reached.items():
+            end, limit = start, min(size, source_size - shift)
+            if start >= limit:
+                continue
+            while end < limit and text[end] == source[end + shift]:
+                end += 1
+            if end > start:
+                runs = (*runs, (start, start + shift, end - start))
+                if end - 2 * edits >= best:
+                    best, best_runs = end - 2 * edits, runs
+            for next_shift, at in ((shift, end + 1), (shift - 1, end + 1), (shift + 1, end)):
+                if next_shift not in following or following[next_shift][0] < at:
+                    following[next_shift] = at, runs
+        reached = following
+    return list(best_runs)
+
+
+def _with_frayed_ends(
+    runs: list[Match], text: list[int], source: list[int], most_edits: int
+) -> list[Match]:
+    """The runs, and before and after them those between edits that lie too close for a seed."""
+    (start, source_start, _), (x, y, n) = runs[0], runs[-1]
+    end, source_end = x + n, y + n
+    back = _frayed(text[:start][::-1], source[:source_start][::-1], most_edits)
+    ahead = _frayed(text[end:], source[source_end:], most_edits)
+    return [
+        *((start - x - n, source_start - y - n, n) for x, y, n in reversed(back)),
+        *runs,
+        *((end + x, source_end + y, n) for x, y, n in ahead),
+    ]
+
+
 def align(
     chain: Sequence[Match], text: list[int], source: list[int], min_words: int, error_rate: float
 ) -> Iterator[tuple[int, int, int, int, int]]:
@@ -121,7 +181,8 @@ def align(
     What lies between exact runs costs its edit distance. A stretch with too many edits is split at
     its costliest gap, so a good part is never lost with a bad one.
     """
-    runs = _extended(chain, text, source)
+    most_edits = int(error_rate * (2 * min_words - 1))
+    runs = _with_frayed_ends(_extended(chain, text, source), text, source, most_edits)
     costs = [
         edit_distance(text[x + n : next_x], source[y + n : next_y])
         for (x, y, n), (next_x, next_y, _) in pairwise(runs)

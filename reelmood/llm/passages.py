@@ -1,13 +1,14 @@
 """Finding and removing passages that repeat, exactly or nearly, across documents.
 
 1. Every text is reduced to short seeds: the k-mers of words with the least hash in each window.
-   Texts that share too few of them with any other are set aside, and they are the majority.
+   Texts that share too few of them for an exact repeat, which are the majority, wait for step 5.
 2. Where all short seeds are shared, every run of a passage's full length is a seed as well. These
-   long seeds make the search complete for exact repeats; the short ones find the edited repeats.
+   long seeds make the search complete for exact repeats; the short ones find most edited repeats.
 3. Each seed is joined to its first occurrence, so a passage in n documents makes n matches.
 4. The matches of two texts are chained, and each chain is aligned word by word (see ``chaining``).
-5. A seed that no passage covers by then meets all its earlier holders, as the first may have only a
-   fragment. Those whose surroundings allow a passage (see ``contexts``) are chained and aligned too.
+5. All texts are seeded again, so densely that the allowed edits cannot spoil all seeds of a passage.
+   A seed that no passage covers yet meets all its earlier holders, as the first may have only a
+   fragment. Those whose surroundings allow a passage (see ``contexts``) are chained and aligned.
 """
 
 import re
@@ -52,7 +53,7 @@ _SPAN = ("start_word", "end_word", "source_start_word", "source_end_word", "edit
 
 @dataclass(frozen=True)
 class PassageSettings:
-    """What counts as a repeated passage, and how densely texts are seeded."""
+    """What counts as a repeated passage, and how densely texts are seeded at first."""
 
     min_words: int = 50
     error_rate: float = 0.2
@@ -62,19 +63,28 @@ class PassageSettings:
     def __post_init__(self):
         if min(self.seed_words, self.window) < 1 or self.min_seeds < 1:
             raise ValueError("a passage must be long enough for a whole window of seeds")
+        if not 0 <= self.error_rate < 1:
+            raise ValueError("the error rate must be at least 0 and less than 1")
 
     @property
     def min_seeds(self) -> int:
         """How many short seeds the shortest exact passage has at the least."""
         return (self.min_words - self.seed_words + 1) // self.window
 
+    @property
+    def dense_seed_words(self) -> int:
+        """The longest seeds of which every passage holds more, side by side, than it has edits."""
+        sizes = range(self.min_words, 2 * self.min_words)
+        return min((size + 1) // (int(self.error_rate * size) + 2) for size in sizes)
+
 
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """The passages that a document repeats from one with a smaller id.
 
     A passage has at least ``min_words`` words, of which a share of up to ``error_rate`` may be
-    edited. Every word of an exact repeat is covered. An edited repeat is found if it keeps a few
-    seeds; any ``seed_words + window - 1`` untouched words have one. Rows have ``doc_id``,
+    edited. Every word of an exact repeat is covered. An edited repeat keeps a seed wherever its
+    edits lie. It is followed outwards to an equal word for as long as that adds no more than one
+    edit in two words, so unrelated words do not pad a short repeat. Rows have ``doc_id``,
     ``source_doc_id``, ``start_word``, ``end_word``, ``source_start_word``, ``source_end_word``
     (from 0, ends excluded), the ``edits`` of their alignment, and the ``text_digest`` that the
     positions refer to. A passage inside another is left out; of equal ones the closest stays, then
@@ -108,7 +118,7 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
         copies = copies.selectExpr("doc_id", "source_doc_id", *whole, "text_digest")
         known = scratch.store(aligned.union(copies))
 
-        bounds = ContextFilter(settings.min_words, settings.error_rate, settings.seed_words)
+        bounds = ContextFilter(settings.min_words, settings.error_rate, settings.dense_seed_words)
         matches = scratch.store(_further_matches(originals, known, bounds, scratch))
         further = _aligned(scratch.store(_chains(matches, settings, 1)), suspects, settings)
         return scratch.result(_outermost(known.union(further)))
@@ -168,32 +178,44 @@ def _thinned(keys: np.ndarray, rows: np.ndarray, positions: np.ndarray, every: i
     return keys[is_kept], rows[is_kept], positions[is_kept].astype(np.int32)
 
 
-def _suspects(texts: DataFrame, settings: PassageSettings, scratch: Scratch) -> DataFrame:
-    """The texts with a cluster of shared short seeds, as word hashes and those seeds' positions."""
+def _shared_seeds(texts: DataFrame, length: int, window: int) -> DataFrame:
+    """``doc_id`` and the ascending positions of the ``seeds`` that another document has too."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            grams = SpanHasher(split_words(chunk["text"]).hashes).ngrams(settings.seed_words)
-            places = minimizers(grams, settings.window)
+            grams = SpanHasher(split_words(chunk["text"]).hashes).ngrams(length)
+            places = minimizers(grams, window)
             rows = grams.rows[places]
             keys, rows, positions = _thinned(
-                grams.values[places], rows, places - grams.offsets[rows], settings.window
+                grams.values[places], rows, places - grams.offsets[rows], window
             )
             yield key_batch(keys, chunk["doc_id"].to_numpy()[rows], position=positions)
 
+    shared = only_shared(texts.mapInArrow(emit, f"{KEY_COLUMNS}, position int"))
+    return shared.groupBy(F.col("holder").alias("doc_id")).agg(
+        F.sort_array(F.collect_set("position")).alias("seeds")
+    )
+
+
+def _suspects(texts: DataFrame, settings: PassageSettings, scratch: Scratch) -> DataFrame:
+    """The texts that share any dense seed, as word hashes and the positions of ``dense_seeds``.
+
+    ``seeds`` has those of the shared short seeds, or null if they are too few for an exact repeat.
+    """
+
     def short_hashes(chunk: pa.Array) -> pa.Array:
         words = split_words(chunk).hashes
         return Ragged(words.values.astype(np.uint32), words.offsets).to_arrow(np.int32)
 
-    shared = only_shared(texts.mapInArrow(emit, f"{KEY_COLUMNS}, position int"))
-    seeds = shared.groupBy(F.col("holder").alias("doc_id")).agg(
-        F.sort_array(F.collect_set("position")).alias("seeds")
-    )
+    seeds = _shared_seeds(texts, settings.seed_words, settings.window)
     is_cluster = f"get(seeds, n + {settings.min_seeds - 1}) - first <= {2 * settings.min_words}"
     seeds = scratch.store(seeds.where(f"size(filter(seeds, (first, n) -> {is_cluster})) > 0"))
-    suspects = texts.join(seeds, "doc_id").select(
+    dense = _shared_seeds(texts, settings.dense_seed_words, 1).toDF("doc_id", "dense_seeds")
+    suspects = texts.join(scratch.store(dense), "doc_id").join(seeds, "doc_id", "left")
+    suspects = suspects.select(
         "doc_id",
         "seeds",
+        "dense_seeds",
         text_digest().alias("text_digest"),
         per_text(short_hashes, "array<int>").alias("words"),
     )
@@ -235,7 +257,7 @@ def _seeds(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.Reco
 def _matches(originals: DataFrame, settings: PassageSettings, scratch: Scratch) -> DataFrame:
     """Each seed with its first occurrence, if that is in a document with a smaller id."""
     seeds = _per_chunk(
-        originals.drop("text_digest"),
+        originals.where("seeds IS NOT NULL").drop("text_digest", "dense_seeds"),
         partial(_seeds, settings=settings),
         "doc_id bigint, row bigint, key bigint, position int, since_first int, length int",
     )
@@ -268,9 +290,33 @@ def _inside(starts: np.ndarray, ends: np.ndarray, total: int) -> np.ndarray:
     return np.cumsum(opened - closed)[:total] > 0
 
 
+def _may_repeat(words: Ragged, shared: np.ndarray, bounds: ContextFilter) -> np.ndarray:
+    """For each word, whether a stretch around it is allowed the edits that its own seeds need.
+
+    A seed that is not ``shared`` has an edit. They are fewest if each falls on a seed's last word.
+    """
+    total = len(words.values)
+    next_own = np.arange(total + 1)
+    next_own[shared] = total
+    next_own = np.minimum.accumulate(next_own[::-1])[::-1]
+    next_edit = np.append(np.minimum(next_own + bounds.seed_words - 1, total), total)
+    starts, room, longest = np.arange(total), words.remaining, np.zeros(total, np.int64)
+    ends = starts - 1
+    for edits in range(bounds.most_edits + 1):
+        ends = next_edit[ends + 1]
+        if edits >= bounds.allowed(bounds.min_words):
+            sizes = np.minimum(ends - starts, room)
+            fits = (sizes >= bounds.min_words) & (edits <= bounds.error_rate * sizes)
+            longest[fits] = sizes[fits]
+    return _inside(starts, starts + longest, total)
+
+
 def _open_seeds(batch: pa.RecordBatch, bounds: ContextFilter) -> Iterator[pa.RecordBatch]:
-    """The shared seeds of some suspects. One with a word outside all passages asks for a source."""
-    names = ("words", "seeds", "starts", "ends")
+    """The shared dense seeds of some suspects, and whether each asks for a source.
+
+    Seeds that lie side by side ask, if they have a word outside all passages and may be in one.
+    """
+    names = ("words", "dense_seeds", "starts", "ends")
     words, shared, *spans = (Ragged.from_arrow(batch[name]) for name in names)
     length, total = bounds.seed_words, len(words.values)
     fits = shared.values + length <= words.sizes[shared.rows]
@@ -279,6 +325,7 @@ def _open_seeds(batch: pa.RecordBatch, bounds: ContextFilter) -> Iterator[pa.Rec
     is_covered = _inside(*(words.offsets[span.rows] + span.values for span in spans), total)
     open_before = offsets_of(~is_covered)
     asks = open_before[places + length] > open_before[places]
+    asks &= (positions % length == 0) & _may_repeat(words, places, bounds)[places]
     hasher = SpanHasher(Ragged(mix(words.values.astype(np.int64)), words.offsets))
     keys = hasher.spans(places, length).view(np.int64)
     yield pa.record_batch(
@@ -320,9 +367,8 @@ def _further_matches(
     spans = known.groupBy("doc_id", "text_digest").agg(
         F.collect_list("start_word").alias("starts"), F.collect_list("end_word").alias("ends")
     )
-    texts = originals.join(spans, ["doc_id", "text_digest"], "left").selectExpr(
-        "row", "words", "n_words", "seeds", *(f"nvl({c}, array()) {c}" for c in ("starts", "ends"))
-    )
+    texts = originals.join(spans, ["doc_id", "text_digest"], "left").drop("seeds", "text_digest")
+    texts = texts.withColumns({name: F.nvl(name, F.array()) for name in ("starts", "ends")})
     columns = "key bigint, position int, asks boolean"
     seeds = _per_chunk(texts, partial(_open_seeds, bounds=bounds), f"row bigint, {columns}")
     seeds = scratch.store(seeds)

@@ -73,6 +73,22 @@ def test_earlier_fragments_do_not_hide_the_source_of_an_edited_passage(spark, mo
     assert tuples(passages.drop("text_digest")) == [(2 * quotes + 1, 2 * quotes, 0, 80, 0, 80, 1)]
 
 
+def test_short_passages_with_evenly_spread_edits_are_found_whole(spark):
+    texts, expected = [], []
+    for n, (size, edits) in enumerate([(50, 10), (60, 6), (75, 15), (100, 10), (100, 20)] * 4):
+        original = prose(size, n).split()
+        places = {(2 * edit + 1) * size // (2 * edits) for edit in range(edits)}
+        changed = [f"edit{n}" if place in places else word for place, word in enumerate(original)]
+        texts += [" ".join(original), " ".join([f"own{n}"] * n + changed)]
+        expected.append((2 * n + 1, 2 * n, n, n + size, 0, size, edits))
+    assert tuples(repeated_passages(corpus(spark, texts)).drop("text_digest")) == expected
+
+
+def test_dense_seeds_get_shorter_as_more_edits_are_allowed():
+    lengths = [PassageSettings(error_rate=rate).dense_seed_words for rate in (0, 0.1, 0.2, 0.3)]
+    assert lengths == [25, 7, 4, 3]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, [*ODD_ROWS, (9, f"own {LONG_TEXT[-499:]}", None, None, None)])
     passages = repeated_passages(docs)
