@@ -2,7 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import pairwise, product
+from itertools import accumulate, pairwise, product
 
 from reelmood.llm.edits import edit_distance
 
@@ -173,13 +173,32 @@ def _with_frayed_ends(
     ]
 
 
+def _bridged(
+    runs: list[Match], costs: list[int], left_out: set[int], min_words: int, error_rate: float
+) -> Iterator[tuple[int, int]]:
+    """The first and last run of passages that take in the runs ``left_out``, over any gap."""
+    edits_before = [0, *accumulate(costs)]
+    excess = [edits - error_rate * (x + n) for edits, (x, _, n) in zip(edits_before, runs)]
+    least_from = list(accumulate(reversed(excess), min))[::-1]
+    opening = reach = done = -1
+    for first, (start, _, _) in enumerate(runs):
+        last = bisect_right(least_from, edits_before[first] - error_rate * start + 1e-9) - 1
+        if last > reach and runs[last][0] + runs[last][2] - start >= min_words:
+            opening, reach = first, last
+        if first in left_out and done < first <= reach:
+            yield opening, reach
+            done = reach
+
+
 def align(
     chain: Sequence[Match], text: list[int], source: list[int], min_words: int, error_rate: float
 ) -> Iterator[tuple[int, int, int, int, int]]:
     """(start, end, start in the source, end there, edits) of the passages along a chain.
 
     What lies between exact runs costs its edit distance. A stretch with too many edits is split at
-    its costliest gap, so a good part is never lost with a bad one.
+    its costliest gap, so a good part is never lost with a bad one. So is one with a gap of more
+    edits than the shortest passage may have, which spares new text between two passages. A part
+    that is then too short still counts within any stretch that meets the error rate as a whole.
     """
     most_edits = int(error_rate * (2 * min_words - 1))
     runs = _with_frayed_ends(_extended(chain, text, source), text, source, most_edits)
@@ -187,16 +206,20 @@ def align(
         edit_distance(text[x + n : next_x], source[y + n : next_y])
         for (x, y, n), (next_x, next_y, _) in pairwise(runs)
     ]
-    stretches = [(0, len(runs) - 1)]
+    stretches, kept, left_out = [(0, len(runs) - 1)], [], set(range(len(runs)))
     while stretches:
         first, last = stretches.pop()
-        (start, source_start, _), (x, y, n) = runs[first], runs[last]
+        (start, _, _), (x, _, n) = runs[first], runs[last]
         if x + n - start < min_words:
             continue
         gaps = costs[first:last]
         if sum(gaps) <= error_rate * (x + n - start) and max([0, *gaps]) <= error_rate * min_words:
-            yield start, x + n, source_start, y + n, sum(gaps)
+            kept.append((first, last))
+            left_out.difference_update(range(first, last + 1))
         else:
             middle = (first + last) // 2
             worst = max(range(first, last), key=lambda gap: (costs[gap], -abs(gap - middle)))
             stretches += [(worst + 1, last), (first, worst)]
+    for first, last in [*kept, *_bridged(runs, costs, left_out, min_words, error_rate)]:
+        (start, source_start, _), (x, y, n) = runs[first], runs[last]
+        yield start, x + n, source_start, y + n, sum(costs[first:last])

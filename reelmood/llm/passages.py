@@ -6,7 +6,7 @@
    long seeds make the search complete for exact repeats; the short ones find most edited repeats.
 3. Each seed is joined to its first occurrence, so a passage in n documents makes n matches.
 4. The matches of two texts are chained, and each chain is aligned word by word (see ``chaining``).
-5. All texts are seeded again, so densely that the allowed edits cannot spoil all seeds of a passage.
+5. All texts are seeded again, so densely that a passage keeps a seed wherever its edits lie.
    A seed that no passage covers yet meets all its earlier holders, as the first may have only a
    fragment. Those whose surroundings allow a passage (see ``contexts``) are chained and aligned.
 """
@@ -90,6 +90,9 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     positions refer to. A passage inside another is left out; of equal ones the closest stays, then
     that with the smallest source.
 
+    The edits may lie together, as in an inserted sentence. Repeats that are over ``2 * min_words``
+    words apart are separate passages.
+
     Rows with a null id, and null or short texts, have no passages and are no source. Texts of any
     length are searched whole. Repeated rows count once, and rows with one id are not compared with
     each other. Other columns are ignored.

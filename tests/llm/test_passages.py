@@ -89,6 +89,19 @@ def test_dense_seeds_get_shorter_as_more_edits_are_allowed():
     assert lengths == [25, 7, 4, 3]
 
 
+def test_an_inserted_sentence_divides_a_passage_only_if_no_side_is_lost(spark):
+    texts = []
+    for n, (before, after) in enumerate([(45, 45), (60, 30), (60, 60)]):
+        words = prose(before + after, n).split()
+        texts += [" ".join(words), " ".join(words[:before] + [f"new{n}"] * 11 + words[before:])]
+    assert tuples(repeated_passages(corpus(spark, texts)).drop("text_digest")) == [
+        (1, 0, 0, 101, 0, 90, 11),
+        (3, 2, 0, 101, 0, 90, 11),
+        (5, 4, 0, 60, 0, 60, 0),
+        (5, 4, 71, 131, 60, 120, 0),
+    ]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, [*ODD_ROWS, (9, f"own {LONG_TEXT[-499:]}", None, None, None)])
     passages = repeated_passages(docs)
