@@ -11,14 +11,31 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from reelmood.llm.ragged import Ragged, ranges, run_starts
+from reelmood.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from reelmood.llm.words import slices_by_size
 
 # A task holds this many matches of word pairs, and this many pairs of contexts, at once.
-_MATCHES_AT_ONCE = 1 << 19
+_MATCHES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 12
 
 
+def letters_of(words: Ragged) -> Ragged:
+    """The byte that stands for each word in a context. It is never zero."""
+    return Ragged((words.values % 255 + 1).astype(np.uint8), words.offsets)
+
+
+def _gathered(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """The same pairs, in parts that are large enough to be worth a comparison of their own."""
+    waiting = np.zeros((2, 0), np.int64)
+    for part in parts:
+        waiting = np.concatenate([waiting, part], axis=1)
+        if waiting.shape[1] >= _PAIRS_AT_ONCE:
+            full = waiting.shape[1] // _PAIRS_AT_ONCE * _PAIRS_AT_ONCE
+            yield waiting[:, :full]
+            waiting = waiting[:, full:]
+    yield waiting
+
+
 @dataclass(frozen=True)
 class ContextFilter:
     """The bounds for passages of ``min_words`` with a share of ``error_rate`` edited."""
@@ -36,17 +53,22 @@ class ContextFilter:
         """The most edits in a passage that is too short to be halved."""
         return self.allowed(2 * self.min_words - 1)
 
+    @property
+    def longest_gap(self) -> int:
+        """The most edits in a passage that is too short to be halved between two equal words."""
+        return int(self.error_rate * (2 * self.min_words - 1) / (1 - self.error_rate) + 1e-9)
+
     @property
     def radius(self) -> int:
         """So many words each way hold as many untouched word pairs as the shortest passage."""
         further_edits = self.most_edits - self.allowed(self.min_words)
         return max(self.min_words - self.seed_words + 2 * further_edits, 1)
 
-    def around(self, words: Ragged, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    def around(self, letters: Ragged, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """A row of bytes for each seed, with zeros beyond the ends of its text."""
-        padded = np.zeros(len(words.values) + (len(words) + 1) * self.radius, np.uint8)
-        starts = words.offsets[:-1] + np.arange(len(words)) * self.radius
-        padded[ranges(starts + self.radius, words.sizes)] = words.values % 255 + 1
+        padded = np.zeros(len(letters.values) + (len(letters) + 1) * self.radius, np.uint8)
+        starts = letters.offsets[:-1] + np.arange(len(letters)) * self.radius
+        padded[ranges(starts + self.radius, letters.sizes)] = letters.values
         width = 2 * self.radius + self.seed_words
         return sliding_window_view(padded, width)[starts[rows] + positions]
 
@@ -54,7 +76,7 @@ class ContextFilter:
         self, groups: np.ndarray, asks: np.ndarray, contexts: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Rows that ask, each with a row before it in its group that does not and may match it."""
-        for own, other in self._overlapping(groups, asks, contexts):
+        for own, other in _gathered(self._overlapping(groups, asks, contexts)):
             for start in range(0, len(own), _PAIRS_AT_ONCE):
                 some = own[start : start + _PAIRS_AT_ONCE], other[start : start + _PAIRS_AT_ONCE]
                 is_close = self._are_close(contexts[some[0]], contexts[some[1]])
@@ -66,15 +88,17 @@ class ContextFilter:
         """The pairs with enough word pairs in common, of which an edit spoils two at the most.
 
         A row's commonest word pairs are taken as shared without a look, so the holders of a short
-        stock line meet only where they have rarer words in common as well.
+        stock line meet only where they have rarer words in common as well, on the same side of it.
         """
         count, askers = len(asks), np.flatnonzero(asks)
         needed = self.min_words - 1 - 2 * self.allowed(self.min_words)
-        grams = contexts[:, :-1].astype(np.int64) << 8 | contexts[:, 1:]
+        is_after = np.arange(contexts.shape[1] - 1) >= self.radius
+        grams = contexts[:, :-1].astype(np.int64) << 8 | contexts[:, 1:] | is_after << 16
         is_real = (contexts[:, :-1] > 0) & (contexts[:, 1:] > 0)
         if needed < 1:
             grams, is_real, needed = np.zeros((count, 1), np.int64), np.ones((count, 1), bool), 1
-        entries = (groups[:, None] << 16 | grams) * count + np.arange(count)[:, None]
+        row_bits, weight_bits = count.bit_length(), grams.shape[1].bit_length()
+        entries = (groups[:, None] << 17 | grams) << row_bits | np.arange(count)[:, None]
         index = np.sort(entries[is_real & ~asks[:, None]])
         index = index[run_starts(index)]
 
@@ -82,14 +106,25 @@ class ContextFilter:
         lows = np.searchsorted(index, wanted - askers[:, None])
         sizes = np.searchsorted(index, wanted) - lows
         granted = 2 * needed // 3
-        rarest = np.argsort(sizes, axis=1)[:, : sizes.shape[1] - granted]
-        lows, sizes = (np.take_along_axis(values, rarest, 1) for values in (lows, sizes))
-        holders, totals = index % count, sizes.sum(axis=1)
-        for some in slices_by_size(totals, _MATCHES_AT_ONCE):
+        np.put_along_axis(sizes, np.argsort(-sizes, axis=1)[:, :granted], 0, 1)
+        sizes[np.count_nonzero(sizes, axis=1) + granted < needed] = 0
+
+        # A word pair that a row has several times is looked up once, and weighs that much more.
+        looked_up = np.flatnonzero(sizes)
+        firsts = run_starts(wanted.ravel()[looked_up])
+        weights = np.zeros_like(sizes)
+        weights.flat[looked_up[firsts]] = np.diff(firsts, append=len(looked_up))
+        sizes[weights == 0] = 0
+        tags = askers[:, None] << row_bits + weight_bits | weights
+        holders = (index & (1 << row_bits) - 1) << weight_bits
+        for some in slices_by_size(sizes.sum(axis=1), _MATCHES_AT_ONCE):
             met = holders[ranges(lows[some].ravel(), sizes[some].ravel())]
-            met += np.repeat(askers[some] * count, totals[some])
-            met, shared = np.unique(met, return_counts=True)
-            yield np.divmod(met[shared + granted >= needed], count)
+            met |= np.repeat(tags[some].ravel(), sizes[some].ravel())
+            met.sort()
+            pairs = met >> weight_bits
+            starts = run_starts(pairs)
+            shared = np.diff(offsets_of(met & (1 << weight_bits) - 1)[np.append(starts, len(met))])
+            yield np.divmod(pairs[starts[shared + granted >= needed]], 1 << row_bits)
 
     def _are_close(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Whether a stretch through the seed has few enough edits, or may have beyond the edge."""

@@ -11,10 +11,11 @@
    fragment. Those whose surroundings allow a passage (see ``contexts``) are chained and aligned.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.llm import chaining, skew
-from reelmood.llm.contexts import ContextFilter
+from reelmood.llm.contexts import ContextFilter, letters_of
 from reelmood.llm.frames import (
     Scratch,
     broadcast_if_light,
@@ -33,8 +34,8 @@ from reelmood.llm.frames import (
     spare_name,
     text_digest,
 )
-from reelmood.llm.ragged import Ragged, offsets_of, run_starts
-from reelmood.llm.shared_keys import KEY_COLUMNS, key_batch, only_shared
+from reelmood.llm.ragged import Ragged, offsets_of, ranges, run_starts
+from reelmood.llm.shared_seeds import EARLIER, LATER, mark_shared
 from reelmood.llm.skew import hot_keys, spread_join
 from reelmood.llm.words import (
     CHUNK_BYTES,
@@ -49,6 +50,11 @@ from reelmood.llm.words import (
 from reelmood.operators.joins import broadcast_if_small
 
 _SPAN = ("start_word", "end_word", "source_start_word", "source_end_word", "edits")
+_WORD_BYTES = 4
+
+# What a row of a tile has beside its context, and how many bytes of such rows a task gets.
+_PLACE_BYTES = 32
+_TILE_BYTES_PER_TASK = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -99,7 +105,8 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     """
     texts = docs.selectExpr("bigint(doc_id)", "make_valid_utf8(text) AS text").dropna()
     with Scratch(docs.sparkSession, "passages") as scratch:
-        suspects = scratch.store(_suspects(texts, settings, scratch))
+        text_bytes = docs.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0]
+        suspects = scratch.store(_suspects(texts, text_bytes, settings, scratch))
         names = suspects.select("row", "doc_id", "text_digest")
         firsts = scratch.store(
             names.groupBy("text_digest").agg(
@@ -122,7 +129,7 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
         known = scratch.store(aligned.union(copies))
 
         bounds = ContextFilter(settings.min_words, settings.error_rate, settings.dense_seed_words)
-        matches = scratch.store(_further_matches(originals, known, bounds, scratch))
+        matches = _further_matches(originals, known, text_bytes, bounds, scratch)
         further = _aligned(scratch.store(_chains(matches, settings, 1)), suspects, settings)
         return scratch.result(_outermost(known.union(further)))
 
@@ -181,53 +188,62 @@ def _thinned(keys: np.ndarray, rows: np.ndarray, positions: np.ndarray, every: i
     return keys[is_kept], rows[is_kept], positions[is_kept].astype(np.int32)
 
 
-def _shared_seeds(texts: DataFrame, length: int, window: int) -> DataFrame:
-    """``doc_id`` and the ascending positions of the ``seeds`` that another document has too."""
+def _short_seeds(texts: pa.Array, length: int, window: int) -> tuple:
+    """The keys, rows and positions of the k-mers with the least hash in each window."""
+    grams = SpanHasher(split_words(texts).hashes).ngrams(length)
+    if window == 1:
+        return grams.values, grams.rows, ranges(0, grams.sizes).astype(np.int32)
+    places = minimizers(grams, window)
+    rows = grams.rows[places]
+    return _thinned(grams.values[places], rows, places - grams.offsets[rows], window)
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            grams = SpanHasher(split_words(chunk["text"]).hashes).ngrams(length)
-            places = minimizers(grams, window)
-            rows = grams.rows[places]
-            keys, rows, positions = _thinned(
-                grams.values[places], rows, places - grams.offsets[rows], window
-            )
-            yield key_batch(keys, chunk["doc_id"].to_numpy()[rows], position=positions)
 
-    shared = only_shared(texts.mapInArrow(emit, f"{KEY_COLUMNS}, position int"))
-    return shared.groupBy(F.col("holder").alias("doc_id")).agg(
-        F.sort_array(F.collect_set("position")).alias("seeds")
-    )
+def _marked_positions(marks: Ragged) -> Ragged:
+    """The ascending positions in each text at which a seed is shared."""
+    places = np.flatnonzero(marks.values)
+    shared = marks.keep(places)
+    return Ragged((places - marks.offsets[shared.rows]).astype(np.int32), shared.offsets)
 
 
-def _suspects(texts: DataFrame, settings: PassageSettings, scratch: Scratch) -> DataFrame:
-    """The texts that share any dense seed, as word hashes and the positions of ``dense_seeds``.
+def _suspects(
+    texts: DataFrame, text_bytes: int, settings: PassageSettings, scratch: Scratch
+) -> DataFrame:
+    """The texts that share any dense seed, as packed word hashes and the ``marks`` of those seeds.
 
-    ``seeds`` has those of the shared short seeds, or null if they are too few for an exact repeat.
+    ``seeds`` has the positions of the shared short seeds, or null if too few for an exact repeat.
     """
 
+    def marks_of(length: int, window: int) -> DataFrame:
+        seeder = partial(_short_seeds, length=length, window=window)
+        return mark_shared(texts, text_bytes, seeder, 2 / (window + 1), scratch)
+
+    def positions(column: pa.Array) -> pa.Array:
+        return _marked_positions(Ragged.from_binary(column, np.uint8)).to_arrow(np.int32)
+
     def short_hashes(chunk: pa.Array) -> pa.Array:
         words = split_words(chunk).hashes
-        return Ragged(words.values.astype(np.uint32), words.offsets).to_arrow(np.int32)
+        return Ragged(words.values.astype(np.uint32), words.offsets).to_binary()
 
-    seeds = _shared_seeds(texts, settings.seed_words, settings.window)
+    seeds = marks_of(settings.seed_words, settings.window)
+    seeds = seeds.select("doc_id", F.arrow_udf(positions, "array<int>")("marks").alias("seeds"))
     is_cluster = f"get(seeds, n + {settings.min_seeds - 1}) - first <= {2 * settings.min_words}"
-    seeds = scratch.store(seeds.where(f"size(filter(seeds, (first, n) -> {is_cluster})) > 0"))
-    dense = _shared_seeds(texts, settings.dense_seed_words, 1).toDF("doc_id", "dense_seeds")
-    suspects = texts.join(scratch.store(dense), "doc_id").join(seeds, "doc_id", "left")
+    dense = marks_of(settings.dense_seed_words, 1)
+    # Marks compress so well that their size on disk says nothing about that of a broadcast.
+    suspects = texts.join(dense.hint("merge"), "doc_id").join(seeds.hint("merge"), "doc_id", "left")
     suspects = suspects.select(
         "doc_id",
-        "seeds",
-        "dense_seeds",
+        F.expr(f"IF(size(filter(seeds, (first, n) -> {is_cluster})) > 0, seeds, NULL) AS seeds"),
+        "marks",
         text_digest().alias("text_digest"),
-        per_text(short_hashes, "array<int>").alias("words"),
+        per_text(short_hashes, "binary").alias("words"),
     )
-    return suspects.selectExpr("*", "size(words) n_words", "monotonically_increasing_id() AS row")
+    n_words = f"int(length(words) DIV {_WORD_BYTES}) AS n_words"
+    return suspects.selectExpr("*", n_words, "monotonically_increasing_id() AS row")
 
 
 def _seeds(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
     """The shared short seeds of some suspects, and long seeds wherever these leave no gap."""
-    words, shared = Ragged.from_arrow(batch["words"]), Ragged.from_arrow(batch["seeds"])
+    words, shared = Ragged.from_binary(batch["words"], np.int32), Ragged.from_arrow(batch["seeds"])
     hasher = SpanHasher(Ragged(mix(words.values.astype(np.int64)), words.offsets))
     fits = shared.values + settings.seed_words <= words.sizes[shared.rows]
     short = (words.offsets[shared.rows] + shared.values)[fits]
@@ -260,7 +276,7 @@ def _seeds(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.Reco
 def _matches(originals: DataFrame, settings: PassageSettings, scratch: Scratch) -> DataFrame:
     """Each seed with its first occurrence, if that is in a document with a smaller id."""
     seeds = _per_chunk(
-        originals.where("seeds IS NOT NULL").drop("text_digest", "dense_seeds"),
+        originals.where("seeds IS NOT NULL").drop("text_digest", "marks"),
         partial(_seeds, settings=settings),
         "doc_id bigint, row bigint, key bigint, position int, since_first int, length int",
     )
@@ -314,33 +330,77 @@ def _may_repeat(words: Ragged, shared: np.ndarray, bounds: ContextFilter) -> np.
     return _inside(starts, starts + longest, total)
 
 
+def _with_neighbours(
+    words: Ragged, places: np.ndarray, keys: np.ndarray, asks: np.ndarray, bounds: ContextFilter
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Which seeds meet under which keys, and whether they ask there.
+
+    A seed within one word said over and over also has a key for each word nearby. A passage begins
+    and ends with an equal word, so one through a shorter run has an equal word near the run. Unless
+    the run's own word may make a passage alone, the seed asks only holders with such a neighbour.
+    """
+    starts = run_starts(words.values, words.rows)
+    ends = np.append(starts[1:], len(words.values))
+    runs = np.searchsorted(starts, places, "right") - 1
+    repeats = np.flatnonzero((places + bounds.seed_words <= ends[runs]) & (bounds.seed_words > 1))
+    rows, reach = words.rows[places[repeats]], bounds.min_words + bounds.longest_gap
+    low = np.searchsorted(ends, np.maximum(places[repeats] - reach, words.offsets[rows]), "right")
+    high = np.searchsorted(starts, np.minimum(places[repeats] + reach, words.offsets[rows + 1]))
+    seeds, others = np.repeat(repeats, high - low), ranges(low, high - low)
+    seeds, others = (values[others != runs[seeds]] for values in (seeds, others))
+
+    own, neighbours, sizes = runs[seeds], words.values[starts[others]], ends - starts
+    gaps = np.maximum(starts[others] - ends[own], starts[own] - ends[others])
+    is_near, is_same = gaps <= bounds.longest_gap, neighbours == words.values[starts[own]]
+    resumes = np.bincount(seeds[is_near & is_same], minlength=len(places)) > 0
+    said = sizes[runs] + np.bincount(seeds[is_same], sizes[others[is_same]], len(places))
+    fewest_equal = bounds.min_words - bounds.allowed(bounds.min_words)
+    suffices = (sizes[runs] >= bounds.min_words) | (resumes & (said >= fewest_equal))
+    asks_all = asks.copy()
+    asks_all[repeats] &= suffices[repeats]
+    yield np.arange(len(places)), keys, asks_all
+
+    paired = keys[seeds] + mix(2 * neighbours.astype(np.int64) + (others > own))
+    asks_paired = (is_near | resumes[seeds]) & (asks & ~asks_all)[seeds]
+    yield seeds[~is_same], paired[~is_same], asks_paired[~is_same]
+
+
 def _open_seeds(batch: pa.RecordBatch, bounds: ContextFilter) -> Iterator[pa.RecordBatch]:
-    """The shared dense seeds of some suspects, and whether each asks for a source.
+    """The dense seeds of some suspects that ask for a source, or that a later text may ask for.
 
     Seeds that lie side by side ask, if they have a word outside all passages and may be in one.
     """
-    names = ("words", "dense_seeds", "starts", "ends")
-    words, shared, *spans = (Ragged.from_arrow(batch[name]) for name in names)
-    length, total = bounds.seed_words, len(words.values)
+    words = Ragged.from_binary(batch["words"], np.int32)
+    marks = Ragged.from_binary(batch["marks"], np.uint8)
+    spans = (Ragged.from_arrow(batch[name]) for name in ("starts", "ends"))
+    shared, length, total = _marked_positions(marks), bounds.seed_words, len(words.values)
     fits = shared.values + length <= words.sizes[shared.rows]
     rows, positions = shared.rows[fits], shared.values[fits]
-    places = words.offsets[rows] + positions
+    places, sides = words.offsets[rows] + positions, marks.values[marks.offsets[rows] + positions]
     is_covered = _inside(*(words.offsets[span.rows] + span.values for span in spans), total)
     open_before = offsets_of(~is_covered)
-    asks = open_before[places + length] > open_before[places]
+    asks = (open_before[places + length] > open_before[places]) & (sides & EARLIER > 0)
     asks &= (positions % length == 0) & _may_repeat(words, places, bounds)[places]
     hasher = SpanHasher(Ragged(mix(words.values.astype(np.int64)), words.offsets))
-    keys = hasher.spans(places, length).view(np.int64)
-    yield pa.record_batch(
-        {"row": batch["row"].take(rows), "key": keys, "position": positions, "asks": asks}
-    )
+    meetings = _with_neighbours(words, places, hasher.spans(places, length), asks, bounds)
+    for seeds, keys, asking in meetings:
+        ids = {name: batch[name].take(rows[seeds]) for name in ("doc_id", "row")}
+        columns = {"key": keys.view(np.int64), "position": positions[seeds], "asks": asking}
+        yield pa.record_batch(ids | columns).filter(asking | (sides[seeds] & LATER > 0))
+
+
+def _as_letters(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Some suspects with ``letters`` in place of their words."""
+    letters = letters_of(Ragged.from_binary(batch["words"], np.int32))
+    yield batch.drop_columns("words").append_column("letters", letters.to_binary())
 
 
 def _with_contexts(batch: pa.RecordBatch, bounds: ContextFilter) -> Iterator[pa.RecordBatch]:
     """A row for each of the ``wanted`` seeds of some suspects, with the words around it."""
     seeds = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
     rows = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths().to_numpy())
-    around = bounds.around(Ragged.from_arrow(batch["words"]), rows, seeds["position"].to_numpy())
+    letters = Ragged.from_binary(batch["letters"], np.uint8)
+    around = bounds.around(letters, rows, seeds["position"].to_numpy())
     buffers = [None, pa.py_buffer(around)]
     contexts = pa.Array.from_buffers(pa.binary(around.shape[1]), len(around), buffers)
     for name in ("doc_id", "row"):
@@ -361,42 +421,75 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _further_matches(
-    originals: DataFrame, known: DataFrame, bounds: ContextFilter, scratch: Scratch
+    originals: DataFrame, known: DataFrame, text_bytes: int, bounds: ContextFilter, scratch: Scratch
 ) -> DataFrame:
     """Each seed outside the ``known`` passages with every earlier holder that may be its source.
 
-    The pairs of a common seed are dealt over a square of tiles, each with a bounded number of rows.
+    The pairs of a common seed are dealt over a grid of tiles, each with a bounded number of rows.
+    Tiles take turns, so that no more of them are on disk at a time than there are ``text_bytes``.
     """
     spans = known.groupBy("doc_id", "text_digest").agg(
         F.collect_list("start_word").alias("starts"), F.collect_list("end_word").alias("ends")
     )
+    spans = broadcast_if_light(spans, 16 * F.size("starts"))
     texts = originals.join(spans, ["doc_id", "text_digest"], "left").drop("seeds", "text_digest")
     texts = texts.withColumns({name: F.nvl(name, F.array()) for name in ("starts", "ends")})
-    columns = "key bigint, position int, asks boolean"
-    seeds = _per_chunk(texts, partial(_open_seeds, bounds=bounds), f"row bigint, {columns}")
-    seeds = scratch.store(seeds)
-    asked = seeds.groupBy("key").agg(F.count("*").alias("count"), F.max("asks").alias("asks"))
-    asked = scratch.store(asked.where("asks AND count > 1").drop("asks"))
-    wanted = spread_join(seeds, asked, ["key"], hot_keys(asked, ["key"]), ["row"])
-    wanted = wanted.groupBy("row").agg(
-        F.collect_list(F.struct("key", "position", "asks", "count")).alias("wanted")
+    ids = "doc_id bigint, row bigint"
+    columns = f"{ids}, key bigint, position int, asks boolean"
+    seeds = scratch.store(_per_chunk(texts, partial(_open_seeds, bounds=bounds), columns))
+    keys = scratch.store(seeds.where("asks").select("key").distinct())
+    if is_light(keys, F.lit(0)):
+        seeds = seeds.join(F.broadcast(keys), "key", "semi")
+    asked = seeds.groupBy("key").agg(
+        F.count("*").alias("count"),
+        F.count_if("asks").alias("askers"),
+        F.min("doc_id").alias("first_holder"),
+        F.expr("max(IF(asks, doc_id, NULL)) AS last_asker"),
+    )
+    asked = scratch.store(asked.where("first_holder < last_asker")).selectExpr(
+        "*",
+        f"int(ceil(count / {skew.ROWS_PER_SALT})) AS holder_lots",
+        f"int(ceil(askers / {skew.ROWS_PER_SALT})) AS asker_lots",
+    )
+    has_role = "role -> IF(role, asks AND doc_id > first_holder, doc_id < last_asker)"
+    wanted = (
+        spread_join(seeds, asked, ["key"], hot_keys(asked, ["key"]), ["row"])
+        .withColumn("asks", F.expr(f"explode(filter(array(true, false), {has_role}))"))
+        .groupBy("row")
+        .agg(F.expr("collect_list(struct(key, position, asks, holder_lots, asker_lots)) AS wanted"))
     )
+    letters = _per_chunk(
+        originals.select("doc_id", "row", "n_words", "words"),
+        _as_letters,
+        f"{ids}, n_words int, letters binary",
+    )
+    roles = "key bigint, position int, asks boolean, holder_lots int, asker_lots int"
     holders = _per_chunk(
-        scratch.store(originals.select("doc_id", "row", "words", "n_words").join(wanted, "row")),
+        scratch.store(letters.join(wanted, "row")),
         partial(_with_contexts, bounds=bounds),
-        f"{columns}, count bigint, doc_id bigint, row bigint, context binary",
+        f"{roles}, {ids}, context binary",
     )
-
-    side = f"ceil(count / {skew.ROWS_PER_SALT})"
-    lot = f"pmod(xxhash64(row, position), {side})"
+    lot = "pmod(xxhash64(row, position), IF(asks, asker_lots, holder_lots))"
+    others = "sequence(0L, IF(asks, holder_lots, asker_lots) - 1)"
     tiles = (
-        holders.withColumn("asks", F.expr("explode(IF(asks, array(true, false), array(false)))"))
-        .withColumn("other", F.expr(f"explode(sequence(0L, {side} - 1))"))
-        .withColumn("lot", F.expr(lot))
+        holders.withColumns({"lot": F.expr(lot), "other": F.expr(f"explode({others})")})
         .withColumn("tile", F.expr("xxhash64(key, IF(asks, lot, other), IF(asks, other, lot))"))
         .select("tile", "doc_id", "asks", "row", "position", "context")
     )
 
+    rows = asked.selectExpr("nvl(sum(count * asker_lots + askers * holder_lots), 0)").first()[0]
+    size = rows * (2 * bounds.radius + bounds.seed_words + _PLACE_BYTES)
+    turns = max(1, math.ceil(size / max(text_bytes, _TILE_BYTES_PER_TASK)))
+    cores = tiles.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(size / turns / _TILE_BYTES_PER_TASK))
+    parts = (tiles.where(F.pmod("tile", F.lit(turns)) == turn) for turn in range(turns))
+    found = (_tile_matches(part.repartition(tasks, "tile"), bounds) for part in parts)
+    return reduce(DataFrame.union, map(scratch.store, found))
+
+
+def _tile_matches(tiles: DataFrame, bounds: ContextFilter) -> DataFrame:
+    """The pairs in each tile whose contexts allow a passage. No tile lies in two partitions."""
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):
             groups, _ = pd.factorize(batch["tile"].to_numpy())
@@ -408,7 +501,7 @@ def _further_matches(
 
     names = [prefix + name for prefix in ("", "source_") for name in ("doc_id", "row", "position")]
     schema = ", ".join(f"{name} {'int' if 'position' in name else 'bigint'}" for name in names)
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "doc_id", F.desc("asks"))
+    in_order = tiles.sortWithinPartitions("tile", "doc_id", F.desc("asks"))
     return in_order.mapInArrow(emit, schema).withColumn("length", F.lit(bounds.seed_words))
 
 
@@ -492,15 +585,16 @@ def _aligned(found: DataFrame, suspects: DataFrame, settings: PassageSettings) -
         else:
             hot = hot_keys(wanted.groupBy("row").count(), ["row"])
             cut = spread_join(wanted, suspects, ["row"], hot, ["number"])
-        cut = cut.withColumn("words", F.expr("slice(words, low + 1, high - low)"))
-        return cut.selectExpr("number", *columns)
+        part = f"substring(words, {_WORD_BYTES} * low + 1, {_WORD_BYTES} * (high - low))"
+        return cut.withColumn("words", F.expr(part)).selectExpr("number", *columns)
 
     own = surroundings("row", 0, "doc_id", "text_digest", "low", "words")
     theirs = surroundings("source_row", 1, *(f"{c} source_{c}" for c in ("doc_id", "low", "words")))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, sources = (Ragged.from_arrow(batch[c]) for c in ("words", "source_words"))
+            texts = Ragged.from_binary(batch["words"], np.int32)
+            sources = Ragged.from_binary(batch["source_words"], np.int32)
             places = zip(*(batch[name].to_pylist() for name in ("chain", "low", "source_low")))
             rows, spans = [], []
             for row, (chain, low, source_low) in enumerate(places):

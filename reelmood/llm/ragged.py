@@ -46,6 +46,19 @@ class Ragged:
         """An Arrow list column, with the bits of the values read as ``dtype``."""
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values.view(dtype))
 
+    @classmethod
+    def from_binary(cls, rows: pa.Array | pa.ChunkedArray, dtype: type) -> Self:
+        """The rows of an Arrow binary column without nulls, with their bytes read as ``dtype``."""
+        contents, width = rows.to_pylist(), np.dtype(dtype).itemsize
+        sizes = np.fromiter(map(len, contents), np.int64, len(contents))
+        return cls(np.frombuffer(b"".join(contents), dtype), offsets_of(sizes // width))
+
+    def to_binary(self) -> pa.Array:
+        """An Arrow binary column, which Spark moves without handling each value."""
+        offsets = pa.array(self.offsets * self.values.itemsize, pa.int32())
+        buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(self.values))]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -1,11 +1,14 @@
 """Repeated passages against a table of every 50-word window, and planted edited passages."""
 
 from collections import defaultdict
+from functools import partial
 
 import pytest
 
-from reelmood.llm import skew
+from reelmood.llm import passages as search
+from reelmood.llm import shared_seeds, skew
 from reelmood.llm.edits import edit_distance
+from reelmood.llm.frames import Scratch
 from reelmood.llm.passages import PassageSettings, remove_passages, repeated_passages
 from reelmood.llm.queries import duplicate_passages
 from tests.llm import support
@@ -102,6 +105,52 @@ def test_an_inserted_sentence_divides_a_passage_only_if_no_side_is_lost(spark):
     ]
 
 
+def test_seeds_are_not_shuffled_in_a_row_each(spark, monkeypatch):
+    docs, counts = corpus(spark, [prose(5_000, n) for n in range(20)]), []
+    original = type(docs).mapInArrow
+
+    def counting(rows, *arguments):
+        mapped = original(rows, *arguments)
+        if "text" in rows.columns:
+            counts.append(mapped.count())
+        return mapped
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    assert repeated_passages(docs).isEmpty()
+    assert 0 < sum(counts) < 20 * 5_000 / 2
+
+
+def test_marks_tell_on_which_sides_a_seed_has_other_holders(spark, monkeypatch):
+    monkeypatch.setattr(shared_seeds, "SEEDS_AT_ONCE", 8)
+    texts = [f"{prose(6, n % 7)} a stock line {prose(3, 100 + n)} la la la" for n in range(40)]
+    grams = [list(zip(text.split(), text.split()[1:])) for text in texts]
+    expected = []
+    for n, own in enumerate(grams):
+        before, after = sum(grams[:n], []), sum(grams[n + 1 :], [])
+        expected.append((n, bytes((gram in before) + 2 * (gram in after) for gram in own)))
+    seeder, size = partial(search._short_seeds, length=2, window=1), sum(map(len, texts))
+    with Scratch(spark, "marks") as scratch:
+        marks = shared_seeds.mark_shared(corpus(spark, texts), size, seeder, 1, scratch)
+        assert sorted((row.doc_id, bytes(row.marks)) for row in marks.collect()) == expected
+
+
+def test_short_runs_of_one_word_are_aligned_only_where_a_passage_may_be(spark, monkeypatch):
+    # These texts are made up to look like junk.
+    texts = [f"before{n} " * 30 + "la " * 45 + f"after{n} " * 30 for n in range(40)]
+    texts += ["la " * 45 + "edit after7 edit after7 after7", "la " * 30 + "x " * 5 + "la " * 15]
+    aligned, chains = search._aligned, []
+
+    def counting(found, *arguments):
+        chains.append(found.select("row", "source_row").distinct().count())
+        return aligned(found, *arguments)
+
+    monkeypatch.setattr(search, "_aligned", counting)
+    found = repeated_passages(corpus(spark, texts)).collect()
+    assert_complete_and_sound(dict(enumerate(texts)), found)
+    assert sorted(row[:4] for row in found) == [(40, 7, 0, 50), (41, 0, 0, 50)]
+    assert max(chains) <= 2 * len(texts)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, [*ODD_ROWS, (9, f"own {LONG_TEXT[-499:]}", None, None, None)])
     passages = repeated_passages(docs)
