@@ -10,7 +10,8 @@ from reelmood.sources.inputs import input_path, read_input
 from reelmood.streaming.runner import BATCH_BYTES, read_arrivals
 from reelmood.workspace import new_folder
 
-_FILE_BYTES = 256 << 20
+# One task shuffles this much of the stored table, which is several times more once decompressed.
+_FILE_BYTES = 32 << 20
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
@@ -30,28 +31,53 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
 def replay_in_order(spark: SparkSession, data_dir: str, table: str, periods: int) -> DataFrame:
     """Like :func:`replay`, in the order of so many equal periods of ``received_at``.
 
-    A period is one micro-batch, or several if it is too large for one.
+    A period is one micro-batch, or several if the busiest is too large for one. The busiest also
+    decides how many tasks write each period, so a burst of arrivals is spread like any other rows.
     """
     rows, size = read_input(spark, data_dir, table), _bytes(spark, input_path(data_dir, table))
-    files_each = max(1, math.ceil(size / periods / _FILE_BYTES))
     arrival = "unix_seconds(received_at)"
     first, last = rows.selectExpr(f"nvl(min({arrival}), 0)", f"nvl(max({arrival}), 0)").first()
     period = f"({arrival} - ({first})) * {periods} DIV {last - first + 1}"
+    counts = dict(rows.selectExpr(f"{period} AS period").groupBy("period").count().collect())
+    busiest = max(counts.values()) / sum(counts.values()) if counts else 0
+    needed = max(1, math.ceil(size * busiest / _FILE_BYTES))
+    batches_each = math.ceil(needed / (BATCH_BYTES // _FILE_BYTES))
+    files_per_batch = math.ceil(needed / batches_each)
+    files_each = batches_each * files_per_batch
     # A row's place in its file, unlike its values, differs between copies and spreads them out.
     slot = f"pmod(hash(_metadata.file_path, _metadata.row_index), {files_each})"
     numbered = rows.selectExpr("*", f"INT({period} * {files_each} + {slot}) AS file_no")
     folder = new_folder(spark, "arrivals")
     numbered.repartitionById(periods * files_each, "file_no").drop("file_no").write.parquet(folder)
 
-    # The file source takes the oldest files first, so their times must follow their numbers.
-    fs, _ = locate(spark, folder)
-    now = int(time.time())
-    for age, status in enumerate(reversed(_data_files(spark, folder))):
-        fs.setTimes(status.getPath(), 1000 * (now - age), -1)
-    files_per_batch = min(files_each, BATCH_BYTES // _FILE_BYTES)
+    numbers = [n * files_each + slot for n in sorted(counts) for slot in range(files_each)]
+    _line_up(rows, folder, numbers)
     return read_arrivals(spark, folder, table, files_per_batch=files_per_batch)
 
 
+def _line_up(rows: DataFrame, folder: str, numbers: list[int]) -> None:
+    """Have the file source find one file of ``rows`` for each partition number, in that order.
+
+    It takes the oldest files first, and the same number for every batch. So a partition that wrote
+    no file gets an empty one, or a quiet period would share its batch with the next.
+    """
+    spark = rows.sparkSession
+    fs, root = locate(spark, folder)
+    written = (status.getPath() for status in _data_files(spark, folder))
+    paths = {int(path.getName().split("-")[1]): path for path in written}
+    if missing := set(numbers) - set(paths):
+        spare = new_folder(spark, "no_arrivals")
+        rows.limit(0).write.parquet(spare)
+        empty = _data_files(spark, spare)[0].getPath()
+        copy = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy
+        for number in missing:
+            paths[number] = root.suffix(f"/part-{number:05}-empty.parquet")
+            copy(fs, empty, fs, paths[number], False, fs.getConf())
+    now = int(time.time())
+    for age, number in enumerate(reversed(numbers)):
+        fs.setTimes(paths[number], 1000 * (now - age), -1)
+
+
 def _data_files(spark: SparkSession, folder: str):
     fs, root = locate(spark, folder)
     return fs.globStatus(root.suffix("/*.parquet"))

@@ -159,3 +159,23 @@ def test_an_ordered_replay_brings_every_row_period_by_period(spark, tiny_dir, tm
     assert len(spans) == 4
     assert ends == sorted(ends)
     assert sum(span[0] for span in spans) == raw_reviews(spark, tiny_dir).count()
+
+
+def test_a_burst_is_replayed_from_small_files_and_quiet_periods_stay_apart(
+    spark, tmp_path, monkeypatch
+):
+    hours = [0] + [30] * 4_000 + [60, 99]
+    table = tmp_path / "reviews.parquet"
+    rows = [{"review_id": n, "received_at": at(hours=hour)} for n, hour in enumerate(hours)]
+    pq.write_table(arrow_table("reviews", rows), table)
+    monkeypatch.setattr("reelmood.streaming.replay._FILE_BYTES", table.stat().st_size // 8)
+    batches = []
+
+    def note_files(batch, _):
+        batches.append([count for _, count in batch.groupBy("file").count().collect()])
+
+    stream = replay_in_order(spark, str(tmp_path), "reviews", periods=4)
+    files = stream.selectExpr("_metadata.file_name AS file")
+    start_stream(files, note_files, str(tmp_path / "job")).awaitTermination()
+    assert max(map(max, batches)) <= len(hours) / 7
+    assert list(map(sum, batches)) == [1, 4_000, 1, 1]
