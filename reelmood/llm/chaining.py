@@ -2,7 +2,8 @@
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise, product
+from itertools import accumulate, compress, count, pairwise, product
+from operator import ge
 
 from reelmood.llm.edits import edit_distance
 
@@ -14,9 +15,15 @@ Match = tuple[int, int, int]
 GAP_COST = 0.05
 
 # Alignment steps over a difference of up to four words if three equal words follow it.
-_SKIPS = sorted(product(range(5), repeat=2), key=lambda skip: (max(skip), skip[0] != skip[1]))[1:]
+_MOST_SKIPPED = 4
+_SKIPS = sorted(
+    product(range(_MOST_SKIPPED + 1), repeat=2), key=lambda skip: (max(skip), skip[0] != skip[1])
+)[1:]
 _RESUME_WORDS = 3
 
+# A long exact run is compared this many words at a time.
+_STRIDE = 16
+
 
 class PrefixMaximum:
     """A Fenwick tree that gives the greatest entry among the first so many places."""
@@ -64,6 +71,9 @@ def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
 
 def chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[Match]]:
     """Divide sorted matches into chains, best first, cut wherever a gap exceeds ``max_gap``."""
+    if len(matches) == 1:
+        yield list(matches)
+        return
     scores, before = chain_scores(matches)
     unused = set(range(len(matches)))
     for number in sorted(unused, key=lambda n: -scores[n]):
@@ -79,6 +89,21 @@ def chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
+def _resumptions(words: list[int], start: int) -> list[tuple[int, int, int]]:
+    """The three words that follow a difference of 0, 1, 2 and so on words at ``start``."""
+    near = words[start : start + _MOST_SKIPPED + _RESUME_WORDS]
+    return list(zip(near, near[1:], near[2:]))
+
+
+def _whole_strides(text: list[int], source: list[int], here: int, there: int, room: int) -> int:
+    """How many of the next ``room`` words lie in strides that are equal from the first on."""
+    for length in range(0, room, _STRIDE):
+        at, source_at = here + length, there + length
+        if text[at : at + _STRIDE] != source[source_at : source_at + _STRIDE]:
+            return length
+    return room
+
+
 def _onward(text: list[int], source: list[int]) -> list[Match]:
     """The exact runs from the start of both texts on, for as long as differences are small."""
     runs, here, there = [], 0, 0
@@ -86,16 +111,21 @@ def _onward(text: list[int], source: list[int]) -> list[Match]:
         length, room = 0, min(len(text) - here, len(source) - there)
         while length < room and text[here + length] == source[there + length]:
             length += 1
+            if length == _STRIDE:
+                length = _whole_strides(text, source, here, there, room)
         if length:
             runs.append((here, there, length))
+        if room - length < _RESUME_WORDS:
+            return runs
+        here, there = here + length, there + length
+        ahead, source_ahead = _resumptions(text, here), _resumptions(source, there)
+        if set(ahead).isdisjoint(source_ahead):
+            return runs
         for skipped, source_skipped in _SKIPS:
-            at, source_at = here + length + skipped, there + length + source_skipped
-            ahead = text[at : at + _RESUME_WORDS]
-            if len(ahead) == _RESUME_WORDS and ahead == source[source_at : source_at + len(ahead)]:
-                here, there = at, source_at
+            is_inside = skipped < len(ahead) and source_skipped < len(source_ahead)
+            if is_inside and ahead[skipped] == source_ahead[source_skipped]:
+                here, there = here + skipped, there + source_skipped
                 break
-        else:
-            return runs
 
 
 def _extended(chain: Sequence[Match], text: list[int], source: list[int]) -> list[Match]:
@@ -117,7 +147,11 @@ def _payable_edits(text: list[int], source: list[int], most_edits: int) -> int:
     """The greatest n for which 2n words of the text and 3n of the source have n in the same order.
 
     Each zero bit of ``unmatched`` is a word of their longest common subsequence (Hyyrö 2004).
+    It is followed only as far as half the words of the text occur in the source at all.
     """
+    is_held = set(source[: 3 * most_edits]).__contains__
+    held = list(accumulate(map(is_held, text[: 2 * most_edits])))[1::2]
+    most_edits = max(compress(count(1), map(ge, held, count(1))), default=0)
     places: dict[int, int] = {}
     for place, word in enumerate(source[: 3 * most_edits]):
         places[word] = places.get(word, 0) | 1 << place
@@ -140,20 +174,25 @@ def _frayed(text: list[int], source: list[int], most_edits: int) -> list[Match]:
     reached = {0: (0, ())}
     size, source_size = len(text), len(source)
     for edits in range(_payable_edits(text, source, most_edits) + 1):
+        if size - 2 * edits < best:
+            break
         following = {}
         for shift, (start, runs) in reached.items():
-            end, limit = start, min(size, source_size - shift)
+            end, limit = start, size if size + shift < source_size else source_size - shift
             if start >= limit:
                 continue
             while end < limit and text[end] == source[end + shift]:
                 end += 1
             if end > start:
-                runs = (*runs, (start, start + shift, end - start))
+                runs += ((start, start + shift, end - start),)
                 if end - 2 * edits >= best:
                     best, best_runs = end - 2 * edits, runs
-            for next_shift, at in ((shift, end + 1), (shift - 1, end + 1), (shift + 1, end)):
-                if next_shift not in following or following[next_shift][0] < at:
-                    following[next_shift] = at, runs
+            if shift not in following or following[shift][0] <= end:
+                following[shift] = end + 1, runs
+            if shift - 1 not in following or following[shift - 1][0] <= end:
+                following[shift - 1] = end + 1, runs
+            if shift + 1 not in following or following[shift + 1][0] < end:
+                following[shift + 1] = end, runs
         reached = following
     return list(best_runs)
 

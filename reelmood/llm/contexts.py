@@ -48,6 +48,11 @@ class ContextFilter:
         """The most edits in a passage of so many words."""
         return int(self.error_rate * words)
 
+    def shortest(self, edits: int) -> int:
+        """The fewest words in a passage with so many edits, up to ``most_edits``."""
+        sizes = range(self.min_words, 2 * self.min_words)
+        return next(size for size in sizes if edits <= self.allowed(size))
+
     @property
     def most_edits(self) -> int:
         """The most edits in a passage that is too short to be halved."""
@@ -92,19 +97,33 @@ class ContextFilter:
         """
         count, askers = len(asks), np.flatnonzero(asks)
         needed = self.min_words - 1 - 2 * self.allowed(self.min_words)
-        is_after = np.arange(contexts.shape[1] - 1) >= self.radius
-        grams = contexts[:, :-1].astype(np.int64) << 8 | contexts[:, 1:] | is_after << 16
-        is_real = (contexts[:, :-1] > 0) & (contexts[:, 1:] > 0)
         if needed < 1:
-            grams, is_real, needed = np.zeros((count, 1), np.int64), np.ones((count, 1), bool), 1
-        row_bits, weight_bits = count.bit_length(), grams.shape[1].bit_length()
-        entries = (groups[:, None] << 17 | grams) << row_bits | np.arange(count)[:, None]
-        index = np.sort(entries[is_real & ~asks[:, None]])
+            contexts, needed = np.ones((count, 2), np.uint8), 1
+        row_bits, weight_bits = count.bit_length(), (contexts.shape[1] - 1).bit_length()
+
+        def entries(rows: np.ndarray) -> np.ndarray:
+            """The group, side, word pair and row, as one number for each word pair of the rows."""
+            letters = contexts[rows].astype(np.uint16)
+            packed = (letters[:, :-1] << 8 | letters[:, 1:]).astype(np.int64)
+            packed <<= row_bits
+            labels = (groups[rows] << 17 + row_bits | rows)[:, None]
+            packed[:, : self.radius] |= labels
+            packed[:, self.radius :] |= labels | 1 << 16 + row_bits
+            return packed
+
+        is_word = contexts[~asks] > 0
+        index = entries(np.flatnonzero(~asks))[is_word[:, :-1] & is_word[:, 1:]]
+        index.sort()
         index = index[run_starts(index)]
 
-        wanted = np.sort(entries[askers], axis=1)
-        lows = np.searchsorted(index, wanted - askers[:, None])
+        # Looked up in the index's own order, the word pairs find their part of it in the cache.
+        wanted = np.sort(entries(askers), axis=None)
+        rows = wanted & (1 << row_bits) - 1
+        lows = np.searchsorted(index, wanted - rows)
         sizes = np.searchsorted(index, wanted) - lows
+        by_row = np.argsort(rows.astype(np.min_scalar_type(count)), kind="stable")
+        by_row = by_row.reshape(len(askers), contexts.shape[1] - 1)
+        wanted, lows, sizes = wanted[by_row], lows[by_row], sizes[by_row]
         granted = 2 * needed // 3
         np.put_along_axis(sizes, np.argsort(-sizes, axis=1)[:, :granted], 0, 1)
         sizes[np.count_nonzero(sizes, axis=1) + granted < needed] = 0
@@ -130,28 +149,45 @@ class ContextFilter:
         """Whether a stretch through the seed has few enough edits, or may have beyond the edge."""
         sides = (slice(self.radius - 1, None, -1), slice(-self.radius, None))
         left, right = (self._least_edits(own[:, side], other[:, side]) for side in sides)
-        lengths = np.arange(self.radius + 1)
-        earned = self.error_rate * lengths[:, None]
-        best_from = np.maximum.accumulate((earned - right)[::-1])[::-1]
-        missing = np.maximum(self.min_words - self.seed_words - lengths, 0)
-        spare = (earned - left + best_from[missing]).max(axis=0) + self.error_rate * self.seed_words
+        best_from = np.full((self.radius + 2, len(own)), -np.inf)
+        for length in range(self.radius, -1, -1):
+            earned = float(self.error_rate * length) - right[length]
+            np.maximum(best_from[length + 1], earned, out=best_from[length])
+        spare = np.full(len(own), -np.inf)
+        for length, edits in enumerate(left):
+            missing = max(self.min_words - self.seed_words - length, 0)
+            earned = float(self.error_rate * length) - edits
+            np.maximum(spare, earned + best_from[missing], out=spare)
+        spare += self.error_rate * self.seed_words
         return (spare > -1e-9) | (np.minimum(left[-1], right[-1]) <= self.most_edits)
 
     def _least_edits(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """The fewest edits in the first 0, 1, 2 and so on words, with a column for each pair."""
-        band, own = self.most_edits, np.ascontiguousarray(own.T)
-        other = np.pad(np.ascontiguousarray(other.T), ((band, band), (0, 0)))
-        kind = np.min_scalar_type(self.radius + 3 * band + 2)
-        costs = np.abs(np.arange(-band, band + 1)).astype(kind)[:, None].repeat(own.shape[1], 1)
-        least = np.zeros((self.radius + 1, own.shape[1]))
-        for place, word in enumerate(own):
-            differs = other[place : place + 2 * band + 1] != word
+        """The fewest edits in the first 0, 1, 2 and so on words, with a column for each pair.
+
+        Beyond the end of a text they are more than any passage may have. The edit matrix is filled
+        by antidiagonals, whose cells do not depend on each other, keeping one cell per diagonal.
+        """
+        radius, band = self.radius, self.most_edits
+        too_many = 2 * radius + self.seed_words + band
+        kind = np.min_scalar_type(too_many + 1)
+        own, other = np.ascontiguousarray(own.T), np.ascontiguousarray(other.T[::-1])
+        shifts = np.arange(-band - 1, band + 2)
+        edge = np.where(abs(shifts) > band, too_many, abs(shifts)).astype(kind)
+        costs = [edge[parity::2, None].repeat(own.shape[1], 1) for parity in (0, 1)]
+        least = np.arange(radius + 1, dtype=kind)[:, None].repeat(own.shape[1], 1)
+        for both in range(2, 2 * radius + band + 1):
+            low, high = max(1, (both - band + 1) // 2), min(radius, both - 1, (both + band) // 2)
+            place, parity = divmod(2 * low - both + band + 1, 2)
+            cells = costs[parity][place:][: high + 1 - low]
+            beside = costs[1 - parity][place + parity - 1 :][: len(cells) + 1]
             # What lies beyond the other context may be equal.
-            differs[self.radius + band - place :] = False
-            inserted = costs[1:] + 1
-            costs += differs
-            np.minimum(costs[:-1], inserted, out=costs[:-1])
-            for step in (1 << power for power in range(band.bit_length())):
-                np.minimum(costs[step:], costs[:-step] + step, out=costs[step:])
-            least[place + 1] = np.where(word > 0, costs.min(axis=0), np.inf)
+            first = max(low, both - radius)
+            words = own[first - 1 : high]
+            differs = words != other[radius - both + first :][: len(words)]
+            cells[first - low :] += differs.view(np.uint8)
+            skipped = np.minimum(beside[:-1], beside[1:])
+            skipped += 1
+            np.minimum(cells, skipped, out=cells)
+            np.minimum(least[low : high + 1], cells, out=least[low : high + 1])
+        np.maximum(least[1:], (own == 0) * kind.type(too_many), out=least[1:])
         return least

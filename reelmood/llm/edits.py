@@ -32,6 +32,8 @@ def _last_row(
 
 def edit_distance(first: Sequence[Hashable], second: Sequence[Hashable]) -> int:
     """The fewest insertions, deletions and substitutions that turn one sequence into the other."""
+    if set(first).isdisjoint(second):
+        return max(len(first), len(second))
     *_, distance = _last_row(first, second, anchored=True)
     return distance
 

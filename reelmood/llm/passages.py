@@ -13,10 +13,11 @@
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,7 @@ from reelmood.llm.frames import (
     text_digest,
 )
 from reelmood.llm.ragged import Ragged, offsets_of, ranges, run_starts
-from reelmood.llm.shared_seeds import EARLIER, LATER, mark_shared
+from reelmood.llm.shared_seeds import EARLIER, LATER, Columns, first_matches, mark_shared
 from reelmood.llm.skew import hot_keys, spread_join
 from reelmood.llm.words import (
     CHUNK_BYTES,
@@ -117,7 +118,7 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
         )
         originals = suspects.join(broadcast_if_small(firsts.select("row")), "row")
         two_seeds = min(settings.seed_words + 1, settings.min_words)
-        found = scratch.store(_chains(_matches(originals, settings, scratch), settings, two_seeds))
+        found = scratch.store(_chains(_matches(originals, settings), settings, two_seeds))
         aligned = _aligned(found, suspects, settings)
 
         # A copy of a whole text needs no seeds: it is one passage, from the first copy.
@@ -166,15 +167,25 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def minimizers(grams: Ragged, window: int) -> np.ndarray:
-    """The positions of the values that are least in some full window of their row."""
+    """The positions of the unsigned values that are least in some full window of their row."""
     count = len(grams.values) - window + 1
-    chosen = np.zeros(len(grams.values), bool)
-    if count > 0:
-        shifted = [grams.values[shift : shift + count] for shift in range(window)]
-        least, is_full = np.minimum.reduce(shifted), grams.remaining[:count] >= window
-        for shift, values in enumerate(shifted):
-            chosen[shift : shift + count] |= is_full & (values == least)
-    return np.flatnonzero(chosen)
+    if count <= 0:
+        return np.zeros(0, np.int64)
+    is_full = grams.remaining[:count] >= window
+    least = _per_window(np.minimum, grams.values, window) * is_full
+
+    # No window around a value has a greater minimum than that value.
+    is_least = grams.values == _per_window(np.maximum, np.pad(least, window - 1), window)
+    return np.flatnonzero(is_least & np.repeat(grams.sizes >= window, grams.sizes))
+
+
+def _per_window(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
+    """The least or greatest value of every window, from windows of twice the width each time."""
+    width = 1
+    while width < window:
+        step = min(width, window - width)
+        values, width = extreme(values[:-step], values[step:]), width + step
+    return values
 
 
 def _thinned(keys: np.ndarray, rows: np.ndarray, positions: np.ndarray, every: int) -> tuple:
@@ -194,7 +205,7 @@ def _short_seeds(texts: pa.Array, length: int, window: int) -> tuple:
     if window == 1:
         return grams.values, grams.rows, ranges(0, grams.sizes).astype(np.int32)
     places = minimizers(grams, window)
-    rows = grams.rows[places]
+    rows = grams.keep(places).rows
     return _thinned(grams.values[places], rows, places - grams.offsets[rows], window)
 
 
@@ -241,7 +252,7 @@ def _suspects(
     return suspects.selectExpr("*", n_words, "monotonically_increasing_id() AS row")
 
 
-def _seeds(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
+def _seeds(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
     """The shared short seeds of some suspects, and long seeds wherever these leave no gap."""
     words, shared = Ragged.from_binary(batch["words"], np.int32), Ragged.from_arrow(batch["seeds"])
     hasher = SpanHasher(Ragged(mix(words.values.astype(np.int64)), words.offsets))
@@ -261,35 +272,33 @@ def _seeds(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.Reco
         keys, rows, positions = _thinned(keys, rows, places - words.offsets[rows], length)
         codes, _ = pd.factorize(keys + rows.view(np.uint64))
         firsts = run_starts(np.maximum.accumulate(codes))
-        columns = {name: batch[name].take(rows) for name in ("doc_id", "row")}
-        yield pa.record_batch(
-            columns
-            | {
-                "key": keys.view(np.int64),
-                "position": positions,
-                "since_first": positions - positions[firsts][codes],
-                "length": np.full(len(keys), length, np.int32),
-            }
-        )
+        doc_id, row = (batch[name].to_numpy()[rows] for name in ("doc_id", "row"))
+        yield {
+            "key": keys,
+            "row": row,
+            "position": positions,
+            "length": np.full(len(keys), length, np.int32),
+            "source_doc_id": doc_id,
+            "source_row": row,
+            "source_position": positions[firsts][codes],
+        }
 
 
-def _matches(originals: DataFrame, settings: PassageSettings, scratch: Scratch) -> DataFrame:
-    """Each seed with its first occurrence, if that is in a document with a smaller id."""
-    seeds = _per_chunk(
-        originals.where("seeds IS NOT NULL").drop("text_digest", "marks"),
-        partial(_seeds, settings=settings),
-        "doc_id bigint, row bigint, key bigint, position int, since_first int, length int",
-    )
-    sources = seeds.groupBy("key").agg(
-        F.min("doc_id").alias("source_doc_id"),
-        F.min_by("row", "doc_id").alias("source_row"),
-        F.expr("min_by(position - since_first, doc_id) AS source_position"),
-        F.max("doc_id").alias("last_doc_id"),
-        F.count("*").alias("count"),
-    )
-    sources = scratch.store(sources.where("source_doc_id < last_doc_id").drop("last_doc_id"))
-    matches = spread_join(seeds, sources, ["key"], hot_keys(sources, ["key"]), ["row"])
-    return matches.where("doc_id > source_doc_id")
+def _matches(originals: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each run of seeds with its first occurrence, if that is in a document with a smaller id."""
+
+    def seeder(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for chunk in _suspect_chunks(batch):
+            yield from _seeds(chunk, settings)
+
+    texts = originals.where("seeds IS NOT NULL").drop("text_digest", "marks")
+    most = f"size(seeds) + least(n_words, {settings.window}L * size(seeds))"
+    return first_matches(texts, seeder, texts.selectExpr(f"nvl(sum({most}), 0)").first()[0])
+
+
+def _suspect_chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The same suspects, in batches with a bounded number of words."""
+    return (batch[rows] for rows in slices_by_size(batch["n_words"].to_numpy(), CHUNK_BYTES // 8))
 
 
 def _per_chunk(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
@@ -297,8 +306,8 @@ def _per_chunk(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices_by_size(batch["n_words"].to_numpy(), CHUNK_BYTES // 8):
-                yield from function(batch[rows])
+            for chunk in _suspect_chunks(batch):
+                yield from function(chunk)
 
     return texts.mapInArrow(emit, schema)
 
@@ -319,15 +328,21 @@ def _may_repeat(words: Ragged, shared: np.ndarray, bounds: ContextFilter) -> np.
     next_own[shared] = total
     next_own = np.minimum.accumulate(next_own[::-1])[::-1]
     next_edit = np.append(np.minimum(next_own + bounds.seed_words - 1, total), total)
-    starts, room, longest = np.arange(total), words.remaining, np.zeros(total, np.int64)
-    ends = starts - 1
+    after_edit = np.minimum(next_edit + 1, total + 1)
+
+    # A stretch that starts after a shared seed of its text can start there, with no more edits.
+    opens = np.ones(total + 1, bool)
+    opens[shared + 1], opens[words.offsets] = False, True
+    starts = np.flatnonzero(opens[:total])
+    room, longest = words.remaining[starts].astype(np.int32), np.zeros(len(starts), np.int32)
+    ends, seconds = starts, starts + 1
     for edits in range(bounds.most_edits + 1):
-        ends = next_edit[ends + 1]
+        ends = after_edit.take(ends)
         if edits >= bounds.allowed(bounds.min_words):
-            sizes = np.minimum(ends - starts, room)
-            fits = (sizes >= bounds.min_words) & (edits <= bounds.error_rate * sizes)
-            longest[fits] = sizes[fits]
-    return _inside(starts, starts + longest, total)
+            sizes = np.minimum((ends - seconds).astype(np.int32), room)
+            np.maximum(longest, sizes * (sizes >= bounds.shortest(edits)), out=longest)
+    fits = np.flatnonzero(longest > 0)
+    return _inside(starts[fits], starts[fits] + longest[fits], total)
 
 
 def _with_neighbours(
@@ -341,7 +356,7 @@ def _with_neighbours(
     """
     starts = run_starts(words.values, words.rows)
     ends = np.append(starts[1:], len(words.values))
-    runs = np.searchsorted(starts, places, "right") - 1
+    runs = np.repeat(np.arange(len(starts)), ends - starts)[places]
     repeats = np.flatnonzero((places + bounds.seed_words <= ends[runs]) & (bounds.seed_words > 1))
     rows, reach = words.rows[places[repeats]], bounds.min_words + bounds.longest_gap
     low = np.searchsorted(ends, np.maximum(places[repeats] - reach, words.offsets[rows]), "right")
@@ -494,7 +509,7 @@ def _tile_matches(tiles: DataFrame, bounds: ContextFilter) -> DataFrame:
         for batch in _whole_tiles(batches):
             groups, _ = pd.factorize(batch["tile"].to_numpy())
             asks = batch["asks"].to_numpy(zero_copy_only=False)
-            contexts = np.frombuffer(b"".join(batch["context"].to_pylist()), np.uint8)
+            contexts = Ragged.from_binary(batch["context"], np.uint8).values
             places = batch.select(["doc_id", "row", "position"])
             for own, other in bounds.pairs(groups, asks, contexts.reshape(len(batch), -1)):
                 yield pa.record_batch(places.take(own).columns + places.take(other).columns, names)
@@ -506,11 +521,11 @@ def _tile_matches(tiles: DataFrame, bounds: ContextFilter) -> DataFrame:
 
 
 def _runs(
-    source_rows: np.ndarray, starts: np.ndarray, sources: np.ndarray, lengths: np.ndarray
+    pairs: np.ndarray, starts: np.ndarray, sources: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
-    """A text's matches as rows of these four numbers, united where they overlap on a diagonal."""
-    order = np.lexsort((starts, sources - starts, source_rows))
-    matches = np.stack([source_rows, starts, sources, lengths], axis=1)[order]
+    """Matches of pairs of texts as rows of these numbers, united if they overlap on a diagonal."""
+    order = np.lexsort((starts, sources - starts, pairs))
+    matches = np.stack([pairs, starts, sources, lengths], axis=1)[order]
     diagonal = np.zeros(len(matches), np.int64)
     diagonal[run_starts(matches[:, 0], matches[:, 2] - matches[:, 1])] = 1
     lows = (diagonal.cumsum() << 32) + matches[:, 1]
@@ -519,48 +534,53 @@ def _runs(
     return np.column_stack([matches[opens, :3], highs[np.roll(opens, -1)] - lows[opens]])
 
 
-def _needed(runs: np.ndarray, min_words: int) -> np.ndarray:
+def _needed(runs: list[list[int]], min_words: int) -> Iterator[list[int]]:
     """The fewest long runs that cover what all long runs cover, and the short runs that add to it.
 
     A text that repeats itself matches its source on a new diagonal at every word.
     """
-    runs = runs[np.argsort(runs[:, 1], kind="stable")]
-    starts, ends, is_long = runs[:, 1], runs[:, 1] + runs[:, 3], runs[:, 3] >= min_words
-    reach = np.maximum.accumulate(np.where(is_long, ends, 0))
-    is_open, chosen, done = np.ones(ends.max(), bool), np.zeros(len(runs), bool), 0
+    runs = sorted(runs, key=lambda run: run[1])
+    starts, ends = [run[1] for run in runs], [run[1] + run[3] for run in runs]
+    long_ends = (end if end - start >= min_words else 0 for start, end in zip(starts, ends))
+    reach = list(accumulate(long_ends, max))
+    is_covered, chosen, done = bytearray(max(ends)), set(), 0
     while done < reach[-1]:
-        resume = max(done, starts[np.searchsorted(reach, done, "right")])
-        done = reach[np.searchsorted(starts, resume, "right") - 1]
-        furthest = np.searchsorted(reach, done)
-        chosen[furthest], is_open[starts[furthest] : done] = True, False
-    open_before = offsets_of(is_open)
-    return runs[chosen | (open_before[ends] > open_before[starts])]
+        resume = max(done, starts[bisect_right(reach, done)])
+        done = reach[bisect_right(starts, resume) - 1]
+        furthest = bisect_left(reach, done)
+        chosen.add(furthest)
+        is_covered[starts[furthest] : done] = b"\1" * (done - starts[furthest])
+    for number, run in enumerate(runs):
+        if number in chosen or is_covered.find(0, starts[number], ends[number]) >= 0:
+            yield run
 
 
 def _chains(matches: DataFrame, settings: PassageSettings, least_words: int) -> DataFrame:
     """``row``, ``source_row`` and a ``chain`` of their matches, with a number for each chain."""
-    names = ("source_row", "position", "source_position", "length")
-
-    def chains_of(source_rows: np.ndarray, *places: np.ndarray) -> Iterator[tuple[int, list]]:
-        """One text's chains with each source, if they match ``least_words`` or more."""
-        ranks, sources = pd.factorize(source_rows)
-        runs = sorted(map(tuple, _needed(_runs(ranks, *places), settings.min_words).tolist()))
-        for rank, own in groupby(runs, key=lambda run: run[0]):
-            for chain in chaining.chains([run[1:] for run in own], max_gap=2 * settings.min_words):
-                if sum(run[2] for run in chain) >= least_words:
-                    yield sources[rank], chain
+    names, max_gap = ("source_row", "position", "source_position", "length"), 2 * settings.min_words
+
+    def chains_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list]]:
+        """The chains of some texts with each source, if they match ``least_words`` or more."""
+        sources, *places = (Ragged.from_arrow(batch[name]) for name in names)
+        firsts = run_starts(sources.rows, sources.values)
+        pairs = np.repeat(firsts, np.diff(firsts, append=len(sources.values)))
+        runs = _runs(pairs, *(column.values for column in places))
+        runs = Ragged(runs, np.searchsorted(runs[:, 0], sources.offsets))
+        for place, row in enumerate(batch["row"].to_pylist()):
+            needed = sorted(map(tuple, _needed(runs[place].tolist(), settings.min_words)))
+            for pair, own in groupby(needed, key=lambda run: run[0]):
+                for chain in chaining.chains([run[1:] for run in own], max_gap):
+                    if sum(run[2] for run in chain) >= least_words:
+                        yield row, int(sources.values[pair]), chain
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chain_type = pa.list_(pa.list_(pa.int32()))
         record = pa.struct({"row": pa.int64(), "source_row": pa.int64(), "chain": chain_type})
         for batch in batches:
-            columns = [Ragged.from_arrow(batch[name]) for name in names]
-            found = [
-                (row, *chain)
-                for place, row in enumerate(batch["row"].to_pylist())
-                for chain in chains_of(*(column[place] for column in columns))
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(found, record))
+            sizes = batch["source_row"].value_lengths().to_numpy()
+            for rows in slices_by_size(sizes, CHUNK_BYTES // 8):
+                found = list(chains_of(batch[rows]))
+                yield pa.RecordBatch.from_struct_array(pa.array(found, record))
 
     in_order = F.sort_array(F.collect_list(F.struct("source_doc_id", *names))).alias("all")
     texts = matches.groupBy("row").agg(in_order).select("row", *(f"all.{name}" for name in names))
@@ -602,10 +622,11 @@ def _aligned(found: DataFrame, suspects: DataFrame, settings: PassageSettings) -
                 pair = texts[row].tolist(), sources[row].tolist()
                 for span in chaining.align(chain, *pair, settings.min_words, settings.error_rate):
                     rows.append(row)
-                    spans.append(np.add(span, (low, low, source_low, source_low, 0)))
-            ids = batch.select(["doc_id", "source_doc_id", "text_digest"])
-            doc_id, source_doc_id, digest = ids.take(pa.array(rows, pa.int64())).columns
+                    spans.append(span)
+            ids = batch.select(["doc_id", "source_doc_id", "text_digest", "low", "source_low"])
+            doc_id, source_doc_id, digest, *lows = ids.take(pa.array(rows, pa.int64())).columns
             spans = np.array(spans, np.int64).reshape(-1, len(_SPAN))
+            spans[:, :4] += np.column_stack(lows).repeat(2, axis=1)
             yield pa.record_batch([doc_id, source_doc_id, *spans.T, digest], result)
 
     result = ["doc_id", "source_doc_id", *_SPAN, "text_digest"]

@@ -49,9 +49,15 @@ class Ragged:
     @classmethod
     def from_binary(cls, rows: pa.Array | pa.ChunkedArray, dtype: type) -> Self:
         """The rows of an Arrow binary column without nulls, with their bytes read as ``dtype``."""
-        contents, width = rows.to_pylist(), np.dtype(dtype).itemsize
-        sizes = np.fromiter(map(len, contents), np.int64, len(contents))
-        return cls(np.frombuffer(b"".join(contents), dtype), offsets_of(sizes // width))
+        rows = rows.cast(pa.large_binary())
+        if isinstance(rows, pa.ChunkedArray):
+            rows = rows.combine_chunks()
+        if not len(rows):
+            return cls(np.zeros(0, dtype), np.zeros(1, np.int64))
+        _, offsets, data = rows.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(rows) + 1, 8 * rows.offset)
+        values = np.frombuffer(data[offsets[0] : offsets[-1]], dtype)
+        return cls(values, (offsets - offsets[0]) // values.itemsize)
 
     def to_binary(self) -> pa.Array:
         """An Arrow binary column, which Spark moves without handling each value."""

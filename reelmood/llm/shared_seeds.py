@@ -1,4 +1,4 @@
-"""Marking the seeds that other documents hold too, where there may be a seed at every word.
+"""Which seeds other documents hold too, and which first, where every word may start a seed.
 
 A row for each seed would cost many times the text. So seeds are shuffled as packed columns, first
 into buckets by key, where they meet, and the shared ones then into buckets by document. A key that
@@ -31,7 +31,16 @@ _TURNS = 2
 # Only the sizes of buckets depend on this estimate.
 _BYTES_PER_WORD = 6
 
-_TYPES = {"key": np.uint64, "doc_id": np.int64, "position": np.int32, "mark": np.uint8}
+_SOURCE_TYPES = {"source_doc_id": np.int64, "source_row": np.int64, "source_position": np.int32}
+_TYPES = _SOURCE_TYPES | {
+    "key": np.uint64,
+    "doc_id": np.int64,
+    "row": np.int64,
+    "position": np.int32,
+    "length": np.int32,
+    "home": np.int32,
+    "mark": np.uint8,
+}
 
 Columns = dict[str, np.ndarray]
 
@@ -53,10 +62,6 @@ def mark_shared(
     by_key = max(4 * least, math.ceil(loads * density / turns))
     by_document = max(4 * least, math.ceil(loads / 2))
 
-    def per_bucket(rows: DataFrame, buckets: int, function: Callable, schema: str) -> DataFrame:
-        dealt = rows.repartition(max(least, buckets // 8), "bucket")
-        return dealt.groupBy("bucket").applyInArrow(function, schema)
-
     def meet(bucket: pa.Table) -> pa.Table:
         seeds = _marked(_unpacked(bucket))
         del seeds["key"]
@@ -69,47 +74,149 @@ def mark_shared(
         for turn in range(turns):
             emit = partial(_dealt, seeder=seeder, turn=turn, turns=turns, buckets=by_key)
             seeds = texts.mapInArrow(emit, f"{places}, key binary")
-            parts.append(steps.store(per_bucket(seeds, by_key, meet, places)))
+            parts.append(steps.store(_per_bucket(seeds, by_key, meet, places)))
         shared = reduce(DataFrame.union, parts)
-        return scratch.store(per_bucket(shared, by_document, _marks, "doc_id bigint, marks binary"))
+        marks = _per_bucket(shared, by_document, _marks, "doc_id bigint, marks binary")
+        return scratch.store(marks)
 
 
-def _dealt(
-    batches: Iterator[pa.RecordBatch], seeder: Seeder, turn: int, turns: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """The seeds of one turn, packed by the bucket of their key."""
+def first_matches(
+    texts: DataFrame, seeder: Callable[[pa.RecordBatch], Iterator[Columns]], count: int
+) -> DataFrame:
+    """The runs of seeds whose first occurrence is in a document with a smaller id.
+
+    The ``seeder`` gives the ``key``, ``row``, ``position`` and ``length`` of about ``count`` seeds
+    in all, a chunk at a time, each with its first occurrence in its own text as its source.
+
+    Only a chunk's first holder of a key goes to that key's bucket, and the others go anywhere. All
+    seeds of the chunk then gather in one ``home`` bucket, where they learn what that holder found.
+    """
+    least = texts.sparkSession.sparkContext.defaultParallelism
+    buckets = max(4 * least, math.ceil(2 * count / SEEDS_AT_ONCE))
+
+    def addressed(seeds: Columns) -> Columns:
+        seeds = _with_first_source(seeds | {"mark": np.zeros(len(seeds["key"]), np.uint8)})
+        home = _lots(mix(seeds["row"][:1]), buckets).astype(np.int32).repeat(len(seeds["key"]))
+        route = seeds["key"] + mix(seeds["row"]) * seeds["mark"]
+        return seeds | {"home": home, "bucket": _lots(route, buckets)}
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_loads(addressed(seeds) for batch in batches for seeds in seeder(batch))
+
+    def meet(bucket: pa.Table) -> pa.Table:
+        seeds = _with_first_source(_unpacked(bucket))
+        marks = seeds.pop("mark")
+        repeats = _take(seeds, np.flatnonzero(marks))
+        homes = repeats.pop("home").astype(np.min_scalar_type(buckets))
+        return pa.table(_packed(repeats, homes))
+
+    def settle(bucket: pa.Table) -> pa.Table:
+        return pa.table(_united(_with_first_source(_unpacked(bucket))))
+
+    names = ("row", "position", "length", *_SOURCE_TYPES)
+    packed = ", ".join(["bucket int", *(f"{name} binary" for name in ("key", *names))])
+    dealt = texts.mapInArrow(emit, f"{packed}, mark binary, home binary")
+    runs = ", ".join(f"{name} {'int' if _TYPES[name] is np.int32 else 'bigint'}" for name in names)
+    return _per_bucket(_per_bucket(dealt, buckets, meet, packed), buckets, settle, runs)
+
+
+def _per_bucket(rows: DataFrame, buckets: int, function: Callable, schema: str) -> DataFrame:
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, buckets // 8)
+    return rows.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(function, schema)
+
+
+def _in_loads(parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
+    """The seeds of several parts at a time, packed by their ``bucket``."""
     waiting: list[Columns] = []
 
     def flush() -> pa.RecordBatch:
         seeds = {name: np.concatenate([part[name] for part in waiting]) for name in waiting[0]}
         waiting.clear()
-        return _packed(seeds, _lots(seeds["key"], buckets))
+        buckets = seeds.pop("bucket")
+        return _packed(seeds, buckets)
 
-    for chunk in chunks(batches):
+    for seeds in parts:
+        waiting.append(seeds)
+        if sum(len(part["key"]) for part in waiting) >= SEEDS_AT_ONCE:
+            yield flush()
+    if waiting:
+        yield flush()
+
+
+def _dealt(
+    batches: Iterator[pa.RecordBatch], seeder: Seeder, turn: int, turns: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """The seeds of one turn, packed by the bucket of their key."""
+
+    def addressed(chunk: pa.RecordBatch) -> Columns:
         keys, rows, positions = seeder(chunk["text"])
         due = np.flatnonzero(_lots(keys << 32, turns) == turn)
         seeds = {"doc_id": chunk["doc_id"].to_numpy()[rows[due]], "position": positions[due]}
         seeds = _marked(seeds | {"mark": np.zeros(len(due), np.uint8), "key": keys[due]})
         settled = np.flatnonzero(seeds["mark"] == EARLIER | LATER)
         seeds["key"][settled] += mix(seeds["doc_id"][settled])
-        waiting.append(seeds)
-        if sum(len(part["key"]) for part in waiting) >= SEEDS_AT_ONCE:
-            yield flush()
-    if waiting:
-        yield flush()
+        return seeds | {"bucket": _lots(seeds["key"], buckets)}
+
+    return _in_loads(map(addressed, chunks(batches)))
+
+
+def _with_first_source(seeds: Columns) -> Columns:
+    """The same seeds, each with the earliest source of its key, and marked if that is news."""
+    codes, distinct = pd.factorize(seeds["key"])
+    ids, least = seeds["source_doc_id"], np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(least, codes, ids)
+    is_later, firsts = ids > least[codes], np.empty(len(distinct), np.int64)
+    holders = np.flatnonzero(~is_later)
+
+    # Texts may share an id. The same one of them has to win at every seed.
+    rows, least[:] = seeds["source_row"][holders], np.iinfo(np.int64).max
+    np.minimum.at(least, codes[holders], rows)
+    holders = holders[rows == least[codes[holders]]]
+    firsts[codes[holders]] = holders
+    sources = _take({name: seeds[name] for name in _SOURCE_TYPES}, firsts[codes])
+    return seeds | sources | {"mark": seeds.get("mark", 0) | is_later * np.uint8(EARLIER)}
+
+
+def _united(seeds: Columns) -> Columns:
+    """One match for the seeds of a length that follow each other in a text and in its source."""
+    texts, _ = pd.factorize(seeds["row"])
+    kinds, lengths = pd.factorize(seeds["length"])
+    places = ((texts * len(lengths) + kinds) << 32) + seeds["position"]
+    order = np.argsort(places)
+    seeds = {name: seeds[name][order] for name in ("row", "position", "length", *_SOURCE_TYPES)}
+    opens = np.append(True, np.diff(places[order]) > seeds["length"][:-1])
+    opens[run_starts(seeds["source_row"], seeds["source_position"] - seeds["position"])] = True
+    ends = (seeds["position"] + seeds["length"])[np.roll(opens, -1)]
+    runs = _take(seeds, np.flatnonzero(opens))
+    return runs | {"length": ends - runs["position"]}
 
 
 def _marked(seeds: Columns) -> Columns:
     """The same seeds, with the marks added that they give one another."""
-    codes, distinct = pd.factorize(seeds["key"])
-    ids, marks, ends = seeds["doc_id"], seeds["mark"], np.empty(len(distinct), np.int64)
+    alike, marks = _alike(seeds["key"]), seeds["mark"].copy()
+    codes, distinct = pd.factorize(seeds["key"][alike])
+    ids, ends = seeds["doc_id"][alike], np.empty(len(distinct), np.int64)
     ends[codes] = ids
     for bit, outermost in ((EARLIER, np.minimum), (LATER, np.maximum)):
         outermost.at(ends, codes, ids)
-        marks = marks | (ids != ends[codes]) * np.uint8(bit)
+        marks[alike] |= (ids != ends[codes]) * np.uint8(bit)
     return seeds | {"mark": marks}
 
 
+def _alike(keys: np.ndarray) -> np.ndarray:
+    """The places of all keys that occur twice, and of the few whose lower bits alone do.
+
+    Most keys are unique, and one sort sets them aside faster than a hash table does.
+    """
+    bits = len(keys).bit_length()
+    tagged = keys << bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    repeats = np.zeros(len(keys) + 1, bool)
+    repeats[1:-1] = tagged[1:] ^ tagged[:-1] < 1 << bits
+    return (tagged[np.flatnonzero(repeats[1:] | repeats[:-1])] & (1 << bits) - 1).view(np.int64)
+
+
 def _marks(bucket: pa.Table) -> pa.Table:
     """A row for each document of a bucket of shared seeds."""
     seeds = _unpacked(bucket)

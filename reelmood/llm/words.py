@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         mixed ^= mixed >> shift
         mixed *= np.uint64(factor)
-    return mixed ^ (mixed >> 31)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 @dataclass(frozen=True)
@@ -75,18 +77,26 @@ def split_words(texts: pa.Array, table: bytes = AS_WRITTEN) -> Words:
     return Words(data, starts, ends, Ragged(hashes, np.searchsorted(starts, text_starts)))
 
 
+@cache
+def _chunk_of_powers(base: int) -> np.ndarray:
+    return np.cumprod(np.full(CHUNK_BYTES // 2, base, np.uint64))
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of ``base`` modulo 2**64. Those that a chunk needs are computed once."""
+    known = _chunk_of_powers(base)
+    return known[:count] if count <= len(known) else np.cumprod(np.full(count, base, np.uint64))
+
+
 class SpanHasher:
     """Hashes any run of consecutive words in constant time, from polynomial prefix sums."""
 
     def __init__(self, words: Ragged):
-        def powers(base: int) -> np.ndarray:
-            return np.cumprod(np.full(len(words.values), base, np.uint64))
-
+        total = len(words.values)
         self._words = words
-        self._remaining = words.remaining
-        self._inverses = powers(pow(_BASE, -1, 1 << 64))
-        self._sums = np.zeros(len(words.values) + 1, np.uint64)
-        np.cumsum(words.values * powers(_BASE), out=self._sums[1:])
+        self._inverses = _powers(pow(_BASE, -1, 1 << 64), total)
+        self._sums = np.zeros(total + 1, np.uint64)
+        np.cumsum(words.values * _powers(_BASE, total), out=self._sums[1:])
 
     def spans(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """One hash per run. ``starts`` count through all the texts."""
@@ -94,8 +104,12 @@ class SpanHasher:
 
     def ngrams(self, n: int) -> Ragged:
         """The n-grams of each text, in order."""
-        starts = np.flatnonzero(self._remaining >= n)
-        return Ragged(self.spans(starts, n), np.searchsorted(starts, self._words.offsets))
+        counts = np.maximum(self._words.sizes - n + 1, 0)
+        stretches = np.column_stack([counts, self._words.sizes - counts]).ravel()
+        fits = np.repeat(np.tile([True, False], len(counts)), stretches)
+        sums = self._sums[n:] - self._sums[:-n]
+        sums *= self._inverses[: len(sums)]
+        return Ragged(mix(sums[fits[: len(sums)]]), offsets_of(counts))
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Ragged:

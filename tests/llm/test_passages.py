@@ -3,6 +3,7 @@
 from collections import defaultdict
 from functools import partial
 
+import numpy as np
 import pytest
 
 from reelmood.llm import passages as search
@@ -11,6 +12,7 @@ from reelmood.llm.edits import edit_distance
 from reelmood.llm.frames import Scratch
 from reelmood.llm.passages import PassageSettings, remove_passages, repeated_passages
 from reelmood.llm.queries import duplicate_passages
+from reelmood.llm.words import mix
 from tests.llm import support
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, edited, odd_documents, prose, words_of
 from tests.support import tuples
@@ -120,6 +122,43 @@ def test_seeds_are_not_shuffled_in_a_row_each(spark, monkeypatch):
     assert 0 < sum(counts) < 20 * 5_000 / 2
 
 
+def test_seeds_of_long_repeats_meet_packed_and_leave_as_whole_runs(spark, monkeypatch):
+    docs, counts = corpus(spark, [f"own{n} {prose(5_000, n % 2)}" for n in range(20)]), {}
+    map_in_arrow, chains = type(docs).mapInArrow, search._chains
+
+    def counting_seeds(rows, *arguments):
+        mapped = map_in_arrow(rows, *arguments)
+        if "seeds" in rows.columns:
+            counts["seeds"] = mapped.count()
+        return mapped
+
+    def counting_matches(matches, *arguments):
+        counts.setdefault("matches", matches.count())
+        return chains(matches, *arguments)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting_seeds)
+    monkeypatch.setattr(search, "_chains", counting_matches)
+    found = tuples(repeated_passages(docs).drop("text_digest"))
+    assert found == [(n, n % 2, 1, 5_001, 1, 5_001, 0) for n in range(2, 20)]
+    assert 0 < counts["seeds"] < 5_000 and 0 < counts["matches"] <= 20 * 5_000 / 10
+
+
+def test_a_source_is_passed_on_to_all_holders_in_other_chunks(spark, monkeypatch):
+    monkeypatch.setattr(shared_seeds, "SEEDS_AT_ONCE", 8)
+
+    def seeder(batch):
+        for ids in np.array_split(batch["id"].to_numpy()[::-1], 3):
+            rows, places = ids.repeat(3), np.tile(np.int32([0, 4, 9]), len(ids))
+            positions = places + rows.astype(np.int32)
+            own = {"row": rows, "position": positions, "length": np.full_like(places, 4)}
+            source = {"source_doc_id": rows // 2, "source_row": rows, "source_position": positions}
+            yield {"key": mix(places.astype(np.int64))} | own | source
+
+    matches = shared_seeds.first_matches(spark.range(0, 60, 1, 4), seeder, 180)
+    runs = ((0, 8), (9, 4))
+    assert tuples(matches) == [(n, n + x, size, 0, 0, x) for n in range(2, 60) for x, size in runs]
+
+
 def test_marks_tell_on_which_sides_a_seed_has_other_holders(spark, monkeypatch):
     monkeypatch.setattr(shared_seeds, "SEEDS_AT_ONCE", 8)
     texts = [f"{prose(6, n % 7)} a stock line {prose(3, 100 + n)} la la la" for n in range(40)]
